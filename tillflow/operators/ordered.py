@@ -48,6 +48,11 @@ def running_max(value: Column) -> Fold:
     return Fold(F.max, F.greatest, value, Window.currentRow)
 
 
+def earlier_sum(value: Column) -> Fold:
+    """Sum the values before the row itself; null for a key's first row."""
+    return Fold(F.sum, _add, value, -1)
+
+
 def earlier_max(value: Column) -> Fold:
     """Take the greatest value before the row itself; null for a key's first row."""
     return Fold(F.max, F.greatest, value, -1)

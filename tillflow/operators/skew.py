@@ -56,7 +56,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(sorted(hot, key=lambda row: -row.slices))
 
 
-def _slice_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
+def slice_count(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    """Look a row's key up in the result of `hot_keys`; other keys fill one slice."""
     if not hot:
         return F.lit(1)
     by_hash = F.map_from_arrays(
@@ -81,7 +82,7 @@ def _salted_join(
     """
     if not left_hot and not right_hot:
         return left.join(right, list(keys), how)
-    slices = {"_left": _slice_count(left_hot, keys), "_right": _slice_count(right_hot, keys)}
+    slices = {"_left": slice_count(left_hot, keys), "_right": slice_count(right_hot, keys)}
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The salt depends only on the row, so a task that is run again sends it the same way.

@@ -4,11 +4,12 @@ from pyspark.sql import SparkSession
 
 
 def get_session(app_name: str) -> SparkSession:
-    """Return a session; the master, memory and partition counts come from `spark-submit`."""
-    return (
+    """Return the active session, or a new one sized by the options of `spark-submit`."""
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Recording the Python line of every column makes building a batch's plans much slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

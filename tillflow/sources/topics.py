@@ -6,6 +6,7 @@ each key's messages follow each other in `seq` order.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,3 +123,8 @@ def open_topic(spark: SparkSession, broker: str, name: str) -> Topic:
     options = dict(parse_qsl(address.query))
     partitions = int(options.pop("partitions", 1))
     return KafkaTopic(spark, address.netloc, name, partitions, options)
+
+
+def stream_topics(spark: SparkSession, broker: str, *names: str) -> DataFrame:
+    """Read several topics of a broker as one stream."""
+    return reduce(DataFrame.union, (open_topic(spark, broker, name).stream() for name in names))
