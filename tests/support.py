@@ -55,7 +55,8 @@ def write_lines(path: Path, lines: Iterable[str]) -> str:
 
 def lines_in(folder: Path) -> list[str]:
     """Return the sorted lines of all text files below a folder, read without Spark."""
-    texts = (path.read_bytes().decode("utf-8-sig") for path in folder.rglob("part-*"))
+    paths = (path for path in folder.rglob("part-*") if path.suffix != ".parquet")
+    texts = (path.read_bytes().decode("utf-8-sig") for path in paths)
     return sorted(line for text in texts for line in text.split("\n")[:-1])
 
 

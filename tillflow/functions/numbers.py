@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import PADDING, wholly_matches
+from tillflow.functions.text import wholly_matches
 
 # Number notations. The quantifiers are possessive so that long digit runs never backtrack.
 INTEGER = r"[+-]?[0-9]++"
@@ -29,11 +29,15 @@ def is_finite(number: Column) -> Column:
 
 
 def amount(price: Column) -> Column:
-    """Read a price such as `$12.50`: without `$` signs and padding, a finite decimal number."""
-    bare = F.replace(price, F.lit("$"))
-    digits = F.regexp_extract(bare, rf"\A{PADDING}*+([+-]?{DECIMAL}){PADDING}*+\z", 1)
-    number = digits.try_cast("double")
-    return F.when(is_finite(number), number)
+    """Read a price such as `$12.50`: without `$` signs and padding, a finite decimal number.
+
+    A cast trims the same padding and is far cheaper than a pattern. The only other finite numbers
+    that it takes are those like `1f`, `1d` and `0x1p3`, which their letters give away.
+    """
+    number = F.replace(price, F.lit("$")).try_cast("double")
+    lowered = F.lower(price)
+    is_decimal = ~(lowered.contains("f") | lowered.contains("d") | lowered.contains("x"))
+    return F.when(is_finite(number) & is_decimal, number)
 
 
 def floor_div(number: Column, divisor: int) -> Column:

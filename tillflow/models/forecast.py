@@ -14,7 +14,10 @@ from tillflow import storage
 from tillflow.operators.ordered import earlier_max, earlier_sum, overall_max, scan
 from tillflow.operators.spend import full_blocks, number_purchases
 
+# With less to learn from than this, a buyer's usual level is the forecast.
 MIN_TRAINING_BLOCKS = 30
+MIN_LABEL_SPREAD = 1e-6
+
 RIDGE_PENALTY = 0.001
 
 # Beyond this, the hyperbolic sine would overflow a double.
@@ -63,7 +66,8 @@ def forecast_last_blocks(purchases: DataFrame) -> DataFrame:
     # Every buyer weighs the same, as in the forecasts, so a shared account can't dominate.
     training = examples.where(~is_held_out).withColumn("weight", 1 / (F.col("last_no") - 1))
     held_out = examples.where(is_held_out)
-    if training.count() < MIN_TRAINING_BLOCKS:
+    count, spread = training.agg(F.count("*"), F.max("label") - F.min("label")).first()
+    if count < MIN_TRAINING_BLOCKS or spread < MIN_LABEL_SPREAD:
         scored = held_out.withColumn("prediction", F.col("usual_level"))
     else:
         regression = LinearRegression(regParam=RIDGE_PENALTY, weightCol="weight", solver="normal")

@@ -13,14 +13,18 @@ RECORD = r'(?s)"logTimestamp": "([^"]*)", .*?"uid": (-?[0-9]+), "product": (.*),
 
 def parse_audit_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `logged_at`, `uid` and `product`, or a `reason` why it is no record."""
-    time, uid, product = (F.regexp_extract("line", RECORD, group) for group in (1, 2, 3))
-    found = with_computed(lines, _time=time, _uid=uid, product=product)
+    # One search finds all three groups. No line holds a line feed, so that can separate them.
+    groups = F.col("_groups")
+    found = F.split(F.regexp_replace("line", RECORD, "\n$1\n$2\n$3"), "\n")
     typed = with_computed(
-        found, logged_at=iso_or_repaired_time(F.col("_time")), uid=integer(F.col("_uid"))
+        with_computed(lines, _groups=found),
+        logged_at=iso_or_repaired_time(F.get(groups, 1)),
+        uid=integer(F.get(groups, 2)),
+        product=F.get(groups, 3),
     )
     reason = (
-        F.when(F.col("_uid") == "", "no_record")
+        F.when(F.isnull("product"), "no_record")
         .when(F.isnull("uid"), "bad_integer")
         .when(F.isnull("logged_at"), "bad_time")
     )
-    return typed.withColumn("reason", reason).drop("_time", "_uid")
+    return typed.withColumn("reason", reason).drop("_groups")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import floor_div, integer, is_number
-from tillflow.functions.text import PADDING, trimmed, utf16_length
+from tillflow.functions.text import trimmed, utf16_length
 from tillflow.operators.columns import with_computed
 from tillflow.operators.skew import shuffle_partitions
 
@@ -14,7 +14,7 @@ MIN_PIECE_ROWS = 1_000
 
 def split_tokens(line: Column) -> Column:
     """Split at every comma and trim the parts."""
-    return F.split(trimmed(line), f"(?:(?<!{PADDING}){PADDING}++)?,{PADDING}*+")
+    return F.transform(F.split(line, ","), trimmed)
 
 
 def is_word(token: Column) -> Column:

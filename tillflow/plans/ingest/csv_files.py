@@ -7,10 +7,10 @@ from tillflow.operators.csv_lines import parse_csv
 from tillflow.operators.messages import encode
 from tillflow.records import PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
-from tillflow.sinks.console import echo
+from tillflow.sinks.console import Echo
 from tillflow.sinks.rejects import reject_sink, screen
 from tillflow.sources.tables import SCHEMAS, read_table
-from tillflow.sources.text import read_numbered_lines
+from tillflow.sources.text import read_lines_by_file, read_numbered_lines
 
 REJECTED_LINE_SCHEMA = f"{SCHEMAS['user_csv']}, reason string"
 
@@ -24,7 +24,7 @@ def scan_csv(
 ) -> DataFrame:
     """Return CSV files as typed records, after setting their bad lines aside or failing on them."""
     rejects = reject_sink(spark, rejects_path, REJECTED_LINE_SCHEMA, strict)
-    records = parse_csv(read_numbered_lines(spark, input_path), layout)
+    records = parse_csv(read_lines_by_file(spark, input_path), layout)
     return screen(records, rejects, new_write_id()).select(*layout.fields)
 
 
@@ -48,7 +48,7 @@ def load_user_files(
     rejects = reject_sink(spark, rejects_path, REJECTED_LINE_SCHEMA, strict)
     write_id = new_write_id()
     users = publish_csv(read_numbered_lines(spark, input_path), USER, topic, rejects, write_id)
-    echo(*USER.fields).write(users, write_id)
+    Echo(*USER.fields).write(users, write_id)
 
 
 def load_purchase_files(

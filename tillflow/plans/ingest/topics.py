@@ -12,7 +12,7 @@ from tillflow.functions.times import window_start
 from tillflow.operators.messages import decode, encode, mark_processed, message_text
 from tillflow.records import LAYOUTS, ORDER, PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
-from tillflow.sinks.console import echo
+from tillflow.sinks.console import Echo
 from tillflow.sinks.rejects import reject_sink, rejected, screen
 from tillflow.sources.tables import (
     SCHEMAS,
@@ -32,7 +32,7 @@ BAD_MESSAGE_SCHEMA = f"{SCHEMAS['topic_messages']}, reason string"
 
 def rewrite_messages(job: Job, messages: DataFrame, topic: Sink) -> None:
     """Mark every message as processed, publish it and print the first of each batch."""
-    job.run(mark_processed(messages), lambda batch: batch.emit(batch.rows, topic, echo("message")))
+    job.run(mark_processed(messages), lambda batch: batch.emit(batch.rows, topic, Echo("message")))
 
 
 def archive_messages(job: Job, messages: DataFrame, layout: Layout) -> DataFrame:

@@ -7,27 +7,30 @@ position, and after a failure they all resume from the same messages.
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.messages import decode, encode
 from tillflow.operators.pairing import arrivals
-from tillflow.operators.spend import check_prices, latest_averages
+from tillflow.operators.spend import latest_averages, with_amount
 from tillflow.plans.ingest.topics import BAD_MESSAGE_SCHEMA, bad_messages
 from tillflow.records import ORDER, PURCHASE, USER
 from tillflow.sinks.audit import AuditLog
 from tillflow.sinks.base import Sink
 from tillflow.sinks.keyed import KeyedTable
-from tillflow.sinks.rejects import accepted, screen
+from tillflow.sinks.rejects import accepted
 from tillflow.sources.tables import SCHEMAS, read_table, stream_archived_topics
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.buyers import BlockAverages
-from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.job import Batch, Job, side_by_side
 from tillflow.streaming.pairing import EveryPair, FirstPair
 from tillflow.streaming.timing import TIMING_SCHEMA, StageTimer
 
 SAVE_INTERVAL = timedelta(seconds=6)
+BAD_PRICE = "bad_price"
 
 PAIRINGS: dict[str, Callable[[Job], EveryPair | FirstPair]] = {
     "every": EveryPair,
@@ -35,6 +38,35 @@ PAIRINGS: dict[str, Callable[[Job], EveryPair | FirstPair]] = {
 }
 
 
+class Decoded(NamedTuple):
+    """A batch's well-formed messages, with the fields that the branches use."""
+
+    users: DataFrame
+    purchases: DataFrame
+
+
+def _decode(batch: Batch, messages: DataFrame, rejects: Sink, needs_prices: bool) -> Decoded:
+    """Decode both topics and hand everything bad to `rejects`, before any branch has written.
+
+    A purchase whose price can't be read is reported if prices are needed, but it is still shipped.
+    """
+    users, purchases = (
+        decode(messages.where(F.col("topic") == layout.topic), layout)
+        for layout in (USER, PURCHASE)
+    )
+    purchases = with_amount(purchases)
+    if needs_prices:
+        bad_price = F.when(F.isnull("amount"), BAD_PRICE)
+        purchases = purchases.withColumn("reason", F.coalesce("reason", bad_price))
+    bad_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+    envelope = ["seq", "topic", "arrived_at", bad_payload, "reason"]
+    users = batch.cache(users.select(*envelope, "id", "address"))
+    purchases = batch.cache(purchases.select(*envelope, "uid", "product", "amount"))
+    batch.emit(bad_messages([users, purchases]), rejects)
+    is_well_formed = F.isnull("reason") | (F.col("reason") == BAD_PRICE)
+    return Decoded(accepted(users), purchases.where(is_well_formed))
+
+
 class OrderBranch:
     """Pairs users with purchases, publishes the orders and writes an audit record for each.
 
@@ -48,10 +80,10 @@ class OrderBranch:
         self._topic = topic
         self._audit_log = audit_log
 
-    def process(self, batch: Batch, merged: DataFrame, timer: StageTimer) -> None:
+    def process(self, batch: Batch, decoded: Decoded, timer: StageTimer) -> None:
         # Orders are stored first, so that topic and audit log agree on times, also in a replay.
         with timer.stage("pair") as stage:
-            paired = self.pairing.advance(batch, merged)
+            paired = self.pairing.advance(batch, arrivals(decoded.users, decoded.purchases))
             batch.emit(paired.withColumn("created_at", F.current_timestamp()), self.orders)
             orders = self.orders.read_write(batch.id)
             stage.records = count = orders.count()
@@ -69,11 +101,10 @@ class AverageBranch:
     def __init__(self, job: Job, averages: Sink):
         self._averages = averages
         self._blocks = BlockAverages(job)
-        self._bad_prices = job.rejects("bad_prices", BAD_MESSAGE_SCHEMA)
 
-    def process(self, batch: Batch, purchases: DataFrame, timer: StageTimer) -> None:
+    def process(self, batch: Batch, decoded: Decoded, timer: StageTimer) -> None:
         with timer.stage("average") as stage:
-            priced = screen(check_prices(purchases), self._bad_prices, batch.id)
+            priced = decoded.purchases.where(F.isnotnull("amount"))
             latest = batch.cache(latest_averages(self._blocks.advance(batch, priced)))
             batch.emit(latest, self._averages)
             stage.records = latest.count()
@@ -89,22 +120,15 @@ def serve(
     job = replace(job, interval=job.interval or SAVE_INTERVAL)
     rejects = job.rejects("bad_messages", BAD_MESSAGE_SCHEMA)
     timings = job.table("stage_times", TIMING_SCHEMA)
+    branches = [branch for branch in (orders, averages) if branch]
 
     def step(batch: Batch) -> None:
         timer = StageTimer(batch)
         with timer.stage("decode") as stage:
-            raw = batch.cache(batch.rows)
-            decoded = [
-                batch.cache(decode(raw.where(F.col("topic") == layout.topic), layout))
-                for layout in (USER, PURCHASE)
-            ]
-            batch.emit(bad_messages(decoded), rejects)
-            stage.records = raw.count()
-        users, purchases = map(accepted, decoded)
-        if averages:
-            averages.process(batch, purchases, timer)
-        if orders:
-            orders.process(batch, arrivals(users, purchases), timer)
+            arrived = batch.cache(batch.rows)
+            decoded = _decode(batch, arrived, rejects, needs_prices=averages is not None)
+            stage.records = arrived.count()
+        side_by_side(job.spark, [partial(each.process, batch, decoded, timer) for each in branches])
         timer.save(timings)
 
     if orders and orders.pairing.holds_rows_back:

@@ -1,7 +1,7 @@
--- Holds when the whole table is read as one batch, so that nothing is late.
+-- Holds when the whole table is read as one batch, so that only times before 1970 are late.
 SELECT *
 FROM window_averages
-WHERE window_end <= (
+WHERE window_end > TIMESTAMP '1970-01-01' AND window_end <= (
     SELECT max(event_time) - INTERVAL 10 MINUTES
     FROM purchase_rows
     WHERE uid IS NOT NULL AND amount IS NOT NULL

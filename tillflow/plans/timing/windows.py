@@ -9,7 +9,7 @@ from tillflow.functions.times import micros
 from tillflow.operators.sessions import SESSION_SCHEMA, merge_spans, purchase_spans
 from tillflow.operators.spend import counted
 from tillflow.records import PURCHASE
-from tillflow.sinks.console import echo
+from tillflow.sinks.console import Echo
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.job import Batch, Job
 from tillflow.streaming.windows import OpenWindow, WindowCounts
@@ -41,8 +41,8 @@ def live_window_average(
 ) -> DataFrame:
     """Emit each buyer's mean price per two-second window once Spark's watermark has passed it.
 
-    The watermark trails the newest event time by `delay` and moves between batches. Rows for a
-    window that was emitted are dropped, and the newest windows wait for more input.
+    That watermark starts at 1970, trails the newest event time by `delay` and moves between
+    batches. Rows for a window behind it are dropped, and the newest windows wait for more input.
     """
     job = job or Job.one_off(spark)
     table = job.table(
@@ -81,7 +81,7 @@ def window_contents(
     job = job or Job.one_off(spark)
     schema = f"window_start timestamp, seq bigint, {PURCHASE.schema}"
     table = job.table("purchases", schema)
-    printout = echo("window_start", "uid", "price", "product", "event_time")
+    printout = Echo("window_start", "uid", "price", "product", "event_time")
     window = OpenWindow(job, schema)
 
     def step(batch: Batch) -> None:

@@ -1,36 +1,43 @@
 """Printing rows for a person to look at."""
 
+import sys
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.sinks.append import TextFolder
 from tillflow.sinks.base import Sink
 
-PRINT_ROWS_SETTING = "spark.tillflow.printRows"
-DEFAULT_PRINT_ROWS = 1000
-ECHO_ROWS = 10
+ECHO_ROWS_SETTING = "spark.tillflow.echoRows"
+DEFAULT_ECHO_ROWS = 10
 
 
 class Console:
-    """Prints the given columns, a line per row, and says so if a write has more than `limit`."""
+    """Prints the given columns of every row, fetching one partition at a time."""
 
-    def __init__(self, *columns: str, limit: int = DEFAULT_PRINT_ROWS):
+    def __init__(self, *columns: str):
         self.columns = columns
-        self.limit = limit
 
     def write(self, rows: DataFrame, write_id: str) -> None:
-        limit = int(rows.sparkSession.conf.get(PRINT_ROWS_SETTING, str(self.limit)))
         fields = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in self.columns)
-        lines = rows.select(F.concat_ws(", ", *fields)).take(limit + 1)
-        for (line,) in lines[:limit]:
-            print(line, flush=True)
-        if len(lines) > limit:
-            print(f"... only the first {limit} rows; {PRINT_ROWS_SETTING} shows more", flush=True)
+        for line in self._fetch(rows.select(F.concat_ws(", ", *fields))):
+            print(line)
+        sys.stdout.flush()
+
+    def _fetch(self, lines: DataFrame) -> Iterator[str]:
+        return (line for (line,) in lines.toLocalIterator())
+
 
+class Echo(Console):
+    """Prints only the first rows of each write, as a check on rows that are stored elsewhere."""
 
-def echo(*columns: str) -> Console:
-    """Return a short printout for rows that another sink stores in full."""
-    return Console(*columns, limit=ECHO_ROWS)
+    def _fetch(self, lines: DataFrame) -> Iterator[str]:
+        limit = int(lines.sparkSession.conf.get(ECHO_ROWS_SETTING, str(DEFAULT_ECHO_ROWS)))
+        first = [line for (line,) in lines.take(limit + 1)]
+        yield from first[:limit]
+        if len(first) > limit:
+            yield f"... and more; raise {ECHO_ROWS_SETTING} to see them"
 
 
 def text_or_console(output_path: str | None, column: str) -> Sink:

@@ -12,9 +12,18 @@ def _required(path: str) -> str:
     return path
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.text(_required(path), recursiveFileLookup=True)
+    return text.select(F.col("value").alias("line"), "_metadata.*")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or all files below a folder."""
-    return spark.read.text(_required(path), recursiveFileLookup=True).toDF("line")
+    return _scan(spark, path).select("line")
+
+
+def read_lines_by_file(spark: SparkSession, path: str) -> DataFrame:
+    return _scan(spark, path).select("file_name", "line")
 
 
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -28,22 +37,19 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read `seq, file_name, line`, where `seq` counts lines from 1 through the files by path.
 
-    A first pass counts the lines of each file split. That table has one row per split, like the
-    list from which Spark plans the scan, so it can be broadcast and no line is shuffled.
+    Lines are stored with their place in their file split, and then shifted by the line counts of
+    the splits before. Scanning the files twice instead would not be safe, because Spark splits
+    them differently when executors come or go.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(_required(path), recursiveFileLookup=True).select(
-        F.col("value").alias("line"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row_id"),
-    )
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    lines = storage.materialize(_scan(spark, path).select(*split, row_id, "file_name", "line"), "lines")
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
         .select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
-    seq = (F.col("row_id") + F.col("shift")).alias("seq")
-    return lines.join(F.broadcast(shifts), split).select(seq, "file_name", "line")
+    # Once stored, its size is known, so Spark broadcasts it if it is small enough.
+    shifted = lines.join(storage.materialize(shifts, "splits"), split)
+    return shifted.select((F.col("row_id") + F.col("shift")).alias("seq"), "file_name", "line")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.sinks.append import AppendTable
@@ -23,6 +23,7 @@ class FolderTopic:
         self.name = name
         self._table = AppendTable(spark, f"{root}/{name}", SCHEMAS["topic_messages"])
         self._last_write_id: str | None = None
+        self._known_end: int | None = None
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -34,10 +35,8 @@ class FolderTopic:
         """Publish without a shuffle: the order is carried by the offsets, not by the files."""
         if self._table.has(write_id):
             return
-        if "seq" not in rows.columns:
-            rows = rows.withColumn("seq", F.monotonically_increasing_id())
         messages = rows.select(
-            (F.col("seq") + self._shift_past_end(rows)).alias("seq"),
+            self._offsets(rows).alias("seq"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("arrived_at"),
             F.col("message").cast("binary").alias("payload"),
@@ -45,12 +44,22 @@ class FolderTopic:
         self._table.write(messages, write_id)
         self._last_write_id = write_id
 
-    def _shift_past_end(self, rows: DataFrame) -> int:
-        newest = self._table.read_write(self._last_write_id) if self._last_write_id else self.read()
-        end = newest.agg(F.max("seq")).first()[0]
+    def _offsets(self, rows: DataFrame) -> Column:
+        """Give the rows offsets past the topic's end. In an empty topic they keep their `seq`."""
+        end = self._end()
+        if "seq" not in rows.columns:
+            return F.monotonically_increasing_id() + (0 if end is None else end + 1)
         if end is None:
-            return 0
-        return end + 1 - (rows.agg(F.min("seq")).first()[0] or 0)
+            return F.col("seq")
+        return F.col("seq") - rows.agg(F.min("seq")).scalar() + (end + 1)
+
+    def _end(self) -> int | None:
+        """Find the greatest offset, looking at the whole topic only the first time."""
+        newest = self._table.read_write(self._last_write_id) if self._last_write_id else self.read()
+        found = newest.agg(F.max("seq")).first()[0]
+        if found is not None:
+            self._known_end = found
+        return self._known_end
 
 
 class KafkaTopic:

@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from threading import Event, Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,17 @@ from tillflow.sinks.base import Sink, new_write_id
 from tillflow.sinks.keyed import KeyedTable, LogTable
 from tillflow.sinks.rejects import RejectedRowError, Strict
 
-# What a stream runs with unless the session says otherwise: Spark's own state off the heap, and
-# timestamps in a Parquet type that has statistics, so that filters on them skip data.
+# What a stream runs with, unless the session says otherwise.
 STREAM_DEFAULTS = {
+    # Spark's own state is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike the default type, this one has statistics, so filters on times skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Cached rows get as many partitions as their size needs, so small batches write few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 DEFAULT_INTERVAL = timedelta(seconds=1)
@@ -51,8 +56,6 @@ class Batch:
 
     def emit(self, rows: DataFrame, *sinks: Sink) -> None:
         """Write `rows` to each sink as this batch's output."""
-        if len(sinks) > 1:
-            self.cache(rows)
         for sink in sinks:
             sink.write(rows, self.id)
 
@@ -215,6 +218,14 @@ class Job:
             query.stop()
 
 
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent parts of a step at the same time. All end before a failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in running:
+        outcome.result()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the defaults only while a stream starts, which is when it copies the settings."""

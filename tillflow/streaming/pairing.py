@@ -72,8 +72,10 @@ class EveryPair:
         old_purchases = batch.cache(self._purchases.lookup(users.select("uid"), before=batch.id))
         self._users.write(users, batch.id)
         self._purchases.write(purchases, batch.id)
-        of_new_purchases = every_pair(users.unionByName(old_users), purchases)
-        return of_new_purchases.unionByName(every_pair(users, old_purchases))
+        orders = every_pair(users.unionByName(old_users), purchases)
+        if old_purchases.isEmpty():
+            return orders
+        return orders.unionByName(every_pair(users, old_purchases))
 
 
 class FirstPair:
