@@ -13,15 +13,19 @@ from tests.support import at
 HOUR, DAY, MICRO = 3_600, 86_400, 1e-6
 
 ACCOUNTS = [7, 7, 7, 7, 7, 1, 1, 2, 3, 4, -5, 2**63 - 1, 5_000_000_000, None]
-PRODUCTS = ["lamp", "lamp", "kettle", "Lamp", " lamp", "", "null", 'a "b"\\c', "x,y", "😀", "\uffff", None]
+PRODUCTS = [
+    *("lamp", "lamp", "kettle", "Lamp", " lamp", "", "null"),
+    *('a "b"\\c', "x,y", "😀", "\uffff", None),
+]
 ADDRESSES = ["1 Elm Row", "1 Elm Row", " 1 ELM row\t", "2 Été Way", "2 été way", "3, Oak", "", None]
+EMAILS = [" A@x.test", "a@x.test", "É@x.test", " ", None]
 GOOD_PRICES = ["$1", "$2.50", "$3.", "4", " $.5\t", "$$6", "-$7", "0", "$1e2", "9$", "$250"]
 BAD_PRICES = ["$1,000", "NaN", "1e999", "", "$", "€3", "1f", "1\u0085", "٣", None]
-LINES = ["a", "a", "a", "a", "A", "a ", "", "a1", "a b", '"q", r', "é", "é", "😀", "\uffff"]
+LINES = ["a", "a", "a", "a", "A", "a ", "", "a1", "a b", '"q", r', "é", "e\u0301", "😀", "\uffff"]
 TOKENS = [
     *("1234", "1e10", "12.5f", "100d", "0x1p3", "-NaN", "Infinity", "abc", "", " ", "😀"),
     *("ABCD", "ABCD", "infinity", "-inf", "0x10", "1_000", "\tpadded\x01 ", "😀😀", "ab😀"),
-    *("１２３４", "1234 ", " ab ", '"quoted', "two words", "﻿mark"),
+    *("１２３４", "1234\u2028", "\u00a0ab\u00a0", '"quoted', "two words", "\ufeffmark"),
 ]
 INTEGERS = ["+007", "-0", "-3", "-2", "2147483647", "-2147483648", "2147483648", "0" * 30 + "4"]
 NOT_INTEGERS = ["", " 1", "1 ", "1.0", "1e2", "x", "--1", "+", "٣", "9223372036854775808", "null"]
@@ -51,15 +55,16 @@ def _price(pick: random.Random) -> str | None:
 def _purchases(pick: random.Random) -> list[dict]:
     rows: list[dict] = []
     gaps = [0] * 30 + [HOUR / 2] * 20 + [HOUR] * 8 + [DAY] * 3 + [7 * DAY]
+    delays = [0] * 8 + [MICRO, -MICRO, 1, 2, -2, 21, 600, HOUR, 3 * DAY, 60 * 365 * DAY]
     for place in _feed(pick, 400, gaps):
-        delay = pick.choice([0] * 8 + [MICRO, -MICRO, 1, 2, -2, 21, 600, HOUR, 3 * DAY, 60 * 365 * DAY])
+        event_time = place["arrived_at"] - timedelta(seconds=pick.choice(delays))
         bought = {
             "uid": pick.choice([*ACCOUNTS, 8]),
             "credit_card": pick.choice([None, 1_000_000_000_000_001, pick.randrange(2_000)]),
             "invoice_address": pick.choice(ADDRESSES),
             "price": _price(pick),
             "product": pick.choice(PRODUCTS),
-            "event_time": pick.choice([place["arrived_at"] - timedelta(seconds=delay)] * 15 + [None]),
+            "event_time": pick.choice([event_time] * 15 + [None]),
         }
         is_resent = rows and pick.random() < 0.1
         rows.append({**(pick.choice(rows) if is_resent else bought), **place})
@@ -68,7 +73,8 @@ def _purchases(pick: random.Random) -> list[dict]:
 
 def _users(pick: random.Random, purchases: list[dict]) -> list[dict]:
     """Make user records, and turn some purchases into those of accounts that sign up near them."""
-    arrivals = [(pick.choice(purchases)["arrived_at"], pick.choice([*ACCOUNTS, 9])) for _ in range(40)]
+    accounts = [*ACCOUNTS, 9]
+    arrivals = [(pick.choice(purchases)["arrived_at"], pick.choice(accounts)) for _ in range(40)]
     for account, wait in enumerate([0, MICRO, HOUR, HOUR + MICRO, -DAY, -DAY - MICRO] * 4, 100):
         purchase = pick.choice(purchases)
         purchase["uid"] = account
@@ -80,7 +86,7 @@ def _users(pick: random.Random, purchases: list[dict]) -> list[dict]:
             "id": account,
             "first_name": pick.choice(["Ada", "", None]),
             "last_name": pick.choice(["O'Lo", "Vo", "Vo", 'Vo "V", Jr']),
-            "email": pick.choice([f"{account}@x.test", " A@x.test", "a@x.test", "É@x.test", " ", None]),
+            "email": pick.choice([f"{account}@x.test", *EMAILS]),
             "gender": "other",
             "ip_address": "192.0.2.1",
             "address": pick.choice(ADDRESSES),
@@ -133,9 +139,10 @@ def _csv_lines(pick: random.Random, topic: str, count: int) -> list[dict]:
 def _audit_lines(pick: random.Random) -> list[dict]:
     rows = []
     for _ in range(150):
-        time, product = pick.choice(TIMES * 4 + OTHER_TIMES), pick.choice([*PRODUCTS, "a , }"])
+        time, product = pick.choice(TIMES * 4 + OTHER_TIMES), pick.choice([*PRODUCTS, "a\u2028, }"])
         account = pick.choice([*ACCOUNTS, "+7", "9223372036854775808"])
-        line = f'INFO {{ "logTimestamp": "{time}", "day": 8, "uid": {account}, "product": {product}, }}'
+        record = f'"logTimestamp": "{time}", "day": 8, "uid": {account}, "product": {product}'
+        line = f"INFO {{ {record}, }}"
         line = pick.choice([line] * 12 + [f"later {line}", line[:-1], f"{line}\u0085", "", "WARN"])
         rows += [{"worker": pick.choice(["w1", "w2"]), "line": line}] * pick.choice([1, 1, 2])
     return rows
@@ -154,7 +161,9 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "topic_messages": _messages(pick),
         "user_csv": _csv_lines(pick, "users", 60),
         "purchase_csv": _csv_lines(pick, "purchases", 300),
-        "name_lines": [{**place, "line": pick.choice(LINES)} for place in _feed(pick, 300, line_gaps)],
+        "name_lines": [
+            {**place, "line": pick.choice(LINES)} for place in _feed(pick, 300, line_gaps)
+        ],
         "course_lines": [
             {"line": ",".join(pick.choices(TOKENS, k=pick.randrange(7)))} for _ in range(100)
         ],

@@ -83,7 +83,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).create_view(table)
         return database.sql(sql).to_arrow_table()
 
 

@@ -11,6 +11,7 @@ import pytest
 from tests import awkward
 from tests.support import at, deliver, rows_of, tiny_slices
 from tillflow.operators.components import connected_components
+from tillflow.operators.itemsets import frequent_itemsets
 from tillflow.plans.accounts.reports import linked_accounts
 from tillflow.plans.products.revenue import DailyRevenue
 from tillflow.plans.products.summaries import (
@@ -80,6 +81,19 @@ def test_frequent_product_sets(spark, tmp_path, one_basket_in):
     assert rows_of(frequent_product_sets(spark, str(tmp_path), one_basket_in)) == sorted(expected)
 
 
+@pytest.mark.parametrize("needed", [2, 3, 4])
+def test_itemsets_count_giant_baskets_exactly(spark, needed):
+    pick = random.Random(0)
+    ordinary = [set(pick.sample(range(12), 3)) for _ in range(25)]
+    giants = [{0, 1, 2, 3, 20, 21, *range(100, 30_000)}, {1, 2, 5, 20, 21, *range(-300, 0)}]
+    baskets = [*ordinary, *giants, {2, 3, 5, 20, 21, *range(30, 80)}]
+    shared = [*range(12), 20, 21]
+    candidates = (items for size in range(2, 7) for items in combinations(shared, size))
+    counts = ((list(items), sum(b.issuperset(items) for b in baskets)) for items in candidates)
+    rows = spark.createDataFrame(enumerate(map(sorted, baskets)), "basket int, items array<int>")
+    assert rows_of(frequent_itemsets(rows, needed)) == sorted(c for c in counts if c[1] >= needed)
+
+
 def test_approx_distinct_buyers(spark, tmp_path):
     pick = random.Random(0)
     purchases = awkward.tables()["purchases"] + [

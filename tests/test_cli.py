@@ -74,7 +74,8 @@ def test_split_parity(spark, run, tmp_path):
     run(*command, "--rejects", tmp_path / "bad")
     assert lines_in(tmp_path / "out" / "route=even") == ["-2", "0"]
     assert lines_in(tmp_path / "out" / "route=odd") == ["-3", "7"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("line")) == [("",), ("2147483648",)]
+    rejects = spark.read.parquet(str(tmp_path / "bad")).select("line")
+    assert rows_of(rejects) == [("",), ("2147483648",)]
 
 
 def test_load_users(spark, run, tmp_path, published):
@@ -101,7 +102,8 @@ def test_purchases_are_shipped_when_their_user_comes_later(run, tmp_path, publis
     run(*serve, *audit)
     records = [json.loads(line) for line in lines_in(tmp_path / "audit")]
     assert [record["company"] for record in records] == [8, 8]
-    assert published("transportOrders") == [f"1,1 Elm Row,lamp,{r['logTimestamp']}" for r in records]
+    orders = [f"1,1 Elm Row,lamp,{record['logTimestamp']}" for record in records]
+    assert published("transportOrders") == orders
 
 
 def test_deploy_loads_once_however_often_it_is_run(run, tmp_path):

@@ -27,7 +27,7 @@ def test_user_messages(spark):
         b"+01,,,,,,null,,": (None, "null"),
         b'1,a,b,c,d,e,"f,g"': (None, '"f'),
         b"1,a,b,c,d,e,,extra": (None, ""),
-        b"1,a,b,c,d,e,\xff": (None, "�"),
+        b"1,a,b,c,d,e,\xff": (None, "\ufffd"),
         b"1,a,b,c,d,e,": ("too_few_fields", None),
         b"": ("too_few_fields", None),
         b"x,a,b,c,d,e,f": ("bad_integer", "f"),
@@ -93,7 +93,8 @@ def test_a_csv_line_gets_the_first_reason_that_applies(spark):
     }
     parsed = parse_csv(lines_of(spark, expected), PURCHASE)
     assert dict(rows_of(parsed.select("line", "reason"))) == expected
-    assert rows_of(accepted(parsed).select("product", "event_time")) == [("", MOMENT), ("c", MOMENT)]
+    loaded = accepted(parsed).select("product", "event_time")
+    assert rows_of(loaded) == [("", MOMENT), ("c", MOMENT)]
 
 
 def test_old_audit_lines(spark):
@@ -103,11 +104,11 @@ def test_old_audit_lines(spark):
     expected = {
         line(): (None, "lamp"),
         line(product=""): (None, ""),
-        line(product='a, "b" $1\\, }'): (None, 'a, "b" $1\\, }'),
+        line(product='a, "b"\u2028$1\\, }'): (None, 'a, "b"\u2028$1\\, }'),
         line(uid="9" * 19): ("bad_integer", "lamp"),
         line(time="soon"): ("bad_time", "lamp"),
         line()[:-1]: ("no_record", None),
         "": ("no_record", None),
     }
-    parsed = rows_of(parse_audit_lines(lines_of(spark, expected)).select("line", "reason", "product"))
-    assert {text: tuple(rest) for text, *rest in parsed} == expected
+    parsed = parse_audit_lines(lines_of(spark, expected)).select("line", "reason", "product")
+    assert {text: tuple(rest) for text, *rest in rows_of(parsed)} == expected

@@ -51,7 +51,7 @@ def test_integer_allows_signs_and_zeros_but_no_padding(check):
 
 def test_is_number_knows_float_literals(check):
     literals = ["1234", "1e10", "12.5f", "100d", "0x1p3", "0X.aP-1D", "-NaN", "Infinity", "1."]
-    words = ["infinity", "-inf", "nan", "0x10", "1_000", "NaNd", ".", "1e", "12 "]
+    words = ["infinity", "-inf", "nan", "0x10", "1_000", "NaNd", ".", "1e", "12\u2028"]
     check(numbers.is_number, dict.fromkeys(literals, True) | dict.fromkeys(words, False))
 
 
@@ -61,12 +61,12 @@ def test_floor_div_is_exact_beyond_doubles(check):
 
 
 def test_trimmed_removes_controls_but_not_unicode_spaces(check):
-    samples = ["", " ", "\t a b \x00", "\xa0a ", "a\nb ", "😀 ", " " * 9_000 + "x" + " " * 9_000]
+    samples = ["", " ", "\t a b \x00", "\xa0a\u2003", "a\nb ", "😀 ", " " * 9_000 + "x" + " " * 9_000]
     check(text.trimmed, {sample: sample.strip(PADDING) for sample in samples})
 
 
 def test_utf16_length_and_ascii_lower(check):
-    check(text.utf16_length, {"": 0, "é": 1, "￿": 1, "😀a😀": 5})
+    check(text.utf16_length, {"": 0, "é": 1, "\uffff": 1, "😀a😀": 5})
     check(text.ascii_lower, {"AÉİZ ß": "aÉİz ß"})
 
 
@@ -102,6 +102,7 @@ def test_iso_text_uses_the_fewest_fraction_digits(check):
 
 def test_days_and_windows_go_downwards_before_1970(check):
     last = utc(1969, 12, 31, 23, 59, 59, 999_999)
-    check(times.utc_date, {last: date(1969, 12, 31), utc(1970, 1, 1): date(1970, 1, 1)}, "timestamp")
+    days = {last: date(1969, 12, 31), utc(1970, 1, 1): date(1970, 1, 1)}
+    check(times.utc_date, days, "timestamp")
     start = utc(1969, 12, 31, 23, 59, 40)
     check(lambda time: times.window_start(time, timedelta(seconds=20)), {last: start}, "timestamp")

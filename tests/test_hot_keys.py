@@ -20,7 +20,8 @@ def or_none(aggregate, values):
 
 
 def largest_task_share(rows) -> float:
-    sizes = Counter(rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    sizes = Counter(tasks.to_pylist())
     return max(sizes.values()) / sizes.total()
 
 
@@ -92,7 +93,7 @@ def test_a_scan_without_hot_keys_is_one_plain_window(spark):
 
 
 def test_joins_spread_a_hot_key_on_either_side(spark, skewed, many_tasks):
-    names = spark.range(998).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    names = spark.range(998).toDF("key").withColumn("name", F.col("key").cast("string"))
     for joined in (
         lookup_join(skewed, names, ["key"]),
         skew_join(skewed, names, ["key"]),
@@ -105,8 +106,10 @@ def test_joins_spread_a_hot_key_on_either_side(spark, skewed, many_tasks):
 def test_salted_joins_match_every_pair_once(spark):
     pick = random.Random(0)
     keys = [1] * 6 + [2, 3, None]
-    left = spark.createDataFrame([(pick.choice(keys), n % 50) for n in range(70)], "key int, a int")
-    right = spark.createDataFrame([(pick.choice(keys), n % 20) for n in range(30)], "key int, b int")
+    left, right = (
+        spark.createDataFrame([(pick.choice(keys), n % 20) for n in range(size)], schema)
+        for size, schema in [(70, "key int, a int"), (30, "key int, b int")]
+    )
     lookup = spark.createDataFrame([(1, "one"), (4, "four")], "key int, name string")
     with tiny_slices(spark):
         assert rows_of(skew_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
@@ -115,7 +118,7 @@ def test_salted_joins_match_every_pair_once(spark):
 
 
 def test_one_big_count_is_expanded_by_many_tasks(spark, many_tasks):
-    counters = spark.createDataFrame([("a", 600_000, 600_007)], "line string, added long, total long")
+    counters = spark.createDataFrame([(600_000, 600_007)], "added bigint, total bigint")
     passed = counts_passed(counters, 5).select("reached")
     assert rows_of(passed) == [(count,) for count in range(10, 600_006, 5)]
     assert largest_task_share(passed) < 0.12

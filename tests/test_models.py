@@ -31,7 +31,8 @@ def purchases() -> list[dict]:
             taste = uid % 6 if pick.random() < 0.8 else pick.randrange(6)
             product = f"product {taste}-{int(pick.expovariate(1 / 25))}"
             price = f"${pick.lognormvariate(level, 0.8):.2f}"
-            rows.append({"uid": uid, "product": product, "price": price, "event_time": at(day * DAY)})
+            time = at(day * DAY)
+            rows.append({"uid": uid, "product": product, "price": price, "event_time": time})
             day += pick.expovariate(pace)
     rows.sort(key=lambda row: row["event_time"])
     return [{"seq": seq, **row} for seq, row in enumerate(rows)]

@@ -111,7 +111,8 @@ def test_all_outputs_of_the_order_service_agree_after_crashes(spark, job, tmp_pa
     orders = order_service(spark, str(tmp_path), job)
 
     assert_same(orders, run_sql(sql_of(order_service), tmp_path))
-    assert FolderTopic(spark, job.output_path("topics"), ORDER.topic).read().count() == orders.count()
+    topic = FolderTopic(spark, job.output_path("topics"), ORDER.topic)
+    assert topic.read().count() == orders.count()
     assert len(lines_in(Path(job.output_path("audit")))) == orders.count()
     averages = job.keyed_table("averages", SCHEMAS["averages"], ["uid"])
     assert_same(averages.read(), run_sql(sql_of(order_service_averages), tmp_path))

@@ -41,7 +41,7 @@ def test_an_append_is_taken_once_and_a_failed_one_not_at_all(spark, tmp_path):
 
 
 def test_text_survives_being_written_and_read(spark, tmp_path):
-    lines = ["﻿mark", "", " \t", '"a", b\\', "😀 \x00", "﻿mark"]
+    lines = ["\ufeffmark", "", " \t", '"a", b\\', "😀\u2028\x00", "\ufeffmark"]
     rows = spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1)
     TextFolder(str(tmp_path), "line").write(rows, "a")
     assert lines_in(tmp_path) == sorted(lines)
@@ -118,7 +118,8 @@ def test_jdbc_merge_in_an_embedded_database(spark, tmp_path, averages):
 def test_audit_records_are_valid_json_in_a_folder_per_day(spark, tmp_path):
     orders = [(1, 'a "b"\\c 😀', at(0.5)), (2, None, at(-1))]
     log = AuditLog(spark, str(tmp_path), Deployment(environment="live", company=8))
-    log.write(spark.createDataFrame(orders, "uid bigint, product string, created_at timestamp"), "a")
+    schema = "uid bigint, product string, created_at timestamp"
+    log.write(spark.createDataFrame(orders, schema), "a")
     by_day = {day.name: json.loads(*lines_in(day)) for day in tmp_path.glob("*/date=*")}
     assert by_day["date=2024-01-08"] == {
         "logTimestamp": "2024-01-08T00:00:00.500Z",

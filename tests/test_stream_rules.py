@@ -26,7 +26,8 @@ def feed(tmp_path):
     numbers = iter(range(1_000))
 
     def add(table: str, *rows: dict) -> str:
-        deliver(tmp_path, table, ({"seq": next(numbers), "arrived_at": at(0), **row} for row in rows))
+        numbered = ({"seq": next(numbers), "arrived_at": at(0), **row} for row in rows)
+        deliver(tmp_path, table, numbered)
         return str(tmp_path)
 
     return add
@@ -77,7 +78,7 @@ def test_an_older_user_record_never_overwrites_a_newer_one(spark, job, feed):
 
 
 def test_idle_lines_are_released(spark, job, feed):
-    lines = ({"line": line, "arrived_at": at(time)} for line, time in [("a", 0), ("b", 1), ("c", 601)])
+    lines = ({"line": line, "arrived_at": at(time)} for line, time in zip("abc", (0, 1, 601)))
     running_count_with_expiry(spark, feed("name_lines", *lines), job)
     assert rows_of(ExpiringLineCounter(job, EXPIRY).live.read().select("line")) == [("b",), ("c",)]
 

@@ -151,7 +151,8 @@ def windowed_count(spark: SparkSession, args: Arguments) -> None:
 def rewrite_topic(spark: SparkSession, args: Arguments) -> None:
     """Mark a topic's messages as processed and publish them to another."""
     messages = stream_topics(spark, args.broker, args.source)
-    topics.rewrite_messages(_job(spark, args), messages, open_topic(spark, args.broker, args.target))
+    target = open_topic(spark, args.broker, args.target)
+    topics.rewrite_messages(_job(spark, args), messages, target)
 
 
 def archive_topic(spark: SparkSession, args: Arguments) -> None:

@@ -47,7 +47,8 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     count = len(layout.fields)
     text = F.rtrim(utf8_text(F.col("payload")), F.lit(","))
     fields = F.col("_fields")
-    columns = typed_fields(layout, fields, iso_or_repaired_time if layout.faulty_times else iso_time)
+    read_time = iso_or_repaired_time if layout.faulty_times else iso_time
+    columns = typed_fields(layout, fields, read_time)
     if layout.faulty_times:
         columns["repaired"] = is_faulty_time(F.get(fields, count - 1))
     reason = (

@@ -152,6 +152,7 @@ def topic_traffic(spark: SparkSession, data_dir: str, job: Job | None = None) ->
             F.max("seq").alias("last_seq"),
         )
     )
-    report = job.keyed_table("traffic", traffic.schema.toNullable().toDDL(), ["topic", "hour_start"])
+    schema = traffic.schema.toNullable().toDDL()
+    report = job.keyed_table("traffic", schema, ["topic", "hour_start"])
     job.run_into(traffic, report, "update")
     return report.read()

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage
-from tillflow.functions.times import shifted, utc_date, window_start
+from tillflow.functions.times import shifted, window_start
 from tillflow.operators.spend import with_amount
 from tillflow.sinks.base import new_write_id
 from tillflow.sinks.keyed import KeyedTable
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.counts import add_to_stored
 from tillflow.streaming.job import Batch, Job
-from tillflow.streaming.resends import DistinctPurchases
+from tillflow.streaming.resends import DistinctPurchases, on_days_of
 
 SLIDE = timedelta(minutes=15)
 SLIDES_PER_WINDOW = 4
@@ -74,9 +74,10 @@ class DailyRevenue:
         write_id = new_write_id()
         dated = load.where(F.isnotnull("event_time"))
         self._purchases.write(dated, write_id)
-        days = dated.select(utc_date(F.col("event_time")).alias("sale_date"))
-        sales = _sales(self._purchases.table.lookup(days), "sale_date")
-        changed = sales.join(self.table.lookup(days), [*self.table.keys, "purchases"], "left_anti")
+        is_touched = on_days_of(dated)
+        sales = _sales(self._purchases.table.read().where(is_touched), "sale_date")
+        stored = self.table.read().where(is_touched)
+        changed = sales.join(stored, [*self.table.keys, "purchases"], "left_anti")
         average = F.col("revenue") / F.col("purchases")
         self.table.write(changed.withColumn("average", average), write_id)
 
@@ -87,8 +88,9 @@ def daily_product_revenue(
     """Build the daily revenue table in successive loads, with resent purchases counted once."""
     revenue = DailyRevenue(spark, output_path or storage.work_folder(spark, "daily-revenue"))
     rest = read_table(spark, data_dir, "purchases")
-    for end in rest.approxQuantile("seq", [load / loads for load in range(1, loads)], 0.01):
-        in_load = F.col("seq") <= int(end)
+    for loads_left in range(loads, 1, -1):
+        end = rest.agg(F.percentile_approx("seq", 1 / loads_left, 100)).first()[0]
+        in_load = F.col("seq") <= F.lit(end)
         revenue.apply(rest.where(in_load))
         rest = rest.where(~in_load)
     revenue.apply(rest)

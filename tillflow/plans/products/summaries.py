@@ -1,15 +1,15 @@
 """Who buys each product, at what price, and together with what."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage
 from tillflow.functions.times import monday_of, utc_date, window_start
-from tillflow.operators.skew import shuffle_partitions
+from tillflow.operators.itemsets import frequent_itemsets
 from tillflow.operators.spend import with_amount
 from tillflow.plans.timing.windows import BUYER_WINDOW
-from tillflow.sinks.base import no_rows
 from tillflow.sources.tables import read_table
 
 # A sketch has at most 2**14 registers, which gives a standard error of 0.8%.
@@ -67,26 +67,14 @@ def frequent_product_sets(
 
     A set is frequent if at least two baskets, and one in `one_basket_in` of all, contain it.
     """
+    basket = F.struct("uid", window_start(F.col("event_time"), BUYER_WINDOW).alias("start"))
     grouped = (
         _identified(read_table(spark, data_dir, "purchases"))
-        .groupBy("uid", window_start(F.col("event_time"), BUYER_WINDOW))
-        .agg(F.collect_set("product").alias("items"))
+        .groupBy(basket.alias("basket"))
+        .agg(F.sort_array(F.collect_set("product")).alias("items"))
     )
-    baskets = storage.materialize(grouped.select("items"), "baskets")
-    is_mixed = F.size("items") > 1
-    total, mixed = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
-    needed = max(MIN_BASKETS, -(-total // one_basket_in))
-    if mixed < needed:
-        return no_rows(spark, "products array<string>, set_size int, baskets bigint")
-    # Baskets of one product only set the threshold. The miner takes that as a share and raises it
-    # to a whole number of baskets, so half a basket less gives exactly `needed`.
-    miner = FPGrowth(minSupport=(needed - 0.5) / mixed, numPartitions=shuffle_partitions(baskets))
-    return (
-        miner.fit(baskets.where(is_mixed))
-        .freqItemsets.where(is_mixed)
-        .select(
-            F.sort_array("items").alias("products"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
-        )
+    baskets = storage.materialize(grouped, "baskets")
+    needed = max(MIN_BASKETS, math.ceil(baskets.count() / one_basket_in))
+    return frequent_itemsets(baskets, needed).select(
+        F.col("items").alias("products"), F.size("items").alias("set_size"), "baskets"
     )

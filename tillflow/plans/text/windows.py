@@ -102,8 +102,16 @@ def top_lines_per_window(
 
     def step(batch: Batch) -> None:
         added = batch.rows.groupBy(counts.keys).agg(F.count("*").alias("total"))
-        batch.emit(add_to_stored(batch, counts, batch.cache(added)), counts)
-        ranked = counts.lookup(added.select("window_start")).withColumn("place", place)
+        raised = batch.cache(add_to_stored(batch, counts, added))
+        batch.emit(raised, counts)
+        # Counts only grow, so no line can lead unless it did before or has just been raised.
+        ranked = (
+            leaders.lookup(raised.select("window_start"), before=batch.id)
+            .unionByName(raised, allowMissingColumns=True)
+            .groupBy(counts.keys)
+            .agg(F.max("total").alias("total"))
+            .withColumn("place", place)
+        )
         batch.emit(ranked.where(F.col("place") <= places), leaders)
 
     job.run(_in_windows(stream_table(spark, data_dir, "name_lines"), WINDOW), step)

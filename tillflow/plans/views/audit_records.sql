@@ -2,7 +2,8 @@
 SELECT worker, logged_at, uid, product
 FROM (
     SELECT worker,
-        regexp_extract(line, '"logTimestamp": "([^"]*)", .*?"uid": (-?[0-9]+), "product": (.*), \}$',
+        regexp_extract(line,
+            '"logTimestamp": "([^"]*)", .*?"uid": (-?[0-9]+), "product": (.*), \}$',
             ['stamp', 'uid', 'product']) AS found,
         found['stamp'] AS stamp,
         TRY_CAST(found['uid'] AS BIGINT) AS uid,

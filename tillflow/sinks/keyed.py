@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tillflow import storage
 from tillflow.sinks.base import no_rows, retry_upsert
@@ -62,21 +62,20 @@ class LogTable:
         return self._resolve(self._found_by(before))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """Read the rows that equal a row of `wanted` in its columns, null equalling null.
+        """Read the rows that equal a row of `wanted` in its columns.
 
-        If the first of them is a date or time, data older than all that is wanted is skipped.
+        If the first of them is a time, data older than all that is wanted is skipped.
         """
         writes = self._found_by(before)
         if not writes:
             return self._resolve(writes)
-        rows = self._scan(writes)
-        lead = wanted.schema[0]
-        if isinstance(lead.dataType, (DateType, TimestampType)):
-            earliest = wanted.agg(F.min(lead.name)).scalar()
-            rows = rows.where(F.col(lead.name).isNull() | (F.col(lead.name) >= earliest))
-        renamed = wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns))
-        equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
-        return self._resolve(writes, rows.join(renamed, equal, "left_semi"))
+        rows, lead = self._scan(writes), wanted.schema[0]
+        if lead.dataType == TimestampType():
+            rows = rows.where(F.col(lead.name) >= wanted.agg(F.min(lead.name)).scalar())
+        return self._resolve(writes, rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def is_new(self, before: str | None = None) -> bool:
+        return not self._found_by(before)
 
     def write(self, rows: DataFrame, write_id: str) -> None:
         writes = self._writes()
@@ -95,7 +94,7 @@ class LogTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from `rows`, unless it has been written before."""
-        if not self._writes():
+        if self.is_new():
             self.replace(rows, "seed")
 
     def _commit(self, rows: DataFrame, new: _Write, earlier: list[_Write]) -> None:

@@ -43,7 +43,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["file_path", "file_block_start"]
     row_id = F.monotonically_increasing_id().alias("row_id")
-    lines = storage.materialize(_scan(spark, path).select(*split, row_id, "file_name", "line"), "lines")
+    placed = _scan(spark, path).select(*split, row_id, "file_name", "line")
+    lines = storage.materialize(placed, "lines")
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
     shifts = (
         lines.groupBy(*split)

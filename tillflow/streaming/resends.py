@@ -1,6 +1,6 @@
 """Recognising resent purchases across batches and loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_date
@@ -8,6 +8,25 @@ from tillflow.operators.resends import first_deliveries, not_among
 from tillflow.sinks.keyed import LogTable
 from tillflow.sources.tables import SCHEMAS
 
+MAX_LISTED_DAYS = 1_000
+
+
+def _sale_date() -> Column:
+    return utc_date(F.col("event_time")).alias("sale_date")
+
+
+def on_days_of(purchases: DataFrame) -> Column:
+    """Return a filter on `sale_date` that keeps at least the days of `purchases`, null included.
+
+    It lists the days so that a scan can skip the others. If there are very many, it keeps all.
+    """
+    days = purchases.select(F.unix_date(_sale_date())).distinct().take(MAX_LISTED_DAYS + 1)
+    if len(days) > MAX_LISTED_DAYS:
+        return F.lit(True)
+    dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days if day is not None]
+    is_listed = F.col("sale_date").isin(dates)
+    return is_listed | F.isnull("sale_date") if len(dates) < len(days) else is_listed
+
 
 class DistinctPurchases:
     """A sink that stores the first delivery of every purchase, with its `sale_date`.
@@ -20,7 +39,7 @@ class DistinctPurchases:
         self.table = LogTable(spark, path, f"{SCHEMAS['purchases']}, sale_date date")
 
     def write(self, rows: DataFrame, write_id: str) -> None:
-        sale_date = utc_date(F.col("event_time")).alias("sale_date")
-        seen = self.table.lookup(rows.select(sale_date), before=write_id)
-        new = not_among(first_deliveries(rows), seen).select("*", sale_date)
-        self.table.write(new.sortWithinPartitions("sale_date"), write_id)
+        new = first_deliveries(rows)
+        if not self.table.is_new(before=write_id):
+            new = not_among(new, self.table.read(before=write_id).where(on_days_of(rows)))
+        self.table.write(new.select("*", _sale_date()).sortWithinPartitions("sale_date"), write_id)
