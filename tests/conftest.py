@@ -3,6 +3,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.support import deliver
+from tillflow.session import SESSION_SETTINGS
 from tillflow.streaming.job import Job
 
 
@@ -10,11 +11,10 @@ from tillflow.streaming.job import Job
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -61,7 +61,7 @@ def test_floor_div_is_exact_beyond_doubles(check):
 
 
 def test_trimmed_removes_controls_but_not_unicode_spaces(check):
-    samples = ["", " ", "\t a b \x00", "\xa0a\u2003", "a\nb ", "😀 ", " " * 9_000 + "x" + " " * 9_000]
+    samples = ["", " ", "\t a b \x00", "\xa0a\u2003", "a\nb ", "😀 ", "x".center(20_000)]
     check(text.trimmed, {sample: sample.strip(PADDING) for sample in samples})
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, setting, tiny_slices
-from tillflow.operators import ordered
+from tillflow.operators import ordered, skew
 from tillflow.operators.lines import counts_passed
 from tillflow.operators.skew import lookup_join, skew_join
 
@@ -87,6 +87,16 @@ def test_a_scan_spreads_its_biggest_sequence(skewed, many_tasks, keys):
     ]
 
 
+def test_a_scan_copes_with_as_many_cuts_as_a_big_cluster_needs(spark):
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 300)
+    with tiny_slices(spark), setting(spark, "spark.sql.shuffle.partitions", "4000"):
+        order = ordered.KeyOrder.measure(rows, ["key"], ["id"])
+    assert len(order.cuts) > 10_000
+    passes = {"n": ordered.running_count()}, {"total": ordered.running_sum(F.col("n"))}
+    is_right = "n = id div 300 + 1 and total = n * (n + 1) div 2"
+    assert order.scan(rows, *passes).where(is_right).count() == 60_000
+
+
 def test_a_scan_without_hot_keys_is_one_plain_window(spark):
     rows = spark.range(50_000).withColumn("key", F.col("id") % 5_000)
     assert ordered.KeyOrder.measure(rows, ["key"], ["id"]).cuts == []
@@ -117,6 +127,16 @@ def test_salted_joins_match_every_pair_once(spark):
     assert rows_of(looked_up) == rows_of(left.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, skew.MAX_BROADCAST_KEY_BYTES])
+def test_a_semi_join_is_the_same_below_and_above_the_broadcast_limit(
+    spark, skewed, many_tasks, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEY_BYTES", broadcast_limit)
+    wanted = spark.createDataFrame([(0,), (0,), (5,), (None,)], "key bigint")
+    assert rows_of(skew.semi_join(skewed, wanted)) == rows_of(skewed.where("key in (0, 5)"))
+    assert skew.semi_join(skewed, wanted.limit(0)).isEmpty()
+
+
 def test_one_big_count_is_expanded_by_many_tasks(spark, many_tasks):
     counters = spark.createDataFrame([(600_000, 600_007)], "added bigint, total bigint")
     passed = counts_passed(counters, 5).select("reached")

@@ -18,6 +18,11 @@ def trimmed(text: Column) -> Column:
     return F.regexp_extract(text, rf"(?s)\A{PADDING}*+(.*(?<!{PADDING}))", 1)
 
 
+def without_trailing_commas(text: Column) -> Column:
+    """Trimming walks the whole text, so it is skipped for the many that don't need it."""
+    return F.when(text.endswith(","), F.rtrim(text, F.lit(","))).otherwise(text)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower the letters A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -5,7 +5,6 @@ purchases lie in it. Each group then ranks products by how many of its members b
 groups instead of single buyers avoids ever pairing all buyers with all products.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -13,14 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import storage
+from tillflow.models.clusters import fit_clusters
 from tillflow.operators.ordered import running_count, scan
-from tillflow.operators.skew import hot_keys, lookup_join, shuffle_partitions, slice_count
+from tillflow.operators.skew import hot_keys, lookup_join, slice_count, tasks_for
 
 TASTE_DIMENSIONS = 24
 FACTORISATION = {"maxIter": 6, "regParam": 0.3, "alpha": 4.0}
 MAX_GROUPS = 64
 MIN_BUYERS_PER_GROUP = 25
-PAIRS_PER_BLOCK = 25_000
+GROUPING_ITERATIONS = 10
+GROUPING_TOLERANCE = 0.01
 
 # The group of all buyers, whose ranking fills in where a buyer's own group has too little to offer.
 EVERYONE = -1
@@ -36,7 +37,7 @@ def _product_factors(bought: DataFrame) -> DataFrame:
     ratings = bought.withColumns(
         {"user": F.hash("uid"), "item": F.hash("product", salt), "rating": F.lit(1.0)}
     )
-    blocks = min(shuffle_partitions(bought), bought.count() // PAIRS_PER_BLOCK + 1)
+    blocks = tasks_for(bought.sparkSession, bought.count())
     factorisation = ALS(rank=TASTE_DIMENSIONS, implicitPrefs=True, seed=0, **FACTORISATION)
     model = factorisation.setNumBlocks(blocks).fit(ratings)
     return lookup_join(ratings, model.itemFactors.toDF("item", "factors"), ["item"])
@@ -53,8 +54,8 @@ def taste_groups(bought: DataFrame) -> DataFrame:
     buyers = Normalizer(inputCol="taste", outputCol="features").transform(
         storage.materialize(tastes, "tastes").withColumn("taste", array_to_vector(F.col("taste")))
     )
-    model = KMeans(k=groups, predictionCol="group", maxIter=10, seed=0).fit(buyers)
-    return model.transform(buyers).select("uid", "products", "group")
+    model = fit_clusters(buyers, groups, GROUPING_ITERATIONS, GROUPING_TOLERANCE)
+    return model.transform(buyers).select("uid", "products", F.col("prediction").alias("group"))
 
 
 def _rankings(bought: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 import sys
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import storage
+from tillflow.models.clusters import fit_clusters
 from tillflow.operators.spend import counted
 
 MAX_ITERATIONS = 50
@@ -36,7 +36,7 @@ def segment_buyers(purchases: DataFrame, segments: int) -> DataFrame:
         for axis, (mean, deviation) in zip(axes, moments)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(point)))
-    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=0).fit(points)
+    model = fit_clusters(points, segments, MAX_ITERATIONS, TOLERANCE)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

@@ -53,8 +53,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return `node, component` for all nodes with an edge; a component is named by its least."""
-    edges = storage.materialize(edges.distinct(), "edges")
+    stored = storage.LoopTable(edges.sparkSession, "edges")
+    edges = stored.advance(edges.distinct())
     while not _are_stars(edges):
         for step in (_large_star, _small_star):
-            edges = storage.materialize(step(edges).distinct(), "edges")
+            edges = stored.advance(step(edges).distinct())
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")

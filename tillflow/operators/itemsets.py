@@ -84,10 +84,11 @@ def frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
     sorted `items` and its number of `baskets`.
     """
     is_frequent = F.col("baskets") >= needed
+    stored = storage.LoopTable(baskets.sparkSession, "itemset-rows")
     found = []
     rows = _first_rows(baskets, needed)
     while True:
-        rows = storage.materialize(rows, "itemset-rows")
+        rows = stored.advance(rows)
         frequent = storage.materialize(_supports(rows).where(is_frequent), "itemsets")
         found.append(frequent)
         if frequent.isEmpty():

@@ -4,17 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import floor_div, integer, is_number
-from tillflow.functions.text import trimmed, utf16_length
+from tillflow.functions.text import trimmed, utf16_length, without_trailing_commas
 from tillflow.operators.columns import with_computed
-from tillflow.operators.skew import shuffle_partitions
+from tillflow.operators.skew import tasks_for
 
 SHORT_TOKEN_LENGTH = 3
 MIN_PIECE_ROWS = 1_000
 
 
-def split_tokens(line: Column) -> Column:
-    """Split at every comma and trim the parts."""
-    return F.transform(F.split(line, ","), trimmed)
+def tokens_of(line: Column) -> Column:
+    """Split at every comma and trim the parts.
+
+    Empty parts at the end are dropped before trimming, but an empty line is one empty token.
+    """
+    kept = without_trailing_commas(line)
+    parts = F.when((kept != "") | (line == ""), F.split(kept, ",")).otherwise(F.array())
+    return F.transform(parts, trimmed)
 
 
 def is_word(token: Column) -> Column:
@@ -23,16 +28,19 @@ def is_word(token: Column) -> Column:
     return is_long & ~is_number(token)
 
 
+def all_tokens(lines: DataFrame) -> DataFrame:
+    return lines.select(F.explode(tokens_of(F.col("line"))).alias("token"))
+
+
 def word_tokens(lines: DataFrame) -> DataFrame:
     """Return a `token` for every occurrence of a word."""
-    tokens = lines.select(F.explode(split_tokens(F.col("line"))).alias("token"))
-    return tokens.where(is_word(F.col("token")))
+    return all_tokens(lines).where(is_word(F.col("token")))
 
 
 def word_frequencies(lines: DataFrame) -> DataFrame:
     """Count each word's occurrences as `total`, and the lines that hold it as `line_count`."""
     # A line's distinct tokens follow all its tokens, so that one aggregation counts both.
-    listed = lines.select(split_tokens(F.col("line")).alias("tokens")).select(
+    listed = lines.select(tokens_of(F.col("line")).alias("tokens")).select(
         F.size("tokens").alias("occurrences"),
         F.concat("tokens", F.array_distinct("tokens")).alias("tokens"),
     )
@@ -79,8 +87,9 @@ def counts_passed(counters: DataFrame, every: int) -> DataFrame:
         .withColumn("_first", F.explode(F.sequence(first, last, piece)))
     )
     multiples = F.sequence(first, F.least(first + piece - 1, last))
+    added = counters.agg(F.sum("added")).first()[0] or 0
     return (
-        pieces.repartition(shuffle_partitions(counters), *pieces.columns)
+        pieces.repartition(tasks_for(counters.sparkSession, added // every), *pieces.columns)
         .withColumn("reached", F.explode(multiples))
         .select(*counters.columns, (F.col("reached") * every).alias("reached"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import integer
-from tillflow.functions.text import utf8_text
+from tillflow.functions.text import utf8_text, without_trailing_commas
 from tillflow.functions.times import is_faulty_time, iso_or_repaired_time, iso_text, iso_time
 from tillflow.operators.columns import with_computed
 from tillflow.records import Layout
@@ -45,7 +45,7 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     times also get `repaired`.
     """
     count = len(layout.fields)
-    text = F.rtrim(utf8_text(F.col("payload")), F.lit(","))
+    text = without_trailing_commas(utf8_text(F.col("payload")))
     fields = F.col("_fields")
     read_time = iso_or_repaired_time if layout.faulty_times else iso_time
     columns = typed_fields(layout, fields, read_time)

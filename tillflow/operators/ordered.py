@@ -115,7 +115,7 @@ class KeyOrder:
             for folds in passes:
                 rows = self._fold_within(rows, self.keys, folds)
             return rows
-        rows = self._with_slice(rows)
+        rows = rows.withColumn(_SLICE, F.when(self._is_hot(), self._slice(rows)).otherwise(0))
         for folds in passes:
             rows = self._fold_across_slices(rows, folds)
         return rows.drop(_SLICE)
@@ -123,20 +123,20 @@ class KeyOrder:
     def _is_hot(self) -> Column:
         return key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each hot row; other rows get 0.
-
-        This is a binary search with a projection for each step, which Spark compiles, where it
-        would interpret a loop written with a higher-order function.
-        """
+    def _slice(self, rows: DataFrame) -> Column:
+        """Count the cuts at or before a row's position, by binary search."""
         cuts = array_literal(self.cuts, "array<array<bigint>>")
-        position = F.when(self._is_hot(), _position(rows, self.keys, self.order))
-        rows = rows.withColumns({"_cuts": cuts, "_position": position, _SLICE: F.lit(0)})
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = f"{_SLICE} + {1 << bit}"
-            step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {_SLICE})"
-            rows = rows.withColumn(_SLICE, F.expr(step))
-        return rows.drop("_cuts", "_position")
+        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def search(position: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                is_reached = F.try_element_at(cuts, passed + step) <= position
+                return F.when(is_reached, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # As a lambda variable, the position is computed once and not at every step.
+        return F.transform(F.array(_position(rows, self.keys, self.order)), search)[0]
 
     def _fold_within(
         self, rows: DataFrame, group: Sequence[str], folds: dict[str, Fold]

@@ -8,7 +8,7 @@ unlucky one can cost time but never change a result.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.tillflow.minSliceRows"
@@ -19,6 +19,9 @@ SAMPLES_PER_SLICE = 32
 # Bounds all that is collected or broadcast about hot keys, whatever the size of the input.
 MAX_SLICES = 65_536
 
+MAX_BROADCAST_KEY_BYTES = 32 * 2**20
+_BYTES_PER_KEY_ROW = 16
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -29,17 +32,26 @@ def array_literal(values: Sequence, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), sql_type)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Return how many tasks are worth starting for this many rows."""
+    return min(_shuffle_partitions(spark), rows // _min_slice_rows(spark) + 1)
 
 
 def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """Return a sample and how many of its rows stand for a slice, or None if all fit in one."""
-    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = _min_slice_rows(rows.sparkSession)
     total = rows.count()
     if total <= min_rows:
         return None
-    slices = min(shuffle_partitions(rows) * SLICES_PER_PARTITION, MAX_SLICES // 2)
+    slices = min(_shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES // 2)
     slice_rows = max(min_rows, total // slices)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice
@@ -104,3 +116,18 @@ def lookup_join(
 ) -> DataFrame:
     """Inner- or left-join rows that may have hot keys to a table with one row per key."""
     return _salted_join(rows, lookup, keys, hot_keys(rows, keys), {}, how)
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows that equal a row of `wanted` in its columns.
+
+    `wanted` is measured first. If it is small, it is broadcast and `rows` are not shuffled, which
+    Spark could not know in time for the micro-batch of a source without statistics.
+    """
+    keys = wanted.columns
+    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY_ROW)).first()[0]
+    if size is None:
+        return rows.limit(0)
+    if size <= MAX_BROADCAST_KEY_BYTES:
+        return rows.join(F.broadcast(wanted.distinct()), keys, "left_semi").select(rows.columns)
+    return lookup_join(rows, wanted.distinct(), keys).select(rows.columns)

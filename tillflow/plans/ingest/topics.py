@@ -70,8 +70,8 @@ def publish_records(
     rejects_path: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Publish typed records in `seq` order, refusing those that the format can't carry."""
-    schema = f"seq bigint, {layout.schema}, reason string"
+    """Publish typed records, by `seq` if they have one, refusing those the format can't carry."""
+    schema = f"{records.schema.toDDL()}, reason string"
     refused = reject_sink(records.sparkSession, rejects_path, schema, strict)
     write_id = new_write_id()
     topic.write(screen(encode(records, layout), refused, write_id), write_id)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow import storage
 from tillflow.functions.times import utc_date
+from tillflow.operators.messages import message_text
 from tillflow.operators.pairing import (
     arrivals,
     every_pair,
@@ -13,7 +14,10 @@ from tillflow.operators.pairing import (
     purchases_with_user,
     with_first_pair,
 )
+from tillflow.plans.ingest.topics import publish_records
+from tillflow.records import ORDER
 from tillflow.sources.tables import read_table
+from tillflow.sources.topics import FolderTopic
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +32,15 @@ def join_users_purchases(
     return storage.materialize(every_pair(merged, merged), "orders", output_path)
 
 
+def encode_transport_orders(
+    spark: SparkSession, data_dir: str, rejects_path: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish the backfilled orders as topic messages, refusing those the format can't carry."""
+    topic = FolderTopic(spark, storage.work_folder(spark, "topics"), ORDER.topic)
+    publish_records(join_users_purchases(spark, data_dir), ORDER, topic, rejects_path, strict)
+    return message_text(topic.read()).select("message")
+
+
 def cogroup_first_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the orders that the first-pair rule emits, with the arrival behind each."""
     orders = first_pair_orders(with_first_pair(_arrivals(spark, data_dir)))

@@ -43,6 +43,11 @@ def count_window_average(spark: SparkSession, data_dir: str, size: int = BLOCK_S
     return full_blocks(numbered, size=size).select("uid", "window_no", "last_seq", "average")
 
 
+def latest_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each buyer's mean price over their most recent complete block of ten purchases."""
+    return latest_averages(count_window_average(spark, data_dir))
+
+
 def merge_averages(purchases: DataFrame, table: KeyedTable | JdbcTable) -> DataFrame:
     """Upsert each buyer's latest block average, and return the table with each row's `action`."""
     latest = latest_averages(full_blocks(number_purchases(purchases)))

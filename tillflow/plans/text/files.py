@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.lines import route_by_parity, word_frequencies, word_tokens
+from tillflow.operators.lines import all_tokens, route_by_parity, word_frequencies, word_tokens
 from tillflow.sinks.base import new_write_id
 from tillflow.sinks.console import text_or_console
 from tillflow.sinks.rejects import reject_sink, screen
@@ -42,6 +42,11 @@ def split_by_parity(
     lines.write.partitionBy("route").text(output_path)
 
 
+def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the course lines into their trimmed, comma-separated tokens, numbers included."""
+    return all_tokens(read_table(spark, data_dir, "course_lines"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the frequency of every word among the comma-separated tokens of the course lines."""
     return word_frequencies(read_table(spark, data_dir, "course_lines"))

@@ -2,14 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+# None of these changes a result.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column makes building a batch's plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of the order service generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def get_session(app_name: str) -> SparkSession:
     """Return the active session, or a new one sized by the options of `spark-submit`."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python line of every column makes building a batch's plans much slower.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

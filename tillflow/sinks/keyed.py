@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tillflow import storage
+from tillflow.operators.skew import semi_join
 from tillflow.sinks.base import no_rows, retry_upsert
 
 # Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. A read then
@@ -72,7 +73,7 @@ class LogTable:
         rows, lead = self._scan(writes), wanted.schema[0]
         if lead.dataType == TimestampType():
             rows = rows.where(F.col(lead.name) >= wanted.agg(F.min(lead.name)).scalar())
-        return self._resolve(writes, rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        return self._resolve(writes, semi_join(rows, wanted))
 
     def is_new(self, before: str | None = None) -> bool:
         return not self._found_by(before)

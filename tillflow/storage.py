@@ -130,3 +130,18 @@ def materialize(
     arranged = rows.hint("rebalance", partition_by) if partition_by else rows
     arranged.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+class LoopTable:
+    """Stores each pass of an iteration in a work folder, and removes the pass before."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._label = label
+        self._folders = OwnFolders(spark)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        path = work_folder(self._spark, self._label)
+        self._folders.write(path, rows.write.parquet)
+        self._folders.discard_all_but({path})
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -22,11 +22,12 @@ from tillflow.sinks.rejects import RejectedRowError, Strict
 
 # What a stream runs with, unless the session says otherwise.
 STREAM_DEFAULTS = {
-    # Spark's own state is kept off the heap.
+    # Spark's own state is kept off the heap, saved as changes, and written without counting it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Unlike the default type, this one has statistics, so filters on times skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached rows get as many partitions as their size needs, so small batches write few files.
@@ -78,7 +79,8 @@ class Job:
         interval: Time between batches, and so between saves of progress, while following.
             None stands for the default of the job that is run, which for most is one second.
         input_complete: When not following, take the present end of the input as final, which
-            closes open windows and ends all waiting. Turn it off for scheduled runs on a live feed.
+            closes open windows and ends all waiting; any later input opens its windows afresh.
+            Turn it off for scheduled runs on a feed that goes on.
         max_feed_lag: How far a quiet feed is assumed to be behind the other, at most, in jobs that
             merge two by arrival time. With None they wait for it, which is always exact.
         strict: Fail on a bad row instead of setting it aside.
