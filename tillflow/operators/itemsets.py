@@ -1,8 +1,8 @@
 """Exact frequent itemsets by pattern growth, one set size per pass.
 
 A row `prefix, rest, baskets` says how many baskets hold the items `prefix`, followed in sorted
-order by the items `rest`. Only frequent prefixes are grown, and only with items that have proved
-frequent beside them, so the work follows the number of results and not the subsets of a basket.
+order by the items `rest`. Only frequent prefixes are grown, so the work follows the number of
+results and not the number of subsets of a basket.
 
 MLlib's `FPGrowth` does the same with a tree in each task's memory, and a single basket of a
 thousand items overflows its stack.
@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import storage
-from tillflow.operators.skew import lookup_join, skew_join
+from tillflow.operators.skew import semi_join, skew_join
 
 ORDINARY_BASKET_ITEMS = 32
 
 
-def _grown(rows: DataFrame) -> DataFrame:
-    """Move each item in turn from `rest` to `prefix`, merging the rows that become equal."""
-    after_item = F.slice("rest", F.col("index") + 2, F.size("rest"))
-    return (
-        rows.select("*", F.posexplode("rest").alias("index", "item"))
-        .where(F.col("index") + 1 < F.size("rest"))
-        .groupBy(F.array_append("prefix", F.col("item")).alias("prefix"), after_item.alias("rest"))
-        .agg(F.sum("baskets").alias("baskets"))
-    )
+def _grown(rows: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
+    """Move each item in turn from `rest` to `prefix`, merging the rows that become equal.
+
+    With `frequent`, only the pairs of `prefix` and `item` that it lists are taken.
+    """
+    moves = rows.select("*", F.posexplode("rest").alias("index", "item"))
+    moves = moves.where(F.col("index") + 1 < F.size("rest"))
+    if frequent is not None:
+        moves = semi_join(moves, frequent.select("prefix", "item"))
+    return moves.groupBy(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+    ).agg(F.sum("baskets").alias("baskets"))
 
 
 def _supports(rows: DataFrame) -> DataFrame:
@@ -36,13 +40,6 @@ def _supports(rows: DataFrame) -> DataFrame:
     return items.groupBy("prefix", "item").agg(F.sum("baskets").alias("baskets"))
 
 
-def _narrowed(rows: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Keep in `rest` only the items that are frequent together with the row's prefix."""
-    allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-    rest = F.array_intersect("rest", "allowed").alias("rest")
-    return lookup_join(rows, allowed, ["prefix"]).select("prefix", rest, "baskets")
-
-
 def _ordinary_size(baskets: DataFrame, needed: int) -> int:
     """Return a size that fewer than `needed` baskets exceed."""
     sizes = baskets.groupBy(F.size("items").alias("size")).count()
@@ -94,4 +91,4 @@ def frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
         if frequent.isEmpty():
             items = F.array_append("prefix", F.col("item")).alias("items")
             return reduce(DataFrame.union, found).select(items, "baskets")
-        rows = _grown(_narrowed(rows, frequent))
+        rows = _grown(rows, frequent)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tillflow.records import PURCHASE
 
 
-def first_deliveries(purchases: DataFrame) -> DataFrame:
-    """Keep the row with the least `seq` of every purchase."""
-    return purchases.groupBy(*PURCHASE.fields).agg(
-        F.min("seq").alias("seq"), F.min_by("arrived_at", "seq").alias("arrived_at")
+def first_deliveries(purchases: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Keep the row with the least `seq` of every purchase that is not among those `seen`."""
+    first = [F.min("seq").alias("seq"), F.min_by("arrived_at", "seq").alias("arrived_at")]
+    if seen is None:
+        return purchases.groupBy(*PURCHASE.fields).agg(*first)
+    # Seen rows go in without a `seq`. An anti-join that equates nulls would shuffle a second time.
+    return (
+        purchases.unionByName(seen.select(*PURCHASE.fields), allowMissingColumns=True)
+        .groupBy(*PURCHASE.fields)
+        .agg(*first, F.max(F.isnull("seq")).alias("is_seen"))
+        .where(~F.col("is_seen"))
+        .drop("is_seen")
     )
-
-
-def not_among(purchases: DataFrame, seen: DataFrame) -> DataFrame:
-    renamed = seen.select(*(F.col(name).alias(f"_seen_{name}") for name in PURCHASE.fields))
-    equal = [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in PURCHASE.fields]
-    return purchases.join(renamed, equal, "left_anti")

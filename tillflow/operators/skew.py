@@ -125,7 +125,8 @@ def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Spark could not know in time for the micro-batch of a source without statistics.
     """
     keys = wanted.columns
-    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY_ROW)).first()[0]
+    as_text = F.struct(*keys).cast("string")
+    size = wanted.agg(F.sum(F.octet_length(as_text) + _BYTES_PER_KEY_ROW)).first()[0]
     if size is None:
         return rows.limit(0)
     if size <= MAX_BROADCAST_KEY_BYTES:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_date
-from tillflow.operators.resends import first_deliveries, not_among
+from tillflow.operators.resends import first_deliveries
 from tillflow.sinks.keyed import LogTable
 from tillflow.sources.tables import SCHEMAS
 
@@ -39,7 +39,7 @@ class DistinctPurchases:
         self.table = LogTable(spark, path, f"{SCHEMAS['purchases']}, sale_date date")
 
     def write(self, rows: DataFrame, write_id: str) -> None:
-        new = first_deliveries(rows)
-        if not self.table.is_new(before=write_id):
-            new = not_among(new, self.table.read(before=write_id).where(on_days_of(rows)))
-        self.table.write(new.select("*", _sale_date()).sortWithinPartitions("sale_date"), write_id)
+        is_first = self.table.is_new(before=write_id)
+        seen = None if is_first else self.table.read(before=write_id).where(on_days_of(rows))
+        new = first_deliveries(rows, seen).select("*", _sale_date())
+        self.table.write(new.sortWithinPartitions("sale_date"), write_id)
