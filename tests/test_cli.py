@@ -59,11 +59,14 @@ def test_text_commands_write_or_print(run, tmp_path, command, lines, expected):
     assert lines_in(tmp_path / "out") == expected
 
 
-def test_repeating_a_stream_command_resumes_it(run, tmp_path):
+def test_repeating_a_stream_command_resumes_it_unless_its_options_changed(run, tmp_path):
+    command = ["every-fifth", "--input", tmp_path / "in", "--output", tmp_path / "out"]
     for name in ("1.txt", "2.txt"):
         write_lines(tmp_path / "in" / name, ["a"] * 6)
-        run("every-fifth", "--input", tmp_path / "in", "--output", tmp_path / "out")
+        run(*command)
     assert lines_in(tmp_path / "out") == ["a10", "a5"]
+    with pytest.raises(SystemExit, match="started with keep_history=False"):
+        run(*command, "--keep-history")
 
 
 def test_split_parity(spark, run, tmp_path):

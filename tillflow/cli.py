@@ -4,11 +4,13 @@ import argparse
 import inspect
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillflow import storage
@@ -26,7 +28,7 @@ from tillflow.sinks.jdbc import JdbcTable
 from tillflow.sinks.rejects import RejectedRowError
 from tillflow.sources.tables import SCHEMAS
 from tillflow.sources.topics import open_topic, stream_topics
-from tillflow.streaming.job import Job
+from tillflow.streaming.job import Job, JobChangedError
 
 logger = logging.getLogger(__name__)
 
@@ -83,7 +85,7 @@ def _job(spark: SparkSession, args: Arguments) -> Job:
     given = vars(args)
     folder = args.job_folder or storage.work_folder(spark, args.command)
     logger.info("Progress, state and tables are in %s", folder)
-    return Job(
+    job = Job(
         spark,
         folder,
         follow=args.follow,
@@ -92,12 +94,14 @@ def _job(spark: SparkSession, args: Arguments) -> Job:
         max_feed_lag=given.get("max_feed_lag"),
         strict=given.get("strict", False),
     )
+    job.pin(**{name: given[name] for name in ("command", "query", "topic") if name in given})
+    return job
 
 
 def _text_job(spark: SparkSession, args: Arguments) -> Job:
     """Save progress in the output folder by default, so that repeating a command resumes it."""
     if args.output and not args.job_folder:
-        args.job_folder = f"{args.output}/_{args.command}"
+        args.job_folder = posixpath.join(args.output, f"_{args.command}")
     return _job(spark, args)
 
 
@@ -191,7 +195,7 @@ def deploy(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a query over the stored tables, and write its result as Parquet or print it."""
-    function = all_queries()[args.name]
+    function = all_queries()[args.query]
     parameters = inspect.signature(function).parameters
     options = {"job": _job(spark, args)} if "job" in parameters else {}
     if "strict" in parameters:
@@ -249,7 +253,7 @@ def _commands() -> dict[Callable[[SparkSession, Arguments], None], dict[str, dic
             **SERVICE,
         },
         query: {
-            "name": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
+            "query": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
             "--data": dict(required=True, help="folder of the stored tables"),
             **OUTPUT,
             **STREAM,
@@ -277,5 +281,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
         args.run(get_session(f"tillflow {args.command}"), args)
-    except RejectedRowError as rejection:
-        raise SystemExit(str(rejection)) from rejection
+    except (AnalysisException, JobChangedError, RejectedRowError) as error:
+        raise SystemExit(f"tillflow {args.command}: {error}") from error

@@ -19,8 +19,8 @@ def trimmed(text: Column) -> Column:
 
 
 def without_trailing_commas(text: Column) -> Column:
-    """Trimming walks the whole text, so it is skipped for the many that don't need it."""
-    return F.when(text.endswith(","), F.rtrim(text, F.lit(","))).otherwise(text)
+    """The pattern searches the whole text, so it is skipped for the many that don't need it."""
+    return F.when(text.endswith(","), F.regexp_replace(text, r"(?<!,),++\z", "")).otherwise(text)
 
 
 def ascii_lower(text: Column) -> Column:

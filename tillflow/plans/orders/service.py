@@ -70,11 +70,12 @@ def _decode(batch: Batch, messages: DataFrame, rejects: Sink, needs_prices: bool
 class OrderBranch:
     """Pairs users with purchases, publishes the orders and writes an audit record for each.
 
-    The pairing `every` ships every purchase. `first` is the rule of the earlier deployment, which
-    repeats an account's first purchase; it is kept for reproducing that deployment's output.
+    The pairing `every` ships every purchase. `first` repeats an account's first purchase at each
+    of its arrivals, and is there to reproduce orders that were sent under that rule.
     """
 
     def __init__(self, job: Job, topic: Sink, audit_log: Sink, pairing: str = "every"):
+        job.pin(pairing=pairing)
         self.pairing = PAIRINGS[pairing](job)
         self.orders = job.table("orders", f"{self.pairing.columns}, created_at timestamp")
         self._topic = topic
@@ -126,8 +127,8 @@ def serve(
         timer = StageTimer(batch)
         with timer.stage("decode") as stage:
             arrived = batch.cache(batch.rows)
-            decoded = _decode(batch, arrived, rejects, needs_prices=averages is not None)
             stage.records = arrived.count()
+            decoded = _decode(batch, arrived, rejects, needs_prices=averages is not None)
         side_by_side(job.spark, [partial(each.process, batch, decoded, timer) for each in branches])
         timer.save(timings)
 

@@ -30,6 +30,7 @@ def count_lines(
 
     The total is never reset. With `keep_history` it is summed from a retained list of values.
     """
+    job.pin(keep_history=keep_history)
     counter = LineHistory(job) if keep_history else LineCounter(job)
     output_line = count_line(F.col("line"), F.col("total"))
 

@@ -34,6 +34,7 @@ def count_per_window(job: Job, lines: DataFrame, *outputs: Sink, size: timedelta
 
     Nothing is dropped: should the clock ever go back, that window gets a further count.
     """
+    job.pin(window=size)
     counts = WindowCounts(job, "line")
     derived = {
         "window_end": shifted(F.col("window_start"), size),
@@ -91,6 +92,7 @@ def top_lines_per_window(
 ) -> DataFrame:
     """Keep the three most frequent lines of every 20-second window, ties in code point order."""
     job = job or Job.one_off(spark)
+    job.pin(places=places)
     counts = job.keyed_state(
         "counts", "window_start timestamp, line string, total bigint", ["window_start", "line"]
     )

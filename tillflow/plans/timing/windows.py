@@ -62,6 +62,7 @@ def tumbling_product_count(
     """Count purchases per product and 20-second window, dropping those for closed windows."""
     job = job or Job.one_off(spark)
     table = job.table("counts", "window_start timestamp, product string, total bigint")
+    job.pin(window=size)
     window = WindowCounts(job, "product")
 
     def step(batch: Batch) -> None:
@@ -82,6 +83,7 @@ def window_contents(
     schema = f"window_start timestamp, seq bigint, {PURCHASE.schema}"
     table = job.table("purchases", schema)
     printout = Echo("window_start", "uid", "price", "product", "event_time")
+    job.pin(window=size)
     window = OpenWindow(job, schema)
 
     def step(batch: Batch) -> None:

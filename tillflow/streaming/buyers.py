@@ -22,6 +22,7 @@ class BuyerLedger:
     """
 
     def __init__(self, job: Job, memory: int):
+        job.pin(remembered_purchases=memory)
         self._memory = memory
         self._recent = job.keyed_state(
             "recent_purchases",
@@ -76,6 +77,7 @@ class TimedBlockAverages:
     """Averages in blocks that also close when their buyer has been idle by the feed's clock."""
 
     def __init__(self, job: Job, idle: timedelta, size: int = BLOCK_SIZE):
+        job.pin(block_size=size)
         self._idle = idle
         self._size = size
         self._last_blocks = job.keyed_state(

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 from threading import Event, Lock
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,10 @@ _CANCEL_POLL_SECONDS = 1
 _settings_lock = Lock()
 
 
+class JobChangedError(ValueError):
+    """A job's folder holds the state of a job that was set up differently."""
+
+
 @dataclass
 class Batch:
     """One micro-batch. `id` stays the same when it is replayed; `is_last` ends the input."""
@@ -142,6 +147,16 @@ class Job:
             self.note(name, text)
         return text
 
+    def pin(self, **choices: object) -> None:
+        """Refuse to resume with other choices than those that shaped the saved state."""
+        for name, choice in choices.items():
+            first = self.remember(name, partial(str, choice))
+            if first != str(choice):
+                raise JobChangedError(
+                    f"The job in {self.folder} was started with {name}={first}; "
+                    f"use another folder for {name}={choice}"
+                )
+
     def cancel(self) -> None:
         """Stop the job, from any thread. Saved progress is kept."""
         self._cancelled.set()
