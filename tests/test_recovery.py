@@ -10,12 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_same, deliver, lines_in, run_sql, tiny_slices, write_lines
+from tests.support import (
+    assert_same,
+    deliver,
+    lines_in,
+    rows_of,
+    run_sql,
+    tiny_slices,
+    write_lines,
+)
 from tillflow import storage
 from tillflow.plans.catalog import sql_of
 from tillflow.plans.orders.service import order_service, order_service_averages
 from tillflow.plans.spend.live import every_fifth_spend
-from tillflow.plans.text.counts import count_text_feed
+from tillflow.plans.text.counts import approx_frequent_lines, count_text_feed, final_count
 from tillflow.plans.timing.windows import tumbling_product_count
 from tillflow.records import ORDER
 from tillflow.sources.tables import SCHEMAS
@@ -60,6 +68,20 @@ def test_totals_are_written_once_through_crashes(job, tmp_path, crash_after):
     assert lines_in(output) == ["a10", "a5", "b5"]
 
 
+@pytest.mark.parametrize(
+    ("query", "output"), [(final_count, "counts"), (approx_frequent_lines, "frequent_lines")]
+)
+def test_sparks_own_state_survives_a_replayed_write(
+    spark, job, tmp_path, crash_after, query, output
+):
+    for delivery in range(3):
+        deliver(tmp_path, "name_lines", ({"line": line} for line in "aab"))
+        if delivery < 2:
+            crash_after(output)
+        counts = query(spark, str(tmp_path), replace(job, restarts=1))
+    assert rows_of(counts) == [("a", 6), ("b", 3)]
+
+
 def test_a_job_gives_up_after_three_restarts(spark, job, tmp_path):
     attempts = []
 

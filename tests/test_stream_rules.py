@@ -10,11 +10,11 @@ from tillflow.plans.accounts.records import current_users
 from tillflow.plans.orders.service import order_service_averages, stage_processing_times
 from tillflow.plans.orders.shipping import orders_with_timeout, purchases_after_user_record
 from tillflow.plans.spend.live import backfill_then_stream_averages
-from tillflow.plans.text.counts import EXPIRY, running_count_with_expiry
+from tillflow.plans.text.counts import EXPIRY, every_fifth_from_history, running_count_with_expiry
 from tillflow.plans.text.windows import ingestion_time, windowed_count_wall_clock
 from tillflow.plans.timing.windows import live_window_average, purchase_sessions, window_contents
 from tillflow.sinks.rejects import RejectedRowError
-from tillflow.streaming.counts import ExpiringLineCounter
+from tillflow.streaming.counts import ExpiringLineCounter, LineHistory
 from tillflow.streaming.pairing import RecentPairs
 
 HOUR = 3_600
@@ -77,6 +77,14 @@ def test_an_older_user_record_never_overwrites_a_newer_one(spark, job, feed):
     assert rows_of(table.select("id", "seq", "address")) == [(1, 9, None)]
 
 
+def test_a_lines_whole_history_is_retained(spark, job, feed):
+    for occurrences in (3, 4):
+        folder = feed("name_lines", *[{"line": "a"}] * occurrences)
+        totals = every_fifth_from_history(spark, folder, job)
+    assert rows_of(totals) == [("a", 5, 5, "a5")]
+    assert rows_of(LineHistory(job).runs.read()) == [("a", 0, 1, 3), ("a", 3, 1, 4)]
+
+
 def test_idle_lines_are_released(spark, job, feed):
     lines = ({"line": line, "arrived_at": at(time)} for line, time in zip("abc", (0, 1, 601)))
     running_count_with_expiry(spark, feed("name_lines", *lines), job)

@@ -32,7 +32,7 @@ def array_literal(values: Sequence, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), sql_type)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -42,7 +42,7 @@ def _min_slice_rows(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Return how many tasks are worth starting for this many rows."""
-    return min(_shuffle_partitions(spark), rows // _min_slice_rows(spark) + 1)
+    return min(shuffle_partitions(spark), rows // _min_slice_rows(spark) + 1)
 
 
 def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
@@ -51,7 +51,7 @@ def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     total = rows.count()
     if total <= min_rows:
         return None
-    slices = min(_shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES // 2)
+    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES // 2)
     slice_rows = max(min_rows, total // slices)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice

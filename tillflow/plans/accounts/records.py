@@ -6,7 +6,7 @@ from tillflow import storage
 from tillflow.operators.users import address_versions, latest_records
 from tillflow.records import USER
 from tillflow.sources.tables import read_table, stream_table
-from tillflow.streaming.job import Job
+from tillflow.streaming.job import Job, into
 
 
 def current_users(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -14,7 +14,7 @@ def current_users(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     job = job or Job.one_off(spark)
     table = job.keyed_table("users", f"{USER.schema}, seq bigint", ["id"])
     users = stream_table(spark, data_dir, "users").drop("arrived_at")
-    job.run_into(latest_records(users), table, "update")
+    job.run_aggregation(latest_records(users), into(table), "update")
     return table.read()
 
 

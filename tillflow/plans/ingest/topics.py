@@ -22,7 +22,7 @@ from tillflow.sources.tables import (
     stream_table,
 )
 from tillflow.sources.topics import FolderTopic
-from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.job import Batch, Job, into
 
 REWRITE_FROM, REWRITE_TO = "test", "test-out"
 
@@ -32,7 +32,7 @@ BAD_MESSAGE_SCHEMA = f"{SCHEMAS['topic_messages']}, reason string"
 
 def rewrite_messages(job: Job, messages: DataFrame, topic: Sink) -> None:
     """Mark every message as processed, publish it and print the first of each batch."""
-    job.run(mark_processed(messages), lambda batch: batch.emit(batch.rows, topic, Echo("message")))
+    job.run(mark_processed(messages), into(topic, Echo("message")))
 
 
 def archive_messages(job: Job, messages: DataFrame, layout: Layout) -> DataFrame:
@@ -59,7 +59,7 @@ def quarantine_messages(job: Job, messages: DataFrame) -> DataFrame:
     decoded = (
         decode(messages.where(F.col("topic") == topic), layout) for topic, layout in LAYOUTS.items()
     )
-    job.run_into(bad_messages(decoded), quarantine)
+    job.run(bad_messages(decoded), into(quarantine))
     return quarantine.read()
 
 
@@ -154,5 +154,5 @@ def topic_traffic(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     )
     schema = traffic.schema.toNullable().toDDL()
     report = job.keyed_table("traffic", schema, ["topic", "hour_start"])
-    job.run_into(traffic, report, "update")
+    job.run_aggregation(traffic, into(report), "update")
     return report.read()

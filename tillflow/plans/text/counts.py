@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import count_line
+from tillflow.operators.skew import shuffle_partitions
 from tillflow.sinks.append import TextFolder
 from tillflow.sinks.base import Sink
 from tillflow.sinks.console import text_or_console
@@ -13,7 +14,7 @@ from tillflow.sinks.keyed import LogTable
 from tillflow.sources.tables import stream_table
 from tillflow.sources.text import stream_lines
 from tillflow.streaming.counts import ExpiringLineCounter, LineCounter, LineHistory
-from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.job import Batch, Job, into
 
 REPORT_EVERY = 5
 EXPIRY = timedelta(minutes=10)
@@ -85,7 +86,8 @@ def final_count(spark: SparkSession, data_dir: str, job: Job | None = None) -> D
     job = job or Job.one_off(spark)
     table = job.keyed_table("counts", "line string, total bigint", ["line"])
     lines = stream_table(spark, data_dir, "name_lines")
-    job.run_into(lines.groupBy("line").agg(F.count("*").alias("total")), table, "update")
+    totals = lines.groupBy("line").agg(F.count("*").alias("total"))
+    job.run_aggregation(totals, into(table), "update")
     return table.read()
 
 
@@ -108,12 +110,14 @@ def approx_frequent_lines(spark: SparkSession, data_dir: str, job: Job | None =
     # More than can reach the share, even with every count overestimated.
     candidates = F.lit(int(2 / FREQUENT_SHARE))
     top = F.call_function("approx_top_k", "line", candidates, F.lit(SKETCH_LINES))
-    lines = stream_table(spark, data_dir, "name_lines")
+    # One task merges the sketches of all others, so their number must not grow with the input.
+    lines = stream_table(spark, data_dir, "name_lines").coalesce(shuffle_partitions(spark))
+    summary = lines.agg(F.count("*").alias("lines"), top.alias("top"))
 
     def step(batch: Batch) -> None:
         estimates = batch.rows.select("lines", F.inline("top").alias("line", "estimate"))
         is_frequent = F.col("estimate") >= F.col("lines") * FREQUENT_SHARE
         report.replace(estimates.where(is_frequent), batch.id)
 
-    job.run(lines.agg(F.count("*").alias("lines"), top.alias("top")), step, "complete")
+    job.run_aggregation(summary, step, "complete")
     return report.read()

@@ -9,7 +9,7 @@ from tillflow.sinks.console import text_or_console
 from tillflow.sinks.rejects import reject_sink, screen
 from tillflow.sources.tables import read_table
 from tillflow.sources.text import read_lines, stream_lines
-from tillflow.streaming.job import Job
+from tillflow.streaming.job import Job, into
 
 
 def copy_files(spark: SparkSession, input_path: str, output_path: str | None = None) -> None:
@@ -19,7 +19,7 @@ def copy_files(spark: SparkSession, input_path: str, output_path: str | None = N
 
 def copy_feed(job: Job, input_path: str, output_path: str | None = None) -> None:
     """Append the lines of every file that lands in a folder to the output, exactly once."""
-    job.run_into(stream_lines(job.spark, input_path), text_or_console(output_path, "line"))
+    job.run(stream_lines(job.spark, input_path), into(text_or_console(output_path, "line")))
 
 
 def filter_tokens(spark: SparkSession, input_path: str, output_path: str | None = None) -> None:

@@ -13,7 +13,7 @@ from tillflow.sinks.console import text_or_console
 from tillflow.sources.tables import stream_table
 from tillflow.sources.text import stream_lines
 from tillflow.streaming.counts import add_to_stored
-from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.job import Batch, Job, into
 from tillflow.streaming.windows import WindowCounts
 
 WINDOW = timedelta(seconds=20)
@@ -32,7 +32,8 @@ def _in_windows(lines: DataFrame, size: timedelta) -> DataFrame:
 def count_per_window(job: Job, lines: DataFrame, *outputs: Sink, size: timedelta = WINDOW) -> None:
     """Emit each line's `total` once per window of `arrived_at`.
 
-    Nothing is dropped: should the clock ever go back, that window gets a further count.
+    A window is emitted when a later line comes or the input ends. Nothing is dropped: should the
+    clock ever go back, that window gets a further count.
     """
     job.pin(window=size)
     counts = WindowCounts(job, "line")
@@ -83,7 +84,7 @@ def ingestion_time(spark: SparkSession, data_dir: str, job: Job | None = None) -
     """Store each line with the time it was read, so that wall-clock results can be replayed."""
     job = job or Job.one_off(spark)
     table = job.table("lines", "seq bigint, line string, ingested_at timestamp")
-    job.run_into(stamped(stream_table(spark, data_dir, "name_lines"), "ingested_at"), table)
+    job.run(stamped(stream_table(spark, data_dir, "name_lines"), "ingested_at"), into(table))
     return table.read()
 
 

@@ -11,7 +11,7 @@ from tillflow.operators.spend import counted
 from tillflow.records import PURCHASE
 from tillflow.sinks.console import Echo
 from tillflow.sources.tables import read_table, stream_table
-from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.job import Batch, Job, into
 from tillflow.streaming.windows import OpenWindow, WindowCounts
 
 BUYER_WINDOW = timedelta(seconds=2)
@@ -52,7 +52,7 @@ def live_window_average(
     )
     timed = counted(stream_table(spark, data_dir, "purchases")).where(F.isnotnull("event_time"))
     watermarked = timed.withWatermark("event_time", f"{micros(delay)} microseconds")
-    job.run_into(_window_averages(watermarked, BUYER_WINDOW), table)
+    job.run_aggregation(_window_averages(watermarked, BUYER_WINDOW), into(table), "append")
     return table.read()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage
+from tillflow.operators.skew import shuffle_partitions
 from tillflow.retry import with_retries
 from tillflow.sinks.append import AppendTable
 from tillflow.sinks.base import Sink, new_write_id
@@ -73,6 +74,14 @@ class Batch:
             self._cached.pop().unpersist()
 
 
+Step = Callable[[Batch], None]
+
+
+def into(*sinks: Sink) -> Step:
+    """Return the step that writes each batch as it is."""
+    return lambda batch: batch.emit(batch.rows, *sinks)
+
+
 @dataclass(frozen=True)
 class Job:
     """Where a streaming job saves its progress, state and tables, and how it runs.
@@ -161,19 +170,26 @@ class Job:
         """Stop the job, from any thread. Saved progress is kept."""
         self._cancelled.set()
 
-    def run(self, stream: DataFrame, step: Callable[[Batch], None], mode: str = "append") -> None:
-        """Call `step` for every micro-batch of `stream`, from where the job last stopped."""
-        with_retries(
-            lambda: self._run_once(stream, step, mode),
-            (StreamingQueryException,),
-            self.restarts,
-            self.restart_delay.total_seconds(),
-        )
+    def run(self, stream: DataFrame, step: Step) -> None:
+        """Call `step` for every micro-batch of a stateless `stream`, from where the job stopped."""
+        self._run_with_restarts(stream, step, "append")
+
+    def run_aggregation(self, stream: DataFrame, step: Step, mode: str) -> None:
+        """Run a stream that aggregates in Spark's state store, in the given output mode.
 
-    def run_into(self, stream: DataFrame, sink: Sink, mode: str = "append") -> None:
-        self.run(stream, lambda batch: batch.emit(batch.rows, sink), mode)
+        Spark only updates that state while a batch is computed. So every batch is, even a replayed
+        one whose sinks have no need for its rows.
+        """
+
+        def computed(batch: Batch) -> None:
+            # Spark 4.1 fails to cache a batch that it knows to be sorted; `coalesce` hides that.
+            batch.rows = batch.cache(batch.rows.coalesce(shuffle_partitions(self.spark)))
+            batch.rows.count()
+            step(batch)
 
-    def run_first(self, history: DataFrame, step: Callable[[Batch], None]) -> None:
+        self._run_with_restarts(stream, computed, mode)
+
+    def run_first(self, history: DataFrame, step: Step) -> None:
         """Give `step` a stored table as the job's first batch, unless an earlier run has."""
         if self.recall("history") is not None:
             return
@@ -181,7 +197,7 @@ class Job:
             step(batch)
         self.note("history", "done")
 
-    def run_to_end(self, stream: DataFrame, step: Callable[[Batch], None]) -> None:
+    def run_to_end(self, stream: DataFrame, step: Step) -> None:
         """Run a step that holds rows back, and give it a last batch once the input is complete.
 
         Spark never tells a stream that its input has ended. So the end is a mark in a second
@@ -203,7 +219,15 @@ class Job:
             storage.write_note(self.spark, f"{marks}/{uuid.uuid4().hex}", "end")
             self.run(marked, unmark)
 
-    def _run_once(self, stream: DataFrame, step: Callable[[Batch], None], mode: str) -> None:
+    def _run_with_restarts(self, stream: DataFrame, step: Step, mode: str) -> None:
+        with_retries(
+            lambda: self._run_once(stream, step, mode),
+            (StreamingQueryException,),
+            self.restarts,
+            self.restart_delay.total_seconds(),
+        )
+
+    def _run_once(self, stream: DataFrame, step: Step, mode: str) -> None:
         job_id = self.id
         rejections: list[RejectedRowError] = []
 
