@@ -1,3 +1,5 @@
+from contextlib import closing
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -35,3 +37,15 @@ def awkward_dir(tmp_path_factory) -> str:
     for name, rows in awkward.tables().items():
         deliver(folder, name, rows)
     return str(folder)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """Connect to an averages table in Derby, which runs inside Spark's JVM without a server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        sql = connection.createStatement()
+        sql.executeUpdate("CREATE TABLE averages (uid BIGINT PRIMARY KEY, average DOUBLE)")
+        sql.executeUpdate("INSERT INTO averages VALUES (1, NULL), (2, 2.0)")
+        yield connection

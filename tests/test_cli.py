@@ -116,6 +116,15 @@ def test_deploy_loads_once_however_often_it_is_run(run, tmp_path):
         *("--broker", tmp_path / "broker", "--job-folder", tmp_path / "job"),
     ]
     assert run(*command) == run(*command) == ["1, 25, 15.5"]
+    assert run("export-averages", "--job-folder", tmp_path / "job") == ["uid, average", "1, 15.5"]
+
+
+def test_the_service_keeps_averages_in_a_database(spark, run, tmp_path, database):
+    broker = ["--broker", tmp_path / "broker"]
+    run("load-purchases", "--input", write_lines(tmp_path / "p.csv", PURCHASES), *broker)
+    url = database.getMetaData().getURL()
+    run("serve-orders", *broker, "--jdbc-url", url)
+    assert rows_of(spark.read.jdbc(url, "averages")) == [(1, 15.5), (2, 2.0)]
 
 
 def test_topic_commands(spark, run, tmp_path, published):

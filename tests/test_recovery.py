@@ -21,12 +21,11 @@ from tests.support import (
 )
 from tillflow import storage
 from tillflow.plans.catalog import sql_of
-from tillflow.plans.orders.service import order_service, order_service_averages
+from tillflow.plans.orders.service import averages_table, order_service, order_service_averages
 from tillflow.plans.spend.live import every_fifth_spend
 from tillflow.plans.text.counts import approx_frequent_lines, count_text_feed, final_count
 from tillflow.plans.timing.windows import tumbling_product_count
 from tillflow.records import ORDER
-from tillflow.sources.tables import SCHEMAS
 from tillflow.sources.text import stream_lines
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.job import STREAM_DEFAULTS, Batch, Job
@@ -136,8 +135,7 @@ def test_all_outputs_of_the_order_service_agree_after_crashes(spark, job, tmp_pa
     topic = FolderTopic(spark, job.output_path("topics"), ORDER.topic)
     assert topic.read().count() == orders.count()
     assert len(lines_in(Path(job.output_path("audit")))) == orders.count()
-    averages = job.keyed_table("averages", SCHEMAS["averages"], ["uid"])
-    assert_same(averages.read(), run_sql(sql_of(order_service_averages), tmp_path))
+    assert_same(averages_table(job).read(), run_sql(sql_of(order_service_averages), tmp_path))
 
 
 @pytest.mark.parametrize("query", [every_fifth_spend, tumbling_product_count])

@@ -100,19 +100,12 @@ def test_a_failed_upsert_is_retried_five_times(spark, tmp_path, averages, monkey
     assert table.read().count() == 6 - failures
 
 
-def test_jdbc_merge_in_an_embedded_database(spark, tmp_path, averages):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:averages;create=true"
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
-    sql = connection.createStatement()
-    sql.executeUpdate("CREATE TABLE averages (uid BIGINT PRIMARY KEY, average DOUBLE)")
-    sql.executeUpdate("INSERT INTO averages VALUES (1, NULL), (2, 2.0)")
-    table = JdbcTable(spark, url, "averages", AVERAGES, ["uid"])
+def test_a_jdbc_merge_updates_inserts_and_can_be_repeated(spark, database, averages):
+    table = JdbcTable(spark, database.getMetaData().getURL(), "averages", AVERAGES, ["uid"])
     for _ in range(2):
         table.write(averages((2, 15.5), (3, 3.0)), "a")
         assert rows_of(table.read()) == [(1, None), (2, 15.5), (3, 3.0)]
-    assert not connection.getMetaData().getTables(None, None, "%STAGING%", None).next()
-    connection.close()
+    assert not database.getMetaData().getTables(None, None, "%STAGING%", None).next()
 
 
 def test_audit_records_are_valid_json_in_a_folder_per_day(spark, tmp_path):

@@ -11,13 +11,13 @@ from datetime import timedelta
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import storage
 from tillflow.plans.catalog import all_queries
 from tillflow.plans.ingest import csv_files, topics
 from tillflow.plans.orders.deployment import Shop, load_and_serve
-from tillflow.plans.orders.service import PAIRINGS
+from tillflow.plans.orders.service import PAIRINGS, averages_table
 from tillflow.plans.text import counts, files, windows
 from tillflow.records import LAYOUTS, PURCHASE, USER
 from tillflow.session import get_session
@@ -116,6 +116,14 @@ def _shop(spark: SparkSession, args: Arguments) -> Shop:
     return Shop(job, args.broker, audit_log, table)
 
 
+def _save_or_print(result: DataFrame, output_path: str | None) -> None:
+    if output_path:
+        result.write.parquet(output_path)
+    else:
+        print(", ".join(result.columns))
+        Console(*result.columns).write(result, new_write_id())
+
+
 def copy(spark: SparkSession, args: Arguments) -> None:
     """Copy text files line by line."""
     files.copy_files(spark, args.input, args.output)
@@ -193,6 +201,14 @@ def deploy(spark: SparkSession, args: Arguments) -> None:
     Console(*summary.columns).write(summary, new_write_id())
 
 
+def export_averages(spark: SparkSession, args: Arguments) -> None:
+    """Write the order service's current averages as plain Parquet, or print them."""
+    table = averages_table(Job(spark, args.job_folder))
+    if table.is_new():
+        raise SystemExit(f"There are no averages in {args.job_folder}")
+    _save_or_print(table.read(), args.output)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a query over the stored tables, and write its result as Parquet or print it."""
     function = all_queries()[args.query]
@@ -200,12 +216,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     options = {"job": _job(spark, args)} if "job" in parameters else {}
     if "strict" in parameters:
         options["strict"] = args.strict
-    result = function(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        print(", ".join(result.columns))
-        Console(*result.columns).write(result, new_write_id())
+    _save_or_print(function(spark, args.data, **options), args.output)
 
 
 def _commands() -> dict[Callable[[SparkSession, Arguments], None], dict[str, dict]]:
@@ -252,6 +263,7 @@ def _commands() -> dict[Callable[[SparkSession, Arguments], None], dict[str, dic
             "--purchases": dict(required=True, help="purchase CSV files"),
             **SERVICE,
         },
+        export_averages: {"--job-folder": dict(required=True, help="the service's")} | OUTPUT,
         query: {
             "query": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
             "--data": dict(required=True, help="folder of the stored tables"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from tillflow.operators.skew import tasks_for
 
 
-def fit_clusters(buyers: DataFrame, count: int, iterations: int, tolerance: float) -> KMeansModel:
+def fit_clusters(
+    buyers: DataFrame, count: int, iterations: int, tolerance: float, seed: int = 0
+) -> KMeansModel:
     """Cluster rows of `uid, features`. The first centres are drawn by position, hence the sort."""
     tasks = tasks_for(buyers.sparkSession, buyers.count())
     arranged = buyers.repartition(tasks, "uid").sortWithinPartitions("uid")
-    return KMeans(k=count, maxIter=iterations, tol=tolerance, seed=0).fit(arranged)
+    return KMeans(k=count, maxIter=iterations, tol=tolerance, seed=seed).fit(arranged)

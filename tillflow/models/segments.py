@@ -2,6 +2,7 @@
 
 import sys
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,20 @@ MAX_ITERATIONS = 50
 # Centres that move by less than this many standard deviations have settled.
 TOLERANCE = 0.005
 
+# K-means can settle badly, for example by spending a segment on one outlier. It is started again
+# until the segments leave at most this share of the variance; four leave 0.36 of a bell-shaped one.
+MAX_STARTS = 5
+GOOD_ENOUGH_SHARE = 0.38
+
+
+def _best_clusters(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    models = []
+    for seed in range(MAX_STARTS):
+        models.append(fit_clusters(points, segments, MAX_ITERATIONS, TOLERANCE, seed))
+        if models[-1].summary.trainingCost <= GOOD_ENOUGH_SHARE * total_variance:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)
+
 
 def segment_buyers(purchases: DataFrame, segments: int) -> DataFrame:
     """Cluster buyers on the standardised logarithms of their count and mean of positive amounts.
@@ -36,7 +51,8 @@ def segment_buyers(purchases: DataFrame, segments: int) -> DataFrame:
         for axis, (mean, deviation) in zip(axes, moments)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(point)))
-    model = fit_clusters(points, segments, MAX_ITERATIONS, TOLERANCE)
+    varying_axes = sum(1 for _, deviation in moments if deviation)
+    model = _best_clusters(points, segments, buyers.count() * varying_axes)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

@@ -1,7 +1,7 @@
 """The ways to pair user records with purchases into transport orders.
 
-All take the two feeds merged by `arrivals`. An order goes to the user's address, never to the
-invoice address.
+Rules that depend on the order of arrival take the two feeds merged by `arrivals`. Plain joins take
+its `user_side` and `purchase_side`. An order goes to the user's address, never to the invoice one.
 """
 
 from datetime import timedelta
@@ -51,11 +51,15 @@ def purchase_side(merged: DataFrame) -> DataFrame:
 
 def every_pair(users: DataFrame, purchases: DataFrame) -> DataFrame:
     """Make an order of each user record and purchase of an account, once both have arrived."""
-    orders = skew_join(purchase_side(purchases), user_side(users), ["uid"])
+    orders = skew_join(purchases, users, ["uid"])
     created_at = F.greatest("user_at", "purchase_at").alias("created_at")
     return orders.select("user_seq", "purchase_seq", "uid", "address", "product", created_at)
 
 
+def all_orders(merged: DataFrame) -> DataFrame:
+    return every_pair(user_side(merged), purchase_side(merged))
+
+
 def pairs_within(users: DataFrame, purchases: DataFrame, horizon: timedelta) -> DataFrame:
     """Pair each user record with the purchases that arrive up to `horizon` after it.
 
@@ -67,8 +71,8 @@ def pairs_within(users: DataFrame, purchases: DataFrame, horizon: timedelta) ->
 
     reached = F.explode(F.array(period("user_at"), period("user_at") + 1))
     pairs = skew_join(
-        purchase_side(purchases).withColumn("period", period("purchase_at")),
-        user_side(users).withColumn("period", reached),
+        purchases.withColumn("period", period("purchase_at")),
+        users.withColumn("period", reached),
         ["uid", "period"],
     )
     gap = micros_between(F.col("user_at"), F.col("purchase_at"))

@@ -7,7 +7,7 @@ from tillflow import storage
 from tillflow.functions.times import utc_date
 from tillflow.operators.audit_lines import parse_audit_lines
 from tillflow.operators.messages import decode
-from tillflow.operators.pairing import arrivals, every_pair
+from tillflow.operators.pairing import all_orders, arrivals
 from tillflow.records import ORDER
 from tillflow.sinks.audit import AuditLog, Deployment
 from tillflow.sinks.base import new_write_id
@@ -25,7 +25,7 @@ def order_audit_log(
     log = AuditLog(spark, output_path or storage.work_folder(spark, "audit"), deployment)
     users = read_table(spark, data_dir, "users")
     merged = arrivals(users, read_table(spark, data_dir, "purchases"))
-    orders = every_pair(merged, merged).select("uid", "product", "created_at")
+    orders = all_orders(merged).select("uid", "product", "created_at")
     # Without this, every task would write a small file for every day.
     by_day = orders.withColumn("day", utc_date(F.col("created_at"))).hint("rebalance", "day")
     log.write(by_day, new_write_id())

@@ -7,8 +7,8 @@ from tillflow import storage
 from tillflow.functions.times import utc_date
 from tillflow.operators.messages import message_text
 from tillflow.operators.pairing import (
+    all_orders,
     arrivals,
-    every_pair,
     first_pair_orders,
     has_pair,
     purchases_with_user,
@@ -28,8 +28,7 @@ def join_users_purchases(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Backfill a table of orders: one for each user record and purchase of an account."""
-    merged = _arrivals(spark, data_dir)
-    return storage.materialize(every_pair(merged, merged), "orders", output_path)
+    return storage.materialize(all_orders(_arrivals(spark, data_dir)), "orders", output_path)
 
 
 def encode_transport_orders(

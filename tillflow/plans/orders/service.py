@@ -138,13 +138,18 @@ def serve(
         job.run(messages, step)
 
 
+def averages_table(job: Job) -> KeyedTable:
+    """Open the table in which a job keeps the averages, unless it is given a database."""
+    return job.keyed_table("averages", SCHEMAS["averages"], ["uid"])
+
+
 def _folder_orders(job: Job, pairing: str) -> OrderBranch:
     topic = FolderTopic(job.spark, job.output_path("topics"), ORDER.topic)
     return OrderBranch(job, topic, AuditLog(job.spark, job.output_path("audit")), pairing)
 
 
 def _copy_of_averages(job: Job, data_dir: str) -> KeyedTable:
-    table = job.keyed_table("averages", SCHEMAS["averages"], ["uid"])
+    table = averages_table(job)
     table.seed(read_table(job.spark, data_dir, "averages"))
     return table
 

@@ -15,7 +15,9 @@ from tillflow.operators.pairing import (
     every_pair,
     first_pair_orders,
     pairs_within,
+    purchase_side,
     ship_or_expire,
+    user_side,
     with_first_pair,
 )
 from tillflow.records import PURCHASE, USER
@@ -63,11 +65,15 @@ class EveryPair:
     holds_rows_back = False
 
     def __init__(self, job: Job):
-        self._users = job.state("users", ARRIVAL_SCHEMA)
-        self._purchases = job.state("purchases", ARRIVAL_SCHEMA)
+        self._users = job.state(
+            "users", "uid bigint, user_seq bigint, user_at timestamp, address string"
+        )
+        self._purchases = job.state(
+            "purchases", "uid bigint, purchase_seq bigint, purchase_at timestamp, product string"
+        )
 
     def advance(self, batch: Batch, merged: DataFrame) -> DataFrame:
-        users, purchases = merged.where(~F.col("is_purchase")), merged.where("is_purchase")
+        users, purchases = user_side(merged), purchase_side(merged)
         old_users = batch.cache(self._users.lookup(purchases.select("uid"), before=batch.id))
         old_purchases = batch.cache(self._purchases.lookup(users.select("uid"), before=batch.id))
         self._users.write(users, batch.id)
@@ -149,5 +155,6 @@ class RecentPairs:
             & clocks.purchases_passed(shifted(arrived_at, self._horizon))
         )
         self.held.replace(rows.where(~is_done), batch.id)
-        of_new_purchases = pairs_within(rows, new, self._horizon)
-        return of_new_purchases.unionByName(pairs_within(new, old, self._horizon))
+        of_new_purchases = pairs_within(user_side(rows), purchase_side(new), self._horizon)
+        of_old_purchases = pairs_within(user_side(new), purchase_side(old), self._horizon)
+        return of_new_purchases.unionByName(of_old_purchases)
