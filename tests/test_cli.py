@@ -123,7 +123,7 @@ def test_the_service_keeps_averages_in_a_database(spark, run, tmp_path, database
     broker = ["--broker", tmp_path / "broker"]
     run("load-purchases", "--input", write_lines(tmp_path / "p.csv", PURCHASES), *broker)
     url = database.getMetaData().getURL()
-    run("serve-orders", *broker, "--jdbc-url", url)
+    run("serve-orders", *broker, "--jdbc-url", url, "--job-folder", tmp_path / "job")
     assert rows_of(spark.read.jdbc(url, "averages")) == [(1, 15.5), (2, 2.0)]
 
 

@@ -67,7 +67,7 @@ def test_trimmed_removes_controls_but_not_unicode_spaces(check):
 
 def test_utf16_length_and_ascii_lower(check):
     check(text.utf16_length, {"": 0, "é": 1, "\uffff": 1, "😀a😀": 5})
-    check(text.ascii_lower, {"AÉİZ ß": "aÉİz ß"})
+    check(text.ascii_lower, {"AÉİZ ß": "aÉİz ß", "@AIZ[": "@aiz["})
 
 
 def test_utf8_text_replaces_as_python_does(check):

@@ -9,7 +9,7 @@ from tests.support import at, deliver, rows_of
 from tillflow.plans.accounts.records import current_users
 from tillflow.plans.orders.service import order_service_averages, stage_processing_times
 from tillflow.plans.orders.shipping import orders_with_timeout, purchases_after_user_record
-from tillflow.plans.spend.live import backfill_then_stream_averages
+from tillflow.plans.spend.live import backfill_then_stream_averages, count_window_with_timeout
 from tillflow.plans.text.counts import EXPIRY, every_fifth_from_history, running_count_with_expiry
 from tillflow.plans.text.windows import ingestion_time, windowed_count_wall_clock
 from tillflow.plans.timing.windows import live_window_average, purchase_sessions, window_contents
@@ -71,6 +71,16 @@ def test_a_backfill_hands_over_unfinished_blocks(spark, feed, history, from_hist
     assert rows_of(blocks) == [(1, 0, 5.5, from_history[0]), (1, 1, 15.5, from_history[1])]
 
 
+def test_an_idle_block_is_closed_once_by_other_buyers_rows(spark, job, feed):
+    week = 168 * HOUR
+    arrivals = [(1, 0), (1, 5), (2, week + 5), (None, week + 6), (None, week + 7)]
+    closed = []
+    for uid, time in arrivals:
+        folder = feed("purchases", {"uid": uid, "price": "$3", "arrived_at": at(time)})
+        closed.append(rows_of(count_window_with_timeout(spark, folder, job)))
+    assert closed == [[]] * 3 + [[(1, 0, 2, 3.0, "idle")]] * 2
+
+
 def test_an_older_user_record_never_overwrites_a_newer_one(spark, job, feed):
     current_users(spark, feed("users", {"seq": 9, "id": 1, "address": None}), job)
     table = current_users(spark, feed("users", {"seq": 3, "id": 1, "address": "old"}), job)

@@ -57,6 +57,10 @@ STREAM = {
     "--follow": dict(action="store_true", help="keep waiting for new input"),
     "--interval": dict(type=_seconds, help="seconds between batches while following"),
 }
+# For jobs whose own tables are among their results, which a work folder would not keep.
+KEPT_STREAM = STREAM | {
+    "--job-folder": dict(required=True, help="holds progress and tables; reuse it to resume")
+}
 KEEP_OPEN = {
     "--keep-open": dict(action="store_true", help="more input will come, so don't close windows")
 }
@@ -76,7 +80,7 @@ SERVICE = {
         )
         for constant in fields(Deployment)
     },
-    **STREAM,
+    **KEPT_STREAM,
     **STRICT,
 }
 
@@ -221,7 +225,6 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 def _commands() -> dict[Callable[[SparkSession, Arguments], None], dict[str, dict]]:
     text_stream = INPUT | OUTPUT | STREAM
-    kept_stream = STREAM | {"--job-folder": dict(required=True, help="holds progress and table")}
     return {
         copy: INPUT | OUTPUT,
         copy_feed: text_stream,
@@ -247,10 +250,10 @@ def _commands() -> dict[Callable[[SparkSession, Arguments], None], dict[str, dic
         archive_topic: {
             **BROKER,
             "--topic": dict(required=True, choices=LAYOUTS),
-            **kept_stream,
+            **KEPT_STREAM,
             **STRICT,
         },
-        quarantine: BROKER | kept_stream,
+        quarantine: BROKER | KEPT_STREAM,
         load_users: INPUT | BROKER | REJECTS,
         load_purchases: INPUT | BROKER | REJECTS,
         serve_orders: {

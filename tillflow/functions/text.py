@@ -24,8 +24,9 @@ def without_trailing_commas(text: Column) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower the letters A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower the letters A to Z and nothing else. For ASCII text, `lower` does so much faster."""
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
 def utf16_length(text: Column) -> Column:

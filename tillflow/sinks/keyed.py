@@ -140,6 +140,10 @@ class KeyedTable(LogTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
+    def read_unsettled(self, before: str | None = None) -> DataFrame:
+        """Read the current rows and some that they have replaced, which saves a shuffle."""
+        return self._scan(self._found_by(before)).drop("_write")
+
     def _settle(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -1,5 +1,7 @@
 """What happens to bad rows. Parsers never fail or drop a row: they give it a `reason`."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from tillflow import storage
 from tillflow.sinks.append import AppendTable
 from tillflow.sinks.base import Sink
 
+logger = logging.getLogger(__name__)
+
 
 class RejectedRowError(ValueError):
     """Strict mode met a row that would otherwise have been set aside."""
@@ -28,7 +32,9 @@ def reject_sink(spark: SparkSession, path: str | None, schema: str, strict: bool
     """Fail on bad rows, or keep them in a table at `path`, by default in a new work folder."""
     if strict:
         return Strict()
-    return AppendTable(spark, path or storage.work_folder(spark, "rejects"), schema)
+    path = path or storage.work_folder(spark, "rejects")
+    logger.info("Any bad rows are set aside in %s", path)
+    return AppendTable(spark, path, schema)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

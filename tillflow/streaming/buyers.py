@@ -92,7 +92,7 @@ class TimedBlockAverages:
         is_idle = idle_until(latest_time(arrived, "arrived_at"), self._idle)
         is_used = F.col("weight") > 0
         new = arrived.dropna(subset=["uid", "amount"]).withColumn("weight", F.lit(1))
-        overdue = self._last_blocks.read(before=batch.id).where(is_used & is_idle)
+        overdue = self._possibly_open(batch).where(is_used & is_idle)
         buyers = new.select("uid").union(overdue.select("uid"))
         rows = batch.cache(with_carried(new, self._last_blocks.lookup(buyers, before=batch.id)))
         closed_by = F.when(F.col("weight") == self._size, "count").when(is_idle, "idle")
@@ -106,6 +106,11 @@ class TimedBlockAverages:
             "closed_by",
         )
 
+    def _possibly_open(self, batch: Batch) -> DataFrame:
+        """Leave out the blocks that were idle, and so closed, by the last stored purchase."""
+        stored = self._last_blocks.read_unsettled(before=batch.id)
+        return stored.where(~idle_until(latest_time(stored, "arrived_at"), self._idle))
+
     @staticmethod
     def _to_remember(blocks: DataFrame) -> DataFrame:
         """Keep each buyer's last block; if that is closed, only for its number."""

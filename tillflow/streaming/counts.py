@@ -14,9 +14,11 @@ from tillflow.streaming.job import Batch, Job
 
 def add_to_stored(batch: Batch, table: KeyedTable, increments: DataFrame) -> DataFrame:
     """Sum all other columns of `increments` per key of `table`, on top of what it holds."""
-    stored = table.lookup(increments.select(table.keys), before=batch.id)
+    if not table.is_new(before=batch.id):
+        stored = table.lookup(batch.cache(increments).select(table.keys), before=batch.id)
+        increments = increments.unionByName(stored, allowMissingColumns=True)
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.keys)
-    return increments.unionByName(stored, allowMissingColumns=True).groupBy(table.keys).agg(*sums)
+    return increments.groupBy(table.keys).agg(*sums)
 
 
 class LineCounter:
@@ -48,7 +50,7 @@ class LineHistory:
 
     def advance(self, batch: Batch, every: int) -> DataFrame:
         """Return `line, history_size, total` whenever a size reaches a multiple of `every`."""
-        new = batch.rows.groupBy("line").agg(F.count("*").alias("repeats"))
+        new = batch.cache(batch.rows.groupBy("line").agg(F.count("*").alias("repeats")))
         earlier = (
             self.runs.lookup(new.select("line"), before=batch.id)
             .groupBy("line")
