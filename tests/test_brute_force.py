@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import at, deliver, rows_of, tiny_slices
@@ -17,6 +18,8 @@ from tillflow.plans.products.revenue import DailyRevenue
 from tillflow.plans.products.summaries import (
     approx_distinct_buyers,
     approx_price_quantiles,
+    buyers_per_period,
+    daily_buyer_sketches,
     frequent_product_sets,
 )
 from tillflow.plans.text.counts import SKETCH_LINES, approx_frequent_lines
@@ -110,6 +113,17 @@ def test_approx_distinct_buyers(spark, tmp_path):
         assert estimate == pytest.approx(len(set(buyers[week, product])), rel=0.03)
 
 
+@pytest.mark.parametrize("buyers", [1_500, 4_500, 54_000])
+def test_buyer_estimates_do_not_depend_on_repeats_or_layout(spark, buyers):
+    rows = spark.range(buyers, numPartitions=1).select(
+        F.col("id").alias("uid"), F.lit("hit").alias("product"), F.lit(at(0)).alias("event_time")
+    )
+    backwards = rows.sortWithinPartitions(F.desc("uid"))
+    layouts = [rows, rows.union(rows), backwards, rows.repartition(7)]
+    reports = (buyers_per_period(daily_buyer_sketches(each), F.lit("all")) for each in layouts)
+    assert len({report.first().buyers for report in reports}) == 1
+
+
 def test_approx_price_quantiles(spark, tmp_path):
     pick = random.Random(0)
     sizes = {"hit": 60_000, "": 700, "pair": 2, "single": 1}

@@ -38,8 +38,13 @@ def daily_buyer_sketches(purchases: DataFrame) -> DataFrame:
 
 
 def buyers_per_period(sketches: DataFrame, period: Column) -> DataFrame:
-    """Combine daily sketches over any `period`, an expression of their `sale_date`."""
-    buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")
+    """Combine daily sketches over any `period`, an expression of their `sale_date`.
+
+    A sketch that was never merged keeps an estimate that depends on the order of its rows. Merging
+    it with itself drops that one, so the result depends only on who bought.
+    """
+    merged = F.hll_union_agg("sketch")
+    buyers = F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("buyers")
     return sketches.groupBy(period, "product").agg(F.sum("purchases").alias("purchases"), buyers)
 
 
