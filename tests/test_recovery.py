@@ -94,6 +94,25 @@ def test_a_job_gives_up_after_three_restarts(spark, job, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
 
 
+def test_a_batch_whose_state_was_not_saved_is_run_again(job, tmp_path, monkeypatch):
+    landing, output = tmp_path / "in", tmp_path / "out"
+    write_once, failed = storage.write_once, []
+
+    def losing_the_state(spark, path, write):
+        if Path(path).parent.name == "line_totals" and not failed:
+            wait_until(lambda: list(output.glob("batch=*")))
+            failed.append(path)
+            raise RuntimeError("the machine is gone")
+        write_once(spark, path, write)
+
+    monkeypatch.setattr(storage, "write_once", losing_the_state)
+    for name in ("1.txt", "2.txt"):
+        write_lines(landing / name, ["a"] * 7)
+        count_text_feed(job, str(landing), str(output), every=5)
+    assert failed
+    assert lines_in(output) == ["a10", "a5"]
+
+
 def test_a_following_job_takes_new_files_and_resumes_after_a_cancel(spark, job, tmp_path):
     landing, output = tmp_path / "in", tmp_path / "out"
     following = replace(job, follow=True, interval=timedelta(milliseconds=100))

@@ -4,17 +4,20 @@ from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, deliver, rows_of
+from tests.support import at, deliver, rows_of, write_lines
 from tillflow.plans.accounts.records import current_users
 from tillflow.plans.orders.service import order_service_averages, stage_processing_times
 from tillflow.plans.orders.shipping import orders_with_timeout, purchases_after_user_record
 from tillflow.plans.spend.live import backfill_then_stream_averages, count_window_with_timeout
 from tillflow.plans.text.counts import EXPIRY, every_fifth_from_history, running_count_with_expiry
-from tillflow.plans.text.windows import ingestion_time, windowed_count_wall_clock
+from tillflow.plans.text.windows import count_per_window, ingestion_time, windowed_count_wall_clock
 from tillflow.plans.timing.windows import live_window_average, purchase_sessions, window_contents
 from tillflow.sinks.rejects import RejectedRowError
+from tillflow.sources.text import stream_lines
 from tillflow.streaming.counts import ExpiringLineCounter, LineHistory
+from tillflow.streaming.job import JobChangedError
 from tillflow.streaming.pairing import RecentPairs
 
 HOUR = 3_600
@@ -157,3 +160,30 @@ def test_wall_clock_windows_ignore_the_recorded_time(spark, feed):
     for window_start, window_end, *_ in counts:
         assert window_end - window_start == timedelta(seconds=20)
         assert start < window_end and window_start <= datetime.now(timezone.utc)
+
+
+def test_a_rate_limited_stream_ends_only_after_its_last_file(spark, job, tmp_path):
+    for name in ("1.txt", "2.txt"):
+        write_lines(tmp_path / "in" / name, ["a"])
+    lines = stream_lines(spark, str(tmp_path / "in"), max_files=1)
+    table = job.table("counts", "line string, total bigint")
+    count_per_window(job, lines.withColumn("arrived_at", F.lit(at(0))), table)
+    assert rows_of(table.read()) == [("a", 2)]
+
+
+@pytest.mark.parametrize(
+    ("query", "changed"),
+    [
+        (purchase_sessions, {"gap": timedelta(minutes=1)}),
+        (count_window_with_timeout, {"idle": timedelta(minutes=1)}),
+        (running_count_with_expiry, {"idle": timedelta(days=1)}),
+        (purchases_after_user_record, {"horizon": timedelta(days=2)}),
+        (backfill_then_stream_averages, {"go_live": at(0)}),
+    ],
+)
+def test_a_job_refuses_to_resume_with_another_time_limit(spark, job, feed, query, changed):
+    for table in ("users", "purchases", "name_lines"):
+        folder = feed(table)
+    query(spark, folder, job)
+    with pytest.raises(JobChangedError):
+        query(spark, folder, job, **changed)

@@ -11,10 +11,16 @@ from tillflow.functions.numbers import integer
 from tillflow.functions.text import utf8_text, without_trailing_commas
 from tillflow.functions.times import is_faulty_time, iso_or_repaired_time, iso_text, iso_time
 from tillflow.operators.columns import with_computed
-from tillflow.records import Layout
+from tillflow.records import PURCHASE, Layout
 
 PROCESSED_PREFIX = "processed:"
 
+# A purchase whose only `$` opens its price, so that address and product may hold commas. The groups
+# are its fields. No product may start with a digit, which could be the rest of a price like $1,000.
+PURCHASE_AROUND_PRICE = (
+    r"\A([^,]*+),([^,]*+),([^$]*),(\$[0-9]++(?:\.[0-9]++)?),(?![0-9])([^$]*),([^,]*+)\z"
+)
+
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
@@ -60,6 +66,18 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     return with_computed(split, **columns).withColumn("reason", reason).drop("_fields")
 
 
+def realign_purchases(messages: DataFrame) -> DataFrame:
+    """Add the fields of the purchases that can be read in just one way despite stray commas.
+
+    Fields are found from both ends and from the price, not by counting. Other messages are dropped.
+    """
+    text = without_trailing_commas(utf8_text(F.col("payload")))
+    groups = range(1, len(PURCHASE.fields) + 1)
+    fields = F.array(*(F.regexp_extract(text, PURCHASE_AROUND_PRICE, group) for group in groups))
+    typed = with_computed(messages, **typed_fields(PURCHASE, fields, iso_time))
+    return typed.where(type_fault(PURCHASE).isNull())
+
+
 def encode(records: DataFrame, layout: Layout) -> DataFrame:
     """Add each record's `message` and `key`, and a `reason` if the format can't carry it.
 

@@ -7,10 +7,13 @@ unlucky one can cost time but never change a result.
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.threads import side_by_side
+
 MIN_SLICE_ROWS_SETTING = "spark.tillflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
@@ -108,7 +111,9 @@ def _salted_join(
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two tables of which either may have hot keys."""
-    return _salted_join(left, right, keys, hot_keys(left, keys), hot_keys(right, keys), "inner")
+    measurements = [partial(hot_keys, side, keys) for side in (left, right)]
+    left_hot, right_hot = side_by_side(left.sparkSession, measurements)
+    return _salted_join(left, right, keys, left_hot, right_hot, "inner")
 
 
 def lookup_join(

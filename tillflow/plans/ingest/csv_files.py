@@ -8,7 +8,7 @@ from tillflow.operators.messages import encode
 from tillflow.records import PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
 from tillflow.sinks.console import Echo
-from tillflow.sinks.rejects import reject_sink, screen
+from tillflow.sinks.rejects import accepted, reject_sink, screen, write_screened
 from tillflow.sources.tables import SCHEMAS, read_table
 from tillflow.sources.text import read_lines_by_file, read_numbered_lines
 
@@ -32,9 +32,9 @@ def publish_csv(
     lines: DataFrame, layout: Layout, topic: Sink, rejects: Sink, write_id: str
 ) -> DataFrame:
     """Publish the lines that are well-formed and fit a message, in order, and return those."""
-    loaded = screen(encode(parse_csv(lines, layout), layout), rejects, write_id)
-    topic.write(loaded, write_id)
-    return loaded
+    checked = encode(parse_csv(lines, layout), layout)
+    write_screened(checked, topic, rejects, write_id)
+    return accepted(checked)
 
 
 def load_user_files(

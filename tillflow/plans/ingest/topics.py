@@ -4,16 +4,22 @@ from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow import storage
-from tillflow.functions.times import window_start
-from tillflow.operators.messages import decode, encode, mark_processed, message_text
+from tillflow.functions.times import micros, micros_between, utc_date, window_start
+from tillflow.operators.messages import (
+    decode,
+    encode,
+    mark_processed,
+    message_text,
+    realign_purchases,
+)
 from tillflow.records import LAYOUTS, ORDER, PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
 from tillflow.sinks.console import Echo
-from tillflow.sinks.rejects import reject_sink, rejected, screen
+from tillflow.sinks.rejects import reject_sink, rejected, screen, write_screened
 from tillflow.sources.tables import (
     SCHEMAS,
     read_archived_topics,
@@ -25,6 +31,7 @@ from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.job import Batch, Job, into
 
 REWRITE_FROM, REWRITE_TO = "test", "test-out"
+SILENCE = timedelta(seconds=10)
 
 # Bad messages keep their bytes, so that they can be replayed once the cause is fixed.
 BAD_MESSAGE_SCHEMA = f"{SCHEMAS['topic_messages']}, reason string"
@@ -41,7 +48,7 @@ def archive_messages(job: Job, messages: DataFrame, layout: Layout) -> DataFrame
     rejects = job.rejects("bad_messages", BAD_MESSAGE_SCHEMA)
 
     def step(batch: Batch) -> None:
-        batch.emit(screen(batch.cache(batch.rows), rejects, batch.id), table)
+        write_screened(batch.cache(batch.rows), table, rejects, batch.id)
 
     job.run(decode(messages, layout), step)
     return table.read()
@@ -73,8 +80,7 @@ def publish_records(
     """Publish typed records, by `seq` if they have one, refusing those the format can't carry."""
     schema = f"{records.schema.toDDL()}, reason string"
     refused = reject_sink(records.sparkSession, rejects_path, schema, strict)
-    write_id = new_write_id()
-    topic.write(screen(encode(records, layout), refused, write_id), write_id)
+    write_screened(encode(records, layout), topic, refused, new_write_id())
 
 
 def topic_rewrite(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -137,6 +143,43 @@ def dead_letters(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     return quarantined.select("topic", "seq", "reason", size)
 
 
+def recovered_purchases(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
+    """Win back the purchases that fail to decode only because their text holds commas.
+
+    The table has the columns of `decode_purchases` and none of its rows, so the two can be united.
+    """
+    job = job or Job.one_off(spark)
+    table = job.table("recovered", f"seq bigint, {PURCHASE.schema}")
+    failed = rejected(decode(stream_archived_topics(spark, data_dir, PURCHASE.topic), PURCHASE))
+    job.run(realign_purchases(failed.select("seq", "payload")), into(table))
+    return table.read()
+
+
+def topic_silences(spark: SparkSession, data_dir: str, over: timedelta = SILENCE) -> DataFrame:
+    """Report how often and how long each topic was quiet, by the day on which it spoke again.
+
+    This shows outages, and how long a job that merges two feeds has to wait for the quieter one.
+    No silence fits inside a period of length `over`, so messages are first reduced to the ends of
+    each period. What is sorted per topic then grows with time only, not with traffic.
+    """
+    periods = (
+        read_table(spark, data_dir, "topic_messages")
+        .groupBy("topic", window_start(F.col("arrived_at"), over))
+        .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
+    )
+    previous = F.lag("last_at").over(Window.partitionBy("topic").orderBy("first_at"))
+    return (
+        periods.withColumn("quiet_micros", micros_between(previous, F.col("first_at")))
+        .where(F.col("quiet_micros") > micros(over))
+        .groupBy("topic", utc_date(F.col("first_at")).alias("end_date"))
+        .agg(
+            F.count("*").alias("silences"),
+            F.sum("quiet_micros").alias("total_micros"),
+            F.max("quiet_micros").alias("longest_micros"),
+        )
+    )
+
+
 def topic_traffic(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Report each topic's hourly volume and offsets, for monitoring and for planning a replay."""
     job = job or Job.one_off(spark)

@@ -15,7 +15,7 @@ from tillflow.operators.pairing import (
     with_first_pair,
 )
 from tillflow.plans.ingest.topics import publish_records
-from tillflow.records import ORDER
+from tillflow.records import ORDER, PURCHASE
 from tillflow.sources.tables import read_table
 from tillflow.sources.topics import FolderTopic
 
@@ -64,6 +64,36 @@ def pairing_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def surplus_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts that get more orders than they made purchases, and tell why.
+
+    Every delivery of a purchase pairs with every user record. An account's `orders` are therefore
+    its distinct `purchases`, plus those `from_resends`, plus those `from_user_records` after the
+    first. Both sides are counted per account, so no pair is ever formed.
+    """
+    users = read_table(spark, data_dir, "users")
+    records = users.groupBy(F.col("id").alias("uid")).agg(F.count("*").alias("records"))
+    bought = (
+        read_table(spark, data_dir, "purchases")
+        .groupBy(*PURCHASE.fields)
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy("uid")
+        .agg(F.count("*").alias("purchases"), F.sum("deliveries").alias("deliveries"))
+    )
+    deliveries = F.col("deliveries")
+    return (
+        bought.join(records, "uid")
+        .select(
+            "uid",
+            "purchases",
+            (deliveries * F.col("records")).alias("orders"),
+            (deliveries - F.col("purchases")).alias("from_resends"),
+            (deliveries * (F.col("records") - 1)).alias("from_user_records"),
+        )
+        .where(F.col("orders") > F.col("purchases"))
+    )
+
+
 def delivery_manifests(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:

@@ -25,9 +25,10 @@ from tillflow.sinks.rejects import accepted
 from tillflow.sources.tables import SCHEMAS, read_table, stream_archived_topics
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.buyers import BlockAverages
-from tillflow.streaming.job import Batch, Job, side_by_side
+from tillflow.streaming.job import Batch, Job
 from tillflow.streaming.pairing import EveryPair, FirstPair
 from tillflow.streaming.timing import TIMING_SCHEMA, StageTimer
+from tillflow.threads import side_by_side
 
 SAVE_INTERVAL = timedelta(seconds=6)
 BAD_PRICE = "bad_price"
@@ -88,12 +89,15 @@ class OrderBranch:
             batch.emit(paired.withColumn("created_at", F.current_timestamp()), self.orders)
             orders = self.orders.read_write(batch.id)
             stage.records = count = orders.count()
-        with timer.stage("publish") as stage:
-            batch.emit(encode(orders, ORDER), self._topic)
-            stage.records = count
-        with timer.stage("audit") as stage:
-            batch.emit(orders, self._audit_log)
-            stage.records = count
+
+        def send(name: str, rows: DataFrame, sink: Sink) -> None:
+            with timer.stage(name) as sending:
+                batch.emit(rows, sink)
+                sending.records = count
+
+        publish = partial(send, "publish", encode(orders, ORDER), self._topic)
+        audit = partial(send, "audit", orders, self._audit_log)
+        side_by_side(orders.sparkSession, [publish, audit])
 
 
 class AverageBranch:

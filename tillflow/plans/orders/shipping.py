@@ -1,5 +1,6 @@
-"""Streams that ship each purchase once, and one that picks purchases for review."""
+"""Shipping each purchase once, choosing how long it may wait, and picking purchases for review."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tillflow import storage
 from tillflow.operators.pairing import arrivals
-from tillflow.operators.skew import lookup_join
+from tillflow.operators.skew import lookup_join, semi_join
 from tillflow.operators.users import latest_records
+from tillflow.operators.waiting import outcomes_by_patience
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.job import Batch, Job
 from tillflow.streaming.pairing import AddressWait, RecentPairs
 
 PATIENCE = timedelta(hours=1)
+CANDIDATE_PATIENCE_SECONDS = (0, 60, 600, 3_600, 21_600, 86_400, 604_800)
 REVIEW_HORIZON = timedelta(hours=24)
 
 
@@ -36,7 +39,10 @@ def orders_from_user_table(spark: SparkSession, data_dir: str, job: Job | None =
     )
 
     def step(batch: Batch) -> None:
-        joined = batch.cache(lookup_join(batch.cache(batch.rows), addresses, ["uid"], "left"))
+        bought = batch.cache(batch.rows)
+        # A left join can't broadcast its left side, so it would shuffle all addresses every batch.
+        of_buyers = semi_join(addresses, bought.select("uid"))
+        joined = batch.cache(lookup_join(bought, of_buyers, ["uid"], "left"))
         batch.emit(joined.where(F.isnotnull("user_seq")), orders)
         batch.emit(joined.where(F.isnull("user_seq")), unmatched)
 
@@ -65,10 +71,18 @@ def orders_with_timeout(
         batch.emit(outcomes.where(F.col("status") != "expired"), orders)
         batch.emit(outcomes.where(F.col("status") == "expired"), expired)
 
-    job.run_to_end(_arrivals(spark, data_dir), step)
+    job.run_to_end(_arrivals(spark, data_dir), step, rate_limited=False)
     return orders.read().unionByName(expired.read())
 
 
+def user_wait_tradeoff(
+    spark: SparkSession, data_dir: str, choices: Sequence[int] = CANDIDATE_PATIENCE_SECONDS
+) -> DataFrame:
+    """Show how many purchases each choice of waiting time for an unknown user ships or loses."""
+    users = read_table(spark, data_dir, "users")
+    return outcomes_by_patience(users, read_table(spark, data_dir, "purchases"), choices)
+
+
 def purchases_after_user_record(
     spark: SparkSession, data_dir: str, job: Job | None = None, horizon: timedelta = REVIEW_HORIZON
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.skew import semi_join
 from tillflow.operators.spend import BLOCK_SIZE, counted, moving_averages, spikes, with_amount
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.streaming.buyers import (
@@ -66,7 +67,10 @@ def spend_spike_alerts(spark: SparkSession, data_dir: str, job: Job | None = Non
     ledger = BuyerLedger(job, memory=2 * BLOCK_SIZE - 1)
 
     def step(batch: Batch) -> None:
-        batch.emit(spikes(ledger.advance(batch, batch.rows), stored).where("is_new"), alerts)
+        numbered = ledger.advance(batch, batch.rows)
+        # Only a first block needs its stored average, and the ledger gives that block whole.
+        needed = semi_join(stored, numbered.where(F.col("purchase_no") == 1).select("uid"))
+        batch.emit(spikes(numbered, needed).where("is_new"), alerts)
 
     job.run(_counted_stream(spark, data_dir), step)
     return alerts.read()
@@ -81,6 +85,7 @@ def backfill_then_stream_averages(
     """
     job = job or Job.one_off(spark)
     table = job.table("averages", "uid bigint, window_no bigint, average double, from_history int")
+    job.pin(go_live=go_live)
     blocks = BlockAverages(job)
     stored = read_table(spark, data_dir, "purchases")
     before_live = stored.where(F.col("arrived_at") < go_live).agg(F.max("seq"))

@@ -29,11 +29,13 @@ def _in_windows(lines: DataFrame, size: timedelta) -> DataFrame:
     return lines.select(window_start(F.col("arrived_at"), size).alias("window_start"), "line")
 
 
-def count_per_window(job: Job, lines: DataFrame, *outputs: Sink, size: timedelta = WINDOW) -> None:
+def count_per_window(
+    job: Job, lines: DataFrame, *outputs: Sink, size: timedelta = WINDOW, rate_limited: bool = True
+) -> None:
     """Emit each line's `total` once per window of `arrived_at`.
 
     A window is emitted when a later line comes or the input ends. Nothing is dropped: should the
-    clock ever go back, that window gets a further count.
+    clock ever go back, that window gets a further count. See `Job.run_to_end` for `rate_limited`.
     """
     job.pin(window=size)
     counts = WindowCounts(job, "line")
@@ -45,7 +47,7 @@ def count_per_window(job: Job, lines: DataFrame, *outputs: Sink, size: timedelta
     def step(batch: Batch) -> None:
         batch.emit(counts.advance(batch, batch.rows).withColumns(derived), *outputs)
 
-    job.run_to_end(_in_windows(lines, size), step)
+    job.run_to_end(_in_windows(lines, size), step, rate_limited)
 
 
 def count_text_feed_per_window(
@@ -53,7 +55,8 @@ def count_text_feed_per_window(
 ) -> None:
     """Run `count_per_window` on the wall clock, from text files to text files or the console."""
     lines = stamped(stream_lines(job.spark, input_path))
-    count_per_window(job, lines, text_or_console(output_path, "output_line"), size=size)
+    output = text_or_console(output_path, "output_line")
+    count_per_window(job, lines, output, size=size, rate_limited=False)
 
 
 def _stored_window_counts(job: Job, lines: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def _stored_window_counts(job: Job, lines: DataFrame) -> DataFrame:
         "window_start timestamp, window_end timestamp, line string, total bigint, "
         "output_line string",
     )
-    count_per_window(job, lines, table, TextFolder(job.output_path("text"), "output_line"))
+    text = TextFolder(job.output_path("text"), "output_line")
+    count_per_window(job, lines, table, text, rate_limited=False)
     return table.read()
 
 

@@ -71,7 +71,7 @@ def tumbling_product_count(
         batch.emit(closed.where(F.isnotnull("product")), table)
 
     purchases = stream_table(spark, data_dir, "purchases")
-    job.run_to_end(purchases.select("seq", "event_time", "product"), step)
+    job.run_to_end(purchases.select("seq", "event_time", "product"), step, rate_limited=False)
     return table.read()
 
 
@@ -90,7 +90,8 @@ def window_contents(
         closed = window.advance(batch, window.on_time(batch, size))
         batch.emit(closed.where(F.isnotnull("uid")), table, printout)
 
-    job.run_to_end(stream_table(spark, data_dir, "purchases").drop("arrived_at"), step)
+    purchases = stream_table(spark, data_dir, "purchases")
+    job.run_to_end(purchases.drop("arrived_at"), step, rate_limited=False)
     return table.read()
 
 
@@ -102,6 +103,7 @@ def purchase_sessions(
     A late purchase may join two sessions, so a batch rewrites the sessions of its buyers.
     """
     job = job or Job.one_off(spark)
+    job.pin(session_gap=gap)
     sessions = job.keyed_table("sessions", SESSION_SCHEMA, ["uid"])
 
     def step(batch: Batch) -> None:

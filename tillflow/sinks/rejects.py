@@ -1,6 +1,7 @@
 """What happens to bad rows. Parsers never fail or drop a row: they give it a `reason`."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow import storage
 from tillflow.sinks.append import AppendTable
 from tillflow.sinks.base import Sink
+from tillflow.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -49,3 +51,16 @@ def screen(checked: DataFrame, rejects: Sink, write_id: str) -> DataFrame:
     """Hand the rows that have a `reason` to `rejects`, and return the others."""
     rejects.write(rejected(checked), write_id)
     return accepted(checked)
+
+
+def write_screened(checked: DataFrame, sink: Sink, rejects: Sink, write_id: str) -> None:
+    """Write the rows that have a `reason` to `rejects`, and the others to `sink`.
+
+    In strict mode nothing is written until all rows have passed.
+    """
+    if isinstance(rejects, Strict):
+        sink.write(screen(checked, rejects, write_id), write_id)
+        return
+    keep = partial(sink.write, accepted(checked), write_id)
+    set_aside = partial(rejects.write, rejected(checked), write_id)
+    side_by_side(checked.sparkSession, [keep, set_aside])

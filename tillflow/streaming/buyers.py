@@ -45,7 +45,7 @@ class BuyerLedger:
             total=running_sum(F.col("spend")),
             last_no=overall_sum(F.col("weight")),
         )
-        self._recent.write(self._to_remember(batch.cache(numbered)), batch.id)
+        batch.save(self._to_remember(batch.cache(numbered)), self._recent)
         return numbered.select("uid", "seq", "amount", "purchase_no", "total", "is_new")
 
     def _to_remember(self, numbered: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ class TimedBlockAverages:
     """Averages in blocks that also close when their buyer has been idle by the feed's clock."""
 
     def __init__(self, job: Job, idle: timedelta, size: int = BLOCK_SIZE):
-        job.pin(block_size=size)
+        job.pin(block_size=size, idle=idle)
         self._idle = idle
         self._size = size
         self._last_blocks = job.keyed_state(
@@ -97,7 +97,7 @@ class TimedBlockAverages:
         rows = batch.cache(with_carried(new, self._last_blocks.lookup(buyers, before=batch.id)))
         closed_by = F.when(F.col("weight") == self._size, "count").when(is_idle, "idle")
         blocks = blocks_until_idle(rows, self._size, self._idle).withColumn("closed_by", closed_by)
-        self._last_blocks.write(self._to_remember(batch.cache(blocks)), batch.id)
+        batch.save(self._to_remember(batch.cache(blocks)), self._last_blocks)
         return blocks.where(is_used & F.isnotnull("closed_by")).select(
             "uid",
             "window_no",
@@ -173,7 +173,7 @@ class ProductHistory:
                 "top_count": "times_bought",
             }
         )
-        self._summaries.write(last, batch.id)
+        batch.save(last, self._summaries)
         return summaries.drop("is_last")
 
     def _count_products(self, batch: Batch) -> DataFrame:
@@ -183,5 +183,5 @@ class ProductHistory:
         counted = scan(rows, keys, _CARRIED_FIRST, times_bought=running_sum(F.col("weight")))
         bought = batch.cache(counted.where("is_new").drop("is_new"))
         counts = bought.groupBy(keys).agg(F.max("times_bought").alias("weight"))
-        self._counts.write(counts, batch.id)
+        batch.save(counts, self._counts)
         return bought

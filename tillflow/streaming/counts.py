@@ -32,7 +32,7 @@ class LineCounter:
         added = batch.rows.groupBy("line").agg(F.count("*").alias("added"))
         increments = added.withColumn("total", F.col("added"))
         totals = batch.cache(add_to_stored(batch, self._totals, increments))
-        self._totals.write(totals, batch.id)
+        batch.save(totals, self._totals)
         return counts_passed(totals, every).select("line", F.col("reached").alias("total"))
 
 
@@ -60,7 +60,7 @@ class LineHistory:
             )
         )
         runs = new.join(earlier, "line", "left").fillna(0).withColumn("value", F.lit(self._value))
-        self.runs.write(batch.cache(runs), batch.id)
+        batch.save(batch.cache(runs), self.runs)
         sizes = runs.withColumns(
             {"added": F.col("repeats"), "total": F.col("earlier_size") + F.col("repeats")}
         )
@@ -74,6 +74,7 @@ class ExpiringLineCounter:
     """Counts each distinct `line`, and forgets it once it has been idle by the feed's clock."""
 
     def __init__(self, job: Job, idle: timedelta):
+        job.pin(idle=idle)
         self.live = job.state("live_lines", "line string, arrived_at timestamp, weight bigint")
         self._idle = idle
 
@@ -87,5 +88,5 @@ class ExpiringLineCounter:
             F.max("arrived_at").alias("arrived_at"), last_count.alias("weight")
         )
         now = latest_time(rows, "arrived_at")
-        self.live.replace(last.where(~idle_until(now, self._idle)), batch.id)
+        batch.save(last.where(~idle_until(now, self._idle)), self.live, replace=True)
         return counts.where("is_new")

@@ -2,19 +2,18 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial
 from threading import Event, Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow import storage
+from tillflow import storage, threads
 from tillflow.operators.skew import shuffle_partitions
 from tillflow.retry import with_retries
 from tillflow.sinks.append import AppendTable
@@ -55,6 +54,8 @@ class Batch:
     id: str
     is_last: bool = False
     _cached: list[DataFrame] = field(default_factory=list)
+    _pool: ThreadPoolExecutor = field(default_factory=ThreadPoolExecutor)
+    _saves: list[Future[None]] = field(default_factory=list)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the batch is done."""
@@ -63,15 +64,28 @@ class Batch:
 
     def emit(self, rows: DataFrame, *sinks: Sink) -> None:
         """Write `rows` to each sink as this batch's output."""
-        for sink in sinks:
-            sink.write(rows, self.id)
+        writes = [partial(sink.write, rows, self.id) for sink in sinks]
+        threads.side_by_side(rows.sparkSession, writes)
+
+    def save(self, rows: DataFrame, state: LogTable, replace: bool = False) -> None:
+        """Write `rows` to a state table while the step goes on; `replace` drops what it held.
+
+        The step must read that table only with `before=batch.id`, which gives the same rows
+        whether or not the write is done. The batch ends once it is, and fails if it does.
+        """
+        write = partial(state.replace if replace else state.write, rows, self.id)
+        self._saves.append(threads.start(self._pool, rows.sparkSession, write))
 
     def __enter__(self) -> "Batch":
         return self
 
-    def __exit__(self, *failure) -> None:
+    def __exit__(self, failure_type: type[BaseException] | None, *details) -> None:
+        self._pool.shutdown()
         while self._cached:
             self._cached.pop().unpersist()
+        if failure_type is None:
+            for save in self._saves:
+                save.result()
 
 
 Step = Callable[[Batch], None]
@@ -197,11 +211,14 @@ class Job:
             step(batch)
         self.note("history", "done")
 
-    def run_to_end(self, stream: DataFrame, step: Step) -> None:
+    def run_to_end(self, stream: DataFrame, step: Step, rate_limited: bool = True) -> None:
         """Run a step that holds rows back, and give it a last batch once the input is complete.
 
         Spark never tells a stream that its input has ended. So the end is a mark in a second
         source, which puts the last batch under the same replay guarantees as every other.
+
+        A stream that is not `rate_limited` takes all that has landed in one batch. The mark then
+        travels with that batch, which saves storing rows only to release them straight away.
         """
         marks = f"{self.folder}/ends"
         storage.make_folder(self.spark, marks)
@@ -214,8 +231,10 @@ class Job:
             batch.rows = rows.where(F.col(_END_MARK).isNull()).drop(_END_MARK)
             step(batch)
 
-        self.run(marked, unmark)
-        if self.input_complete and not self.follow and not self._cancelled.is_set():
+        will_end = self.input_complete and not self.follow
+        if rate_limited or not will_end:
+            self.run(marked, unmark)
+        if will_end and not self._cancelled.is_set():
             storage.write_note(self.spark, f"{marks}/{uuid.uuid4().hex}", "end")
             self.run(marked, unmark)
 
@@ -259,14 +278,6 @@ class Job:
             query.stop()
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
-    """Run independent parts of a step at the same time. All end before a failure is raised."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in running:
-        outcome.result()
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the defaults only while a stream starts, which is when it copies the settings."""

@@ -76,8 +76,8 @@ class EveryPair:
         users, purchases = user_side(merged), purchase_side(merged)
         old_users = batch.cache(self._users.lookup(purchases.select("uid"), before=batch.id))
         old_purchases = batch.cache(self._purchases.lookup(users.select("uid"), before=batch.id))
-        self._users.write(users, batch.id)
-        self._purchases.write(purchases, batch.id)
+        batch.save(users, self._users)
+        batch.save(purchases, self._purchases)
         orders = every_pair(users.unionByName(old_users), purchases)
         if old_purchases.isEmpty():
             return orders
@@ -98,14 +98,14 @@ class FirstPair:
     def advance(self, batch: Batch, merged: DataFrame) -> DataFrame:
         rows = batch.cache(merged.unionByName(self._held.read(before=batch.id)))
         is_ready = FeedClocks(self._job, batch, rows).both_passed(F.col("arrived_at"))
-        self._held.replace(rows.where(~is_ready), batch.id)
+        batch.save(rows.where(~is_ready), self._held, replace=True)
         ready = rows.where(is_ready)
         firsts = self._firsts.lookup(ready.select("uid"), before=batch.id)
         new = batch.cache(with_first_pair(with_carried(ready, firsts)).where("is_new"))
         first_seq = F.when(F.col("is_purchase"), F.col("first_purchase.seq")).otherwise(
             F.col("first_user.seq")
         )
-        self._firsts.write(new.where(F.col("seq") == first_seq), batch.id)
+        batch.save(new.where(F.col("seq") == first_seq), self._firsts)
         topic = F.when(F.col("is_purchase"), PURCHASE.topic).otherwise(USER.topic)
         return first_pair_orders(new).withColumn("trigger_topic", topic)
 
@@ -130,10 +130,10 @@ class AddressWait:
         deadline = shifted(F.col("arrived_at"), self._patience)
         is_waiting = (F.col("status") == "expired") & ~clocks.both_passed(deadline)
         waiting = outcomes.where(is_waiting).select(rows.columns)
-        self._held.replace(rows.where(~is_ready).unionByName(waiting), batch.id)
+        batch.save(rows.where(~is_ready).unionByName(waiting), self._held, replace=True)
         latest = F.max_by(F.struct(*rows.columns), F.struct("arrived_at", "seq")).alias("latest")
         addresses = ready.where(~F.col("is_purchase")).groupBy("uid").agg(latest)
-        self._addresses.write(addresses.select("latest.*"), batch.id)
+        batch.save(addresses.select("latest.*"), self._addresses)
         return outcomes.where(~is_waiting)
 
 
@@ -141,6 +141,7 @@ class RecentPairs:
     """Pairs user records with the purchases up to `horizon` later, and then forgets both."""
 
     def __init__(self, job: Job, horizon: timedelta):
+        job.pin(horizon=horizon)
         self.held = job.state("held", ARRIVAL_SCHEMA)
         self._job = job
         self._horizon = horizon
@@ -154,7 +155,7 @@ class RecentPairs:
             clocks.users_passed(arrived_at)
             & clocks.purchases_passed(shifted(arrived_at, self._horizon))
         )
-        self.held.replace(rows.where(~is_done), batch.id)
+        batch.save(rows.where(~is_done), self.held, replace=True)
         of_new_purchases = pairs_within(user_side(rows), purchase_side(new), self._horizon)
         of_old_purchases = pairs_within(user_side(new), purchase_side(old), self._horizon)
         return of_new_purchases.unionByName(of_old_purchases)

@@ -34,7 +34,7 @@ class OpenWindow:
             is_open = F.lit(False)
         else:
             is_open = F.col("window_start") == latest_time(contents, "window_start")
-        self._held.replace(contents.where(is_open), batch.id)
+        batch.save(contents.where(is_open), self._held, replace=True)
         return contents.where(~is_open)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
