@@ -137,6 +137,26 @@ def test_a_semi_join_is_the_same_below_and_above_the_broadcast_limit(
     assert skew.semi_join(skewed, wanted.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [
+        ["id - 500 AS number"],
+        ["timestamp_seconds(id % 100) AS time", "string(id DIV 100) AS text"],
+        ["array(string(id)) AS items"],
+    ],
+)
+def test_the_bitmap_keeps_every_match_and_few_other_rows(spark, keys):
+    rows, wanted = (spark.range(count).selectExpr(*keys) for count in (20_000, 1_000))
+    kept = set(map(str, rows_of(skew.possible_matches(rows, wanted, words=1_024))))
+    assert kept >= set(map(str, rows_of(wanted)))
+    assert len(kept) < 1_500
+
+
+def test_the_bitmap_matches_narrower_numbers(spark):
+    wanted = spark.range(100).select(F.col("id").cast("int"))
+    assert skew.possible_matches(spark.range(100), wanted).count() == 100
+
+
 def test_one_big_count_is_expanded_by_many_tasks(spark, many_tasks):
     counters = spark.createDataFrame([(600_000, 600_007)], "added bigint, total bigint")
     passed = counts_passed(counters, 5).select("reached")

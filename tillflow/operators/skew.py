@@ -25,6 +25,9 @@ MAX_SLICES = 65_536
 MAX_BROADCAST_KEY_BYTES = 32 * 2**20
 _BYTES_PER_KEY_ROW = 16
 
+# A bitmap of keys has at most this many 64-bit words, which with their positions are 16 MB.
+BITMAP_WORDS = 2**20
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -123,11 +126,27 @@ def lookup_join(
     return _salted_join(rows, lookup, keys, hot_keys(rows, keys), {}, how)
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, words: int = BITMAP_WORDS) -> DataFrame:
+    """Drop most rows that equal no row of `wanted`, and no others, without shuffling `rows`.
+
+    Each wanted key sets one bit, chosen by its hash, in a bitmap of `words` words. However many
+    keys there are, only that is broadcast. Every million of them let 1.5% of the other rows pass.
+    """
+    # Equal numbers of different types hash differently.
+    hashed = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in wanted.columns))
+    word = F.shiftrightunsigned(hashed, 6) % words
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows that equal a row of `wanted` in its columns.
 
     `wanted` is measured first. If it is small, it is broadcast and `rows` are not shuffled, which
-    Spark could not know in time for the micro-batch of a source without statistics.
+    Spark could not know in time for the micro-batch of a source without statistics. Otherwise only
+    the possible matches are shuffled, which for a state table is a small part of it.
     """
     keys = wanted.columns
     as_text = F.struct(*keys).cast("string")
@@ -136,4 +155,5 @@ def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return rows.limit(0)
     if size <= MAX_BROADCAST_KEY_BYTES:
         return rows.join(F.broadcast(wanted.distinct()), keys, "left_semi").select(rows.columns)
-    return lookup_join(rows, wanted.distinct(), keys).select(rows.columns)
+    candidates, hot = possible_matches(rows, wanted), hot_keys(rows, keys)
+    return _salted_join(candidates, wanted.distinct(), keys, hot, {}, "inner").select(rows.columns)
