@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing when they fail, are cancelled or lose their cached rows."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -24,6 +25,8 @@ from tillflow.plans.catalog import sql_of
 from tillflow.plans.orders.service import averages_table, order_service, order_service_averages
 from tillflow.plans.spend.live import every_fifth_spend
 from tillflow.plans.text.counts import approx_frequent_lines, count_text_feed, final_count
+from tillflow.plans.text.files import copy_feed
+from tillflow.plans.text.windows import ingestion_time
 from tillflow.plans.timing.windows import tumbling_product_count
 from tillflow.records import ORDER
 from tillflow.sources.text import stream_lines
@@ -131,6 +134,41 @@ def test_a_following_job_takes_new_files_and_resumes_after_a_cancel(spark, job,
     assert lines_in(output) == ["a1", "a2", "a3"]
 
 
+def backdate(path: str | Path) -> None:
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(path, (last_year, last_year))
+
+
+def test_an_old_text_file_that_lands_late_is_read(job, tmp_path):
+    landing, output = tmp_path / "in", tmp_path / "out"
+    write_lines(landing / "1.txt", ["new"])
+    copy_feed(job, str(landing), str(output))
+    backdate(write_lines(landing / "2.txt", ["restored"]))
+    copy_feed(job, str(landing), str(output))
+    assert lines_in(output) == ["new", "restored"]
+
+
+def test_an_old_table_file_that_lands_late_is_read(spark, job, tmp_path):
+    deliver(tmp_path, "name_lines", [{"line": "new"}])
+    ingestion_time(spark, str(tmp_path), job)
+    deliver(tmp_path, "name_lines", [{"line": "restored"}])
+    backdate(max(tmp_path.glob("name_lines.parquet/*")))
+    stored = ingestion_time(spark, str(tmp_path), job)
+    assert rows_of(stored.select("line")) == [("new",), ("restored",)]
+
+
+def test_a_replayed_publish_does_not_make_a_topic_reuse_offsets(spark, tmp_path, crash_after):
+    topic = FolderTopic(spark, str(tmp_path), "news")
+    messages = spark.range(2, numPartitions=1).selectExpr("string(id) AS message")
+    topic.write(messages, "a")
+    crash_after("news")
+    with pytest.raises(RuntimeError):
+        topic.write(messages, "b")
+    for write_id in ("b", "c"):
+        topic.write(messages, write_id)
+    assert rows_of(topic.read().select("seq")) == [(offset,) for offset in range(6)]
+
+
 def test_the_last_window_is_emitted_once_if_closing_crashes(spark, job, awkward_dir, crash_after):
     still_open = tumbling_product_count(spark, awkward_dir, replace(job, input_complete=False))
     expected = run_sql(sql_of(tumbling_product_count), awkward_dir)

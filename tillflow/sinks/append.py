@@ -46,7 +46,7 @@ class AppendTable:
     def stream(self) -> DataFrame:
         """Follow the table. A batch never holds part of a write."""
         storage.make_folder(self._spark, self.path)
-        reader = self._spark.readStream.schema(self._empty.schema)
+        reader = storage.file_stream(self._spark).schema(self._empty.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 

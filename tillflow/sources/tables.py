@@ -32,7 +32,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     any order. Jobs that depend on order sort within a batch, on all executors.
     """
     path = storage.stream_path(spark, f"{data_dir}/{name}.parquet")
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return storage.file_stream(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def read_archived_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:

@@ -28,7 +28,7 @@ def read_lines_by_file(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Read the files that land below a folder, at most `max_files` of them per batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = storage.file_stream(spark).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(storage.stream_path(spark, _required(path))).toDF("line")

@@ -34,6 +34,8 @@ class FolderTopic:
     def write(self, rows: DataFrame, write_id: str) -> None:
         """Publish without a shuffle: the order is carried by the offsets, not by the files."""
         if self._table.has(write_id):
+            # The failed attempt got further than it knew, so the end has to be found afresh.
+            self._last_write_id = None
             return
         messages = rows.select(
             self._offsets(rows).alias("seq"),

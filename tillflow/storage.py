@@ -8,6 +8,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+_ANY_FILE_AGE = "36500d"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,6 +37,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that takes every file that lands, however long ago it was written.
+
+    By default Spark silently skips a file that is a week older than the newest it has seen, as a
+    delivery that is moved in or restored from a backup may well be.
+    """
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """Return `path` as a file stream accepts it: streams take folders and globs, not files."""
     file_system, location = _locate(spark, path)
