@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage
@@ -16,6 +16,7 @@ from tillflow.operators.messages import (
     message_text,
     realign_purchases,
 )
+from tillflow.operators.ordered import earlier_max, scan
 from tillflow.records import LAYOUTS, ORDER, PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
 from tillflow.sinks.console import Echo
@@ -160,16 +161,17 @@ def topic_silences(spark: SparkSession, data_dir: str, over: timedelta = SILENCE
 
     This shows outages, and how long a job that merges two feeds has to wait for the quieter one.
     No silence fits inside a period of length `over`, so messages are first reduced to the ends of
-    each period. What is sorted per topic then grows with time only, not with traffic.
+    each period. What has to be sorted then grows with time only, not with traffic.
     """
     periods = (
         read_table(spark, data_dir, "topic_messages")
-        .groupBy("topic", window_start(F.col("arrived_at"), over))
+        .groupBy("topic", window_start(F.col("arrived_at"), over).alias("period"))
         .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
     )
-    previous = F.lag("last_at").over(Window.partitionBy("topic").orderBy("first_at"))
+    stored = storage.materialize(periods, "topic-periods")
     return (
-        periods.withColumn("quiet_micros", micros_between(previous, F.col("first_at")))
+        scan(stored, ["topic"], ["period"], quiet_since=earlier_max(F.col("last_at")))
+        .withColumn("quiet_micros", micros_between(F.col("quiet_since"), F.col("first_at")))
         .where(F.col("quiet_micros") > micros(over))
         .groupBy("topic", utc_date(F.col("first_at")).alias("end_date"))
         .agg(
