@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -89,20 +95,24 @@ class OwnFolders:
         self._written &= needed
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file, unless it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, unless it exists."""
 
     def write(pending: str) -> None:
         file_system, location = _locate(spark, pending)
         stream = file_system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     write_once(spark, path, write)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
