@@ -20,6 +20,7 @@ from tillflow.llm import arrays
 from tillflow.llm.batches import hash_strings, split_words
 
 _NO_DART = np.iinfo(np.uint64).max
+_MATRIX_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -113,3 +114,25 @@ def band_keys(sets: WeightedSets, bands: int, rows: int) -> np.ndarray:
     """Hash each band of `rows` coordinates to a signed 64-bit key."""
     darts = arrays.mix(signatures(sets, bands * rows))
     return darts.reshape(-1, bands, rows).sum(axis=2).view(np.int64)
+
+
+def similarities(sets: WeightedSets) -> np.ndarray:
+    """Return the exact weighted Jaccard similarity of all pairs of sets with whole weights."""
+    count, totals = len(sets.sizes), sets.totals()
+    # With an element of its own for each unit of weight, a dot product is the sum of the minima.
+    copy = arrays.ranges(np.zeros(len(sets.weights), np.int64), sets.weights)
+    units = np.repeat(sets.elements, sets.weights) + copy.view(np.uint64)
+    order = np.argsort(units)
+    is_first = arrays.run_starts(units[order])
+    is_shared = ~(is_first & np.roll(is_first, -1))
+    rows, columns = arrays.owners_of(totals)[order[is_shared]], np.cumsum(is_first[is_shared])
+
+    overlap = np.zeros((count, count))
+    step = max(1, _MATRIX_CELLS // count)
+    cuts = np.searchsorted(columns, np.arange(1, columns.max(initial=0) + step + 1, step))
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        held = np.zeros((count, columns[end - 1] - columns[start] + 1), np.float32)
+        held[rows[start:end], columns[start:end] - columns[start]] = 1
+        overlap += held @ held.T
+    np.fill_diagonal(overlap, totals)
+    return overlap / (totals[:, None] + totals - overlap)

@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import storage
-from tillflow.llm.tables import unused_name
+from tillflow.llm.tables import lookup_table, unused_name
 from tillflow.operators import ordered
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-
 # One job evaluates all the midpoints that this many halvings of the interval could reach.
 _HALVINGS_PER_JOB = 6
 _BISECTION_JOBS = 4
@@ -94,14 +92,12 @@ def bisect_temperature(shares: DataFrame, epochs: float, target: MixTarget) -> T
 
 def _in_blocks(rows: DataFrame, block_docs: int, seed: int) -> DataFrame:
     """Add `block`, the source and a hashed number. As a struct it can be joined on with nulls."""
-    sizes = rows.groupBy("source").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
-    sizes = storage.materialize(sizes, "source-sizes")
-    size = sizes.agg(F.sum(F.octet_length(F.col("source").cast("string")) + 48)).first()[0]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        sizes = F.broadcast(sizes)
+    rows = rows.withColumn("source_hash", F.xxhash64("source"))
+    sizes = rows.groupBy("source_hash").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
     number = F.pmod(F.xxhash64(F.lit(seed), "id", "tokens"), F.col("blocks"))
-    block = F.struct("source", number.alias("number"))
-    return rows.join(sizes, "source").withColumn("block", block).drop("source", "blocks")
+    block = F.struct("source", number.alias("number")).alias("block")
+    sized = rows.join(lookup_table(sizes, "source-sizes"), "source_hash")
+    return sized.select("row", "id", "tokens", block)
 
 
 def _quotas(blocks: DataFrame, target: MixTarget) -> DataFrame:
@@ -159,9 +155,9 @@ def mix_sources(
     any other. Rows that tie in source, id and size are ordered by a hash of their content. A document
     with no or null tokens is never drawn, and an empty table gives no draws.
     """
-    row = F.struct(*(docs[i] for i in range(len(docs.columns))))
     source = F.struct(F.col(source_column).alias("name"))
-    rows = docs.select(row, id_column, source, F.greatest(tokens.cast("bigint"), F.lit(0)))
+    size = F.greatest(tokens.cast("bigint"), F.lit(0))
+    rows = docs.select(F.struct("*"), id_column, source, size)
     rows = _in_blocks(rows.toDF("row", "id", "source", "tokens"), block_docs, seed)
 
     blocks = rows.groupBy("block").agg(F.sum("tokens").alias("block_tokens"))

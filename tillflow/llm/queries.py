@@ -6,11 +6,22 @@ from pyspark.sql import functions as F
 from tillflow import storage
 from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.expressions import spaced_words
+from tillflow.llm.html_extraction import extract_main_text
+from tillflow.llm.language_model import fit_language_model, score_texts
 from tillflow.llm.license_signatures import SIGNATURES, Signature
 from tillflow.llm.licenses import scan_licenses
 from tillflow.llm.mixing import mix_sources
+from tillflow.llm.near_duplicates import find_near_duplicates
 from tillflow.llm.quality_rules import apply_quality_rules
-from tillflow.llm.tables import read_table
+from tillflow.llm.rule_ensemble import fit_rule_ensemble, score_quality
+from tillflow.llm.tables import fold_of, read_table
+from tillflow.llm.token_counts import count_tokens
+from tillflow.llm.token_shards import read_token_shards, write_token_shards
+from tillflow.llm.tokenizer_files import tokenizer_file
+
+SHARD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+COUNT_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+MIN_QUALITY_SCORE = 0.3
 
 # Phrases that the license report lists wherever they stand, whatever the other signatures say.
 BASE_PHRASES = {
@@ -20,6 +31,36 @@ BASE_PHRASES = {
 }
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model fitted on six sevenths of them, and with its unigrams."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 7) == 2
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def store_token_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the documents' ids to `path` or a work folder, and list what the files then hold."""
+    spark = docs.sparkSession
+    path = path or storage.work_folder(spark, "token-shards")
+    write_token_shards(docs, path, tokenizer_file(SHARD_TOKENIZER), END_ID)
+    return read_token_shards(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents as compressed token ids, and read back each one's place and checksum."""
+    return store_token_ids(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the threshold table, beside a base rule on length and repetition."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -31,6 +72,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's bytes and tokens, and flag those that exceed the context length."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNT_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document names, and where the base phrases stand in it."""
     base = [Signature(label, phrase, phrase) for phrase, label in BASE_PHRASES.items()]
@@ -68,3 +121,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with rules learnt from the labels of four fifths of them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    scored = score_quality(docs, fit_rule_ensemble(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the least id among its exact and near copies."""
+    classes = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")

@@ -12,7 +12,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _MIN_TASK_BYTES = 2**20
 _MAX_SPREAD_BYTES = 64 * 2**20
@@ -58,13 +58,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """Drop the rows whose `key` is in `unwanted`, a table of one column of fixed width.
+def lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows of a few numbers for a join. They are counted, and broadcast if they are few."""
+    stored = storage.materialize(rows, label)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
-    The keys are counted first. If they are few they are broadcast, and `rows` are not shuffled.
-    """
+
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """Drop the rows whose `key` is in `unwanted`. If those are few, `rows` are not shuffled."""
     name = unused_name(rows, "unwanted")
-    unwanted = storage.materialize(unwanted.toDF(name).distinct(), "unwanted")
-    if unwanted.count() <= MAX_BROADCAST_KEYS:
-        unwanted = F.broadcast(unwanted)
+    unwanted = lookup_table(unwanted.toDF(name).distinct(), "unwanted")
     return rows.join(unwanted, key == F.col(name), "left_anti")
