@@ -6,6 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run of anything but ASCII characters that are no letter or digit. Java looks single characters
+# up in a table but tests ranges one after another, so the class lists them all.
+_PLAIN_WORD = "[^{}]+".format("".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()))
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it, also from within other lambdas."""
@@ -24,13 +28,12 @@ def spaced_words(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """Lower-case A to Z, and split at every ASCII character that is no letter or digit."""
     lowered = F.translate(or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(_PLAIN_WORD), 0)
 
 
 def plain_word_count(text: Column) -> Column:
     """Count the `plain_words`, without the cost of lower-casing them."""
-    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    return F.regexp_count(or_empty(text), F.lit(word)).cast("bigint")
+    return F.regexp_count(or_empty(text), F.lit(_PLAIN_WORD)).cast("bigint")
 
 
 def window_starts(values: Column, width: Column | int) -> Column:
@@ -45,5 +48,5 @@ def gram_hash(words: Column, start: Column, width: int) -> Column:
 
 def covered_count(starts: Column, width: int) -> Column:
     """Count the positions inside windows of `width`, given their distinct starts in order."""
-    fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(width)))
+    fresh = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
     return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
