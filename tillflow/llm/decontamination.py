@@ -157,7 +157,10 @@ def find_contamination(
     key, name = unused_name(docs, "key"), unused_name(docs, "hit")
     hits = hits.select(F.col("key").alias(key), F.struct("positions", "item_ids").alias(name))
     positions = F.coalesce(F.col(name)["positions"], F.array())
-    measured = {key: row_key(id_column, text_column), "n_words": plain_word_count(F.col(text_column))}
+    measured = {
+        key: row_key(id_column, text_column),
+        "n_words": plain_word_count(F.col(text_column)),
+    }
     results = {
         "hit_spans": let(positions, _spans),
         "n_hit": F.size(positions).cast("bigint"),

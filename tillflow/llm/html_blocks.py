@@ -32,9 +32,9 @@ _ITEM_TAGS = frozenset("dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sidebar social
+    sponsor sponsored subscribe toolbar widget""".split()
 )
 
 
@@ -95,9 +95,10 @@ class _Page:
 
     def end_block(self) -> None:
         if self._pieces:
-            text, element = " ".join("".join(self._pieces).split()), self._open[-1]
+            text = " ".join("".join(self._pieces).split())
+            *_, tag, zone = self._open[-1]
             if text:
-                self.blocks.append(Block(text, element.block_tag, element.block_zone, self._link_chars))
+                self.blocks.append(Block(text, tag, zone, self._link_chars))
             self._pieces, self._link_chars = [], 0
 
     def close(self, tag: str) -> None:
@@ -130,7 +131,7 @@ class _Page:
 
 
 def blocks_of(source: str) -> list[Block]:
-    """Return the visible blocks in page order, with references decoded and white space as spaces."""
+    """Return the visible blocks in order, with references decoded and white space as spaces."""
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(source):
         if markup.start() > position:

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages, by removing what the pages of a host repeat.
 
 The tags and words of a host's pages are joined into one stream. Its suffix array puts equal runs
-side by side, which shows on how many distinct pages each one stands. Blocks that are covered by long,
-widely repeated runs are boilerplate, and the unique runs remain.
+side by side, which shows on how many distinct pages each one stands. Blocks that are covered by
+long, widely repeated runs are boilerplate, and the unique runs remain.
 
 Repetition can't reveal what differs from page to page, such as comments and rotating adverts, nor
 anything on a host with one page. So markup is then consulted on the blocks that are left.
@@ -81,11 +81,11 @@ class Boilerplate:
 
     At least `min_cover` of its tokens lie in runs of `min_run` that stand on `min_share` of the
     host's distinct pages, and on two at least. Articles quote and copy one another, so inside a
-    marked article it takes `article_share` of the pages, and `article_pages` at least, and such blocks
-    must be the lesser part of it. Without `use_markup`, repetition alone decides.
+    marked article it takes `article_share` of the pages, and `article_pages` at least, and such
+    blocks must be the lesser part of it. Without `use_markup`, repetition alone decides.
 
-    A host is hashed into shards of about `shard_bytes`, each with its own suffix array. A shard is a
-    random sample of the host, so it shows the same shares, and every page is in one.
+    A host is hashed into shards of about `shard_bytes`, each with its own suffix array. A shard is
+    a random sample of the host, so it shows the same shares, and every page is in one.
     """
 
     min_run: int = 8
@@ -140,8 +140,8 @@ def extract_main_text(
     """Return the id, the address and the `text` of each page, and no other column.
 
     The text is the remaining blocks in page order, with an empty line between them. Null or empty
-    HTML gives an empty text, and broken HTML what can be read of it. A page whose address is null or
-    has no host is judged alone. Repeated rows each get a text, and never make each other
+    HTML gives an empty text, and broken HTML what can be read of it. A page whose address is null
+    or has no host is judged alone. Repeated rows each get a text, and never make each other
     boilerplate. An empty table stays empty.
     """
 
@@ -149,7 +149,8 @@ def extract_main_text(
         sources = shard["html"].to_pylist()
         groups = [sources] if shard["host"][0].as_py() else [[source] for source in sources]
         texts = [text for group in groups for text in boilerplate.main_texts(group)]
-        return shard.select(["id", "url"]).append_column("text", pa.array(texts, shard["html"].type))
+        column = pa.array(texts, shard["html"].type)
+        return shard.select(["id", "url"]).append_column("text", column)
 
     rows = pages.select(id_column, url_column, html_column).toDF("id", "url", "html")
     rows = rows.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1))

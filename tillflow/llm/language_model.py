@@ -77,15 +77,17 @@ def _vocabulary(counts: DataFrame, total_mass: int, training: Training) -> Vocab
     """Take as many of the most frequent words as fit, going by a histogram of their counts."""
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     is_short = F.octet_length("token") <= training.max_word_bytes
+    histogram = counts.where(is_short).groupBy(level).count().collect()
     lowest, taken = math.inf, 0
-    for value, size in sorted(counts.where(is_short).groupBy(level).count().collect(), reverse=True):
+    for value, size in sorted(histogram, reverse=True):
         taken += size
         if taken <= training.frequent_words:
             lowest = value
     chosen = counts.where(is_short & (level >= lowest) | (F.col("token") == END)).toArrow()
     if not chosen.num_rows:
         return Vocabulary.build(pa.array([END]), np.zeros(1, np.int64), total_mass)
-    return Vocabulary.build(chosen["token"].combine_chunks(), chosen["count"].to_numpy(), total_mass)
+    words = chosen["token"].combine_chunks()
+    return Vocabulary.build(words, chosen["count"].to_numpy(), total_mass)
 
 
 def _slice_batch(number: int, values: np.ndarray) -> pa.RecordBatch:

@@ -53,7 +53,8 @@ def _gated_rules(words: Column, signatures: Sequence[Signature]) -> Column:
         def is_open(rule: Column) -> Column:
             return F.forall(rule["keywords"], lambda choice: F.arrays_overlap(choice, present))
 
-        return F.when(F.size(present) > 0, F.filter(_rules(signatures), is_open)).otherwise(F.array())
+        open_rules = F.filter(_rules(signatures), is_open)
+        return F.when(F.size(present) > 0, open_rules).otherwise(F.array())
 
     present = F.array_intersect(words, array_literal(sorted(keywords), "array<string>"))
     return let(present, with_keywords)
@@ -78,8 +79,8 @@ def _matches(words: Column, rules: Column) -> Column:
 def _with_suppression(detections: Column) -> Column:
     """Mark the detections that share a word with a stronger one.
 
-    Strength is priority, then length, so that an interval beats those it contains, then the order of
-    the table. Each detection claims its words, and sorting the claims finds each word's winner
+    Strength is priority, then length, so that an interval beats those it contains, then the order
+    of the table. Each detection claims its words, and sorting the claims finds each word's winner
     without comparing all pairs.
     """
 
@@ -122,13 +123,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add what each whole text says about its license, in one projection and with no shuffle.
 
-    These columns are added or replaced: `n_words`; `detections`, every match in text order, with its
-    words counted from 0, the number of its signature and whether it is `suppressed`; `licenses`, the
-    distinct sorted labels of the others; and `confidence`, the highest among these.
+    These columns are added or replaced: `n_words`; `detections`, every match in text order, with
+    its words counted from 0, the number of its signature and whether it is `suppressed`;
+    `licenses`, the distinct sorted labels of the others; and `confidence`, the highest among these.
 
-    A null or empty text, like any without a match, has no detections and a confidence of 0. Repeated
-    rows get the same result, and an empty table stays empty. Of equally strong detections that
-    overlap, the one whose signature comes first stands.
+    A null or empty text, like any without a match, has no detections and a confidence of 0.
+    Repeated rows get the same result, and an empty table stays empty. Of equally strong detections
+    that overlap, the one whose signature comes first stands.
     """
 
     def summary(words: Column, detections: Column) -> Column:

@@ -4,9 +4,9 @@ A source with a share `p` of all tokens gets a weight in proportion to `p ** exp
 of 1 keeps the natural mix, and 0 weighs all sources alike. Lowering it raises both the entropy of
 the mix and the number of epochs for which the smallest source is repeated.
 
-Each source is then hashed into blocks of documents. Every epoch takes the blocks in a new order, and
-the source's stream ends where its share of the budget is spent. Only block totals are put in order,
-so a source of any size is spread over all tasks.
+Each source is then hashed into blocks of documents. Every epoch takes the blocks in a new order,
+and the source's stream ends where its share of the budget is spent. Only block totals are put in
+order, so a source of any size is spread over all tasks.
 """
 
 import math
@@ -30,8 +30,8 @@ class MixTarget:
     """What the mix has to meet.
 
     `entropy` is a share of the entropy of equal weights. The exponent is the greatest that reaches
-    it, unless a source would then run for more than `max_epochs`: that limit comes first. The budget
-    is `budget_tokens`, or else the size of the corpus.
+    it, unless a source would then run for more than `max_epochs`: that limit comes first. The
+    budget is `budget_tokens`, or else the size of the corpus.
     """
 
     entropy: float = 0.95
@@ -151,9 +151,9 @@ def mix_sources(
     interleave evenly; the source's `weight`; and the `exponent`. The draws depend on `seed`, not on
     the order or partitioning of the input.
 
-    A null source is a source of its own, and repeated rows and rows without an id are documents like
-    any other. Rows that tie in source, id and size are ordered by a hash of their content. A document
-    with no or null tokens is never drawn, and an empty table gives no draws.
+    A null source is a source of its own, and repeated rows and rows without an id are documents
+    like any other. Rows that tie in source, id and size are ordered by a hash of their content. A
+    document with no or null tokens is never drawn, and an empty table gives no draws.
     """
     source = F.struct(F.col(source_column).alias("name"))
     size = F.greatest(tokens.cast("bigint"), F.lit(0))

@@ -55,7 +55,8 @@ def compile_rules(
         broken = (F.when(rule.is_broken(values), rule.statistic) for rule in thresholds)
         failed = F.array_compact(F.array(*broken).cast("array<string>"))
         reported = (values[name].alias(name) for name in report)
-        return F.struct(*reported, failed.alias("failed_rules"), (F.size(failed) == 0).alias("kept"))
+        kept = F.size(failed) == 0
+        return F.struct(*reported, failed.alias("failed_rules"), kept.alias("kept"))
 
     return let(statistics(text, names), verdict)
 
@@ -70,7 +71,7 @@ def apply_quality_rules(
 
     The statistics named in `report` are added too, and all replace columns of the same name. Each
     row is judged on its own whole text, with no shuffle, so repeated rows get the same verdict and
-    an empty table stays empty. A null, empty or blank text has 0 for every statistic, so the default
-    table rejects it. A value equal to a threshold passes.
+    an empty table stays empty. A null, empty or blank text has 0 for every statistic, so the
+    default table rejects it. A value equal to a threshold passes.
     """
     return with_fields(docs, compile_rules(F.col(text_column), thresholds, report))

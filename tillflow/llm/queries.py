@@ -104,8 +104,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many words as the corpus has, with the sources evened out by temperature."""
-    words = F.size(spaced_words(F.col("text"))).cast("bigint")
-    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", words.alias("n_tokens"))
+    words = F.size(spaced_words(F.col("text"))).cast("bigint").alias("n_tokens")
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", words)
     return mix_sources(storage.materialize(sizes, "document-sizes"), F.col("n_tokens"))
 
 
@@ -128,8 +128,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = fold_of(F.col("doc_id"), 5) == 0
     scored = score_quality(docs, fit_rule_ensemble(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

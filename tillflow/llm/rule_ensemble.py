@@ -133,8 +133,8 @@ def _tree_paths(values: dict, labels: np.ndarray, fitting: RuleFitting) -> Itera
 def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
     """Minimise the mean logistic loss plus `penalty` times the weights' absolute values.
 
-    `design` is boolean. The result begins with an intercept, which is not penalised. Each Newton step
-    solves its quadratic by coordinate descent, on the distinct rows of the design.
+    `design` is boolean. The result begins with an intercept, which is not penalised. Each Newton
+    step solves its quadratic by coordinate descent, on the distinct rows of the design.
     """
     packed = np.packbits(np.column_stack([np.ones(len(labels), bool), design]), axis=1)
     packed, pattern_of_row = np.unique(packed, axis=0, return_inverse=True)
@@ -181,9 +181,9 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from the texts whose id has the label 0 or 1. The id only finds the text.
 
-    Other labels, null ids and labels without a document are ignored. Repeated labels count once, and
-    conflicting ones both. Where no rule tells the labels apart, as with one class or no rows, the
-    result is the smoothed share of good labels.
+    Other labels, null ids and labels without a document are ignored. Repeated labels count once,
+    and conflicting ones both. Where no rule tells the labels apart, as with one class or no rows,
+    the result is the smoothed share of good labels.
     """
     texts = docs.select(id_column, text_column).toDF("id", "text")
     known = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")

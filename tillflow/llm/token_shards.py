@@ -1,9 +1,9 @@
 """Writing a corpus as grammar-compressed token ids, and reading it back.
 
-A store is a folder with two Parquet tables. `shards` has one row per shard, a run of whole documents
-in id order: their `doc_ids` and `doc_lengths`, and the four arrays of a `repair.Grammar` as
-little-endian bytes. Each task writes one `part`, in which a shard begins at `start_in_part`. `parts`
-tells where each part begins, and is written last, so a store that has it is complete.
+A store is a folder with two Parquet tables. `shards` has one row per shard, a run of whole
+documents in id order: their `doc_ids` and `doc_lengths`, and the four arrays of a `repair.Grammar`
+as little-endian bytes. Each task writes one `part`, in which a shard begins at `start_in_part`.
+`parts` tells where each part begins, and is written last, so a store that has it is complete.
 """
 
 import posixpath
@@ -129,7 +129,8 @@ def write_token_shards(
 
     texts = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("id", "text")
     order = [F.col("id"), F.xxhash64("text")]
-    shards = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write, SHARD_SCHEMA)
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = map_batches(in_order, write, SHARD_SCHEMA)
     shards.write.options(**_PARQUET_OPTIONS).parquet(posixpath.join(path, "shards"))
 
     # This window, like the reader's broadcast, has one row per shuffle partition.
