@@ -130,6 +130,24 @@ def test_segments_are_tight_and_numbered_by_frequency(run_on, purchases):
     assert list(centres[:, 0]) == sorted(centres[:, 0])
 
 
+def test_a_forecast_is_fitted_on_a_few_blocks(run_on):
+    doubling = [(uid, uid * 2**block) for uid in (1, 3, 9) for block in range(4) for _ in range(10)]
+    rows = [{"seq": n, "uid": uid, "price": f"${price}"} for n, (uid, price) in enumerate(doubling)]
+    result = run_on(next_block_forecast, rows)
+    assert (result.predicted > 1.2 * result.previous).all() and len(result) == 3
+
+
+def test_tastes_are_learnt_from_a_few_buyers(run_on):
+    baskets = ["abc"] * 12 + ["xyz", "xyz", "xy"]
+    rows = [
+        {"uid": uid, "product": product, "event_time": at(0)}
+        for uid, basket in enumerate(baskets)
+        for product in basket
+    ]
+    suggestions = run_on(product_recommendations, rows).query("uid == 14 and place == 1")
+    assert list(suggestions["product"]) == ["z"]
+
+
 @pytest.mark.parametrize("buyers", [1, 60])
 def test_models_cope_with_buyers_who_are_all_alike(run_on, buyers):
     rows = [

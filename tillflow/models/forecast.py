@@ -2,7 +2,8 @@
 
 Prices are skewed, so the regression works on their inverse hyperbolic sine: a logarithm that also
 takes refunds and zeros. Mapped back, it predicts about the median, which is what keeps the absolute
-error low.
+error low. It learns the step from a buyer's usual level, under a ridge penalty of fixed total
+weight, so that few examples give a cautious model and many a close one.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -14,11 +15,10 @@ from tillflow import storage
 from tillflow.operators.ordered import earlier_max, earlier_sum, overall_max, scan
 from tillflow.operators.spend import full_blocks, number_purchases
 
-# With less to learn from than this, a buyer's usual level is the forecast.
-MIN_TRAINING_BLOCKS = 30
-MIN_LABEL_SPREAD = 1e-6
+RIDGE_PENALTY = 1.0
 
-RIDGE_PENALTY = 0.001
+# The solver can't scale labels that differ only by rounding. Their exact fit is their mean.
+MIN_LABEL_SPREAD = 1e-6
 
 # Beyond this, the hyperbolic sine would overflow a double.
 _MAX_LEVEL = 700.0
@@ -55,7 +55,7 @@ def block_examples(purchases: DataFrame) -> DataFrame:
         F.col("before.average").alias("previous"),
         usual_block.alias("usual_level"),
         array_to_vector(features).alias("features"),
-        label.alias("label"),
+        (label - usual_block).alias("label"),
     )
 
 
@@ -66,11 +66,13 @@ def forecast_last_blocks(purchases: DataFrame) -> DataFrame:
     # Every buyer weighs the same, as in the forecasts, so a shared account can't dominate.
     training = examples.where(~is_held_out).withColumn("weight", 1 / (F.col("last_no") - 1))
     held_out = examples.where(is_held_out)
-    count, spread = training.agg(F.count("*"), F.max("label") - F.min("label")).first()
-    if count < MIN_TRAINING_BLOCKS or spread < MIN_LABEL_SPREAD:
-        scored = held_out.withColumn("prediction", F.col("usual_level"))
+    summary = training.agg(F.sum("weight"), F.max("label") - F.min("label"), F.avg("label"))
+    buyers, spread, mean = summary.fillna(0).first()
+    if spread < MIN_LABEL_SPREAD:
+        scored = held_out.withColumn("prediction", F.lit(mean))
     else:
-        regression = LinearRegression(regParam=RIDGE_PENALTY, weightCol="weight", solver="normal")
+        penalty = RIDGE_PENALTY / buyers
+        regression = LinearRegression(regParam=penalty, weightCol="weight", solver="normal")
         scored = regression.fit(training).transform(held_out)
-    predicted = F.sinh(_bounded(F.col("prediction"))).alias("predicted")
+    predicted = F.sinh(_bounded(F.col("usual_level") + F.col("prediction"))).alias("predicted")
     return scored.select("uid", "window_no", "actual", "previous", predicted)

@@ -18,8 +18,7 @@ from tillflow.operators.skew import hot_keys, lookup_join, slice_count, tasks_fo
 
 TASTE_DIMENSIONS = 24
 FACTORISATION = {"maxIter": 6, "regParam": 0.3, "alpha": 4.0}
-MAX_GROUPS = 64
-MIN_BUYERS_PER_GROUP = 25
+GROUPS = 32
 GROUPING_ITERATIONS = 10
 GROUPING_TOLERANCE = 0.01
 
@@ -46,15 +45,14 @@ def _product_factors(bought: DataFrame) -> DataFrame:
 def taste_groups(bought: DataFrame) -> DataFrame:
     """Give each buyer among distinct `uid, product` rows a `group`, and count their `products`."""
     products = F.count("*").alias("products")
-    groups = min(MAX_GROUPS, bought.select("uid").distinct().count() // MIN_BUYERS_PER_GROUP)
-    if groups < 2:
+    if bought.isEmpty():
         return bought.groupBy("uid").agg(products, F.lit(0).alias("group"))
     taste = F.array(*(F.sum(F.col("factors")[axis]) for axis in range(TASTE_DIMENSIONS)))
     tastes = _product_factors(bought).groupBy("uid").agg(products, taste.alias("taste"))
     buyers = Normalizer(inputCol="taste", outputCol="features").transform(
         storage.materialize(tastes, "tastes").withColumn("taste", array_to_vector(F.col("taste")))
     )
-    model = fit_clusters(buyers, groups, GROUPING_ITERATIONS, GROUPING_TOLERANCE)
+    model = fit_clusters(buyers, GROUPS, GROUPING_ITERATIONS, GROUPING_TOLERANCE)
     return model.transform(buyers).select("uid", "products", F.col("prediction").alias("group"))
 
 
