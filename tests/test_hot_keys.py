@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, setting, tiny_slices
 from tillflow.operators import ordered, skew
+from tillflow.operators.itemsets import frequent_itemsets, without_rare_items
 from tillflow.operators.lines import counts_passed
 from tillflow.operators.skew import lookup_join, skew_join
 
@@ -162,3 +163,10 @@ def test_one_big_count_is_expanded_by_many_tasks(spark, many_tasks):
     passed = counts_passed(counters, 5).select("reached")
     assert rows_of(passed) == [(count,) for count in range(10, 600_006, 5)]
     assert largest_task_share(passed) < 0.12
+
+
+def test_items_that_are_too_rare_are_never_paired(spark):
+    items = "sequence(3000 * id, 3000 * id + 2999) || array(7000L, 7001L)"
+    baskets = spark.range(2).selectExpr("id AS basket", f"{items} AS items")
+    assert rows_of(without_rare_items(baskets, 2)) == [(0, [7000, 7001]), (1, [7000, 7001])]
+    assert rows_of(frequent_itemsets(baskets, 2)) == [([7000, 7001], 2)]

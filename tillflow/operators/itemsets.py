@@ -40,6 +40,16 @@ def _supports(rows: DataFrame) -> DataFrame:
     return items.groupBy("prefix", "item").agg(F.sum("baskets").alias("baskets"))
 
 
+def without_rare_items(baskets: DataFrame, needed: int) -> DataFrame:
+    """Drop the items that fewer than `needed` baskets hold with another, and then single items."""
+    has_pair = F.size("items") > 1
+    contents = baskets.where(has_pair).select("basket", F.explode("items").alias("item"))
+    frequent = contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
+    kept = semi_join(contents, storage.materialize(frequent, "frequent-items"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return storage.materialize(kept.groupBy("basket").agg(items).where(has_pair), "baskets")
+
+
 def _ordinary_size(baskets: DataFrame, needed: int) -> int:
     """Return a size that fewer than `needed` baskets exceed."""
     sizes = baskets.groupBy(F.size("items").alias("size")).count()
@@ -55,18 +65,20 @@ def _first_rows(baskets: DataFrame, needed: int) -> DataFrame:
     """Return the rows with a prefix of one item, without pairing the items of giant baskets.
 
     The giants are too few to make a pair frequent among themselves. It is enough to look up in
-    them the pairs that ordinary baskets hold.
+    them the pairs that ordinary baskets hold often enough to be frequent with their help.
     """
     is_giant = F.size("items") > _ordinary_size(baskets, needed)
     ordinary = baskets.where(~is_giant).select(F.slice("items", 1, 0), "items", F.lit(1))
     rows = _grown(ordinary.toDF("prefix", "rest", "baskets"))
     giants = baskets.where(is_giant).select("basket", F.explode("items").alias("item"))
-    if giants.isEmpty():
+    giant_count = baskets.where(is_giant).count()
+    if not giant_count:
         return rows
     rows = storage.materialize(rows, "itemset-rows")
     starts = giants.select("basket", F.array("item").alias("prefix"))
+    hopeful = _supports(rows).where(F.col("baskets") + giant_count >= needed).drop("baskets")
     in_giants = (
-        skew_join(starts, _supports(rows).drop("baskets"), ["prefix"])
+        skew_join(starts, hopeful, ["prefix"])
         .join(giants, ["basket", "item"], "left_semi")
         .groupBy("basket", "prefix")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"), F.lit(1).alias("baskets"))
@@ -83,7 +95,7 @@ def frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
     is_frequent = F.col("baskets") >= needed
     stored = storage.LoopTable(baskets.sparkSession, "itemset-rows")
     found = []
-    rows = _first_rows(baskets, needed)
+    rows = _first_rows(without_rare_items(baskets, needed), needed)
     while True:
         rows = stored.advance(rows)
         frequent = storage.materialize(_supports(rows).where(is_frequent), "itemsets")
