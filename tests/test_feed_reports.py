@@ -21,6 +21,9 @@ def test_only_purchases_with_one_reading_are_recovered(spark, tmp_path):
         "Elm,$1,000,lamp",
         "3, Oak,2.50,lamp",
         "Elm,$1,gift card,$5",
+        "3, Oak,$2.50,4K TV",
+        "3, Oak,$-2.50,lamp",
+        "3, Oak, $2 ,lamp",
     ]
     payloads = [f"7,1,{middle},2024-01-08T00:00:00Z".encode() for middle in middles]
     payloads += [b"7,1,3, Oak,$2,lamp,2024-02-30T00:00:00Z", None]
@@ -32,6 +35,9 @@ def test_only_purchases_with_one_reading_are_recovered(spark, tmp_path):
     assert rows_of(recovered_purchases(spark, str(tmp_path))) == [
         (0, 7, 1, "3, Oak", "$2.50", "lamp", at(0)),
         (1, 7, 1, "", "$4", "x,y", at(0)),
+        (6, 7, 1, "3, Oak", "$2.50", "4K TV", at(0)),
+        (7, 7, 1, "3, Oak", "$-2.50", "lamp", at(0)),
+        (8, 7, 1, "3, Oak", " $2 ", "lamp", at(0)),
     ]
 
 

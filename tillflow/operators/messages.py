@@ -15,12 +15,17 @@ from tillflow.records import PURCHASE, Layout
 
 PROCESSED_PREFIX = "processed:"
 
-# A purchase whose only `$` opens its price, so that address and product may hold commas. The groups
-# are its fields. No product may start with a digit, which could be the rest of a price like $1,000.
-PURCHASE_AROUND_PRICE = (
-    r"\A([^,]*+),([^,]*+),([^$]*),(\$[0-9]++(?:\.[0-9]++)?),(?![0-9])([^$]*),([^,]*+)\z"
+# A price with one `$`, which may have a sign and padding. Without a point it is not followed by a
+# comma and a digit, since those could be the rest of a price like $1,000.
+_PRICE = (
+    r"[\x00-\x20]*+[+-]?\$[\x00-\x20]*+[+-]?"
+    r"(?:[0-9]++\.[0-9]*+|\.[0-9]++|[0-9]++(?!,[0-9]))[\x00-\x20]*+"
 )
 
+# A purchase whose only `$` is in its price, so that address and product may hold commas. The groups
+# are its fields.
+PURCHASE_AROUND_PRICE = rf"\A([^,]*+),([^,]*+),([^$]*),({_PRICE}),([^$]*),([^,]*+)\z"
+
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
