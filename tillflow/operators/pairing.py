@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import floor_div
 from tillflow.functions.times import micros, micros_between
 from tillflow.operators.ordered import overall_min, running_max, running_min, scan
-from tillflow.operators.skew import skew_join
+from tillflow.operators.skew import lookup_join, skew_join
 
 ARRIVAL_SCHEMA = (
     "is_purchase boolean, seq bigint, arrived_at timestamp, uid bigint, "
@@ -97,6 +97,17 @@ def with_first_pair(merged: DataFrame) -> DataFrame:
     )
 
 
+def from_first_pair(merged: DataFrame) -> DataFrame:
+    """Give the rows of `with_first_pair` that have both, from an aggregate instead of a window."""
+    place, is_purchase = F.struct(*ARRIVAL_ORDER).alias("place"), F.col("is_purchase")
+    firsts = merged.groupBy("uid").agg(
+        F.min(F.when(~is_purchase, F.struct(place, "address"))).alias("first_user"),
+        F.min(F.when(is_purchase, F.struct(place, "product"))).alias("first_purchase"),
+    )
+    paired_from = F.greatest("first_user.place", "first_purchase.place")
+    return lookup_join(merged, firsts.where(has_pair()), ["uid"]).where(place >= paired_from)
+
+
 def has_pair() -> Column:
     return F.isnotnull("first_user") & F.isnotnull("first_purchase")
 

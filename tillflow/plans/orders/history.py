@@ -10,6 +10,7 @@ from tillflow.operators.pairing import (
     all_orders,
     arrivals,
     first_pair_orders,
+    from_first_pair,
     has_pair,
     purchases_with_user,
     with_first_pair,
@@ -42,7 +43,7 @@ def encode_transport_orders(
 
 def cogroup_first_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the orders that the first-pair rule emits, with the arrival behind each."""
-    orders = first_pair_orders(with_first_pair(_arrivals(spark, data_dir)))
+    orders = first_pair_orders(from_first_pair(_arrivals(spark, data_dir)))
     side = F.when(F.col("is_purchase"), "purchase").otherwise("user").alias("trigger_side")
     return orders.select(side, "trigger_seq", "uid", "address", "product", "created_at")
 
