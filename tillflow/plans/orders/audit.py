@@ -1,12 +1,15 @@
 """Writing audit records, reading those of the old format, and checking them against orders."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage
-from tillflow.functions.times import utc_date
+from tillflow.functions.times import micros, micros_between, utc_date
 from tillflow.operators.audit_lines import parse_audit_lines
 from tillflow.operators.messages import decode
+from tillflow.operators.ordered import running_min, scan
 from tillflow.operators.pairing import all_orders, arrivals
 from tillflow.records import ORDER
 from tillflow.sinks.audit import AuditLog, Deployment
@@ -14,6 +17,9 @@ from tillflow.sinks.base import new_write_id
 from tillflow.sinks.rejects import accepted, reject_sink, screen
 from tillflow.sources.tables import SCHEMAS, read_archived_topics, read_table
 
+# An order is created at most this long after its audit record.
+CREATION_GAP = timedelta(seconds=1)
+
 
 def order_audit_log(
     spark: SparkSession,
@@ -62,3 +68,39 @@ def audit_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(is_order).alias("published"), F.count_if(~is_order).alias("audited"))
         .where(F.col("published") != F.col("audited"))
     )
+
+
+def worker_publish_latency(
+    spark: SparkSession, data_dir: str, gap: timedelta = CREATION_GAP
+) -> DataFrame:
+    """Show per worker and day how long orders took from their audit record to the topic.
+
+    A record is traced to the next order of its buyer and product, if that was created within `gap`,
+    and of resent ones to the first. One pass backwards in time finds it, without forming pairs.
+    """
+    orders = accepted(decode(read_archived_topics(spark, data_dir, ORDER.topic), ORDER))
+    records = accepted(parse_audit_lines(read_table(spark, data_dir, "audit_lines")))
+    events = (
+        records.select("worker", "logged_at", "uid", "product", "line")
+        .distinct()
+        .drop("line")
+        .unionByName(orders.select("uid", "product", "created_at", "arrived_at"), True)
+        .withColumn("age", -F.unix_micros(F.coalesce("logged_at", "created_at")))
+        .withColumn("is_record", F.isnotnull("logged_at"))
+    )
+    order = F.when(~F.col("is_record"), F.struct("created_at", "arrived_at"))
+    events = storage.materialize(events, "audit-events")
+    traced = scan(events, ["uid", "product"], ["age", "is_record"], next=running_min(order))
+    logged_at = F.col("logged_at")
+    is_in_time = micros_between(logged_at, F.col("next.created_at")) <= micros(gap)
+    delay = F.when(is_in_time, micros_between(logged_at, F.col("next.arrived_at")))
+    return (
+        traced.where("is_record")
+        .groupBy("worker", utc_date(logged_at).alias("log_date"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count(delay).alias("traced"),
+            F.avg(delay).alias("mean_micros"),
+            F.max(delay).alias("max_micros"),
+        )
+    )
