@@ -1,16 +1,26 @@
+import uuid
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import deliver
+from tests.support import at, deliver, wait_until
 from tillflow.session import SESSION_SETTINGS
+from tillflow.sinks.console import Console
 from tillflow.streaming.job import Job
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def task_output(tmp_path_factory) -> Path:
+    """The file that takes what Spark's tasks print."""
+    return tmp_path_factory.mktemp("printed") / "tasks.txt"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, task_output) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
@@ -23,9 +33,39 @@ def spark(tmp_path_factory) -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    session._jvm.System.setErr(session._jvm.java.io.PrintStream(str(task_output)))
     return session
 
 
+@pytest.fixture
+def printed_by(spark, task_output, capsys):
+    """Run an action, and return the lines that this process and then the tasks have printed."""
+
+    def lines(action) -> tuple[list[str], list[str]]:
+        start, end_mark = task_output.stat().st_size, uuid.uuid4().hex
+        action()
+        last_line = spark.range(1, numPartitions=1).withColumn("mark", F.lit(end_mark))
+        Console("mark").write(last_line, "end")
+        wait_until(lambda: end_mark.encode() in task_output.read_bytes())
+        by_tasks = task_output.read_bytes()[start:].decode().partition(end_mark)[0]
+        return capsys.readouterr().out.splitlines(), by_tasks.split("\n")[:-1]
+
+    return lines
+
+
+@pytest.fixture
+def feed(tmp_path):
+    """Deliver rows to a table, numbering them, and return the data folder."""
+    numbers = iter(range(1_000))
+
+    def add(table: str, *rows: dict) -> str:
+        numbered = ({"seq": next(numbers), "arrived_at": at(0), **row} for row in rows)
+        deliver(tmp_path, table, numbered)
+        return str(tmp_path)
+
+    return add
+
+
 @pytest.fixture
 def job(spark, tmp_path) -> Job:
     return Job(spark, str(tmp_path / "job"))

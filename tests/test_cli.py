@@ -19,12 +19,12 @@ PURCHASES = [f"1,1000000000000001,9 Bill Road,${n},lamp,1706176974" for n in ran
 
 
 @pytest.fixture
-def run(spark, capsys):
+def run(printed_by):
     """Run a command, and return the lines that it prints."""
 
     def command(*arguments) -> list[str]:
-        main(list(map(str, arguments)))
-        return capsys.readouterr().out.splitlines()
+        here, by_tasks = printed_by(lambda: main(list(map(str, arguments))))
+        return here + by_tasks
 
     return command
 
@@ -59,6 +59,19 @@ def test_text_commands_write_or_print(run, tmp_path, command, lines, expected):
     assert lines_in(tmp_path / "out") == expected
 
 
+@pytest.mark.parametrize("name", ["names,2024.txt", "a[1].txt", "{a,b}*.txt", "day[1]/a?.txt"])
+def test_file_names_are_not_taken_as_patterns(run, tmp_path, name):
+    source = write_lines(tmp_path / name, ["a", "b"])
+    for decoy in ("names", "a1.txt", "day1/ab.txt"):
+        write_lines(tmp_path / decoy, ["decoy"])
+    assert run("copy-feed", "--input", source) == run("copy", "--input", source) == ["a", "b"]
+
+
+def test_a_folders_name_is_not_taken_as_a_pattern(run, tmp_path):
+    write_lines(tmp_path / "day[1]" / "a,b{.txt", ["a"])
+    assert run("copy-feed", "--input", tmp_path / "day[1]") == ["a"]
+
+
 def test_repeating_a_stream_command_resumes_it_unless_its_options_changed(run, tmp_path):
     command = ["every-fifth", "--input", tmp_path / "in", "--output", tmp_path / "out"]
     for name in ("1.txt", "2.txt"):
@@ -119,6 +132,19 @@ def test_deploy_loads_once_however_often_it_is_run(run, tmp_path):
     assert run("export-averages", "--job-folder", tmp_path / "job") == ["uid, average", "1, 15.5"]
 
 
+def test_deploy_can_repeat_first_pairs_and_write_its_summary(spark, run, tmp_path):
+    printed = run(
+        *("deploy", "--users", write_lines(tmp_path / "u.csv", USERS)),
+        *("--purchases", write_lines(tmp_path / "p.csv", PURCHASES)),
+        *("--broker", tmp_path / "broker", "--job-folder", tmp_path / "job"),
+        *("--pairing", "first", "--output", tmp_path / "out", "--batch-rows", 13),
+    )
+    [(uid, address, product, orders, average)] = rows_of(pq.read_table(tmp_path / "out"))
+    assert (uid, address, product, average) == (1, "1 Elm Row", "lamp", 15.5)
+    assert orders in (1, 25) and printed == []
+    assert run("list-superseded", "--job-folder", tmp_path / "job") == []
+
+
 def test_the_service_keeps_averages_in_a_database(spark, run, tmp_path, database):
     broker = ["--broker", tmp_path / "broker"]
     run("load-purchases", "--input", write_lines(tmp_path / "p.csv", PURCHASES), *broker)

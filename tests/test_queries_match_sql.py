@@ -11,7 +11,7 @@ from tillflow.plans.catalog import all_queries, sql_of, sql_path
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_path(query).exists()}
 
-# Spark's own watermark drops rows depending on where batches are cut.
+# A watermark that moves between batches drops rows depending on where they are cut.
 DEPENDS_ON_BATCHES = {"live_window_average"}
 STREAMS = sorted(
     {name for name, query in QUERIES.items() if "job" in inspect.signature(query).parameters}

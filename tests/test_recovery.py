@@ -18,6 +18,7 @@ from tests.support import (
     rows_of,
     run_sql,
     tiny_slices,
+    wait_until,
     write_lines,
 )
 from tillflow import storage
@@ -51,13 +52,6 @@ def crash_after(monkeypatch):
     assert not pending
 
 
-def wait_until(condition) -> None:
-    deadline = time.monotonic() + 120
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.1)
-
-
 def test_totals_are_written_once_through_crashes(job, tmp_path, crash_after):
     landing, output = tmp_path / "in", tmp_path / "out"
     write_lines(landing / "1.txt", ["a"] * 7 + ["b"] * 4)

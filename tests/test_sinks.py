@@ -8,14 +8,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, lines_in, rows_of, setting
+from tests.support import at, lines_in, rows_of, setting, write_lines
 from tillflow import storage
+from tillflow.plans.ingest.csv_files import load_user_files
+from tillflow.plans.ingest.topics import topic_rewrite
+from tillflow.plans.timing.windows import window_contents
 from tillflow.sinks.append import AppendTable, TextFolder
 from tillflow.sinks.audit import AuditLog, Deployment
-from tillflow.sinks.console import ECHO_ROWS_SETTING, Console, Echo
+from tillflow.sinks.console import PREVIEW_ROWS_SETTING, Console
 from tillflow.sinks.jdbc import JdbcTable
-from tillflow.sinks.keyed import FOLD_EVERY, KeyedTable, LogTable
+from tillflow.sinks.keyed import FOLD_EVERY, KeyedTable, LogTable, superseded_folders
 from tillflow.sources.text import read_lines
+from tillflow.sources.topics import FolderTopic
 
 AVERAGES = "uid bigint, average double"
 
@@ -79,6 +83,34 @@ def test_folding_keeps_every_row_and_only_removes_this_runs_folders(spark, tmp_p
     assert len(list(tmp_path.glob("log/*"))) < FOLD_EVERY
 
 
+def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path), AVERAGES, lookup_key="uid")
+    table.write(spark.range(2_000_000, numPartitions=2).toDF("uid"), "a")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = table.lookup(spark.range(0, 2_000_000, 100_000).selectExpr("int(id) AS uid"))
+        assert sorted(row.uid for row in found.collect()) == list(range(0, 2_000_000, 100_000))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "EqualTo(_bucket," in scan.metadata().apply("PushedFilters")
+    assert scan.metrics().apply("numOutputRows").value() <= 0.05 * 2_000_000
+
+
+@pytest.mark.parametrize("keys", [0, 300, 6_000])
+def test_lookups_of_any_size_find_all_their_rows(spark, tmp_path, keys):
+    table = KeyedTable(spark, str(tmp_path), AVERAGES, ["uid"])
+    table.write(spark.range(10_000).toDF("uid"), "a")
+    assert table.lookup(spark.range(keys).toDF("uid")).count() == keys
+
+
+def test_folding_sheds_expired_rows_and_old_folders_are_listed(spark, tmp_path, averages):
+    for number in range(FOLD_EVERY + 1):
+        assert superseded_folders(spark, str(tmp_path)) == []
+        table = LogTable(spark, str(tmp_path), AVERAGES)
+        table.write(averages((number, 0.0)), str(number), keep=F.col("uid") >= 5)
+    assert rows_of(table.read().select("uid")) == [(5,), (6,), (7,), (8,)]
+    folders = sorted(map(str, tmp_path.glob("0*")))
+    assert superseded_folders(spark, str(tmp_path)) == folders[: FOLD_EVERY - 1]
+
+
 @pytest.mark.parametrize("failures", [5, 6])
 def test_a_failed_upsert_is_retried_five_times(spark, tmp_path, averages, monkeypatch, failures):
     attempts, write_once = [], storage.write_once
@@ -108,6 +140,13 @@ def test_a_jdbc_merge_updates_inserts_and_can_be_repeated(spark, database, avera
     assert not database.getMetaData().getTables(None, None, "%STAGING%", None).next()
 
 
+def test_a_database_table_is_read_by_several_tasks(spark, database):
+    table = JdbcTable(spark, database.getMetaData().getURL(), "averages", AVERAGES, ["uid"])
+    table.write(spark.range(-400, 400).toDF("uid"), "a")
+    sizes = [row["count"] for row in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (16, 800)
+
+
 def test_audit_records_are_valid_json_in_a_folder_per_day(spark, tmp_path):
     orders = [(1, 'a "b"\\c 😀', at(0.5)), (2, None, at(-1))]
     log = AuditLog(spark, str(tmp_path), Deployment(environment="live", company=8))
@@ -132,14 +171,33 @@ def test_audit_records_are_valid_json_in_a_folder_per_day(spark, tmp_path):
     assert by_day["date=2024-01-07"]["product"] is None
 
 
-def test_the_console_prints_everything_and_an_echo_says_what_it_leaves_out(spark, capsys):
-    Console("id").write(spark.range(50), "a")
-    assert capsys.readouterr().out.split() == list(map(str, range(50)))
-    with setting(spark, ECHO_ROWS_SETTING, "2"):
-        Echo("id", "id").write(spark.range(50), "a")
+def test_tasks_print_every_row_in_whole_lines(spark, printed_by):
+    rows = spark.range(20_000, numPartitions=8).withColumn("none", F.lit(None))
+    here, by_tasks = printed_by(lambda: Console("id", "none").write(rows, "a"))
+    assert here == [] and sorted(by_tasks) == sorted(f"{number}, null" for number in range(20_000))
+
+
+def test_a_preview_says_what_it_leaves_out(spark, capsys):
+    with setting(spark, PREVIEW_ROWS_SETTING, "2"):
+        Console("id", "id").write(spark.range(50), "a")
     first, second, notice = capsys.readouterr().out.splitlines()
     assert (first, second) == ("0, 0", "1, 1")
-    assert ECHO_ROWS_SETTING in notice
+    assert PREVIEW_ROWS_SETTING in notice
+
+
+def test_jobs_that_store_their_rows_also_print_them_all(spark, tmp_path, feed, printed_by):
+    names = [f"name{number:02d}" for number in range(30)]
+    feed("topic_messages", *({"topic": "test", "payload": name.encode()} for name in names))
+    folder = feed("purchases", *({"uid": 1, "product": n, "event_time": at(0)} for n in names))
+    users = write_lines(tmp_path / "users.csv", (f"1,{name},,,,," for name in names))
+    for run in (
+        lambda: topic_rewrite(spark, folder),
+        lambda: window_contents(spark, folder),
+        lambda: load_user_files(spark, users, FolderTopic(spark, folder, "topic")),
+    ):
+        here, by_tasks = printed_by(run)
+        assert here == []
+        assert all(name in line for name, line in zip(names, sorted(by_tasks), strict=True))
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):

@@ -2,18 +2,29 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, deliver, rows_of, write_lines
+from tests.support import at, lines_in, rows_of, write_lines
 from tillflow.plans.accounts.records import current_users
 from tillflow.plans.orders.service import order_service_averages, stage_processing_times
 from tillflow.plans.orders.shipping import orders_with_timeout, purchases_after_user_record
 from tillflow.plans.spend.live import backfill_then_stream_averages, count_window_with_timeout
 from tillflow.plans.text.counts import EXPIRY, every_fifth_from_history, running_count_with_expiry
-from tillflow.plans.text.windows import count_per_window, ingestion_time, windowed_count_wall_clock
-from tillflow.plans.timing.windows import live_window_average, purchase_sessions, window_contents
+from tillflow.plans.text.windows import (
+    count_per_window,
+    ingestion_time,
+    windowed_count,
+    windowed_count_wall_clock,
+)
+from tillflow.plans.timing.windows import (
+    live_window_average,
+    purchase_sessions,
+    tumbling_product_count,
+    window_contents,
+)
 from tillflow.sinks.rejects import RejectedRowError
 from tillflow.sources.text import stream_lines
 from tillflow.streaming.counts import ExpiringLineCounter, LineHistory
@@ -23,19 +34,6 @@ from tillflow.streaming.pairing import RecentPairs
 HOUR = 3_600
 
 
-@pytest.fixture
-def feed(tmp_path):
-    """Deliver rows to a table, numbering them, and return the data folder."""
-    numbers = iter(range(1_000))
-
-    def add(table: str, *rows: dict) -> str:
-        numbered = ({"seq": next(numbers), "arrived_at": at(0), **row} for row in rows)
-        deliver(tmp_path, table, numbered)
-        return str(tmp_path)
-
-    return add
-
-
 def bought_at(*seconds: float) -> list[dict]:
     return [{"uid": 1, "price": "$1", "event_time": at(second)} for second in seconds]
 
@@ -51,12 +49,42 @@ def test_a_window_is_released_only_once_it_has_closed(spark, job, feed):
     assert released(feed("purchases"), True) == [0, 1, 2, 4, 5]
 
 
+def test_a_resumed_job_does_not_open_closed_windows_again(spark, job, feed):
+    for seconds in ([1, 100], [2, 101, 120]):
+        folder = feed("purchases", *({**row, "product": "a"} for row in bought_at(*seconds)))
+        counts = tumbling_product_count(spark, folder, job)
+    assert rows_of(counts) == [(at(0), "a", 1), (at(100), "a", 1), (at(120), "a", 1)]
+
+
+def test_a_line_whose_clock_goes_back_is_counted_in_its_one_window(spark, job, feed):
+    for seconds, input_complete in [([1, 21], False), ([19, 41], False), ([18], True)]:
+        folder = feed("name_lines", *({"line": "a", "arrived_at": at(time)} for time in seconds))
+        counts = windowed_count(spark, folder, replace(job, input_complete=input_complete))
+    assert rows_of(counts.select("window_start", "total")) == [(at(0), 3), (at(20), 1), (at(40), 1)]
+    assert lines_in(Path(job.output_path("text"))) == ["a1", "a1", "a2"]
+    assert lines_in(Path(job.output_path("corrections"))) == ["a3"]
+
+
 def test_the_live_average_drops_only_what_is_behind_the_watermark(spark, job, feed):
-    for seconds in ([0, 1, 20], [1, 15, 100]):
+    def emitted(seconds: list[float], input_complete: bool) -> list[tuple]:
         folder = feed("purchases", *bought_at(*seconds))
-        averages = live_window_average(spark, folder, job, delay=timedelta(seconds=10))
-    emitted = rows_of(averages.select("window_start", "purchases"))
-    assert emitted == [(at(0), 2), (at(14), 1), (at(20), 1)]
+        run = replace(job, input_complete=input_complete)
+        averages = live_window_average(spark, folder, run, delay=timedelta(seconds=10))
+        return rows_of(averages.select("window_start", "purchases"))
+
+    next_year = 366 * 24 * HOUR
+    assert emitted([0, 1, 20, next_year], False) == [(at(0), 2)]
+    assert emitted([1, 15, 100], False) == [(at(0), 2), (at(14), 1), (at(20), 1)]
+    assert emitted([], True)[3:] == [(at(100), 1), (at(next_year), 1)]
+    assert emitted([200, next_year], True)[3:] == [(at(100), 1), (at(200), 1), (at(next_year), 2)]
+    assert rows_of(job.table("late", "event_time timestamp").read()) == [(at(1),)]
+
+
+def test_a_purchase_rewrites_only_its_own_session(spark, job, feed):
+    purchase_sessions(spark, feed("purchases", *bought_at(0, HOUR, 2 * HOUR)), job)
+    assert purchase_sessions(spark, feed("purchases", *bought_at(HOUR + 1)), job).count() == 3
+    last_write = max(Path(job.output_path("sessions")).glob("0*"))
+    assert rows_of(spark.read.parquet(str(last_write)).select("purchases")) == [(2,)]
 
 
 def test_a_late_purchase_joins_two_sessions(spark, job, feed):

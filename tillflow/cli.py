@@ -25,6 +25,7 @@ from tillflow.sinks.audit import AuditLog, Deployment
 from tillflow.sinks.base import new_write_id
 from tillflow.sinks.console import Console
 from tillflow.sinks.jdbc import JdbcTable
+from tillflow.sinks.keyed import superseded_folders
 from tillflow.sinks.rejects import RejectedRowError
 from tillflow.sources.tables import SCHEMAS
 from tillflow.sources.topics import open_topic, stream_topics
@@ -56,6 +57,8 @@ STREAM = {
     "--job-folder": dict(help="where progress is saved; give the same one again to resume"),
     "--follow": dict(action="store_true", help="keep waiting for new input"),
     "--interval": dict(type=_seconds, help="seconds between batches while following"),
+    "--batch-bytes": dict(type=_count, help="bytes of files per batch, where order doesn't matter"),
+    "--batch-rows": dict(type=_count, help="rows of each feed per batch, where it does"),
 }
 # For jobs whose own tables are among their results, which a work folder would not keep.
 KEPT_STREAM = STREAM | {
@@ -66,10 +69,12 @@ KEEP_OPEN = {
 }
 TWO_FEEDS = {
     **KEEP_OPEN,
-    "--max-feed-lag": dict(type=_seconds, help="wait at most these seconds for a quiet feed"),
+    "--max-feed-lag": dict(type=_seconds, help="seconds that a feed may be behind, at most"),
 }
 SERVICE = {
     **BROKER,
+    "--pairing": dict(choices=PAIRINGS, default="every", help="default: %(default)s"),
+    **TWO_FEEDS,
     "--audit-log": dict(help="folder for audit records (default: in the job folder)"),
     "--jdbc-url": dict(help="database of the averages table (default: a table in the job folder)"),
     "--jdbc-table": dict(default="averages", help="its name (default: %(default)s)"),
@@ -96,6 +101,8 @@ def _job(spark: SparkSession, args: Arguments) -> Job:
         interval=args.interval,
         input_complete=not given.get("keep_open", False),
         max_feed_lag=given.get("max_feed_lag"),
+        batch_rows=args.batch_rows,
+        batch_bytes=args.batch_bytes,
         strict=given.get("strict", False),
     )
     job.pin(**{name: given[name] for name in ("command", "query", "topic") if name in given})
@@ -124,7 +131,7 @@ def _save_or_print(result: DataFrame, output_path: str | None) -> None:
     if output_path:
         result.write.parquet(output_path)
     else:
-        print(", ".join(result.columns))
+        print(", ".join(result.columns), flush=True)
         Console(*result.columns).write(result, new_write_id())
 
 
@@ -200,9 +207,12 @@ def serve_orders(spark: SparkSession, args: Arguments) -> None:
 
 
 def deploy(spark: SparkSession, args: Arguments) -> None:
-    """Run both loaders and the order service, then print each buyer's orders and average."""
-    summary = load_and_serve(_shop(spark, args), args.users, args.purchases)
-    Console(*summary.columns).write(summary, new_write_id())
+    """Run both loaders and the order service, then write or print a summary per buyer."""
+    summary = load_and_serve(_shop(spark, args), args.users, args.purchases, args.pairing)
+    if args.output:
+        summary.write.parquet(args.output)
+    else:
+        Console(*summary.columns).write(summary, new_write_id())
 
 
 def export_averages(spark: SparkSession, args: Arguments) -> None:
@@ -213,6 +223,14 @@ def export_averages(spark: SparkSession, args: Arguments) -> None:
     _save_or_print(table.read(), args.output)
 
 
+def list_superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a stopped job's tables that are safe to remove. None is removed."""
+    for area in (f"{args.job_folder}/state", f"{args.job_folder}/output"):
+        for table in storage.names_in(spark, area):
+            for folder in superseded_folders(spark, f"{area}/{table}"):
+                print(folder)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a query over the stored tables, and write its result as Parquet or print it."""
     function = all_queries()[args.query]
@@ -256,17 +274,15 @@ def _commands() -> dict[Callable[[SparkSession, Arguments], None], dict[str, dic
         quarantine: BROKER | KEPT_STREAM,
         load_users: INPUT | BROKER | REJECTS,
         load_purchases: INPUT | BROKER | REJECTS,
-        serve_orders: {
-            **SERVICE,
-            "--pairing": dict(choices=PAIRINGS, default="every", help="default: %(default)s"),
-            **TWO_FEEDS,
-        },
+        serve_orders: SERVICE,
         deploy: {
             "--users": dict(required=True, help="user CSV files"),
             "--purchases": dict(required=True, help="purchase CSV files"),
+            **OUTPUT,
             **SERVICE,
         },
         export_averages: {"--job-folder": dict(required=True, help="the service's")} | OUTPUT,
+        list_superseded: {"--job-folder": dict(required=True)},
         query: {
             "query": dict(choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
             "--data": dict(required=True, help="folder of the stored tables"),

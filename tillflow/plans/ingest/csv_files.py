@@ -7,7 +7,7 @@ from tillflow.operators.csv_lines import parse_csv
 from tillflow.operators.messages import encode
 from tillflow.records import PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
-from tillflow.sinks.console import Echo
+from tillflow.sinks.console import Console
 from tillflow.sinks.rejects import accepted, reject_sink, screen, write_screened
 from tillflow.sources.tables import SCHEMAS, read_table
 from tillflow.sources.text import read_lines_by_file, read_numbered_lines
@@ -29,10 +29,18 @@ def scan_csv(
 
 
 def publish_csv(
-    lines: DataFrame, layout: Layout, topic: Sink, rejects: Sink, write_id: str
+    spark: SparkSession, input_path: str, layout: Layout, topic: Sink, rejects: Sink, write_id: str
 ) -> DataFrame:
-    """Publish the lines that are well-formed and fit a message, in order, and return those."""
-    checked = encode(parse_csv(lines, layout), layout)
+    """Publish the lines that are well-formed and fit a message, in order, and return those.
+
+    Each line is parsed once, on its way to the copy that numbers it.
+    """
+
+    def check(lines: DataFrame) -> DataFrame:
+        checked = encode(parse_csv(lines, layout), layout).drop(*layout.fields)
+        return checked.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+    checked = read_numbered_lines(spark, input_path, check)
     write_screened(checked, topic, rejects, write_id)
     return accepted(checked)
 
@@ -44,11 +52,12 @@ def load_user_files(
     rejects_path: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Load user CSV files into a topic, and print the first users as a check."""
+    """Load user CSV files into a topic, and print the loaded users."""
     rejects = reject_sink(spark, rejects_path, REJECTED_LINE_SCHEMA, strict)
     write_id = new_write_id()
-    users = publish_csv(read_numbered_lines(spark, input_path), USER, topic, rejects, write_id)
-    Echo(*USER.fields).write(users, write_id)
+    users = publish_csv(spark, input_path, USER, topic, rejects, write_id)
+    fields = F.replace("message", F.lit(","), F.lit(", ")).alias("fields")
+    Console("fields").write(users.select(fields), write_id)
 
 
 def load_purchase_files(
@@ -60,7 +69,7 @@ def load_purchase_files(
 ) -> None:
     """Load purchase CSV files into a topic, keeping each buyer's purchases in file order."""
     rejects = reject_sink(spark, rejects_path, REJECTED_LINE_SCHEMA, strict)
-    publish_csv(read_numbered_lines(spark, input_path), PURCHASE, topic, rejects, new_write_id())
+    publish_csv(spark, input_path, PURCHASE, topic, rejects, new_write_id())
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tillflow.operators.messages import (
 from tillflow.operators.ordered import earlier_max, scan
 from tillflow.records import LAYOUTS, ORDER, PURCHASE, USER, Layout
 from tillflow.sinks.base import Sink, new_write_id
-from tillflow.sinks.console import Echo
+from tillflow.sinks.console import Console
 from tillflow.sinks.rejects import reject_sink, rejected, screen, write_screened
 from tillflow.sources.tables import (
     SCHEMAS,
@@ -39,8 +39,8 @@ BAD_MESSAGE_SCHEMA = f"{SCHEMAS['topic_messages']}, reason string"
 
 
 def rewrite_messages(job: Job, messages: DataFrame, topic: Sink) -> None:
-    """Mark every message as processed, publish it and print the first of each batch."""
-    job.run(mark_processed(messages), into(topic, Echo("message")))
+    """Mark every message as processed, publish it and print it."""
+    job.run(mark_processed(messages), into(topic, Console("message")))
 
 
 def archive_messages(job: Job, messages: DataFrame, layout: Layout) -> DataFrame:

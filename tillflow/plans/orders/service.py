@@ -24,8 +24,9 @@ from tillflow.sinks.keyed import KeyedTable
 from tillflow.sinks.rejects import accepted
 from tillflow.sources.tables import SCHEMAS, read_table, stream_archived_topics
 from tillflow.sources.topics import FolderTopic
+from tillflow.streaming.backlog import BY_TOPIC_OFFSET
 from tillflow.streaming.buyers import BlockAverages
-from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.job import Batch, Job, Step
 from tillflow.streaming.pairing import EveryPair, FirstPair
 from tillflow.streaming.timing import TIMING_SCHEMA, StageTimer
 from tillflow.threads import side_by_side
@@ -40,19 +41,20 @@ PAIRINGS: dict[str, Callable[[Job], EveryPair | FirstPair]] = {
 
 
 class Decoded(NamedTuple):
-    """A batch's well-formed messages, with the fields that the branches use."""
+    """A batch's well-formed messages, with the fields that the branches use, and its size."""
 
     users: DataFrame
     purchases: DataFrame
+    messages: int
 
 
-def _decode(batch: Batch, messages: DataFrame, rejects: Sink, needs_prices: bool) -> Decoded:
+def _decode(batch: Batch, rejects: Sink, needs_prices: bool) -> Decoded:
     """Decode both topics and hand everything bad to `rejects`, before any branch has written.
 
     A purchase whose price can't be read is reported if prices are needed, but it is still shipped.
     """
     users, purchases = (
-        decode(messages.where(F.col("topic") == layout.topic), layout)
+        decode(batch.rows.where(F.col("topic") == layout.topic), layout)
         for layout in (USER, PURCHASE)
     )
     purchases = with_amount(purchases)
@@ -63,9 +65,10 @@ def _decode(batch: Batch, messages: DataFrame, rejects: Sink, needs_prices: bool
     envelope = ["seq", "topic", "arrived_at", bad_payload, "reason"]
     users = batch.cache(users.select(*envelope, "id", "address"))
     purchases = batch.cache(purchases.select(*envelope, "uid", "product", "amount"))
+    count = users.select("seq").union(purchases.select("seq")).count()
     batch.emit(bad_messages([users, purchases]), rejects)
     is_well_formed = F.isnull("reason") | (F.col("reason") == BAD_PRICE)
-    return Decoded(accepted(users), purchases.where(is_well_formed))
+    return Decoded(accepted(users), purchases.where(is_well_formed), count)
 
 
 class OrderBranch:
@@ -120,8 +123,13 @@ def serve(
     messages: DataFrame,
     orders: OrderBranch | None = None,
     averages: AverageBranch | None = None,
+    report: Step | None = None,
 ) -> None:
-    """Decode a stream of user and purchase messages, and feed the branches that are given."""
+    """Decode a stream of user and purchase messages, and feed the branches that are given.
+
+    A backlog is taken in batches of the job's `batch_rows`. Once the branches are done with a batch
+    that had messages, it goes to `report`.
+    """
     job = replace(job, interval=job.interval or SAVE_INTERVAL)
     rejects = job.rejects("bad_messages", BAD_MESSAGE_SCHEMA)
     timings = job.table("stage_times", TIMING_SCHEMA)
@@ -130,16 +138,17 @@ def serve(
     def step(batch: Batch) -> None:
         timer = StageTimer(batch)
         with timer.stage("decode") as stage:
-            arrived = batch.cache(batch.rows)
-            stage.records = arrived.count()
-            decoded = _decode(batch, arrived, rejects, needs_prices=averages is not None)
+            decoded = _decode(batch, rejects, needs_prices=averages is not None)
+            stage.records = decoded.messages
         side_by_side(job.spark, [partial(each.process, batch, decoded, timer) for each in branches])
         timer.save(timings)
+        if report and decoded.messages:
+            report(batch)
 
     if orders and orders.pairing.holds_rows_back:
-        job.run_to_end(messages, step)
+        job.run_to_end(messages, step, order=BY_TOPIC_OFFSET)
     else:
-        job.run(messages, step)
+        job.run(messages, step, BY_TOPIC_OFFSET)
 
 
 def averages_table(job: Job) -> KeyedTable:
@@ -147,7 +156,8 @@ def averages_table(job: Job) -> KeyedTable:
     return job.keyed_table("averages", SCHEMAS["averages"], ["uid"])
 
 
-def _folder_orders(job: Job, pairing: str) -> OrderBranch:
+def folder_orders(job: Job, pairing: str) -> OrderBranch:
+    """Return an order branch whose topic and audit log lie in the job's folder."""
     topic = FolderTopic(job.spark, job.output_path("topics"), ORDER.topic)
     return OrderBranch(job, topic, AuditLog(job.spark, job.output_path("audit")), pairing)
 
@@ -158,16 +168,16 @@ def _copy_of_averages(job: Job, data_dir: str) -> KeyedTable:
     return table
 
 
-def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_archived_topics(spark, data_dir, USER.topic, PURCHASE.topic)
 
 
 def order_service(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Run the whole service over the archived topics, and return its orders."""
     job = job or Job.one_off(spark)
-    branch = _folder_orders(job, "every")
+    branch = folder_orders(job, "every")
     averages = AverageBranch(job, _copy_of_averages(job, data_dir))
-    serve(job, _both_topics(spark, data_dir), branch, averages)
+    serve(job, archived_messages(spark, data_dir), branch, averages)
     return branch.orders.read().drop("created_at")
 
 
@@ -176,8 +186,8 @@ def order_service_first_pair(
 ) -> DataFrame:
     """Run the order branch with the rule that repeats an account's first user and purchase."""
     job = job or Job.one_off(spark)
-    branch = _folder_orders(job, "first")
-    serve(job, _both_topics(spark, data_dir), branch)
+    branch = folder_orders(job, "first")
+    serve(job, archived_messages(spark, data_dir), branch)
     return branch.orders.read().drop("created_at")
 
 
@@ -191,7 +201,10 @@ def order_service_averages(spark: SparkSession, data_dir: str, job: Job | None =
 
 
 def stage_processing_times(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
-    """Run the whole service, and return how long each stage of each batch took."""
+    """Run the whole service, and return how long each stage of each batch took.
+
+    The two branches run at once, and so do publishing and auditing, so their times overlap.
+    """
     job = job or Job.one_off(spark)
     order_service(spark, data_dir, job)
     per_record = F.try_divide(F.col("millis") * 1_000, "records").alias("micros_per_record")

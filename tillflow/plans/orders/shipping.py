@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage
-from tillflow.operators.pairing import arrivals
+from tillflow.operators.pairing import ARRIVAL_ORDER, arrivals
 from tillflow.operators.skew import lookup_join, semi_join
 from tillflow.operators.users import latest_records
 from tillflow.operators.waiting import outcomes_by_patience
 from tillflow.sources.tables import read_table, stream_table
+from tillflow.streaming.backlog import FeedOrder
 from tillflow.streaming.job import Batch, Job
 from tillflow.streaming.pairing import AddressWait, RecentPairs
 
@@ -19,6 +20,8 @@ PATIENCE = timedelta(hours=1)
 CANDIDATE_PATIENCE_SECONDS = (0, 60, 600, 3_600, 21_600, 86_400, 604_800)
 REVIEW_HORIZON = timedelta(hours=24)
 
+_MERGED_ORDER = FeedOrder(ARRIVAL_ORDER)
+
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     users = stream_table(spark, data_dir, "users")
@@ -46,7 +49,7 @@ def orders_from_user_table(spark: SparkSession, data_dir: str, job: Job | None =
         batch.emit(joined.where(F.isnotnull("user_seq")), orders)
         batch.emit(joined.where(F.isnull("user_seq")), unmatched)
 
-    purchases = stream_table(spark, data_dir, "purchases")
+    purchases = stream_table(spark, data_dir, "purchases", job.max_bytes)
     job.run(purchases.select(F.col("seq").alias("purchase_seq"), "uid", "product"), step)
     return orders.read()
 
@@ -71,7 +74,7 @@ def orders_with_timeout(
         batch.emit(outcomes.where(F.col("status") != "expired"), orders)
         batch.emit(outcomes.where(F.col("status") == "expired"), expired)
 
-    job.run_to_end(_arrivals(spark, data_dir), step, rate_limited=False)
+    job.run_to_end(_arrivals(spark, data_dir), step, rate_limited=False, order=_MERGED_ORDER)
     return orders.read().unionByName(expired.read())
 
 
@@ -98,5 +101,5 @@ def purchases_after_user_record(
     def step(batch: Batch) -> None:
         batch.emit(pairs.advance(batch, batch.rows), table)
 
-    job.run(_arrivals(spark, data_dir), step)
+    job.run(_arrivals(spark, data_dir), step, _MERGED_ORDER)
     return table.read()

@@ -50,7 +50,8 @@ def sliding_product_revenue(
         batch.emit(add_to_stored(batch, table, windows), table)
 
     quarter = window_start(F.col("arrived_at"), SLIDE).alias("quarter")
-    job.run(stream_table(spark, data_dir, "purchases").select(quarter, "product", "price"), step)
+    purchases = stream_table(spark, data_dir, "purchases", job.max_bytes)
+    job.run(purchases.select(quarter, "product", "price"), step)
     return table.read()
 
 

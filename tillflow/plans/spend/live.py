@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.skew import semi_join
 from tillflow.operators.spend import BLOCK_SIZE, counted, moving_averages, spikes, with_amount
 from tillflow.sources.tables import read_table, stream_table
+from tillflow.streaming.backlog import BY_ARRIVAL, BY_SEQ
 from tillflow.streaming.buyers import (
     BlockAverages,
     BuyerLedger,
@@ -38,7 +39,7 @@ def every_fifth_spend(
     def step(batch: Batch) -> None:
         batch.emit(ledger.advance(batch, batch.rows).where(is_due), totals)
 
-    job.run(_counted_stream(spark, data_dir), step)
+    job.run(_counted_stream(spark, data_dir), step, BY_SEQ)
     return totals.read()
 
 
@@ -54,7 +55,7 @@ def moving_purchase_average(
         numbered = ledger.advance(batch, batch.rows)
         batch.emit(moving_averages(numbered, size).where("is_new"), averages)
 
-    job.run(_counted_stream(spark, data_dir), step)
+    job.run(_counted_stream(spark, data_dir), step, BY_SEQ)
     return averages.read()
 
 
@@ -72,7 +73,7 @@ def spend_spike_alerts(spark: SparkSession, data_dir: str, job: Job | None = Non
         needed = semi_join(stored, numbered.where(F.col("purchase_no") == 1).select("uid"))
         batch.emit(spikes(numbered, needed).where("is_new"), alerts)
 
-    job.run(_counted_stream(spark, data_dir), step)
+    job.run(_counted_stream(spark, data_dir), step, BY_SEQ)
     return alerts.read()
 
 
@@ -97,7 +98,7 @@ def backfill_then_stream_averages(
         batch.emit(blocks.advance(batch, batch.rows, from_history), table)
 
     job.run_first(counted(stored.where(is_history)), step)
-    job.run(_counted_stream(spark, data_dir).where(~is_history), step)
+    job.run(_counted_stream(spark, data_dir).where(~is_history), step, BY_SEQ)
     return table.read()
 
 
@@ -112,7 +113,7 @@ def count_window_with_timeout(
     blocks = TimedBlockAverages(job, idle)
     purchases = with_amount(stream_table(spark, data_dir, "purchases"))
     needed = purchases.select("uid", "arrived_at", "seq", "amount")
-    job.run(needed, lambda batch: batch.emit(blocks.advance(batch), table))
+    job.run(needed, lambda batch: batch.emit(blocks.advance(batch), table), BY_ARRIVAL)
     return table.read()
 
 
@@ -129,5 +130,5 @@ def every_fifth_product_history(
     history = ProductHistory(job)
     is_due = F.col("history_size") % every == 0
     bought = stream_table(spark, data_dir, "purchases").select("uid", "product", "seq").dropna()
-    job.run(bought, lambda batch: batch.emit(history.advance(batch).where(is_due), table))
+    job.run(bought, lambda batch: batch.emit(history.advance(batch).where(is_due), table), BY_SEQ)
     return table.read()

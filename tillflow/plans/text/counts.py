@@ -13,6 +13,7 @@ from tillflow.sinks.console import text_or_console
 from tillflow.sinks.keyed import LogTable
 from tillflow.sources.tables import stream_table
 from tillflow.sources.text import stream_lines
+from tillflow.streaming.backlog import BY_ARRIVAL
 from tillflow.streaming.counts import ExpiringLineCounter, LineCounter, LineHistory
 from tillflow.streaming.job import Batch, Job, into
 
@@ -49,13 +50,15 @@ def count_text_feed(
     keep_history: bool = False,
 ) -> None:
     """Run `count_lines` from text files to text files, or to the console."""
-    lines, output = stream_lines(job.spark, input_path), text_or_console(output_path, "output_line")
+    lines = stream_lines(job.spark, input_path, max_bytes=job.max_bytes)
+    output = text_or_console(output_path, "output_line")
     count_lines(job, lines, output, every=every, keep_history=keep_history)
 
 
 def _count_names(job: Job, data_dir: str, schema: str, **options) -> DataFrame:
     table, text = job.table("totals", schema), TextFolder(job.output_path("text"), "output_line")
-    count_lines(job, stream_table(job.spark, data_dir, "name_lines"), table, text, **options)
+    lines = stream_table(job.spark, data_dir, "name_lines", job.max_bytes)
+    count_lines(job, lines, table, text, **options)
     return table.read()
 
 
@@ -85,7 +88,7 @@ def final_count(spark: SparkSession, data_dir: str, job: Job | None = None) -> D
     """Keep a table with the current count of every distinct line of the name feed."""
     job = job or Job.one_off(spark)
     table = job.keyed_table("counts", "line string, total bigint", ["line"])
-    lines = stream_table(spark, data_dir, "name_lines")
+    lines = stream_table(spark, data_dir, "name_lines", job.max_bytes)
     totals = lines.groupBy("line").agg(F.count("*").alias("total"))
     job.run_aggregation(totals, into(table), "update")
     return table.read()
@@ -99,7 +102,7 @@ def running_count_with_expiry(
     counts = job.table("counts", "seq bigint, line string, running_count bigint")
     counter = ExpiringLineCounter(job, idle)
     lines = stream_table(spark, data_dir, "name_lines")
-    job.run(lines, lambda batch: batch.emit(counter.advance(batch), counts))
+    job.run(lines, lambda batch: batch.emit(counter.advance(batch), counts), BY_ARRIVAL)
     return counts.read()
 
 

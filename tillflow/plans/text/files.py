@@ -19,7 +19,8 @@ def copy_files(spark: SparkSession, input_path: str, output_path: str | None = N
 
 def copy_feed(job: Job, input_path: str, output_path: str | None = None) -> None:
     """Append the lines of every file that lands in a folder to the output, exactly once."""
-    job.run(stream_lines(job.spark, input_path), into(text_or_console(output_path, "line")))
+    lines = stream_lines(job.spark, input_path, max_bytes=job.max_bytes)
+    job.run(lines, into(text_or_console(output_path, "line")))
 
 
 def filter_tokens(spark: SparkSession, input_path: str, output_path: str | None = None) -> None:

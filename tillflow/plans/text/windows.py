@@ -12,6 +12,7 @@ from tillflow.sinks.base import Sink
 from tillflow.sinks.console import text_or_console
 from tillflow.sources.tables import stream_table
 from tillflow.sources.text import stream_lines
+from tillflow.streaming.backlog import BY_ARRIVAL, FeedOrder
 from tillflow.streaming.counts import add_to_stored
 from tillflow.streaming.job import Batch, Job, into
 from tillflow.streaming.windows import WindowCounts
@@ -19,76 +20,93 @@ from tillflow.streaming.windows import WindowCounts
 WINDOW = timedelta(seconds=20)
 TOP_PLACES = 3
 
+# A recorded clock may go back, so its windows stay open for this long.
+ALLOWED_DELAY = WINDOW
+
 
 def stamped(stream: DataFrame, name: str = "arrived_at") -> DataFrame:
     """Stamp rows with the time of their micro-batch, which Spark saves and reuses on a replay."""
     return stream.withColumn(name, F.current_timestamp())
 
 
-def _in_windows(lines: DataFrame, size: timedelta) -> DataFrame:
-    return lines.select(window_start(F.col("arrived_at"), size).alias("window_start"), "line")
+def _in_windows(lines: DataFrame, size: timedelta, *kept: str) -> DataFrame:
+    start = window_start(F.col("arrived_at"), size).alias("window_start")
+    return lines.select(start, "line", *kept)
 
 
 def count_per_window(
-    job: Job, lines: DataFrame, *outputs: Sink, size: timedelta = WINDOW, rate_limited: bool = True
-) -> None:
-    """Emit each line's `total` once per window of `arrived_at`.
+    job: Job,
+    lines: DataFrame,
+    *outputs: Sink,
+    size: timedelta = WINDOW,
+    delay: timedelta = timedelta(),
+    order: FeedOrder | None = None,
+) -> DataFrame:
+    """Emit each line's `total` once per window of `arrived_at`, and return the table of all.
 
-    A window is emitted when a later line comes or the input ends. Nothing is dropped: should the
-    clock ever go back, that window gets a further count. See `Job.run_to_end` for `rate_limited`.
+    A window is emitted when the input ends, or a window opens that starts `delay` after its end.
+    Nothing is dropped: a line that comes later still raises the table's total, which then goes to
+    the job's `corrections` and not to the outputs. Give an `order` if the stream isn't
+    rate-limited.
     """
-    job.pin(window=size)
-    counts = WindowCounts(job, "line")
-    derived = {
-        "window_end": shifted(F.col("window_start"), size),
-        "output_line": count_line(F.col("line"), F.col("total")),
-    }
+    counts = WindowCounts(job, "line", size, delay)
+    schema = "window_start timestamp, line string, total bigint"
+    table = job.keyed_table("window_totals", schema, ["window_start", "line"])
+    corrections = TextFolder(job.output_path("corrections"), "output_line")
+
+    def described(totals: DataFrame) -> DataFrame:
+        end = shifted(F.col("window_start"), size).alias("window_end")
+        output_line = count_line(F.col("line"), F.col("total")).alias("output_line")
+        return totals.select("window_start", end, "line", "total", output_line)
 
     def step(batch: Batch) -> None:
-        batch.emit(counts.advance(batch, batch.rows).withColumns(derived), *outputs)
+        closed, is_late = counts.advance(batch, batch.rows), counts.closed_earlier(batch)
+        totals, late = closed.where(~is_late), closed.where(is_late)
+        if not late.isEmpty():
+            corrected = batch.cache(add_to_stored(batch, table, late))
+            batch.emit(described(corrected), corrections)
+            totals = totals.unionByName(corrected)
+        batch.save(totals, table)
+        batch.emit(described(closed.where(~is_late)), *outputs)
 
-    job.run_to_end(_in_windows(lines, size), step, rate_limited)
+    windowed = _in_windows(lines, size, *(order.columns if order else ()))
+    job.run_to_end(windowed, step, rate_limited=order is None, order=order)
+    return described(table.read())
 
 
 def count_text_feed_per_window(
     job: Job, input_path: str, output_path: str | None = None, size: timedelta = WINDOW
 ) -> None:
     """Run `count_per_window` on the wall clock, from text files to text files or the console."""
-    lines = stamped(stream_lines(job.spark, input_path))
-    output = text_or_console(output_path, "output_line")
-    count_per_window(job, lines, output, size=size, rate_limited=False)
+    lines = stamped(stream_lines(job.spark, input_path, max_bytes=job.max_bytes))
+    count_per_window(job, lines, text_or_console(output_path, "output_line"), size=size)
 
 
-def _stored_window_counts(job: Job, lines: DataFrame) -> DataFrame:
-    table = job.table(
-        "counts",
-        "window_start timestamp, window_end timestamp, line string, total bigint, "
-        "output_line string",
-    )
-    text = TextFolder(job.output_path("text"), "output_line")
-    count_per_window(job, lines, table, text, rate_limited=False)
-    return table.read()
-
-
-def windowed_count(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
+def windowed_count(
+    spark: SparkSession, data_dir: str, job: Job | None = None, delay: timedelta = ALLOWED_DELAY
+) -> DataFrame:
     """Count each line of the name feed per 20 seconds of its recorded arrival time."""
+    job = job or Job.one_off(spark)
+    text = TextFolder(job.output_path("text"), "output_line")
     lines = stream_table(spark, data_dir, "name_lines")
-    return _stored_window_counts(job or Job.one_off(spark), lines)
+    return count_per_window(job, lines, text, delay=delay, order=BY_ARRIVAL)
 
 
 def windowed_count_wall_clock(
     spark: SparkSession, data_dir: str, job: Job | None = None
 ) -> DataFrame:
     """Count each line per 20 seconds of the wall clock, as for a feed that carries no time."""
-    lines = stamped(stream_table(spark, data_dir, "name_lines"))
-    return _stored_window_counts(job or Job.one_off(spark), lines)
+    job = job or Job.one_off(spark)
+    lines = stamped(stream_table(spark, data_dir, "name_lines", job.max_bytes))
+    return count_per_window(job, lines, TextFolder(job.output_path("text"), "output_line"))
 
 
 def ingestion_time(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Store each line with the time it was read, so that wall-clock results can be replayed."""
     job = job or Job.one_off(spark)
     table = job.table("lines", "seq bigint, line string, ingested_at timestamp")
-    job.run(stamped(stream_table(spark, data_dir, "name_lines"), "ingested_at"), into(table))
+    lines = stream_table(spark, data_dir, "name_lines", job.max_bytes)
+    job.run(stamped(lines, "ingested_at"), into(table))
     return table.read()
 
 
@@ -121,5 +139,5 @@ def top_lines_per_window(
         )
         batch.emit(ranked.where(F.col("place") <= places), leaders)
 
-    job.run(_in_windows(stream_table(spark, data_dir, "name_lines"), WINDOW), step)
+    job.run(_in_windows(stream_table(spark, data_dir, "name_lines", job.max_bytes), WINDOW), step)
     return leaders.read()

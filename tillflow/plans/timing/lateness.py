@@ -11,6 +11,7 @@ from tillflow.operators.lateness import losses_by_delay, with_watermark
 from tillflow.operators.quantiles import exact_percentiles
 from tillflow.plans.timing.windows import BUYER_WINDOW
 from tillflow.sources.tables import read_table, stream_table
+from tillflow.streaming.backlog import BY_SEQ
 from tillflow.streaming.job import Job, into
 from tillflow.streaming.resends import DistinctPurchases
 
@@ -46,5 +47,5 @@ def drop_resent_purchases(spark: SparkSession, data_dir: str, job: Job | None =
     """Keep only the first delivery of each purchase, however much later its repeats come."""
     job = job or Job.one_off(spark)
     distinct = DistinctPurchases(spark, job.output_path("purchases"))
-    job.run(stream_table(spark, data_dir, "purchases"), into(distinct))
+    job.run(stream_table(spark, data_dir, "purchases"), into(distinct), BY_SEQ)
     return distinct.table.read().drop("sale_date")

@@ -5,54 +5,71 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import micros
+from tillflow.functions.times import micros, shifted, window_start
 from tillflow.operators.sessions import SESSION_SCHEMA, merge_spans, purchase_spans
 from tillflow.operators.spend import counted
 from tillflow.records import PURCHASE
-from tillflow.sinks.console import Echo
+from tillflow.sinks.console import Console
 from tillflow.sources.tables import read_table, stream_table
-from tillflow.streaming.job import Batch, Job, into
-from tillflow.streaming.windows import OpenWindow, WindowCounts
+from tillflow.streaming.backlog import BY_SEQ
+from tillflow.streaming.job import Batch, Job
+from tillflow.streaming.windows import OpenWindows, WindowCounts, WindowSpend
 
 BUYER_WINDOW = timedelta(seconds=2)
 PRODUCT_WINDOW = timedelta(seconds=20)
 ALLOWED_DELAY = timedelta(minutes=10)
+MAX_CLOCK_LEAD = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _window_averages(purchases: DataFrame, size: timedelta) -> DataFrame:
+def time_window_average(
+    spark: SparkSession, data_dir: str, size: timedelta = BUYER_WINDOW
+) -> DataFrame:
+    """Give each buyer's mean price per two-second window of the stored history."""
     return (
-        purchases.groupBy("uid", F.window("event_time", f"{micros(size)} microseconds"))
+        counted(read_table(spark, data_dir, "purchases"))
+        .groupBy("uid", F.window("event_time", f"{micros(size)} microseconds"))
         .agg(F.count("*").alias("purchases"), F.avg("amount").alias("average"))
         .select("uid", "window.*", "purchases", "average")
         .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
 
 
-def time_window_average(
-    spark: SparkSession, data_dir: str, size: timedelta = BUYER_WINDOW
-) -> DataFrame:
-    """Give each buyer's mean price per two-second window of the stored history."""
-    return _window_averages(counted(read_table(spark, data_dir, "purchases")), size)
-
-
 def live_window_average(
     spark: SparkSession, data_dir: str, job: Job | None = None, delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
-    """Emit each buyer's mean price per two-second window once Spark's watermark has passed it.
+    """Emit each buyer's mean price per two-second window once the watermark or the input ends it.
 
-    That watermark starts at 1970, trails the newest event time by `delay` and moves between
-    batches. Rows for a window behind it are dropped, and the newest windows wait for more input.
+    The watermark trails the newest event time by `delay`, and moves between batches. A purchase
+    dated over ten minutes after its arrival counts in its window, but doesn't move the watermark.
+    Purchases for a closed window go to the job's table `late`.
     """
     job = job or Job.one_off(spark)
-    table = job.table(
+    table = job.keyed_table(
         "averages",
         "uid bigint, window_start timestamp, window_end timestamp, purchases bigint, "
         "average double",
+        ["uid", "window_start"],
     )
-    timed = counted(stream_table(spark, data_dir, "purchases")).where(F.isnotnull("event_time"))
-    watermarked = timed.withWatermark("event_time", f"{micros(delay)} microseconds")
-    job.run_aggregation(_window_averages(watermarked, BUYER_WINDOW), into(table), "append")
+    late = job.table("late", "seq bigint, uid bigint, amount double, event_time timestamp")
+    windows, event_time = WindowSpend(job, BUYER_WINDOW, delay), F.col("event_time")
+    placed = {
+        "window_start": window_start(event_time, BUYER_WINDOW),
+        "clock": F.when(event_time <= shifted(F.col("arrived_at"), MAX_CLOCK_LEAD), event_time),
+    }
+    derived = {
+        "window_end": shifted(F.col("window_start"), BUYER_WINDOW),
+        "average": F.col("amount") / F.col("purchases"),
+    }
+
+    def step(batch: Batch) -> None:
+        rows, is_late = batch.rows.withColumns(placed), windows.closed_earlier(batch)
+        batch.save(windows.advance(batch, rows.where(~is_late)).withColumns(derived), table)
+        batch.emit(rows.where(is_late), late)
+
+    timed = counted(stream_table(spark, data_dir, "purchases")).where(event_time.isNotNull())
+    needed = timed.select("seq", "arrived_at", "uid", "amount", event_time)
+    job.run_to_end(needed, step, rate_limited=False)
     return table.read()
 
 
@@ -62,16 +79,15 @@ def tumbling_product_count(
     """Count purchases per product and 20-second window, dropping those for closed windows."""
     job = job or Job.one_off(spark)
     table = job.table("counts", "window_start timestamp, product string, total bigint")
-    job.pin(window=size)
-    window = WindowCounts(job, "product")
+    window = WindowCounts(job, "product", size)
 
     def step(batch: Batch) -> None:
         # Rows without a product go in, because they close windows like any other.
-        closed = window.advance(batch, window.on_time(batch, size))
+        closed = window.advance(batch, window.on_time(batch))
         batch.emit(closed.where(F.isnotnull("product")), table)
 
-    purchases = stream_table(spark, data_dir, "purchases")
-    job.run_to_end(purchases.select("seq", "event_time", "product"), step, rate_limited=False)
+    purchases = stream_table(spark, data_dir, "purchases").select("seq", "event_time", "product")
+    job.run_to_end(purchases, step, rate_limited=False, order=BY_SEQ)
     return table.read()
 
 
@@ -82,16 +98,15 @@ def window_contents(
     job = job or Job.one_off(spark)
     schema = f"window_start timestamp, seq bigint, {PURCHASE.schema}"
     table = job.table("purchases", schema)
-    printout = Echo("window_start", "uid", "price", "product", "event_time")
-    job.pin(window=size)
-    window = OpenWindow(job, schema)
+    printout = Console("window_start", "uid", "price", "product", "event_time")
+    window = OpenWindows(job, schema, size)
 
     def step(batch: Batch) -> None:
-        closed = window.advance(batch, window.on_time(batch, size))
+        closed = window.advance(batch, window.on_time(batch))
         batch.emit(closed.where(F.isnotnull("uid")), table, printout)
 
     purchases = stream_table(spark, data_dir, "purchases")
-    job.run_to_end(purchases.drop("arrived_at"), step, rate_limited=False)
+    job.run_to_end(purchases.drop("arrived_at"), step, rate_limited=False, order=BY_SEQ)
     return table.read()
 
 
@@ -100,16 +115,21 @@ def purchase_sessions(
 ) -> DataFrame:
     """Keep each buyer's shopping sessions, which more than 30 idle minutes separate.
 
-    A late purchase may join two sessions, so a batch rewrites the sessions of its buyers.
+    A batch writes only the sessions that change. A late purchase may join two, and the one that is
+    gone is then stored without purchases.
     """
     job = job or Job.one_off(spark)
     job.pin(session_gap=gap)
-    sessions = job.keyed_table("sessions", SESSION_SCHEMA, ["uid"])
+    sessions = job.keyed_table("sessions", SESSION_SCHEMA, ["uid", "first_time"])
+    exists = F.isnotnull("purchases")
 
     def step(batch: Batch) -> None:
         spans = batch.cache(purchase_spans(batch.rows, gap))
-        earlier = sessions.lookup(spans.select("uid"), before=batch.id)
-        batch.emit(merge_spans(spans.unionByName(earlier), gap), sessions)
-
-    job.run(stream_table(spark, data_dir, "purchases").select("uid", "event_time", "price"), step)
-    return sessions.read()
+        earlier = batch.cache(sessions.lookup(spans.select("uid"), before=batch.id).where(exists))
+        sizes = earlier.select(*sessions.keys, F.col("purchases").alias("earlier"))
+        compared = merge_spans(spans.unionByName(earlier), gap).join(sizes, sessions.keys, "full")
+        batch.emit(compared.where(~F.col("purchases").eqNullSafe(F.col("earlier"))), sessions)
+
+    purchases = stream_table(spark, data_dir, "purchases", job.max_bytes)
+    job.run(purchases.select("uid", "event_time", "price"), step)
+    return sessions.read().where(exists)

@@ -15,5 +15,9 @@ SESSION_SETTINGS = {
 
 def get_session(app_name: str) -> SparkSession:
     """Return the active session, or a new one sized by the options of `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+        # Local tasks print through the JVM's error stream. The logs already hold the real one.
+        spark._jvm.System.setErr(spark._jvm.System.out)
+    return spark

@@ -1,6 +1,6 @@
 """Printing rows for a person to look at."""
 
-import sys
+import os
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -9,35 +9,50 @@ from pyspark.sql import functions as F
 from tillflow.sinks.append import TextFolder
 from tillflow.sinks.base import Sink
 
-ECHO_ROWS_SETTING = "spark.tillflow.echoRows"
-DEFAULT_ECHO_ROWS = 10
+PREVIEW_ROWS_SETTING = "spark.tillflow.previewRows"
 
+# A pipe takes this much in one piece, so tasks that print at once keep their lines whole.
+_ATOMIC_BYTES = 4096
 
-class Console:
-    """Prints the given columns of every row, fetching one partition at a time."""
 
-    def __init__(self, *columns: str):
-        self.columns = columns
+def _print_in_tasks(lines: DataFrame) -> None:
+    # As a closure, it runs on executors that don't have this library.
+    def print_batches(batches: Iterator) -> Iterator:
+        with open(os.dup(1), "wb", _ATOMIC_BYTES) as output:
+            for batch in batches:
+                output.writelines(f"{line}\n".encode() for line in batch[0].to_pylist())
+        return iter(())
+
+    lines.mapInArrow(print_batches, lines.schema).write.format("noop").mode("append").save()
 
-    def write(self, rows: DataFrame, write_id: str) -> None:
-        fields = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in self.columns)
-        for line in self._fetch(rows.select(F.concat_ws(", ", *fields))):
-            print(line)
-        sys.stdout.flush()
 
-    def _fetch(self, lines: DataFrame) -> Iterator[str]:
-        return (line for (line,) in lines.toLocalIterator())
+def _print_preview(lines: DataFrame, limit: int) -> None:
+    first = [line for (line,) in lines.take(limit + 1)]
+    if len(first) > limit:
+        first[-1] = f"... and more; unset {PREVIEW_ROWS_SETTING} to see all"
+    for line in first:
+        print(line, flush=True)
 
 
-class Echo(Console):
-    """Prints only the first rows of each write, as a check on rows that are stored elsewhere."""
+class Console:
+    """Prints the given columns of every row, from the tasks that hold them.
 
-    def _fetch(self, lines: DataFrame) -> Iterator[str]:
-        limit = int(lines.sparkSession.conf.get(ECHO_ROWS_SETTING, str(DEFAULT_ECHO_ROWS)))
-        first = [line for (line,) in lines.take(limit + 1)]
-        yield from first[:limit]
-        if len(first) > limit:
-            yield f"... and more; raise {ECHO_ROWS_SETTING} to see them"
+    That is the terminal in local mode, and the executors' logs on a cluster. If the session asks
+    for a preview, this process prints the first rows of each write instead.
+    """
+
+    def __init__(self, *columns: str):
+        self.columns = columns
+
+    def write(self, rows: DataFrame, write_id: str) -> None:
+        texts = (F.make_valid_utf8(F.col(name).cast("string")) for name in self.columns)
+        line = F.concat_ws(", ", *(F.coalesce(text, F.lit("null")) for text in texts))
+        lines = rows.select(line.alias("line"))
+        limit = rows.sparkSession.conf.get(PREVIEW_ROWS_SETTING, None)
+        if limit is None:
+            _print_in_tasks(lines)
+        else:
+            _print_preview(lines, int(limit))
 
 
 def text_or_console(output_path: str | None, column: str) -> Sink:

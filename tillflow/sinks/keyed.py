@@ -3,12 +3,16 @@
 Every write is a numbered folder. A replayed write is recognised by its id and skipped, and reading
 with `before=write_id` shows the table as that write first found it. Together these make a
 micro-batch repeatable. A table has one writer at a time.
+
+Files are sorted by a hashed bucket of the table's lookup key, in small pages. A lookup names its
+buckets in the scan, so Parquet's indexes skip the rest of the table.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -20,6 +24,16 @@ from tillflow.sinks.base import no_rows, retry_upsert
 # opens few folders, and no row is rewritten often.
 FOLD_EVERY = 8
 
+BUCKETS = 2**20
+
+# Parquet tests single values against every page, but a list only against whole row groups. A lookup
+# with even more buckets would touch most of those anyway, and reads the whole table.
+MAX_SINGLE_BUCKETS = 200
+MAX_LISTED_BUCKETS = 5_000
+
+_FILE_LAYOUT = {"parquet.block.size": str(16 * 2**20), "parquet.page.row.count.limit": "2000"}
+_FOLDER_NAME = re.compile(r"\d{10}-\d{10}-.+")
+
 
 class _Write(NamedTuple):
     """A folder that holds the outcome of the writes numbered `first` to `last`."""
@@ -50,13 +64,22 @@ def _fold_length(number: int) -> int:
     return 1 if number % FOLD_EVERY else FOLD_EVERY * _fold_length(number // FOLD_EVERY)
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """List a table's folders that neither it nor a replay of its last write will read again."""
+    names = [name for name in storage.names_in(spark, path) if _FOLDER_NAME.fullmatch(name)]
+    writes = list(map(_Write.of, names))
+    needed = {*_current(writes), *_current(writes[:-1])}
+    return [f"{path}/{write.folder_name}" for write in writes if write not in needed]
+
+
 class LogTable:
-    """A table to which each write adds its rows."""
+    """A table to which each write adds its rows. Lookups that include `lookup_key` are pruned."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, lookup_key: str | None = None):
         self.path = path
         self._spark = spark
-        self._empty = no_rows(spark, f"{schema}, _write bigint")
+        self._lookup_key = lookup_key
+        self._empty = no_rows(spark, f"{schema}, _write bigint, _bucket int")
         self._folders = storage.OwnFolders(spark)
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -73,19 +96,24 @@ class LogTable:
         rows, lead = self._scan(writes), wanted.schema[0]
         if lead.dataType == TimestampType():
             rows = rows.where(F.col(lead.name) >= wanted.agg(F.min(lead.name)).scalar())
+        if self._lookup_key in wanted.columns:
+            rows = rows.where(self._in_buckets_of(wanted))
         return self._resolve(writes, semi_join(rows, wanted))
 
     def is_new(self, before: str | None = None) -> bool:
         return not self._found_by(before)
 
-    def write(self, rows: DataFrame, write_id: str) -> None:
+    def write(self, rows: DataFrame, write_id: str, keep: Column | None = None) -> None:
+        """Add `rows`. Earlier rows for which `keep` is false are left out when they are folded."""
         writes = self._writes()
         number = writes[-1].last + 1 if writes else 1
         folded = [write for write in _current(writes) if write.last > number - _fold_length(number)]
         new = _Write(number, folded[0].first if folded else number, write_id)
         if folded:
-            together = self._numbered(rows, new).unionByName(self._scan(folded))
-            rows = self._resolve([*folded, new], together)
+            earlier = self._scan(folded) if keep is None else self._scan(folded).where(keep)
+            rows = self._resolve([*folded, new], self._numbered(rows, new).unionByName(earlier))
+            if self._lookup_key:
+                rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
         self._commit(rows, new, writes)
 
     def replace(self, rows: DataFrame, write_id: str) -> None:
@@ -101,13 +129,33 @@ class LogTable:
     def _commit(self, rows: DataFrame, new: _Write, earlier: list[_Write]) -> None:
         if any(write.id == new.id for write in earlier):
             return
-        writer = self._numbered(rows, new).write
+        rows = self._numbered(rows, new)
+        if self._lookup_key:
+            rows = rows.sortWithinPartitions("_bucket")
+        writer = rows.write.options(**_FILE_LAYOUT)
         retry_upsert(lambda: self._folders.write(self._folder(new), writer.parquet))
         # What this write found stays, for its replay and for readers that are under way.
         self._folders.discard_all_but(set(map(self._folder, [*_current(earlier), new])))
 
+    def _bucket(self) -> Column:
+        if self._lookup_key is None:
+            return F.lit(0)
+        key = F.col(self._lookup_key).cast(self._empty.schema[self._lookup_key].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+    def _in_buckets_of(self, wanted: DataFrame) -> Column:
+        found = wanted.select(self._bucket()).distinct().take(MAX_LISTED_BUCKETS + 1)
+        buckets = [str(bucket) for (bucket,) in found]
+        if len(buckets) > MAX_LISTED_BUCKETS:
+            return F.lit(True)
+        if len(buckets) > MAX_SINGLE_BUCKETS:
+            buckets = [", ".join(buckets)]
+        # Rows that were stored without a bucket may belong to any.
+        return F.expr(" OR ".join(["_bucket IS NULL", *(f"_bucket IN ({b})" for b in buckets)]))
+
     def _numbered(self, rows: DataFrame, write: _Write) -> DataFrame:
-        return rows.withColumn("_write", F.lit(write.last)).to(self._empty.schema)
+        placed = rows.withColumns({"_write": F.lit(write.last), "_bucket": self._bucket()})
+        return placed.to(self._empty.schema)
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.folder_name}"
@@ -126,7 +174,7 @@ class LogTable:
 
     def _resolve(self, writes: Sequence[_Write], rows: DataFrame | None = None) -> DataFrame:
         rows = self._scan(writes) if rows is None else rows
-        return (self._settle(rows) if len(writes) > 1 else rows).drop("_write")
+        return (self._settle(rows) if len(writes) > 1 else rows).drop("_write", "_bucket")
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         """Decide which rows of several writes stand."""
@@ -137,12 +185,12 @@ class KeyedTable(LogTable):
     """A table in which a write updates or inserts: it replaces all rows of the keys it names."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, lookup_key=keys[0])
         self.keys = list(keys)
 
     def read_unsettled(self, before: str | None = None) -> DataFrame:
         """Read the current rows and some that they have replaced, which saves a shuffle."""
-        return self._scan(self._found_by(before)).drop("_write")
+        return self._scan(self._found_by(before)).drop("_write", "_bucket")
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))

@@ -25,14 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None
+) -> DataFrame:
     """Read a table as a feed: each batch holds the files that landed since the one before.
 
-    Batches are not limited in size, because files that land together may hold their rows in
-    any order. Jobs that depend on order sort within a batch, on all executors.
+    Files that land together may hold their rows in any order, so only jobs that don't depend on
+    order may limit a batch to `max_bytes`. The others cut a large one along their order.
     """
     path = storage.stream_path(spark, f"{data_dir}/{name}.parquet")
-    return storage.file_stream(spark).schema(SCHEMAS[name]).parquet(path)
+    return storage.file_stream(spark, max_bytes).schema(SCHEMAS[name]).parquet(path)
 
 
 def read_archived_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:

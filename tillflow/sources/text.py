@@ -1,5 +1,7 @@
 """UTF-8 text files, read as one `line` per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def _required(path: str) -> str:
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(_required(path), recursiveFileLookup=True)
+    text = spark.read.text(storage.literal_path(spark, _required(path)), recursiveFileLookup=True)
     return text.select(F.col("value").alias("line"), "_metadata.*")
 
 
@@ -26,25 +28,29 @@ def read_lines_by_file(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select("file_name", "line")
 
 
-def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Read the files that land below a folder, at most `max_files` of them per batch."""
-    reader = storage.file_stream(spark).option("recursiveFileLookup", True)
+def stream_lines(
+    spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Read the files that land below a folder, in batches limited in number or else in size."""
+    reader = storage.file_stream(spark, max_bytes).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(storage.stream_path(spark, _required(path))).toDF("line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Read `seq, file_name, line`, where `seq` counts lines from 1 through the files by path.
 
     Lines are stored with their place in their file split, and then shifted by the line counts of
     the splits before. Scanning the files twice instead would not be safe, because Spark splits
-    them differently when executors come or go.
+    them differently when executors come or go. What `parse` adds or changes is stored with them.
     """
     split = ["file_path", "file_block_start"]
     row_id = F.monotonically_increasing_id().alias("row_id")
     placed = _scan(spark, path).select(*split, row_id, "file_name", "line")
-    lines = storage.materialize(placed, "lines")
+    lines = storage.materialize(parse(placed), "lines")
     lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
     shifts = (
         lines.groupBy(*split)
@@ -53,4 +59,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     # Once stored, its size is known, so Spark broadcasts it if it is small enough.
     shifted = lines.join(storage.materialize(shifts, "splits"), split)
-    return shifted.select((F.col("row_id") + F.col("shift")).alias("seq"), "file_name", "line")
+    seq = (F.col("row_id") + F.col("shift")).alias("seq")
+    return shifted.select(seq, *lines.columns).drop(*split, "row_id")

@@ -2,6 +2,7 @@
 
 import atexit
 import posixpath
+import re
 import shutil
 import tempfile
 import uuid
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 _ANY_FILE_AGE = "36500d"
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,22 +45,29 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
     """Return a reader that takes every file that lands, however long ago it was written.
 
     By default Spark silently skips a file that is a week older than the newest it has seen, as a
-    delivery that is moved in or restored from a backup may well be.
+    delivery that is moved in or restored from a backup may well be. With `max_bytes`, files
+    beyond that size wait for a later batch, though each batch takes at least one.
     """
-    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
+
+
+def literal_path(spark: SparkSession, path: str) -> str:
+    """Return `path` as readers need it. They take it as a glob, so one that exists is escaped."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path) if exists(spark, path) else path
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """Return `path` as a file stream accepts it: streams take folders and globs, not files."""
     file_system, location = _locate(spark, path)
     if not file_system.isFile(location):
-        return path
-    folder, name = posixpath.split(path)
-    return posixpath.join(folder, f"{{{name}}}")
+        return literal_path(spark, path)
+    folder, name = posixpath.split(literal_path(spark, path))
+    return posixpath.join(folder, "{" + name.replace(",", r"\,") + "}")
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

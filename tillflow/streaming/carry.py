@@ -5,6 +5,8 @@ task. The jobs here keep their state in tables instead. Each micro-batch reads t
 as extra rows, runs the same operator as a batch job would, and writes back what changed.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,18 @@ def time_literal(since_epoch_micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(since_epoch_micros).cast("bigint"))
 
 
+def is_before(name: str, since_epoch_micros: float) -> Column:
+    """Compare a time column with a constant that may be infinite, as a filter a scan can use."""
+    if math.isinf(since_epoch_micros):
+        return F.lit(since_epoch_micros > 0)
+    return F.col(name) < time_literal(since_epoch_micros)
+
+
+def long_ago(carried: DataFrame) -> DataFrame:
+    """Date carried rows back, so that they precede even a new row that comes late."""
+    return carried.withColumn("arrived_at", time_literal(_BEFORE_ALL // 2))
+
+
 def latest_time(rows: DataFrame, name: str) -> Column:
     """Find a time column's greatest value now, and return it as a constant; null without rows."""
     return time_literal(rows.agg(F.unix_micros(F.max(name))).first()[0])

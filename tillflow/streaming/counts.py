@@ -43,9 +43,8 @@ class LineHistory:
     """
 
     def __init__(self, job: Job, value: int = 1):
-        self.runs = job.state(
-            "line_history", "line string, earlier_size bigint, value bigint, repeats bigint"
-        )
+        schema = "line string, earlier_size bigint, value bigint, repeats bigint"
+        self.runs = job.state("line_history", schema, lookup_key="line")
         self._value = value
 
     def advance(self, batch: Batch, every: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """A streaming job's folder, settings and life cycle."""
 
+import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,16 +11,19 @@ from functools import partial
 from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import storage, threads
+from tillflow.functions.times import micros
 from tillflow.operators.skew import shuffle_partitions
 from tillflow.retry import with_retries
 from tillflow.sinks.append import AppendTable
 from tillflow.sinks.base import Sink, new_write_id
 from tillflow.sinks.keyed import KeyedTable, LogTable
 from tillflow.sinks.rejects import RejectedRowError, Strict
+from tillflow.streaming.backlog import Backlog, FeedOrder
+from tillflow.streaming.bookmark import Bookmark
 
 # What a stream runs with, unless the session says otherwise.
 STREAM_DEFAULTS = {
@@ -37,6 +41,13 @@ STREAM_DEFAULTS = {
 
 DEFAULT_INTERVAL = timedelta(seconds=1)
 
+# A feed that brings nothing for this long is quiet, and no longer holds up another.
+QUIET_TIME = timedelta(seconds=5)
+
+# What a batch of a backlog takes by default, for each shuffle partition of the session.
+BATCH_ROWS_PER_PARTITION = 2_000_000
+BATCH_BYTES_PER_PARTITION = 128 * 2**20
+
 _END_MARK = "_end_of_input"
 _CANCEL_POLL_SECONDS = 1
 _settings_lock = Lock()
@@ -46,13 +57,28 @@ class JobChangedError(ValueError):
     """A job's folder holds the state of a job that was set up differently."""
 
 
+class JobCancelled(Exception):
+    """Keeps Spark from saving a batch as done when a cancelled job leaves it unfinished."""
+
+
+def _now() -> int:
+    return time.time_ns() // 1_000
+
+
 @dataclass
 class Batch:
-    """One micro-batch. `id` stays the same when it is replayed; `is_last` ends the input."""
+    """One micro-batch. `id` stays the same when it is replayed; `is_last` ends the input.
+
+    `rows_left` counts what remains of a backlog after it. A step that holds rows back may set
+    `wake_at` to get a batch then, even without new rows. Times are microseconds since 1970.
+    """
 
     rows: DataFrame
     id: str
     is_last: bool = False
+    rows_left: int = 0
+    started_at: int = field(default_factory=_now)
+    wake_at: int | None = None
     _cached: list[DataFrame] = field(default_factory=list)
     _pool: ThreadPoolExecutor = field(default_factory=ThreadPoolExecutor)
     _saves: list[Future[None]] = field(default_factory=list)
@@ -67,13 +93,16 @@ class Batch:
         writes = [partial(sink.write, rows, self.id) for sink in sinks]
         threads.side_by_side(rows.sparkSession, writes)
 
-    def save(self, rows: DataFrame, state: LogTable, replace: bool = False) -> None:
+    def save(
+        self, rows: DataFrame, state: LogTable, replace: bool = False, keep: Column | None = None
+    ) -> None:
         """Write `rows` to a state table while the step goes on; `replace` drops what it held.
 
         The step must read that table only with `before=batch.id`, which gives the same rows
         whether or not the write is done. The batch ends once it is, and fails if it does.
         """
-        write = partial(state.replace if replace else state.write, rows, self.id)
+        method = state.replace if replace else partial(state.write, keep=keep)
+        write = partial(method, rows, self.id)
         self._saves.append(threads.start(self._pool, rows.sparkSession, write))
 
     def __enter__(self) -> "Batch":
@@ -107,10 +136,14 @@ class Job:
         interval: Time between batches, and so between saves of progress, while following.
             None stands for the default of the job that is run, which for most is one second.
         input_complete: When not following, take the present end of the input as final, which
-            closes open windows and ends all waiting; any later input opens its windows afresh.
+            closes open windows and ends all waiting; any later input for those windows is late.
             Turn it off for scheduled runs on a feed that goes on.
-        max_feed_lag: How far a quiet feed is assumed to be behind the other, at most, in jobs that
-            merge two by arrival time. With None they wait for it, which is always exact.
+        max_feed_lag: How far either feed is assumed to be behind, at most, in jobs that merge two
+            open ones by arrival time. With None they wait for a feed until it is quiet.
+        batch_rows: How many rows of each feed a job that depends on order takes from a backlog
+            before it saves its progress; one number, or one per topic.
+        batch_bytes: The same for the other jobs, in bytes of whole files. By default both grow with
+            the session's shuffle partitions.
         strict: Fail on a bad row instead of setting it aside.
         restarts: How often a failed run is started again, `restart_delay` apart.
     """
@@ -121,6 +154,8 @@ class Job:
     interval: timedelta | None = None
     input_complete: bool = True
     max_feed_lag: timedelta | None = None
+    batch_rows: int | Mapping[str, int] | None = None
+    batch_bytes: int | None = None
     strict: bool = False
     restarts: int = 3
     restart_delay: timedelta = timedelta(milliseconds=100)
@@ -136,6 +171,14 @@ class Job:
         """Names this job's writes. A new folder gives a new id, even for the same outputs."""
         return self.remember("id", new_write_id)
 
+    @property
+    def will_end(self) -> bool:
+        return self.input_complete and not self.follow
+
+    @property
+    def max_bytes(self) -> int:
+        return self.batch_bytes or BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+
     def output_path(self, name: str) -> str:
         return f"{self.folder}/output/{name}"
 
@@ -148,12 +191,15 @@ class Job:
     def rejects(self, name: str, schema: str) -> Sink:
         return Strict() if self.strict else self.table(name, schema)
 
-    def state(self, name: str, schema: str) -> LogTable:
-        return LogTable(self.spark, f"{self.folder}/state/{name}", schema)
+    def state(self, name: str, schema: str, lookup_key: str | None = None) -> LogTable:
+        return LogTable(self.spark, f"{self.folder}/state/{name}", schema, lookup_key)
 
     def keyed_state(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/state/{name}", schema, keys)
 
+    def bookmark(self, name: str) -> Bookmark:
+        return Bookmark(self.spark, f"{self.folder}/bookmarks/{name}")
+
     def note(self, name: str, text: str) -> None:
         """Save a short text for later runs. The first under each name stands."""
         storage.write_note(self.spark, f"{self.folder}/notes/{name}", text)
@@ -181,12 +227,15 @@ class Job:
                 )
 
     def cancel(self) -> None:
-        """Stop the job, from any thread. Saved progress is kept."""
+        """Stop the job, from any thread, once the batch under way is done. Progress is kept."""
         self._cancelled.set()
 
-    def run(self, stream: DataFrame, step: Step) -> None:
-        """Call `step` for every micro-batch of a stateless `stream`, from where the job stopped."""
-        self._run_with_restarts(stream, step, "append")
+    def run(self, stream: DataFrame, step: Step, order: FeedOrder | None = None) -> None:
+        """Call `step` for every micro-batch of a stateless `stream`, from where the job stopped.
+
+        With an `order`, a backlog of more than `batch_rows` is cut along it into several batches.
+        """
+        self._run_with_restarts(stream, self._in_parts(step, order), "append")
 
     def run_aggregation(self, stream: DataFrame, step: Step, mode: str) -> None:
         """Run a stream that aggregates in Spark's state store, in the given output mode.
@@ -211,48 +260,106 @@ class Job:
             step(batch)
         self.note("history", "done")
 
-    def run_to_end(self, stream: DataFrame, step: Step, rate_limited: bool = True) -> None:
+    def run_to_end(
+        self,
+        stream: DataFrame,
+        step: Step,
+        rate_limited: bool = True,
+        order: FeedOrder | None = None,
+    ) -> None:
         """Run a step that holds rows back, and give it a last batch once the input is complete.
 
         Spark never tells a stream that its input has ended. So the end is a mark in a second
-        source, which puts the last batch under the same replay guarantees as every other.
+        source, which puts the last batch under the same replay guarantees as every other. Another
+        kind of mark there starts the batch that a step has asked for with `wake_at`.
 
         A stream that is not `rate_limited` takes all that has landed in one batch. The mark then
         travels with that batch, which saves storing rows only to release them straight away.
         """
-        marks = f"{self.folder}/ends"
+        marks, alarm = f"{self.folder}/ends", self.bookmark("alarm")
         storage.make_folder(self.spark, marks)
-        ends = self.spark.readStream.text(marks).select(F.lit(True).alias(_END_MARK))
+        is_end = (F.col("value") == "end").alias(_END_MARK)
+        ends = storage.file_stream(self.spark).text(marks).select(is_end)
         marked = stream.unionByName(ends, allowMissingColumns=True)
 
+        def with_alarm(batch: Batch) -> None:
+            step(batch)
+            alarm.set(batch.id, lambda: batch.wake_at)
+
+        in_parts = self._in_parts(with_alarm, order)
+
         def unmark(batch: Batch) -> None:
             rows = batch.cache(batch.rows)
             batch.is_last = rows.where(F.col(_END_MARK)).count() > 0
             batch.rows = rows.where(F.col(_END_MARK).isNull()).drop(_END_MARK)
-            step(batch)
+            in_parts(batch)
 
-        will_end = self.input_complete and not self.follow
-        if rate_limited or not will_end:
-            self.run(marked, unmark)
-        if will_end and not self._cancelled.is_set():
-            storage.write_note(self.spark, f"{marks}/{uuid.uuid4().hex}", "end")
-            self.run(marked, unmark)
+        def wake(within: timedelta = timedelta()) -> bool:
+            due = alarm.get()
+            if due is None or due > _now() + micros(within):
+                return False
+            time.sleep(max(due - _now(), 0) / 1e6)
+            storage.write_note(self.spark, f"{marks}/{due}", "wake")
+            return True
 
-    def _run_with_restarts(self, stream: DataFrame, step: Step, mode: str) -> None:
+        run = partial(self._run_with_restarts, marked, unmark, "append")
+        if self.follow:
+            run(while_running=wake)
+        elif self.input_complete:
+            if rate_limited:
+                run()
+            if not self._cancelled.is_set():
+                storage.write_note(self.spark, f"{marks}/{uuid.uuid4().hex}", "end")
+                run()
+        else:
+            wake()
+            run()
+            if self.max_feed_lag is not None and wake(within=QUIET_TIME):
+                run()
+
+    def _in_parts(self, step: Step, order: FeedOrder | None) -> Step:
+        if order is None:
+            return step
+        size = self.batch_rows or BATCH_ROWS_PER_PARTITION * shuffle_partitions(self.spark)
+        backlog = Backlog(self.spark, f"{self.folder}/backlog", order, size)
+
+        def run_parts(whole: Batch) -> None:
+            for rows, part_id, left in backlog.parts(whole.rows, whole.id):
+                self._stop_if_cancelled()
+                is_last = whole.is_last and not left
+                with Batch(rows, part_id, is_last, left, whole.started_at) as part:
+                    step(part)
+
+        return run_parts
+
+    def _stop_if_cancelled(self) -> None:
+        if self._cancelled.is_set():
+            raise JobCancelled(f"The job was cancelled; its progress is saved in {self.folder}")
+
+    def _run_with_restarts(
+        self,
+        stream: DataFrame,
+        step: Step,
+        mode: str,
+        while_running: Callable[[], object] = lambda: None,
+    ) -> None:
         with_retries(
-            lambda: self._run_once(stream, step, mode),
+            lambda: self._run_once(stream, step, mode, while_running),
             (StreamingQueryException,),
             self.restarts,
             self.restart_delay.total_seconds(),
         )
 
-    def _run_once(self, stream: DataFrame, step: Step, mode: str) -> None:
-        job_id = self.id
+    def _run_once(
+        self, stream: DataFrame, step: Step, mode: str, while_running: Callable[[], object]
+    ) -> None:
+        job_id, in_batch = self.id, Lock()
         rejections: list[RejectedRowError] = []
 
         def run_batch(rows: DataFrame, number: int) -> None:
             try:
-                with Batch(rows, f"{job_id}-{number:08d}") as batch:
+                with in_batch, Batch(rows, f"{job_id}-{number:08d}") as batch:
+                    self._stop_if_cancelled()
                     step(batch)
             except RejectedRowError as rejection:
                 rejections.append(rejection)
@@ -268,12 +375,16 @@ class Job:
             query = writer.start(checkpointLocation=f"{self.folder}/progress")
         try:
             while not (self._cancelled.is_set() or query.awaitTermination(_CANCEL_POLL_SECONDS)):
+                while_running()
+            # A cancelled job ends its batch first, so that a restart can't overlap it.
+            with in_batch:
                 pass
         except StreamingQueryException as failure:
             # A bad row would stop every restart as well.
             if rejections:
                 raise rejections[0] from failure
-            raise
+            if not self._cancelled.is_set():
+                raise
         finally:
             query.stop()
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import shifted
+from tillflow.functions.times import micros
 from tillflow.operators.pairing import (
     ARRIVAL_SCHEMA,
     every_pair,
@@ -21,37 +21,27 @@ from tillflow.operators.pairing import (
     with_first_pair,
 )
 from tillflow.records import PURCHASE, USER
-from tillflow.streaming.carry import time_literal, with_carried
+from tillflow.sinks.keyed import LogTable
+from tillflow.streaming.carry import long_ago, with_carried
+from tillflow.streaming.clocks import Clocks, FeedClocks
 from tillflow.streaming.job import Batch, Job
 
 
-class FeedClocks:
-    """How far each feed has come, going by the newest of `rows` from it.
+def _hold(batch: Batch, rows: DataFrame, held: LogTable, until: Column) -> None:
+    """Append the rows for which `until` is still false.
 
-    A feed may still bring rows at its newest time, but no earlier ones. So a job that holds on to
-    the rows whose time has not passed will find the clocks in them again in the next batch.
+    Held rows are never rewritten to release them: the saved clocks tell which ones are done.
     """
+    batch.save(rows.where(~until), held, replace=batch.is_last, keep=~until)
 
-    def __init__(self, job: Job, batch: Batch, rows: DataFrame):
-        self._has_ended = batch.is_last
-        if self._has_ended:
-            return
-        is_purchase, time = F.col("is_purchase"), F.unix_micros("arrived_at")
-        newest = rows.agg(F.max(F.when(~is_purchase, time)), F.max(F.when(is_purchase, time)))
-        self._users, self._purchases = map(time_literal, newest.first())
-        if job.max_feed_lag is not None:
-            floor = shifted(F.greatest(self._users, self._purchases), -job.max_feed_lag)
-            self._users = F.greatest(self._users, floor)
-            self._purchases = F.greatest(self._purchases, floor)
 
-    def users_passed(self, time: Column) -> Column:
-        return F.lit(True) if self._has_ended else F.coalesce(time < self._users, F.lit(False))
-
-    def purchases_passed(self, time: Column) -> Column:
-        return F.lit(True) if self._has_ended else F.coalesce(time < self._purchases, F.lit(False))
-
-    def both_passed(self, time: Column) -> Column:
-        return self.users_passed(time) & self.purchases_passed(time)
+def _in_turn(
+    batch: Batch, new: DataFrame, held: LogTable, before: Clocks, now: Clocks
+) -> DataFrame:
+    """Return the new and held rows that both feeds pass in this batch, and hold the other new."""
+    _hold(batch, new, held, until=now.both_passed())
+    still_held = held.read(before=batch.id).where(~before.both_passed())
+    return new.unionByName(still_held).where(now.both_passed())
 
 
 class EveryPair:
@@ -65,12 +55,10 @@ class EveryPair:
     holds_rows_back = False
 
     def __init__(self, job: Job):
-        self._users = job.state(
-            "users", "uid bigint, user_seq bigint, user_at timestamp, address string"
-        )
-        self._purchases = job.state(
-            "purchases", "uid bigint, purchase_seq bigint, purchase_at timestamp, product string"
-        )
+        users = "uid bigint, user_seq bigint, user_at timestamp, address string"
+        purchases = "uid bigint, purchase_seq bigint, purchase_at timestamp, product string"
+        self._users = job.state("users", users, lookup_key="uid")
+        self._purchases = job.state("purchases", purchases, lookup_key="uid")
 
     def advance(self, batch: Batch, merged: DataFrame) -> DataFrame:
         users, purchases = user_side(merged), purchase_side(merged)
@@ -91,16 +79,15 @@ class FirstPair:
     holds_rows_back = True
 
     def __init__(self, job: Job):
-        self._job = job
+        self._clocks = FeedClocks(job)
         self._held = job.state("held", ARRIVAL_SCHEMA)
         self._firsts = job.keyed_state("firsts", ARRIVAL_SCHEMA, ["uid", "is_purchase"])
 
     def advance(self, batch: Batch, merged: DataFrame) -> DataFrame:
-        rows = batch.cache(merged.unionByName(self._held.read(before=batch.id)))
-        is_ready = FeedClocks(self._job, batch, rows).both_passed(F.col("arrived_at"))
-        batch.save(rows.where(~is_ready), self._held, replace=True)
-        ready = rows.where(is_ready)
-        firsts = self._firsts.lookup(ready.select("uid"), before=batch.id)
+        clocks = self._clocks.advance(batch, merged)
+        self._clocks.set_alarm(batch)
+        ready = batch.cache(_in_turn(batch, merged, self._held, *clocks))
+        firsts = long_ago(self._firsts.lookup(ready.select("uid"), before=batch.id))
         new = batch.cache(with_first_pair(with_carried(ready, firsts)).where("is_new"))
         first_seq = F.when(F.col("is_purchase"), F.col("first_purchase.seq")).otherwise(
             F.col("first_user.seq")
@@ -114,48 +101,61 @@ class AddressWait:
     """Ships each purchase to the address known on arrival, or waits for the account's first."""
 
     def __init__(self, job: Job, patience: timedelta):
-        self._job = job
+        job.pin(patience=patience)
         self._patience = patience
+        self._clocks = FeedClocks(job)
         self._held = job.state("held", ARRIVAL_SCHEMA)
+        self._waiting = job.state("waiting", ARRIVAL_SCHEMA)
         self._addresses = job.keyed_state("addresses", ARRIVAL_SCHEMA, ["uid"])
 
     def advance(self, batch: Batch, merged: DataFrame) -> DataFrame:
         """Return the purchases whose outcome is now certain, as `ship_or_expire` gives them."""
-        rows = merged.unionByName(self._held.read(before=batch.id))
-        clocks = FeedClocks(self._job, batch, rows)
-        is_ready = clocks.both_passed(F.col("arrived_at"))
-        ready = rows.where(is_ready)
-        known = ready.unionByName(self._addresses.lookup(ready.select("uid"), before=batch.id))
-        outcomes = batch.cache(ship_or_expire(known, self._patience))
-        deadline = shifted(F.col("arrived_at"), self._patience)
-        is_waiting = (F.col("status") == "expired") & ~clocks.both_passed(deadline)
-        waiting = outcomes.where(is_waiting).select(rows.columns)
-        batch.save(rows.where(~is_ready).unionByName(waiting), self._held, replace=True)
-        latest = F.max_by(F.struct(*rows.columns), F.struct("arrived_at", "seq")).alias("latest")
-        addresses = ready.where(~F.col("is_purchase")).groupBy("uid").agg(latest)
-        batch.save(addresses.select("latest.*"), self._addresses)
-        return outcomes.where(~is_waiting)
+        before, now = self._clocks.advance(batch, merged)
+        ready = _in_turn(batch, merged, self._held, before, now)
+        waited = self._waiting.read(before=batch.id).where(~before.both_passed(self._patience))
+        accounts = ready.unionByName(waited).select("uid")
+        addresses = batch.cache(self._addresses.lookup(accounts, before=batch.id))
+        self._save_addresses(batch, with_carried(ready.where(~F.col("is_purchase")), addresses))
+
+        unshipped = waited.join(addresses, "uid", "left_anti")
+        carried = unshipped.unionByName(addresses).unionByName(long_ago(addresses))
+        outcomes = batch.cache(ship_or_expire(with_carried(ready, carried), self._patience))
+        is_unknown, is_overdue = F.col("status") == "expired", now.both_passed(self._patience)
+        _hold(batch, outcomes.where(is_unknown & F.col("is_new")), self._waiting, until=is_overdue)
+        if not batch.is_last:
+            deadline = F.unix_micros(F.min("arrived_at")) + micros(self._patience)
+            waiting = outcomes.where(is_unknown & ~is_overdue)
+            self._clocks.set_alarm(batch, waiting.agg(deadline).first()[0])
+        return outcomes.where(~is_unknown | is_overdue)
+
+    def _save_addresses(self, batch: Batch, records: DataFrame) -> None:
+        latest = F.max_by(F.struct(*records.columns), F.struct("arrived_at", "seq")).alias("latest")
+        current = records.groupBy("uid").agg(latest).select("latest.*")
+        batch.save(current.where("is_new"), self._addresses)
 
 
 class RecentPairs:
-    """Pairs user records with the purchases up to `horizon` later, and then forgets both."""
+    """Pairs user records with the purchases up to `horizon` later, and then forgets both.
+
+    A pair is emitted as soon as both have come, so waiting for a quiet feed delays nothing.
+    """
 
     def __init__(self, job: Job, horizon: timedelta):
         job.pin(horizon=horizon)
         self.held = job.state("held", ARRIVAL_SCHEMA)
-        self._job = job
+        self._clocks = FeedClocks(job, waits_for_quiet_feed=True)
         self._horizon = horizon
 
     def advance(self, batch: Batch, merged: DataFrame) -> DataFrame:
-        new, old = batch.cache(merged), self.held.read(before=batch.id)
-        rows = new.unionByName(old)
-        clocks = FeedClocks(self._job, batch, rows)
-        arrived_at = F.col("arrived_at")
-        is_done = F.when(F.col("is_purchase"), clocks.both_passed(arrived_at)).otherwise(
-            clocks.users_passed(arrived_at)
-            & clocks.purchases_passed(shifted(arrived_at, self._horizon))
-        )
-        batch.save(rows.where(~is_done), self.held, replace=True)
-        of_new_purchases = pairs_within(user_side(rows), purchase_side(new), self._horizon)
-        of_old_purchases = pairs_within(user_side(new), purchase_side(old), self._horizon)
-        return of_new_purchases.unionByName(of_old_purchases)
+        new = batch.cache(merged)
+        before, now = self._clocks.advance(batch, new)
+        old = self.held.read(before=batch.id).where(~self._is_done(before))
+        _hold(batch, new, self.held, until=self._is_done(now))
+        pairs = pairs_within(user_side(new.unionByName(old)), purchase_side(new), self._horizon)
+        if user_side(new).isEmpty():
+            return pairs
+        return pairs.unionByName(pairs_within(user_side(new), purchase_side(old), self._horizon))
+
+    def _is_done(self, clocks: Clocks) -> Column:
+        is_done_purchase = F.col("is_purchase") & clocks.purchases_passed()
+        return clocks.users_passed() & (is_done_purchase | clocks.purchases_passed(self._horizon))

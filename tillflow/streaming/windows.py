@@ -1,51 +1,73 @@
-"""Tumbling windows that are emitted once, the last one too.
+"""Tumbling windows that are emitted once, the last ones too.
 
-A window closes as soon as a row for a later one has come, so only the newest is ever open. Run
-these with `Job.run_to_end`, whose last batch closes that one as well.
+A window closes once a row has come whose time is at least `delay` past its end. Run these with
+`Job.run_to_end`, whose last batch closes the rest. How far windows have closed is saved apart from
+their contents, so a job that is resumed after that end doesn't open them again.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import micros
 from tillflow.operators.lateness import with_watermark
-from tillflow.streaming.carry import latest_time
+from tillflow.streaming.carry import is_before
 from tillflow.streaming.job import Batch, Job
 
 
-class OpenWindow:
-    """Holds back the rows of the newest window. `schema` must include `window_start`."""
+class OpenWindows:
+    """Holds back the rows of open windows. `schema` must include `window_start`."""
 
-    def __init__(self, job: Job, schema: str):
+    _clock_column = "window_start"
+
+    def __init__(self, job: Job, schema: str, size: timedelta, delay: timedelta = timedelta()):
+        job.pin(window=size)
         self._held = job.state("open_window", schema)
+        self._first_open = job.bookmark("first_open_window")
+        self._size = size
+        self._delay = delay
+
+    def closed_earlier(self, batch: Batch) -> Column:
+        """Tell whether a row's window had closed before this batch."""
+        return is_before("window_start", self._first_open_before(batch))
 
-    def on_time(self, batch: Batch, size: timedelta) -> DataFrame:
-        """Put the batch's rows into event-time windows, and drop those whose window has closed."""
-        open_start = latest_time(self._held.read(before=batch.id), "window_start")
-        closed_earlier = F.coalesce(F.col("window_start") < open_start, F.lit(False))
-        return with_watermark(batch.rows, size).where(~F.col("is_late") & ~closed_earlier)
+    def on_time(self, batch: Batch) -> DataFrame:
+        """Put the batch's rows into event-time windows, and drop the late ones, row by row."""
+        is_late = F.col("is_late") | self.closed_earlier(batch)
+        return with_watermark(batch.rows, self._size).where(~is_late)
 
     def advance(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Add `rows` to their windows, and return the contents of those that close."""
+        """Add `rows` to their windows, and return the contents of those that are closed."""
         held = self._held.read(before=batch.id)
         contents = batch.cache(self._combine(rows.select(held.columns).unionByName(held)))
-        if batch.is_last:
-            is_open = F.lit(False)
-        else:
-            is_open = F.col("window_start") == latest_time(contents, "window_start")
-        batch.save(contents.where(is_open), self._held, replace=True)
-        return contents.where(~is_open)
+        first_open = self._first_open.set(batch.id, lambda: self._first_open_after(batch, contents))
+        is_closed = is_before("window_start", first_open)
+        batch.save(contents.where(~is_closed), self._held, replace=True)
+        return contents if batch.is_last else contents.where(is_closed)
+
+    def _first_open_before(self, batch: Batch) -> float:
+        saved = self._first_open.get(before=batch.id)
+        return -math.inf if saved is None else saved
+
+    def _first_open_after(self, batch: Batch, contents: DataFrame) -> float:
+        before, size = self._first_open_before(batch), micros(self._size)
+        newest = contents.agg(F.unix_micros(F.max(self._clock_column))).first()[0]
+        if newest is None:
+            return before
+        watermark = newest + size if batch.is_last else newest - micros(self._delay)
+        return max(before, watermark // size * size)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
 
 
-class WindowCounts(OpenWindow):
+class WindowCounts(OpenWindows):
     """Holds a `total` per text column `key` instead of the rows themselves."""
 
-    def __init__(self, job: Job, key: str):
-        super().__init__(job, f"window_start timestamp, {key} string, total bigint")
+    def __init__(self, job: Job, key: str, size: timedelta, delay: timedelta = timedelta()):
+        super().__init__(job, f"window_start timestamp, {key} string, total bigint", size, delay)
         self._key = key
 
     def advance(self, batch: Batch, rows: DataFrame) -> DataFrame:
@@ -53,3 +75,20 @@ class WindowCounts(OpenWindow):
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", self._key).agg(F.sum("total").alias("total"))
+
+
+class WindowSpend(OpenWindows):
+    """Holds each buyer's `purchases` and summed `amount`. A row's `clock` closes windows."""
+
+    _clock_column = "clock"
+
+    def __init__(self, job: Job, size: timedelta, delay: timedelta):
+        sums = "purchases bigint, amount double, clock timestamp"
+        super().__init__(job, f"window_start timestamp, uid bigint, {sums}", size, delay)
+
+    def advance(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        return super().advance(batch, rows.withColumn("purchases", F.lit(1)))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("purchases", "amount"))
+        return rows.groupBy("window_start", "uid").agg(*sums, F.max("clock").alias("clock"))
