@@ -1,8 +1,8 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
-the last return rows with the columns of `docs`. The operators' docstrings state what becomes of null,
-empty and repeated rows; an empty table passes through every stage.
+the last return rows with the columns of `docs`. The operators' docstrings state what becomes of
+null, empty and repeated rows; an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows, exact copies and near copies, keep the one with the least id."""
+    """Of each group of repeated rows, exact and near copies, keep the one with the least id."""
     return drop_near_duplicates(docs)
 
 
@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored, so lost work restarts from there."""
+    """Apply all stages to the documents. Each result is stored, so it outlives any executor."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = storage.materialize(stage(spark, docs, sf_dir), name)
