@@ -12,4 +12,5 @@ def fit_clusters(
     """Cluster rows of `uid, features`. The first centres are drawn by position, hence the sort."""
     tasks = tasks_for(buyers.sparkSession, buyers.count())
     arranged = buyers.repartition(tasks, "uid").sortWithinPartitions("uid")
-    return KMeans(k=count, maxIter=iterations, tol=tolerance, seed=seed).fit(arranged)
+    # The block solver fails if there are fewer distinct buyers than clusters.
+    return KMeans(k=count, maxIter=iterations, tol=tolerance, seed=seed, solver="row").fit(arranged)

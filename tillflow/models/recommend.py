@@ -5,6 +5,7 @@ purchases lie in it. Each group then ranks products by how many of its members b
 groups instead of single buyers avoids ever pairing all buyers with all products.
 """
 
+import numpy as np
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -22,7 +23,7 @@ GROUPS = 32
 GROUPING_ITERATIONS = 10
 GROUPING_TOLERANCE = 0.01
 
-# The group of all buyers, whose ranking fills in where a buyer's own group has too little to offer.
+# The group of all buyers. Its ranking fills in where a buyer's group and the next have too little.
 EVERYONE = -1
 
 
@@ -42,18 +43,29 @@ def _product_factors(bought: DataFrame) -> DataFrame:
     return lookup_join(ratings, model.itemFactors.toDF("item", "factors"), ["item"])
 
 
+def _nearest_others(centres: np.ndarray) -> list[int]:
+    distances = np.linalg.norm(centres[:, None] - centres, axis=2)
+    np.fill_diagonal(distances, np.inf)
+    return distances.argmin(axis=1).tolist()
+
+
 def taste_groups(bought: DataFrame) -> DataFrame:
-    """Give each buyer among distinct `uid, product` rows a `group`, and count their `products`."""
+    """Give each buyer among distinct `uid, product` rows a `group`, and count their `products`.
+
+    The `next_group` is the one whose taste is closest.
+    """
     products = F.count("*").alias("products")
     if bought.isEmpty():
-        return bought.groupBy("uid").agg(products, F.lit(0).alias("group"))
+        return bought.groupBy("uid").agg(products).selectExpr("*", "0 AS group", "0 AS next_group")
     taste = F.array(*(F.sum(F.col("factors")[axis]) for axis in range(TASTE_DIMENSIONS)))
     tastes = _product_factors(bought).groupBy("uid").agg(products, taste.alias("taste"))
     buyers = Normalizer(inputCol="taste", outputCol="features").transform(
         storage.materialize(tastes, "tastes").withColumn("taste", array_to_vector(F.col("taste")))
     )
     model = fit_clusters(buyers, GROUPS, GROUPING_ITERATIONS, GROUPING_TOLERANCE)
-    return model.transform(buyers).select("uid", "products", F.col("prediction").alias("group"))
+    group = F.col("prediction")
+    next_group = F.lit(_nearest_others(np.array(model.clusterCenters())))[group].alias("next_group")
+    return model.transform(buyers).select("uid", "products", group.alias("group"), next_group)
 
 
 def _rankings(bought: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -76,10 +88,10 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     # Whatever a buyer's n products are, the first n + places of a ranking hold enough new ones.
     wanted = buyers.select(
         "uid",
-        F.explode(F.array("group", F.lit(EVERYONE))).alias("group"),
+        F.posexplode(F.array("group", "next_group", F.lit(EVERYONE))).alias("choice", "group"),
         F.explode(F.sequence(F.lit(1), F.col("products") + places)).alias("rank"),
     )
-    preference = F.min(F.struct(F.col("group") == EVERYONE, "rank")).alias("preference")
+    preference = F.min(F.struct("choice", "rank")).alias("preference")
     return (
         lookup_join(wanted, _rankings(bought, buyers), ["group", "rank"])
         .groupBy("uid", "product")
