@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import edited, frame, prose, stored_rows, with_clashes
 from tests.support import rows_of, sample_dir
+from tillflow.llm.html_blocks import blocks_of
 from tillflow.llm.html_extraction import (
     Boilerplate,
     extract_main_text,
@@ -35,8 +37,8 @@ def unmarked_page(seed: int) -> str:
     return "".join(f"<div>{block}</div>" for block in blocks)
 
 
-def article_page(*blocks: str) -> str:
-    return f"<article><p>{'<p>'.join(blocks)}</article>"
+def article_page(tag: str, *blocks: str) -> str:
+    return f"<div><p>{BANNER}</div><{tag}><p>{'<p>'.join(blocks)}</{tag}>"
 
 
 @settings(deadline=None)
@@ -95,16 +97,18 @@ def test_an_unmarked_template_goes_once_two_distinct_pages_share_it(use_markup):
     assert all(BANNER in text and prose(1, 30) in text for text in extract([unmarked_page(1)] * 3))
 
 
-def test_inside_articles_only_what_nearly_all_pages_repeat_goes():
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_inside_articles_only_what_nearly_all_pages_repeat_goes(tag):
     quote = prose(903, 20)
     articles = [[*paragraphs(seed), *[quote] * (seed % 2)] for seed in range(10)]
-    texts = Boilerplate().main_texts([article_page(NOTICE, *blocks) for blocks in articles])
+    texts = Boilerplate().main_texts([article_page(tag, NOTICE, *blocks) for blocks in articles])
     assert texts == ["\n\n".join(blocks) for blocks in articles]
 
 
-def test_near_copies_of_an_article_keep_their_text():
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_near_copies_of_an_article_keep_their_text(tag):
     articles = [[*paragraphs(1), edited(prose(2, 10), seed, 1)] for seed in range(8)]
-    texts = Boilerplate().main_texts([article_page(*blocks) for blocks in articles])
+    texts = Boilerplate().main_texts([article_page(tag, *blocks) for blocks in articles])
     assert texts == ["\n\n".join(blocks) for blocks in articles]
 
 
@@ -130,6 +134,20 @@ def test_the_query_returns_each_samples_article(spark):
     assert rows_of(page_texts(spark, sample_dir("sf0.01"))) == sorted(expected)
 
 
+def test_repetition_alone_keeps_the_sample_articles_and_removes_the_shared_footers():
+    hosts = defaultdict(list)
+    for url, source in stored_rows(sample_dir("sf0.1"), "pages", "url", "html"):
+        hosts[url.split("/")[2]].append(source)
+    sources = max(hosts.values(), key=len)
+    footers = [blocks_of(source)[-1].text for source in sources]
+    alone, articles = (Boilerplate(use_markup=use).main_texts(sources) for use in (False, True))
+    assert all(article in text for article, text in zip(articles, alone))
+    shared = [
+        footer not in text for footer, text in zip(footers, alone) if footers.count(footer) > 1
+    ]
+    assert all(shared) and len(shared) > len(sources) / 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(1, 200_000)
     rows = [

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
+from itertools import count
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -45,18 +46,25 @@ class Zone(IntEnum):
     ARTICLE = 3
 
 
-class Block(NamedTuple):
-    text: str
+class Box(NamedTuple):
+    """A block element. Those of a page are numbered from 1, and `parent` is the one around it."""
+
     tag: str
     zone: Zone
+    number: int
+    parent: int
+
+
+class Block(NamedTuple):
+    text: str
+    box: Box
     link_chars: int
 
 
 class _Element(NamedTuple):
     tag: str
     zone: Zone
-    block_tag: str
-    block_zone: Zone
+    box: Box
 
 
 @lru_cache(maxsize=4096)
@@ -82,23 +90,23 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.UNMARKED, "body", Zone.UNMARKED)]
+        self._open = [_Element("", Zone.UNMARKED, Box("body", Zone.UNMARKED, 0, 0))]
+        self._numbers = count(1)
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.zone != Zone.FURNITURE or element.block_zone == Zone.FURNITURE:
+        if element.zone != Zone.FURNITURE or element.box.zone == Zone.FURNITURE:
             self._pieces.append(html.unescape(text))
             self._link_chars += len(self._pieces[-1].strip()) if self._open_tags["a"] else 0
 
     def end_block(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
-            *_, tag, zone = self._open[-1]
             if text:
-                self.blocks.append(Block(text, tag, zone, self._link_chars))
+                self.blocks.append(Block(text, self._open[-1].box, self._link_chars))
             self._pieces, self._link_chars = [], 0
 
     def close(self, tag: str) -> None:
@@ -116,17 +124,17 @@ class _Page:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self.close("p")
-            if tag in _ITEM_TAGS and self._open[-1].block_tag == tag:
+            if tag in _ITEM_TAGS and self._open[-1].box.tag == tag:
                 self.close(tag)
         elif tag == "br":
             self.add_text(" ")
         if tag in _VOID_TAGS or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        _, outer, block_tag, block_zone = self._open[-1]
+        _, outer, box = self._open[-1]
         zone = _zone(tag, attributes, outer)
         if is_block:
-            block_tag, block_zone = tag, zone
-        self._open.append(_Element(tag, zone, block_tag, block_zone))
+            box = Box(tag, zone, next(self._numbers), box.number)
+        self._open.append(_Element(tag, zone, box))
         self._open_tags[tag] += 1
 
 

@@ -2,12 +2,13 @@
 
 The tags and words of a host's pages are joined into one stream. Its suffix array puts equal runs
 side by side, which shows on how many distinct pages each one stands. Blocks that are covered by
-long, widely repeated runs are boilerplate, and the unique runs remain.
+long, repeated runs are boilerplate, and the unique runs remain.
 
-Repetition can't reveal what differs from page to page, such as comments and rotating adverts, nor
-anything on a host with one page. So markup is then consulted on the blocks that are left.
+Repetition can't reveal what a host shows only once, such as comments, nor anything on a host with
+one page. So markup is then consulted on the blocks that are left.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import compress
 
@@ -24,6 +25,7 @@ from tillflow.llm.tables import lookup_table
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _ROW_BYTES = 256
 _MAX_LINK_SHARE = 0.8
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,71 +64,85 @@ def pages_per_token(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int)
     return most
 
 
+def _article(blocks: tuple[Block, ...], own_tokens: np.ndarray, use_markup: bool) -> np.ndarray:
+    """Mark the blocks that the page calls its article.
+
+    If it names none, they are the paragraphs and headings of the element whose paragraphs have the
+    most tokens of their own.
+    """
+    is_marked = np.array([block.box.zone >= Zone.MAIN for block in blocks], bool)
+    if use_markup and is_marked.any():
+        return is_marked
+    by_parent: Counter[int] = Counter()
+    for block, tokens in zip(blocks, own_tokens):
+        if block.box.tag == "p" and not (use_markup and block.box.zone == Zone.FURNITURE):
+            by_parent[block.box.parent] += tokens
+    best = max(by_parent, key=by_parent.get, default=None)
+    return np.array([box.parent == best and box.tag in _PROSE_TAGS for _, box, _ in blocks], bool)
+
+
 def _marked_as_content(blocks: list[Block]) -> list[Block]:
     """Keep the article if the page marks one, and else what is neither furniture nor links."""
-    best = max((block.zone for block in blocks), default=Zone.FURNITURE)
+    best = max([Zone.UNMARKED, *(block.box.zone for block in blocks)])
+    inside = [block for block in blocks if block.box.zone == best]
     if best == Zone.ARTICLE:
-        return [block for block in blocks if block.zone == best]
-    return [
-        block
-        for block in blocks
-        if block.zone == best != Zone.FURNITURE
-        and block.link_chars < _MAX_LINK_SHARE * len(block.text)
-    ]
+        return inside
+    return [block for block in inside if block.link_chars < _MAX_LINK_SHARE * len(block.text)]
 
 
 @dataclass(frozen=True)
 class Boilerplate:
     """When repetition makes a block boilerplate.
 
-    At least `min_cover` of its tokens lie in runs of `min_run` that stand on `min_share` of the
-    host's distinct pages, and on two at least. Articles quote and copy one another, so inside a
-    marked article it takes `article_share` of the pages, and `article_pages` at least, and such
-    blocks must be the lesser part of it. Without `use_markup`, repetition alone decides.
+    At least `min_cover` of its tokens lie in runs of `min_run` that stand on `min_pages` distinct
+    pages of the host. Articles quote and copy one another, so inside one it takes `article_share`
+    of the pages, and `article_pages` at least, and such blocks must be the lesser part of it.
+    Without `use_markup`, what a page says about its own parts is ignored.
 
     A host is hashed into shards of about `shard_bytes`, each with its own suffix array. A shard is
-    a random sample of the host, so it shows the same shares, and every page is in one.
+    a random sample of the host, so it shows the same template, and every page is in one.
     """
 
     min_run: int = 8
     min_cover: float = 0.8
-    min_share: float = 0.2
+    min_pages: int = 2
     article_share: float = 0.9
     article_pages: int = 5
     use_markup: bool = True
     shard_bytes: int = 2 * 2**20
 
-    def _is_repeated(self, pages: list[tuple[Block, ...]]) -> list[np.ndarray]:
-        """Tell, for each block of distinct pages, whether repeated runs cover it."""
-        blocks = [block for page in pages for block in page]
-        marked_up = [f"<{block.tag}> {block.text} </{block.tag}>" for block in blocks]
-        tokens = split_words(pa.array(marked_up, pa.large_string()))
+    def _repetition(self, pages: list[tuple[Block, ...]]) -> list[np.ndarray]:
+        """Give each block of distinct pages three figures, as a row of its page's array.
+
+        They are its covered share by the rule outside an article and by that inside one, and its
+        own tokens: a token on `n` pages is one `n`th its own.
+        """
+        texts = [f"<{box.tag}> {text} </{box.tag}>" for page in pages for text, box, _ in page]
+        tokens = split_words(pa.array(texts, pa.large_string()))
         blocks_per_page = np.array([len(page) for page in pages])
         page_lengths = arrays.row_sums(tokens.counts, blocks_per_page)
         seen_on = pages_per_token(tokens.codes, page_lengths, self.min_run)
 
-        needed = np.where(
-            [self.use_markup and block.zone >= Zone.MAIN for block in blocks],
-            max(self.article_pages, self.article_share * len(pages)),
-            max(2, self.min_share * len(pages)),
-        )
-        covered = arrays.row_sums(seen_on >= np.repeat(needed, tokens.counts), tokens.counts)
-        return np.split(covered >= self.min_cover * tokens.counts, np.cumsum(blocks_per_page)[:-1])
-
-    def _main_text(self, blocks: tuple[Block, ...], is_repeated: np.ndarray) -> str:
-        if not self.use_markup:
-            return "\n\n".join(block.text for block in compress(blocks, ~is_repeated))
-        sizes = np.array([len(block.text) * (block.zone >= Zone.MAIN) for block in blocks])
-        if 2 * sizes[is_repeated].sum() > sizes.sum():
-            is_repeated = is_repeated & (sizes == 0)
-        unique = list(compress(blocks, ~is_repeated))
-        return "\n\n".join(block.text for block in _marked_as_content(unique))
+        needed = self.min_pages, max(self.article_pages, self.article_share * len(pages))
+        shares = [arrays.row_sums(seen_on >= n, tokens.counts) / tokens.counts for n in needed]
+        own_tokens = arrays.row_sums(1 / np.maximum(seen_on, 1), tokens.counts)
+        return np.split(np.column_stack([*shares, own_tokens]), np.cumsum(blocks_per_page)[:-1])
+
+    def _main_text(self, blocks: tuple[Block, ...], repetition: np.ndarray) -> str:
+        is_repeated, is_everywhere = (repetition[:, :2] >= self.min_cover).T
+        in_article = _article(blocks, repetition[:, 2], self.use_markup)
+        sizes = in_article * [len(block.text) for block in blocks]
+        is_copy = 2 * sizes[is_everywhere].sum() > sizes.sum()
+        is_boilerplate = np.where(in_article, is_everywhere & ~is_copy, is_repeated)
+        unique = list(compress(blocks, ~is_boilerplate))
+        kept = _marked_as_content(unique) if self.use_markup else unique
+        return "\n\n".join(block.text for block in kept)
 
     def main_texts(self, sources: list[str | None]) -> list[str]:
         """Extract pages of one host. Pages with the same blocks count as one."""
         pages = [tuple(blocks_of(source or "")) for source in sources]
         distinct = list(dict.fromkeys(pages))
-        texts = dict(zip(distinct, map(self._main_text, distinct, self._is_repeated(distinct))))
+        texts = dict(zip(distinct, map(self._main_text, distinct, self._repetition(distinct))))
         return [texts[page] for page in pages]
 
 
