@@ -133,15 +133,20 @@ class MaxEntModel:
             gains[softmax.tokens] += softmax.log_gains
         return gains / np.log(10)
 
-    def count_features(self, tokens: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    def count_features(
+        self, tokens: np.ndarray, observed: np.ndarray, expected: np.ndarray
+    ) -> None:
         """Add to both feature counts. Their difference is the gradient of the log likelihood."""
         columns = np.arange(WIDTH)
         for softmax in self._softmaxes(tokens):
+            # An unpickled model has a copy of the float type, with which `add.at` is ten times
+            # slower.
+            probabilities = softmax.probabilities.ravel().view(np.float32)
             for template, rows in enumerate(softmax.rows):
                 table, firsts = (softmax.factor, template), rows * WIDTH
                 np.add.at(observed[table].ravel(), firsts + softmax.targets, np.float32(1))
                 cells = (firsts[:, None] + columns).ravel()
-                np.add.at(expected[table].ravel(), cells, softmax.probabilities.ravel())
+                np.add.at(expected[table].ravel(), cells, probabilities)
 
     def stepped(
         self, observed: np.ndarray, expected: np.ndarray, rate: float, damping: float
