@@ -12,24 +12,11 @@ from tests.llm.corpus import edited, prose, with_clashes, write_tables
 from tests.support import rows_of, setting
 from tillflow import storage
 from tillflow.llm import queries
+from tillflow.llm.__main__ import main
 from tillflow.llm.tables import SCHEMAS, read_table
 from tillflow.llm.token_shards import read_token_shards
 from tillflow.llm.tokenizer_files import tokenizer_file
 
-QUERIES = [
-    queries.language_model_scores,
-    queries.stored_token_ids,
-    queries.quality_verdicts,
-    queries.document_token_counts,
-    queries.page_texts,
-    queries.license_report,
-    queries.source_mix,
-    queries.benchmark_overlap,
-    queries.quality_scores,
-    queries.near_duplicate_classes,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     item = prose(900, 25)
@@ -60,12 +47,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (doc_id, zlib.crc32(np.array([*tokenizer.encode(text).ids, queries.END_ID], "<u4")))
         for doc_id, text in rows_of(docs.select("doc_id", "text"))
     ]
-    with setting(spark, "spark.tillflow.tokenShards", str(tmp_path / "store")):
+    with setting(spark, queries.SHARDS_PATH_SETTING, str(tmp_path / "store")):
         assert rows_of(encode(spark, docs, folder).select("doc_id", "ids_crc32")) == checksums
     assert read_token_shards(spark, str(tmp_path / "store")).count() == 60
     assert rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "ids_crc32")) == checksums
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).collect() == []
+
+
+def test_the_command_writes_a_querys_result(spark, odd_dir, tmp_path):
+    main(["license_report", "--data", odd_dir, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(written) == rows_of(queries.license_report(spark, odd_dir))

@@ -20,6 +20,7 @@ from tillflow.llm.token_shards import read_token_shards, write_token_shards
 from tillflow.llm.tokenizer_files import tokenizer_file
 
 SHARD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+SHARDS_PATH_SETTING = "spark.tillflow.tokenShards"
 COUNT_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 MIN_QUALITY_SCORE = 0.3
 
@@ -46,10 +47,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_token_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the documents' ids to `path` or a work folder, and list what the files then hold."""
+def store_token_ids(docs: DataFrame) -> DataFrame:
+    """Write the documents' token ids, and list what the files then hold.
+
+    They go to the new folder that the session names, or else to a work folder.
+    """
     spark = docs.sparkSession
-    path = path or storage.work_folder(spark, "token-shards")
+    path = spark.conf.get(SHARDS_PATH_SETTING, None) or storage.work_folder(spark, "token-shards")
     write_token_shards(docs, path, tokenizer_file(SHARD_TOKENIZER), END_ID)
     return read_token_shards(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
@@ -136,3 +140,17 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the least id among its exact and near copies."""
     classes = find_near_duplicates(read_table(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", "kept")
+
+
+QUERIES = (
+    language_model_scores,
+    stored_token_ids,
+    quality_verdicts,
+    document_token_counts,
+    page_texts,
+    license_report,
+    source_mix,
+    benchmark_overlap,
+    quality_scores,
+    near_duplicate_classes,
+)
