@@ -5,6 +5,8 @@ the last return rows with the columns of `docs`. The operators' docstrings state
 null, empty and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from tillflow.llm.expressions import spaced_words
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.near_duplicates import drop_near_duplicates
 from tillflow.llm.quality_rules import apply_quality_rules
-from tillflow.llm.queries import store_token_ids
+from tillflow.llm.queries import SHARDS_PATH_SETTING, store_token_ids
 from tillflow.llm.tables import read_table
+from tillflow.session import get_session
 
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -49,7 +52,7 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     The store goes to the new folder in `spark.tillflow.tokenShards`, or else to a work folder.
     """
-    return store_token_ids(docs, spark.conf.get("spark.tillflow.tokenShards", None))
+    return store_token_ids(docs)
 
 
 STAGES = [
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = storage.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for the shards and their index")
+    args = parser.parse_args()
+    spark = get_session("corpus pipeline")
+    spark.conf.set(SHARDS_PATH_SETTING, args.output)
+    run(spark, args.data).write.parquet(f"{args.output}/index")
+
+
+if __name__ == "__main__":
+    main()
