@@ -107,7 +107,7 @@ class NearDuplicates:
         return nodes.where(F.col("reach") >= self.threshold * F.col("size"))
 
     def _missed_links(self, crowded: DataFrame, texts: DataFrame) -> DataFrame:
-        """Find all links between different classes in `pivot, node, component`."""
+        """Link the components of `pivot, node, component` whose nodes are linked anywhere."""
         contested = lookup_join(crowded, _with_several_classes(crowded, "pivot"), ["pivot"])
         suspects = contested.select("node", "component").distinct().join(texts, "node")
         costs = texts.select("node", self._cost().alias("cost"))
@@ -131,7 +131,8 @@ class NearDuplicates:
         others = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
         tiles = F.transform(others, lambda other: F.sort_array(F.array(own, other)))
         placed = left.join(layouts, "pivot").join(texts, "node")
-        return self._links_within(placed.withColumn("tile", F.explode(tiles)))
+        placed = placed.withColumn("tile", F.explode(tiles))
+        return self._links_within(placed.withColumn("node", F.col("component")))
 
     def components(self, all_texts: DataFrame) -> DataFrame:
         """Return `node, component` for the nodes of `node, text` that have a near duplicate."""
@@ -193,11 +194,7 @@ def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
     """Unite the components that further links connect. Only those take part in the search."""
     if links.isEmpty():
         return found
-    for end in ("high", "low"):
-        links = links.join(found.withColumnRenamed("node", end), end, "left")
-        links = links.withColumn(end, F.coalesce("component", end)).drop("component")
-    links = links.select(F.greatest("high", "low"), F.least("high", "low")).toDF("high", "low")
-    united = connected_components(links.where(F.col("high") > F.col("low")))
+    united = connected_components(links)
     renamed = lookup_join(found, united.toDF("component", "united"), ["component"], "left")
     renamed = renamed.select("node", F.coalesce("united", "component").alias("component"))
     return renamed.union(united).distinct()
