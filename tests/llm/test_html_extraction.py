@@ -68,6 +68,7 @@ def test_runs_are_counted_once_per_page_and_never_across_pages(pages, run):
     ("source", "blocks"),
     [
         ("<p>a &amp;\n b&nbsp;&#233;<br>c<p><b>d</b>e", ["a & b é c", "de"]),
+        (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", ["A \ufffd"]),
         ("&lt;p&gt; 1 < 2", ["<p> 1 < 2"]),
         ("<title>t</title><script>'</p>'</script><STYLE>p{}</STYLE>a<!-- <p> -->b", ["ab"]),
         ("<p title='a>b'>a</i></div><ul><li>b<li>c</ul>d<script>open", ["a", "b", "c", "d"]),

@@ -97,6 +97,18 @@ def test_no_link_is_lost_in_a_crowd_that_fills_many_blocks(spark):
     assert rows_of(classes) == plain_classes(docs)
 
 
+def test_the_second_pass_alone_finds_every_link(spark, monkeypatch):
+    def no_links(self, members, texts, crowds):
+        return frame(spark, [], "high bigint, low bigint")
+
+    monkeypatch.setattr(NearDuplicates, "_first_links", no_links)
+    base = prose(1, 200)
+    texts = [base, base, *(edited(base, seed, seed % 7) for seed in range(20)), base[:-200]]
+    docs = list(enumerate(texts[::-1]))
+    classes = find_near_duplicates(frame(spark, docs), NearDuplicates(block_docs=1)).drop("text")
+    assert rows_of(classes) == plain_classes(docs)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(None, text), (4, text), (4, text), (6, text), (6, text)]

@@ -58,6 +58,25 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).collect() == []
 
 
+@pytest.fixture(scope="module")
+def broken_dir(spark, tmp_path_factory) -> str:
+    """Tables whose texts are deliberately corrupted with bytes that aren't UTF-8."""
+    folder = write_tables(tmp_path_factory.mktemp("broken"), labels=[(0, 1), (1, 0)], benchmark=[])
+    rows = spark.range(3).selectExpr("id", f"'{prose(1, 30)}' || string(unhex('20C3FF41')) AS text")
+    rows.selectExpr("id AS doc_id", "text", "'a' AS source").write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    rows.selectExpr("id AS page_id", "text AS url", "text AS html").write.parquet(
+        f"{folder}/pages.parquet"
+    )
+    return folder
+
+
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_invalid_utf8_loses_no_row(spark, broken_dir, query):
+    assert query(spark, broken_dir).toArrow().num_rows == 3
+
+
 def test_the_command_writes_a_querys_result(spark, odd_dir, tmp_path):
     main(["license_report", "--data", odd_dir, "--output", str(tmp_path / "out")])
     written = spark.read.parquet(str(tmp_path / "out"))

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillflow import storage
 from tillflow.llm import arrays
@@ -55,6 +56,12 @@ def limited(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
             yield batch
 
 
+def decodable(rows: DataFrame) -> DataFrame:
+    """Replace bytes that aren't UTF-8 by U+FFFD. Spark's strings may hold them, Python's not."""
+    names = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
+    return rows.withColumns({name: F.make_valid_utf8(name) for name in names})
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Batches], Batches],
@@ -63,7 +70,7 @@ def map_batches(
 ) -> DataFrame:
     """Apply `function` to each partition, given as non-empty batches of bounded size."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(limited(batches, max_bytes)), schema)
+    return decodable(rows).mapInArrow(lambda batches: function(limited(batches, max_bytes)), schema)
 
 
 def extended_schema(rows: DataFrame, kept: list[str], added: str) -> StructType:

@@ -4,7 +4,6 @@ import html
 import re
 from collections import Counter
 from enum import IntEnum
-from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
@@ -20,6 +19,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# A decimal reference. More than eight digits are out of range anyway, and thousands make `int`
+# fail.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # HTML's elements that start a new block, that have no content, and that end an open sibling.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -67,7 +70,6 @@ class _Element(NamedTuple):
     box: Box
 
 
-@lru_cache(maxsize=4096)
 def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
@@ -99,7 +101,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.zone != Zone.FURNITURE or element.box.zone == Zone.FURNITURE:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(self._pieces[-1].strip()) if self._open_tags["a"] else 0
 
     def end_block(self) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import arrays
-from tillflow.llm.batches import extended_schema, ship_library, split_words
+from tillflow.llm.batches import decodable, extended_schema, ship_library, split_words
 from tillflow.llm.html_blocks import Block, Zone, blocks_of
 from tillflow.llm.tables import lookup_table
 
@@ -168,7 +168,7 @@ def extract_main_text(
         column = pa.array(texts, shard["html"].type)
         return shard.select(["id", "url"]).append_column("text", column)
 
-    rows = pages.select(id_column, url_column, html_column).toDF("id", "url", "html")
+    rows = decodable(pages.select(id_column, url_column, html_column).toDF("id", "url", "html"))
     rows = rows.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1))
     size = F.sum(F.zeroifnull(F.octet_length("html")) + _ROW_BYTES)
     hosts = rows.groupBy(F.xxhash64("host").alias("host_hash"))
