@@ -15,14 +15,9 @@ from tillflow.operators.ordered import Fold, KeyOrder, earlier_max, running_max,
 _ORDER = ["arrived_at", "seq"]
 
 
-def idle_until(now: Column, idle: timedelta, since: str = "arrived_at") -> Column:
-    """Tell whether more than `idle` lies between the column `since` and `now`."""
-    return micros_between(F.col(since), now) > micros(idle)
-
-
 def _idle_passes(idle: timedelta) -> list[dict[str, Fold]]:
     weight, arrived_at = F.col("weight"), F.col("arrived_at")
-    wakes = F.isnull("_previous") | idle_until(arrived_at, idle, since="_previous")
+    wakes = F.isnull("_previous") | (micros_between(F.col("_previous"), arrived_at) > micros(idle))
     return [
         {"_count": running_sum(weight), "_previous": earlier_max(arrived_at)},
         {"_forgotten": running_max(F.when(wakes, F.col("_count") - weight))},

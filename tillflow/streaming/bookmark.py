@@ -13,15 +13,16 @@ from tillflow import storage
 class Bookmark:
     """A JSON value that each batch sets once, in a numbered file. Reading it needs no Spark job."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, initial: Any = None):
         self._spark = spark
         self._path = path
+        self._initial = initial
         self._files = storage.OwnFolders(spark)
 
     def get(self, before: str | None = None) -> Any:
-        """Return the value, or the one that the write `before` found. At first it is None."""
+        """Return the value, or the one that the write `before` found."""
         names = [name for name in self._names() if name.partition("-")[2] != before]
-        return self._read(names[-1]) if names else None
+        return self._read(names[-1]) if names else self._initial
 
     def set(self, write_id: str, decide: Callable[[], Any]) -> Any:
         """Save what `decide` gives and return it. A replay gets what its first attempt saved."""

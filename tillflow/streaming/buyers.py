@@ -1,14 +1,16 @@
 """What a purchase stream remembers about each buyer."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.idle import blocks_until_idle, idle_until
+from tillflow.functions.times import micros
+from tillflow.operators.idle import blocks_until_idle
 from tillflow.operators.ordered import overall_sum, running_max, running_sum, scan
 from tillflow.operators.spend import BLOCK_SIZE, full_blocks
-from tillflow.streaming.carry import latest_time, with_carried
+from tillflow.streaming.carry import is_before, latest_micros, with_carried
 from tillflow.streaming.job import Batch, Job
 
 _CARRIED_FIRST = ["is_new", "seq"]
@@ -80,6 +82,7 @@ class TimedBlockAverages:
         job.pin(block_size=size, idle=idle)
         self._idle = idle
         self._size = size
+        self._idle_before = job.bookmark("idle_before", initial=-math.inf)
         self._last_blocks = job.keyed_state(
             "last_blocks",
             "uid bigint, window_no bigint, weight bigint, amount double, arrived_at timestamp",
@@ -89,10 +92,16 @@ class TimedBlockAverages:
     def advance(self, batch: Batch) -> DataFrame:
         """Return the blocks that close. Rows without a `uid` or `amount` only move the clock."""
         arrived = batch.cache(batch.rows)
-        is_idle = idle_until(latest_time(arrived, "arrived_at"), self._idle)
+        earlier = self._idle_before.get(before=batch.id)
+        limit = self._idle_before.set(
+            batch.id,
+            lambda: max(earlier, latest_micros(arrived, "arrived_at") - micros(self._idle)),
+        )
+        was_idle, is_idle = is_before("arrived_at", earlier), is_before("arrived_at", limit)
         is_used = F.col("weight") > 0
         new = arrived.dropna(subset=["uid", "amount"]).withColumn("weight", F.lit(1))
-        overdue = self._possibly_open(batch).where(is_used & is_idle)
+        stored = self._last_blocks.read_unsettled(before=batch.id)
+        overdue = stored.where(is_used & is_idle & ~was_idle)
         buyers = new.select("uid").union(overdue.select("uid"))
         rows = batch.cache(with_carried(new, self._last_blocks.lookup(buyers, before=batch.id)))
         closed_by = F.when(F.col("weight") == self._size, "count").when(is_idle, "idle")
@@ -106,11 +115,6 @@ class TimedBlockAverages:
             "closed_by",
         )
 
-    def _possibly_open(self, batch: Batch) -> DataFrame:
-        """Leave out the blocks that were idle, and so closed, by the last stored purchase."""
-        stored = self._last_blocks.read_unsettled(before=batch.id)
-        return stored.where(~idle_until(latest_time(stored, "arrived_at"), self._idle))
-
     @staticmethod
     def _to_remember(blocks: DataFrame) -> DataFrame:
         """Keep each buyer's last block; if that is closed, only for its number."""

@@ -41,6 +41,7 @@ def long_ago(carried: DataFrame) -> DataFrame:
     return carried.withColumn("arrived_at", time_literal(_BEFORE_ALL // 2))
 
 
-def latest_time(rows: DataFrame, name: str) -> Column:
-    """Find a time column's greatest value now, and return it as a constant; null without rows."""
-    return time_literal(rows.agg(F.unix_micros(F.max(name))).first()[0])
+def latest_micros(rows: DataFrame, name: str) -> float:
+    """Find a time column's greatest value, in microseconds; minus infinity without rows."""
+    latest = rows.agg(F.unix_micros(F.max(name))).first()[0]
+    return -math.inf if latest is None else latest

@@ -48,7 +48,7 @@ class FeedClocks:
 
     def __init__(self, job: Job, waits_for_quiet_feed: bool = False):
         self._job = job
-        self._bookmark = job.bookmark("clocks")
+        self._bookmark = job.bookmark("clocks", initial=[_UNSTARTED, _UNSTARTED])
         self._lag = micros(QUIET_TIME if job.max_feed_lag is None else job.max_feed_lag)
         if job.max_feed_lag is not None:
             self._silence = 0
@@ -57,7 +57,7 @@ class FeedClocks:
 
     def advance(self, batch: Batch, rows: DataFrame) -> tuple[Clocks, Clocks]:
         """Return the clocks before and after a batch with these new rows."""
-        earlier = self._bookmark.get(before=batch.id) or [_UNSTARTED, _UNSTARTED]
+        earlier = self._bookmark.get(before=batch.id)
         before = Clocks(*(feed["clock"] for feed in earlier))
         if batch.is_last:
             return before, Clocks(math.inf, math.inf)

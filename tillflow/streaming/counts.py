@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.idle import count_since_idle, idle_until
+from tillflow.functions.times import micros
+from tillflow.operators.idle import count_since_idle
 from tillflow.operators.lines import counts_passed
 from tillflow.sinks.keyed import KeyedTable
-from tillflow.streaming.carry import latest_time, with_carried
+from tillflow.streaming.carry import is_before, latest_micros, with_carried
 from tillflow.streaming.job import Batch, Job
 
 
@@ -86,6 +87,6 @@ class ExpiringLineCounter:
         last = counts.groupBy("line").agg(
             F.max("arrived_at").alias("arrived_at"), last_count.alias("weight")
         )
-        now = latest_time(rows, "arrived_at")
-        batch.save(last.where(~idle_until(now, self._idle)), self.live, replace=True)
+        is_idle = is_before("arrived_at", latest_micros(rows, "arrived_at") - micros(self._idle))
+        batch.save(last.where(~is_idle), self.live, replace=True)
         return counts.where("is_new")

@@ -197,8 +197,8 @@ class Job:
     def keyed_state(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/state/{name}", schema, keys)
 
-    def bookmark(self, name: str) -> Bookmark:
-        return Bookmark(self.spark, f"{self.folder}/bookmarks/{name}")
+    def bookmark(self, name: str, initial: object = None) -> Bookmark:
+        return Bookmark(self.spark, f"{self.folder}/bookmarks/{name}", initial)
 
     def note(self, name: str, text: str) -> None:
         """Save a short text for later runs. The first under each name stands."""

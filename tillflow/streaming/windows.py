@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import micros
 from tillflow.operators.lateness import with_watermark
-from tillflow.streaming.carry import is_before
+from tillflow.streaming.carry import is_before, latest_micros
 from tillflow.streaming.job import Batch, Job
 
 
@@ -25,13 +25,13 @@ class OpenWindows:
     def __init__(self, job: Job, schema: str, size: timedelta, delay: timedelta = timedelta()):
         job.pin(window=size)
         self._held = job.state("open_window", schema)
-        self._first_open = job.bookmark("first_open_window")
+        self._first_open = job.bookmark("first_open_window", initial=-math.inf)
         self._size = size
         self._delay = delay
 
     def closed_earlier(self, batch: Batch) -> Column:
         """Tell whether a row's window had closed before this batch."""
-        return is_before("window_start", self._first_open_before(batch))
+        return is_before("window_start", self._first_open.get(before=batch.id))
 
     def on_time(self, batch: Batch) -> DataFrame:
         """Put the batch's rows into event-time windows, and drop the late ones, row by row."""
@@ -47,14 +47,10 @@ class OpenWindows:
         batch.save(contents.where(~is_closed), self._held, replace=True)
         return contents if batch.is_last else contents.where(is_closed)
 
-    def _first_open_before(self, batch: Batch) -> float:
-        saved = self._first_open.get(before=batch.id)
-        return -math.inf if saved is None else saved
-
     def _first_open_after(self, batch: Batch, contents: DataFrame) -> float:
-        before, size = self._first_open_before(batch), micros(self._size)
-        newest = contents.agg(F.unix_micros(F.max(self._clock_column))).first()[0]
-        if newest is None:
+        before, size = self._first_open.get(before=batch.id), micros(self._size)
+        newest = latest_micros(contents, self._clock_column)
+        if math.isinf(newest):
             return before
         watermark = newest + size if batch.is_last else newest - micros(self._delay)
         return max(before, watermark // size * size)
