@@ -68,6 +68,14 @@ def test_purchases_ship_or_expire_while_both_feeds_are_quiet(spark, job, feed):
     assert (rows_of(orders.read()), rows_of(expired.read())) == ([(1,), (2,)], [(3,)])
 
 
+def test_a_scheduled_run_ships_when_the_user_feed_brings_nothing(spark, job, feed):
+    feed("users", {"id": 1, "address": "1 Elm Row"})
+    for day in (1, 2):
+        folder = feed("purchases", {"uid": 1, "arrived_at": at(day * DAY)})
+        orders = orders_with_timeout(spark, folder, replace(job, input_complete=False))
+    assert rows_of(orders.select("purchase_seq", "address")) == [(1, "1 Elm Row"), (2, "1 Elm Row")]
+
+
 def test_rows_that_come_after_the_allowed_lag_still_pair(spark, job, feed):
     live = replace(job, input_complete=False, max_feed_lag=timedelta(milliseconds=1))
     for topic, text, time in [("purchases", PURCHASE.format("a"), 100), ("users", USER, 50)]:

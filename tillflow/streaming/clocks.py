@@ -65,7 +65,11 @@ class FeedClocks:
         return before, Clocks(*(feed["clock"] for feed in feeds))
 
     def set_alarm(self, batch: Batch, deadline: int | None = None) -> None:
-        """Ask for a batch when silence would take both clocks past all rows, or then `deadline`."""
+        """Ask for a batch when silence would take both clocks past all rows, or then `deadline`.
+
+        A scheduled run waits for that only if it has a lag or a feed brought nothing. While both
+        bring rows, the one that is behind will go on in the next run.
+        """
         if batch.is_last:
             return
         feeds = self._bookmark.get()
@@ -74,6 +78,8 @@ class FeedClocks:
             deadline = newest
         if deadline is not None:
             batch.wake_at = heard_at + deadline - newest + self._lag + 1
+            is_one_silent = any(feed["heard_at"] < heard_at for feed in feeds)
+            batch.waits_for_wake = self._job.max_feed_lag is not None or is_one_silent
 
     def _moved(self, batch: Batch, rows: DataFrame, earlier: list[dict]) -> list[dict]:
         is_purchase, time, now = F.col("is_purchase"), F.unix_micros("arrived_at"), batch.started_at

@@ -1,7 +1,5 @@
 """A streaming job's folder, settings and life cycle."""
 
-import time
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,10 +10,8 @@ from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow import storage, threads
-from tillflow.functions.times import micros
 from tillflow.operators.skew import shuffle_partitions
 from tillflow.retry import with_retries
 from tillflow.sinks.append import AppendTable
@@ -24,6 +20,7 @@ from tillflow.sinks.keyed import KeyedTable, LogTable
 from tillflow.sinks.rejects import RejectedRowError, Strict
 from tillflow.streaming.backlog import Backlog, FeedOrder
 from tillflow.streaming.bookmark import Bookmark
+from tillflow.streaming.marks import Marks, now_micros
 
 # What a stream runs with, unless the session says otherwise.
 STREAM_DEFAULTS = {
@@ -48,7 +45,6 @@ QUIET_TIME = timedelta(seconds=5)
 BATCH_ROWS_PER_PARTITION = 2_000_000
 BATCH_BYTES_PER_PARTITION = 128 * 2**20
 
-_END_MARK = "_end_of_input"
 _CANCEL_POLL_SECONDS = 1
 _settings_lock = Lock()
 
@@ -61,24 +57,22 @@ class JobCancelled(Exception):
     """Keeps Spark from saving a batch as done when a cancelled job leaves it unfinished."""
 
 
-def _now() -> int:
-    return time.time_ns() // 1_000
-
-
 @dataclass
 class Batch:
     """One micro-batch. `id` stays the same when it is replayed; `is_last` ends the input.
 
     `rows_left` counts what remains of a backlog after it. A step that holds rows back may set
-    `wake_at` to get a batch then, even without new rows. Times are microseconds since 1970.
+    `wake_at` to get a batch then, even without new rows, and `waits_for_wake` if a scheduled run
+    should stay a few seconds for that. Times are microseconds since 1970.
     """
 
     rows: DataFrame
     id: str
     is_last: bool = False
     rows_left: int = 0
-    started_at: int = field(default_factory=_now)
+    started_at: int = field(default_factory=now_micros)
     wake_at: int | None = None
+    waits_for_wake: bool = False
     _cached: list[DataFrame] = field(default_factory=list)
     _pool: ThreadPoolExecutor = field(default_factory=ThreadPoolExecutor)
     _saves: list[Future[None]] = field(default_factory=list)
@@ -269,52 +263,35 @@ class Job:
     ) -> None:
         """Run a step that holds rows back, and give it a last batch once the input is complete.
 
-        Spark never tells a stream that its input has ended. So the end is a mark in a second
-        source, which puts the last batch under the same replay guarantees as every other. Another
-        kind of mark there starts the batch that a step has asked for with `wake_at`.
-
-        A stream that is not `rate_limited` takes all that has landed in one batch. The mark then
-        travels with that batch, which saves storing rows only to release them straight away.
+        A stream that is not `rate_limited` takes all that has landed in one batch. The end then
+        travels with that batch, which saves storing rows only to release them straight away. On an
+        input that goes on, the step gets the batches that it asks for with `wake_at`.
         """
-        marks, alarm = f"{self.folder}/ends", self.bookmark("alarm")
-        storage.make_folder(self.spark, marks)
-        is_end = (F.col("value") == "end").alias(_END_MARK)
-        ends = storage.file_stream(self.spark).text(marks).select(is_end)
-        marked = stream.unionByName(ends, allowMissingColumns=True)
+        marks = Marks(self.spark, self.folder)
 
         def with_alarm(batch: Batch) -> None:
             step(batch)
-            alarm.set(batch.id, lambda: batch.wake_at)
+            marks.set_alarm(batch.id, batch.wake_at, batch.waits_for_wake)
 
         in_parts = self._in_parts(with_alarm, order)
 
-        def unmark(batch: Batch) -> None:
-            rows = batch.cache(batch.rows)
-            batch.is_last = rows.where(F.col(_END_MARK)).count() > 0
-            batch.rows = rows.where(F.col(_END_MARK).isNull()).drop(_END_MARK)
+        def unmarked(batch: Batch) -> None:
+            batch.rows, batch.is_last = marks.taken_from(batch.cache(batch.rows))
             in_parts(batch)
 
-        def wake(within: timedelta = timedelta()) -> bool:
-            due = alarm.get()
-            if due is None or due > _now() + micros(within):
-                return False
-            time.sleep(max(due - _now(), 0) / 1e6)
-            storage.write_note(self.spark, f"{marks}/{due}", "wake")
-            return True
-
-        run = partial(self._run_with_restarts, marked, unmark, "append")
+        run = partial(self._run_with_restarts, marks.added_to(stream), unmarked, "append")
         if self.follow:
-            run(while_running=wake)
+            run(while_running=marks.wake)
         elif self.input_complete:
             if rate_limited:
                 run()
             if not self._cancelled.is_set():
-                storage.write_note(self.spark, f"{marks}/{uuid.uuid4().hex}", "end")
+                marks.end()
                 run()
         else:
-            wake()
+            marks.wake()
             run()
-            if self.max_feed_lag is not None and wake(within=QUIET_TIME):
+            if marks.wake(patience=QUIET_TIME):
                 run()
 
     def _in_parts(self, step: Step, order: FeedOrder | None) -> Step:
