@@ -49,6 +49,11 @@ def _holds(rule: Rule, values):
     return reduce(and_, (condition.holds(values) for condition in rule))
 
 
+def _simplified(path: Rule) -> Rule:
+    """Of a tree path's bounds on one side of a statistic, keep the last, which is the tightest."""
+    return tuple(sorted({(step.statistic, step.is_above): step for step in path}.values()))
+
+
 @dataclass(frozen=True)
 class RuleEnsemble:
     """The log odds of good quality are `intercept` plus the weights of the rules that hold."""
@@ -127,7 +132,7 @@ def _tree_paths(values: dict, labels: np.ndarray, fitting: RuleFitting) -> Itera
                 continue
             for side in (Condition(name, False, cut), Condition(name, True, cut)):
                 nodes.append(((*path, side), inside & side.holds(values)))
-                yield tuple(sorted((*path, side)))
+                yield _simplified((*path, side))
 
 
 def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
