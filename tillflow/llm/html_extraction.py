@@ -23,7 +23,6 @@ from tillflow.llm.html_blocks import Block, Zone, blocks_of
 from tillflow.llm.tables import lookup_table
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_ROW_BYTES = 256
 _MAX_LINK_SHARE = 0.8
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
@@ -99,8 +98,9 @@ class Boilerplate:
     of the pages, and `article_pages` at least, and such blocks must be the lesser part of it.
     Without `use_markup`, what a page says about its own parts is ignored.
 
-    A host is hashed into shards of about `shard_bytes`, each with its own suffix array. A shard is
-    a random sample of the host, so it shows the same template, and every page is in one.
+    A host is hashed into shards of about `shard_pages`, or fewer if they would exceed
+    `shard_bytes`, each with its own suffix array. A shard is a random sample of the host, so it
+    shows the same template, and every page is in one.
     """
 
     min_run: int = 8
@@ -109,7 +109,8 @@ class Boilerplate:
     article_share: float = 0.9
     article_pages: int = 5
     use_markup: bool = True
-    shard_bytes: int = 2 * 2**20
+    shard_pages: int = 200
+    shard_bytes: int = 16 * 2**20
 
     def _repetition(self, pages: list[tuple[Block, ...]]) -> list[np.ndarray]:
         """Give each block of distinct pages three figures, as a row of its page's array.
@@ -170,9 +171,9 @@ def extract_main_text(
 
     rows = decodable(pages.select(id_column, url_column, html_column).toDF("id", "url", "html"))
     rows = rows.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1))
-    size = F.sum(F.zeroifnull(F.octet_length("html")) + _ROW_BYTES)
-    hosts = rows.groupBy(F.xxhash64("host").alias("host_hash"))
-    hosts = hosts.agg(F.ceil(size / boilerplate.shard_bytes).alias("shards"))
+    by_size = F.sum(F.octet_length("html")) / boilerplate.shard_bytes
+    needed = F.ceil(F.greatest(by_size, F.count("*") / boilerplate.shard_pages))
+    hosts = rows.groupBy(F.xxhash64("host").alias("host_hash")).agg(needed.alias("shards"))
     large_hosts = lookup_table(hosts.where(F.col("shards") > 1), "large-hosts")
 
     shard = F.pmod(F.xxhash64("id", "url"), F.coalesce("shards", F.lit(1)))
