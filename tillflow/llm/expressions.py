@@ -1,11 +1,12 @@
 """Column expressions over the words of a text."""
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.text import ascii_lower
+
 # A run of anything but ASCII characters that are no letter or digit. Java looks single characters
 # up in a table but tests ranges one after another, so the class lists them all.
 _PLAIN_WORD = "[^{}]+".format("".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()))
@@ -27,8 +28,7 @@ def spaced_words(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """Lower-case A to Z, and split at every ASCII character that is no letter or digit."""
-    lowered = F.translate(or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_PLAIN_WORD), 0)
+    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_PLAIN_WORD), 0)
 
 
 def plain_word_count(text: Column) -> Column:
