@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow import storage
 from tillflow.llm.expressions import gram_hash, let, plain_word_count, plain_words, window_starts
 from tillflow.llm.tables import row_key, unused_name, without
-from tillflow.operators.skew import possible_matches, skew_join
+from tillflow.operators.skew import lookup_join, possible_matches
 
 # A mark is a k-gram's hash in the upper half of a long, and its position in the lower half. The
 # least mark of a window is thus its fingerprint, and the leftmost on ties.
@@ -61,27 +61,31 @@ class Winnowing:
         marks = F.transform(window_starts(words, gram), mark)
         return marks if gram == width else let(marks, minima)
 
+    def _row_marks(self, widths: list[int]) -> Column:
+        """Return the window marks of a row's `words` for its own `width`, one of `widths`."""
+        words, width = F.col("words"), F.col("width")
+        return F.coalesce(*(F.when(width == w, self.window_marks(words, w)) for w in widths))
+
     def _item_windows(self, items: DataFrame, widths: list[int]) -> DataFrame:
+        """Give one row per distinct window, so that one which many items share makes no pairs."""
         words, width = F.col("words"), F.col("width")
-        marks = F.coalesce(*(F.when(width == w, self.window_marks(words, w)) for w in widths))
         windows = F.transform(
-            marks,
+            self._row_marks(widths),
             lambda mark, start: F.struct(
                 _fingerprint(mark).alias("fingerprint"),
                 _window_text(words, start, width).alias("window"),
             ),
         )
-        return items.select("item_id", F.inline(windows)).distinct()
+        grouped = items.select("item_id", F.inline(windows)).groupBy("fingerprint", "window")
+        return grouped.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     def _fingerprints(self, texts: DataFrame, widths: list[int]) -> DataFrame:
         """Give a row per fingerprint. Generated code passes `words` along without copying them."""
-        words, width = F.col("words"), F.col("width")
-        marks = F.coalesce(*(F.when(width == w, self.window_marks(words, w)) for w in widths))
         # An inner explode would add a filter that computes all marks a second time.
         return (
             texts.select("key", plain_words(F.col("text")).alias("words"))
             .select("*", F.explode(F.lit(widths)).alias("width"))
-            .withColumn("marks", F.array_distinct(marks))
+            .withColumn("marks", F.array_distinct(self._row_marks(widths)))
             .select("key", "words", "width", F.explode_outer("marks").alias("mark"))
             .withColumn("fingerprint", _fingerprint(F.col("mark")))
         )
@@ -105,7 +109,7 @@ class Winnowing:
         return surroundings.select("key", "fingerprint", "width", F.inline(windows))
 
     def occurrences(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Return `key, start, width, item_id` for each place of an item's window in `key, text`."""
+        """Return `key, start, width, item_ids` for each place of a window in `key, text`."""
         items = benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
         items = items.withColumn("width", F.least(F.size("words"), F.lit(self.window)))
         short = items.where(F.col("width").between(1, self.window - 1)).select("width").distinct()
@@ -114,8 +118,12 @@ class Winnowing:
         wanted = storage.materialize(self._item_windows(items, widths), "benchmark-windows")
         hits = possible_matches(self._fingerprints(texts, widths), wanted.select("fingerprint"))
         candidates = storage.materialize(self._extended(hits), "candidate-windows")
-        matches = skew_join(candidates, wanted, ["fingerprint", "window"])
-        return matches.select("key", "start", "width", "item_id")
+        matches = lookup_join(candidates, wanted, ["fingerprint", "window"])
+        return matches.select("key", "start", "width", "item_ids")
+
+
+def _union(sets: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(sets)))
 
 
 def _spans(positions: Column) -> Column:
@@ -150,8 +158,7 @@ def find_contamination(
     windows = F.collect_set(F.struct("start", "width"))
     covered = F.transform(windows, lambda w: F.sequence(w["start"], w["start"] + w["width"] - 1))
     hits = found.groupBy("key").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        _union(covered).alias("positions"), _union(F.collect_set("item_ids")).alias("item_ids")
     )
 
     key, name = unused_name(docs, "key"), unused_name(docs, "hit")
