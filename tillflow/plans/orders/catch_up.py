@@ -10,14 +10,13 @@ from tillflow import storage
 from tillflow.plans.orders.service import (
     AverageBranch,
     OrderBranch,
-    archived_messages,
     averages_table,
     folder_orders,
     serve,
 )
 from tillflow.records import PURCHASE, USER
 from tillflow.sinks.keyed import KeyedTable
-from tillflow.sources.tables import read_archived_topics
+from tillflow.sources.tables import read_archived_topics, stream_archived_topics
 from tillflow.streaming.job import Batch, Job
 
 BATCHES = 5
@@ -35,7 +34,7 @@ class Progress:
 
     def __init__(self, job: Job, orders: OrderBranch, averages: KeyedTable):
         self.table = job.table("progress", PROGRESS_SCHEMA)
-        self._latest = job.bookmark("progress")
+        self._latest = job.bookmark("progress", initial={"batch_no": 0, "orders": 0})
         self._orders = orders.orders
         self._averages = averages
 
@@ -47,7 +46,7 @@ class Progress:
         return row["batch_no"]
 
     def _measure(self, batch: Batch) -> dict:
-        before = self._latest.get(before=batch.id) or {"batch_no": 0, "orders": 0}
+        before = self._latest.get(before=batch.id)
 
         def offset(name: str) -> Column:
             taken = F.max(F.when(F.col("topic") == _OFFSET_TOPICS[name], F.col("seq")))
@@ -95,6 +94,6 @@ def order_backlog_catch_up(
         return json.dumps(dict.fromkeys(_OFFSET_TOPICS.values(), 1) | sizes)
 
     sizes = json.loads(Job(spark, folder).remember("batch_rows", batch_rows))
-    messages = archived_messages(spark, data_dir)
+    messages = stream_archived_topics(spark, data_dir, *_OFFSET_TOPICS.values())
     catch_up(Job(spark, folder, batch_rows=sizes), messages, pause_after)
     return catch_up(Job(spark, folder, batch_rows=sizes), messages)
