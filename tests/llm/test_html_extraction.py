@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import edited, frame, prose, stored_rows, with_clashes
-from tests.support import rows_of, sample_dir
+from tests.support import rows_of, sample_dir, setting
 from tillflow.llm.html_blocks import blocks_of
 from tillflow.llm.html_extraction import (
     Boilerplate,
@@ -123,6 +123,13 @@ def test_a_large_host_is_split_into_shards_and_hosts_are_kept_apart(spark):
     assert BANNER in texts[200]
 
 
+def test_a_shard_full_of_repeated_rows_is_taken_in_pieces(spark):
+    pages = frame(spark, [(1, "//a.test", article_page("article", "a"))] * 100, PAGES)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        texts = rows_of(extract_main_text(pages, Boilerplate(shard_bytes=1_000)))
+    assert texts == [(1, "//a.test", "a")] * 100
+
+
 def test_the_query_returns_each_samples_article(spark):
     expected = []
     for page_id, url, source in stored_rows(

@@ -19,8 +19,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
-# A decimal reference. More than eight digits are out of range anyway, and thousands make `int`
-# fail.
+# A character number of over eight digits is out of range anyway, and thousands make `int` fail.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML's elements that start a new block, that have no content, and that end an open sibling.

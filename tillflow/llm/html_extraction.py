@@ -9,6 +9,7 @@ one page. So markup is then consulted on the blocks that are left.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import arrays
-from tillflow.llm.batches import decodable, extended_schema, ship_library, split_words
+from tillflow.llm.batches import Batches, decodable, extended_schema, ship_library, split_words
 from tillflow.llm.html_blocks import Block, Zone, blocks_of
 from tillflow.llm.tables import lookup_table
 
@@ -147,6 +148,17 @@ class Boilerplate:
         return [texts[page] for page in pages]
 
 
+def _gathered(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
+    """Join a shard's batches. Only one that repeated rows have swollen takes several tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(earlier.nbytes for earlier in held) > max_bytes:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    yield pa.Table.from_batches(held)
+
+
 def extract_main_text(
     pages: DataFrame,
     boilerplate: Boilerplate = Boilerplate(),
@@ -162,12 +174,13 @@ def extract_main_text(
     boilerplate. An empty table stays empty.
     """
 
-    def extract(shard: pa.Table) -> pa.Table:
-        sources = shard["html"].to_pylist()
-        groups = [sources] if shard["host"][0].as_py() else [[source] for source in sources]
-        texts = [text for group in groups for text in boilerplate.main_texts(group)]
-        column = pa.array(texts, shard["html"].type)
-        return shard.select(["id", "url"]).append_column("text", column)
+    def extract(batches: Batches) -> Batches:
+        for shard in _gathered(batches, 2 * boilerplate.shard_bytes):
+            sources = shard["html"].to_pylist()
+            groups = [sources] if shard["host"][0].as_py() else [[source] for source in sources]
+            texts = [text for group in groups for text in boilerplate.main_texts(group)]
+            column = pa.array(texts, shard["html"].type)
+            yield from shard.select(["id", "url"]).append_column("text", column).to_batches()
 
     rows = decodable(pages.select(id_column, url_column, html_column).toDF("id", "url", "html"))
     rows = rows.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1))
@@ -176,7 +189,7 @@ def extract_main_text(
     hosts = rows.groupBy(F.xxhash64("host").alias("host_hash")).agg(needed.alias("shards"))
     large_hosts = lookup_table(hosts.where(F.col("shards") > 1), "large-hosts")
 
-    shard = F.pmod(F.xxhash64("id", "url"), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1)))
     dealt = rows.join(large_hosts, F.xxhash64("host") == F.col("host_hash"), "left")
     shards = dealt.select(*rows.columns, shard.alias("shard")).groupBy("host", "shard")
     ship_library(pages.sparkSession)
