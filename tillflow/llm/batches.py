@@ -1,6 +1,8 @@
 """Running numpy code on the Arrow batches of a DataFrame."""
 
+import ctypes
 import io
+import platform
 import posixpath
 import weakref
 import zipfile
@@ -21,7 +23,10 @@ from tillflow.llm import arrays
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take a multiple of a batch's size, so this bounds the memory of a task.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
+
+# Spark sends up to 64 MB at once, and both it and the Python worker keep buffers of that size.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
 
 _contexts_with_library: weakref.WeakSet = weakref.WeakSet()
 
@@ -62,15 +67,33 @@ def decodable(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.make_valid_utf8(name) for name in names})
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators keep it, and workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Batches], Batches],
     schema: StructType | str,
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply `function` to each partition, given as non-empty batches of bounded size."""
-    ship_library(rows.sparkSession)
-    return decodable(rows).mapInArrow(lambda batches: function(limited(batches, max_bytes)), schema)
+    """Apply `function` to each partition, given as non-empty batches of bounded size.
+
+    This also limits the session's Arrow transfers, unless it has a limit of its own.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(limited(batches, max_bytes))
+        release_memory()
+
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return decodable(rows).mapInArrow(run, schema)
 
 
 def extended_schema(rows: DataFrame, kept: list[str], added: str) -> StructType:

@@ -35,7 +35,7 @@ _WORD_PRE_TOKENIZERS = [
 # An entry is 32 bytes: a word of up to 15 bytes, its length, its number of ids, and up to 7 ids.
 _MAX_WORD_BYTES, _MAX_WORD_IDS = 15, 7
 _ENTRY_FIELDS, _COUNT_FIELD, _FIRST_ID_FIELD = 16, 8, 9
-_TABLE_BITS = 21
+_TABLE_BITS = 20
 
 _LOW_MASKS = np.array([2 ** (8 * min(size, 8)) - 1 for size in range(17)], np.uint64)
 _HIGH_MASKS = np.array([2 ** (8 * min(max(size - 8, 0), 7)) - 1 for size in range(17)], np.uint64)

@@ -21,8 +21,8 @@ from tillflow.llm.batches import Batches, Words, extended_schema, map_batches, s
 from tillflow.llm.maxent_model import END, MaxEntModel, Vocabulary
 from tillflow.operators.skew import lookup_join, shuffle_partitions
 
-# Words are looked up once per batch, so larger batches mean fewer lookups.
-_BATCH_BYTES = 8 * 2**20
+# Words are looked up once per batch, so larger batches mean fewer lookups but more memory.
+_BATCH_BYTES = 4 * 2**20
 
 # A task's gradient has the size of the model, so it should be worth many tokens.
 _TOKENS_PER_TASK = 2**22
@@ -100,12 +100,15 @@ def _feature_counts(texts: DataFrame, model: MaxEntModel) -> np.ndarray:
     shape, schema = (2, *model.weights.shape), "slice bigint, values binary"
 
     def count(batches: Batches) -> Batches:
-        vocabulary, totals = shared.value.vocabulary, np.zeros(shape, np.float32)
+        vocabulary = shared.value.vocabulary
+        totals, counts = np.zeros((2, *shape), np.float32)
         for batch in batches:
-            words, counts = _words(batch), np.zeros(shape, np.float32)
+            words = _words(batch)
             numbers = vocabulary.numbers_of(words.distinct)[words.codes]
             shared.value.count_features(vocabulary.with_ends(numbers, words.counts), *counts)
+            # Added one by one to a large total, single tokens would be rounded away.
             totals += counts
+            counts.fill(0)
         for start in range(0, totals.size, _SLICE_VALUES):
             values = totals.ravel()[start : start + _SLICE_VALUES]
             if values.any():
