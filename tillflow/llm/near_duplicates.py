@@ -143,7 +143,7 @@ class NearDuplicates:
 
         costs = members.join(texts.select("node", self._cost().alias("cost")), "node")
         crowds = costs.groupBy("pivot").agg(F.ceil(F.sum("cost")).alias("blocks"))
-        crowds = lookup_table(crowds.where(F.col("blocks") > 1), "crowds")
+        crowds = storage.materialize(crowds.where(F.col("blocks") > 1), "crowds")
         copies = links_through(sketches, "node", ["digest"])
         found = connected_components(copies.union(self._first_links(members, texts, crowds)))
         if crowds.isEmpty():
