@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward
 from tests.support import assert_same, deliver, lines_in, run_sql, write_lines
 from tillflow.plans.catalog import all_queries, sql_of
 from tillflow.plans.orders.catch_up import order_backlog_catch_up
@@ -65,6 +66,24 @@ def test_cutting_a_backlog_changes_no_result(spark, job, awkward_dir, name):
     assert list(Path(job.folder, "output").glob("*/*-000002"))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("current_users", "users"),
+        ("dead_letters", "topic_messages"),
+        ("purchase_sessions", "purchases"),
+        ("top_lines_per_window", "name_lines"),
+    ],
+)
+def test_jobs_without_an_order_take_interleaved_files_one_by_one(spark, job, tmp_path, name, table):
+    query, rows = all_queries()[name], awkward.tables()[table]
+    for start in (1, 0):
+        deliver(tmp_path, table, rows[start::2])
+    result = query(spark, str(tmp_path), replace(job, batch_bytes=1))
+    assert_same(result, run_sql(sql_of(query), tmp_path))
+    assert Path(job.folder, "progress", "commits", "1").exists()
+
+
 def test_the_service_catches_up_without_redoing_a_batch(spark, job, awkward_dir, caplog):
     with caplog.at_level("INFO", "tillflow.streaming.timing"):
         progress = order_backlog_catch_up(spark, awkward_dir, job.folder, pause_after=4)

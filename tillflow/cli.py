@@ -173,20 +173,24 @@ def windowed_count(spark: SparkSession, args: Arguments) -> None:
 
 def rewrite_topic(spark: SparkSession, args: Arguments) -> None:
     """Mark a topic's messages as processed and publish them to another."""
-    messages = stream_topics(spark, args.broker, args.source)
+    job = _job(spark, args)
+    messages = stream_topics(spark, args.broker, args.source, max_bytes=job.max_bytes)
     target = open_topic(spark, args.broker, args.target)
-    topics.rewrite_messages(_job(spark, args), messages, target)
+    topics.rewrite_messages(job, messages, target)
 
 
 def archive_topic(spark: SparkSession, args: Arguments) -> None:
     """Append a topic to a typed table in the job folder."""
-    messages = stream_topics(spark, args.broker, args.topic)
-    topics.archive_messages(_job(spark, args), messages, LAYOUTS[args.topic])
+    job = _job(spark, args)
+    messages = stream_topics(spark, args.broker, args.topic, max_bytes=job.max_bytes)
+    topics.archive_messages(job, messages, LAYOUTS[args.topic])
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
     """Append the messages that can't be decoded to a table in the job folder."""
-    topics.quarantine_messages(_job(spark, args), stream_topics(spark, args.broker, *LAYOUTS))
+    job = _job(spark, args)
+    messages = stream_topics(spark, args.broker, *LAYOUTS, max_bytes=job.max_bytes)
+    topics.quarantine_messages(job, messages)
 
 
 def load_users(spark: SparkSession, args: Arguments) -> None:

@@ -13,7 +13,7 @@ def current_users(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     """Keep a table with each account's latest record. An older row never replaces a newer one."""
     job = job or Job.one_off(spark)
     table = job.keyed_table("users", f"{USER.schema}, seq bigint", ["id"])
-    users = stream_table(spark, data_dir, "users").drop("arrived_at")
+    users = stream_table(spark, data_dir, "users", job.max_bytes).drop("arrived_at")
     job.run_aggregation(latest_records(users), into(table), "update")
     return table.read()
 

@@ -88,20 +88,23 @@ def topic_rewrite(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     """Mark every message of topic `test` as processed, and publish it to `test-out`."""
     job = job or Job.one_off(spark)
     topic = FolderTopic(spark, job.output_path("topics"), REWRITE_TO)
-    rewrite_messages(job, stream_archived_topics(spark, data_dir, REWRITE_FROM), topic)
+    messages = stream_archived_topics(spark, data_dir, REWRITE_FROM, max_bytes=job.max_bytes)
+    rewrite_messages(job, messages, topic)
     return message_text(topic.read()).select("message")
 
 
 def decode_users(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Archive the users topic as a typed table."""
-    messages = stream_archived_topics(spark, data_dir, USER.topic)
-    return archive_messages(job or Job.one_off(spark), messages, USER)
+    job = job or Job.one_off(spark)
+    messages = stream_archived_topics(spark, data_dir, USER.topic, max_bytes=job.max_bytes)
+    return archive_messages(job, messages, USER)
 
 
 def decode_purchases(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Archive the purchases topic as a typed table."""
-    messages = stream_archived_topics(spark, data_dir, PURCHASE.topic)
-    return archive_messages(job or Job.one_off(spark), messages, PURCHASE)
+    job = job or Job.one_off(spark)
+    messages = stream_archived_topics(spark, data_dir, PURCHASE.topic, max_bytes=job.max_bytes)
+    return archive_messages(job, messages, PURCHASE)
 
 
 def decode_transport_orders(
@@ -138,8 +141,9 @@ def encode_purchases(
 
 def dead_letters(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Quarantine every user, purchase and order message that can't be decoded, with the reason."""
-    messages = stream_archived_topics(spark, data_dir, *LAYOUTS)
-    quarantined = quarantine_messages(job or Job.one_off(spark), messages)
+    job = job or Job.one_off(spark)
+    messages = stream_archived_topics(spark, data_dir, *LAYOUTS, max_bytes=job.max_bytes)
+    quarantined = quarantine_messages(job, messages)
     size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return quarantined.select("topic", "seq", "reason", size)
 
@@ -151,7 +155,8 @@ def recovered_purchases(spark: SparkSession, data_dir: str, job: Job | None = No
     """
     job = job or Job.one_off(spark)
     table = job.table("recovered", f"seq bigint, {PURCHASE.schema}")
-    failed = rejected(decode(stream_archived_topics(spark, data_dir, PURCHASE.topic), PURCHASE))
+    messages = stream_archived_topics(spark, data_dir, PURCHASE.topic, max_bytes=job.max_bytes)
+    failed = rejected(decode(messages, PURCHASE))
     job.run(realign_purchases(failed.select("seq", "payload")), into(table))
     return table.read()
 
@@ -187,7 +192,7 @@ def topic_traffic(spark: SparkSession, data_dir: str, job: Job | None = None) ->
     job = job or Job.one_off(spark)
     hour = window_start(F.col("arrived_at"), timedelta(hours=1)).alias("hour_start")
     traffic = (
-        stream_table(spark, data_dir, "topic_messages")
+        stream_table(spark, data_dir, "topic_messages", job.max_bytes)
         .groupBy("topic", hour)
         .agg(
             F.count("*").alias("messages"),

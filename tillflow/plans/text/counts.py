@@ -113,8 +113,9 @@ def approx_frequent_lines(spark: SparkSession, data_dir: str, job: Job | None =
     # More than can reach the share, even with every count overestimated.
     candidates = F.lit(int(2 / FREQUENT_SHARE))
     top = F.call_function("approx_top_k", "line", candidates, F.lit(SKETCH_LINES))
+    lines = stream_table(spark, data_dir, "name_lines", job.max_bytes)
     # One task merges the sketches of all others, so their number must not grow with the input.
-    lines = stream_table(spark, data_dir, "name_lines").coalesce(shuffle_partitions(spark))
+    lines = lines.coalesce(shuffle_partitions(spark))
     summary = lines.agg(F.count("*").alias("lines"), top.alias("top"))
 
     def step(batch: Batch) -> None:

@@ -43,10 +43,10 @@ class AppendTable:
         reader = self._spark.read.schema(self._empty.schema)
         return reader.parquet(batch_folder(self.path, write_id))
 
-    def stream(self) -> DataFrame:
-        """Follow the table. A batch never holds part of a write."""
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """Follow the table. Without `max_bytes`, a batch never holds part of a write."""
         storage.make_folder(self._spark, self.path)
-        reader = storage.file_stream(self._spark).schema(self._empty.schema)
+        reader = storage.file_stream(self._spark, max_bytes).schema(self._empty.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 

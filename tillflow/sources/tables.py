@@ -41,5 +41,8 @@ def read_archived_topics(spark: SparkSession, data_dir: str, *topics: str) -> Da
     return read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*topics))
 
 
-def stream_archived_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*topics))
+def stream_archived_topics(
+    spark: SparkSession, data_dir: str, *topics: str, max_bytes: int | None = None
+) -> DataFrame:
+    messages = stream_table(spark, data_dir, "topic_messages", max_bytes)
+    return messages.where(F.col("topic").isin(*topics))

@@ -28,8 +28,8 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def stream(self) -> DataFrame:
-        return self._table.stream()
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        return self._table.stream(max_bytes)
 
     def write(self, rows: DataFrame, write_id: str) -> None:
         """Publish without a shuffle: the order is carried by the offsets, not by the files."""
@@ -87,7 +87,8 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self._spark.read)
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """Follow the topic. Not `max_bytes` but `maxOffsetsPerTrigger` limits its batches."""
         return self._load(self._spark.readStream)
 
     def write(self, rows: DataFrame, write_id: str) -> None:
@@ -136,6 +137,9 @@ def open_topic(spark: SparkSession, broker: str, name: str) -> Topic:
     return KafkaTopic(spark, address.netloc, name, partitions, options)
 
 
-def stream_topics(spark: SparkSession, broker: str, *names: str) -> DataFrame:
-    """Read several topics of a broker as one stream."""
-    return reduce(DataFrame.union, (open_topic(spark, broker, name).stream() for name in names))
+def stream_topics(
+    spark: SparkSession, broker: str, *names: str, max_bytes: int | None = None
+) -> DataFrame:
+    """Read several topics as one stream. With `max_bytes`, batches may be out of order."""
+    streams = (open_topic(spark, broker, name).stream(max_bytes) for name in names)
+    return reduce(DataFrame.union, streams)
