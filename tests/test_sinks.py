@@ -90,11 +90,11 @@ def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
         found = table.lookup(spark.range(0, 2_000_000, 100_000).selectExpr("int(id) AS uid"))
         assert sorted(row.uid for row in found.collect()) == list(range(0, 2_000_000, 100_000))
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert "EqualTo(_bucket," in scan.metadata().apply("PushedFilters")
+    assert "In(_bucket," in scan.metadata().apply("PushedFilters")
     assert scan.metrics().apply("numOutputRows").value() <= 0.05 * 2_000_000
 
 
-@pytest.mark.parametrize("keys", [0, 300, 6_000])
+@pytest.mark.parametrize("keys", [0, 300, 500, 6_000])
 def test_lookups_of_any_size_find_all_their_rows(spark, tmp_path, keys):
     table = KeyedTable(spark, str(tmp_path), AVERAGES, ["uid"])
     table.write(spark.range(10_000).toDF("uid"), "a")

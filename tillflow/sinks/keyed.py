@@ -26,12 +26,16 @@ FOLD_EVERY = 8
 
 BUCKETS = 2**20
 
-# Parquet tests single values against every page, but a list only against whole row groups. A lookup
-# with even more buckets would touch most of those anyway, and reads the whole table.
-MAX_SINGLE_BUCKETS = 200
-MAX_LISTED_BUCKETS = 5_000
-
-_FILE_LAYOUT = {"parquet.block.size": str(16 * 2**20), "parquet.page.row.count.limit": "2000"}
+# Parquet skips pages only for lists up to the length in this setting, which it nests that deeply. A
+# lookup with more buckets would touch a good part of the pages anyway, and reads the whole table.
+_LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+MAX_LISTED_BUCKETS = 500
+
+_FILE_LAYOUT = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.row.count.limit": "2000",
+    "parquet.enable.dictionary#_bucket": "false",
+}
 _FOLDER_NAME = re.compile(r"\d{10}-\d{10}-.+")
 
 
@@ -145,13 +149,13 @@ class LogTable:
 
     def _in_buckets_of(self, wanted: DataFrame) -> Column:
         found = wanted.select(self._bucket()).distinct().take(MAX_LISTED_BUCKETS + 1)
-        buckets = [str(bucket) for (bucket,) in found]
-        if len(buckets) > MAX_LISTED_BUCKETS:
-            return F.lit(True)
-        if len(buckets) > MAX_SINGLE_BUCKETS:
-            buckets = [", ".join(buckets)]
+        if not found or len(found) > MAX_LISTED_BUCKETS:
+            return F.lit(bool(found))
+        if self._spark.conf.get(_LIST_LENGTH_SETTING, None) is None:
+            self._spark.conf.set(_LIST_LENGTH_SETTING, MAX_LISTED_BUCKETS)
+        buckets = ", ".join(str(bucket) for (bucket,) in found)
         # Rows that were stored without a bucket may belong to any.
-        return F.expr(" OR ".join(["_bucket IS NULL", *(f"_bucket IN ({b})" for b in buckets)]))
+        return F.expr(f"_bucket IN ({buckets}) OR _bucket IS NULL")
 
     def _numbered(self, rows: DataFrame, write: _Write) -> DataFrame:
         placed = rows.withColumns({"_write": F.lit(write.last), "_bucket": self._bucket()})
