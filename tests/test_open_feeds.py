@@ -14,6 +14,7 @@ from tillflow.plans.ingest.csv_files import load_purchase_files, load_user_files
 from tillflow.plans.orders.deployment import Shop
 from tillflow.plans.orders.service import order_service_first_pair
 from tillflow.plans.orders.shipping import orders_with_timeout
+from tillflow.streaming import clocks
 from tillflow.streaming.job import Job
 
 DAY = 86_400
@@ -76,6 +77,13 @@ def test_a_scheduled_run_ships_when_the_user_feed_brings_nothing(spark, job, fee
     assert rows_of(orders.select("purchase_seq", "address")) == [(1, "1 Elm Row"), (2, "1 Elm Row")]
 
 
+def test_a_slow_batch_does_not_make_its_feeds_look_quiet(spark, job, feed, monkeypatch):
+    monkeypatch.setattr(clocks, "QUIET_TIME", timedelta(milliseconds=1))
+    feed("users", {"id": 1, "address": "1 Elm Row"})
+    folder = feed("purchases", {"uid": 1, "arrived_at": at(DAY)})
+    assert orders_with_timeout(spark, folder, replace(job, input_complete=False)).isEmpty()
+
+
 def test_rows_that_come_after_the_allowed_lag_still_pair(spark, job, feed):
     live = replace(job, input_complete=False, max_feed_lag=timedelta(milliseconds=1))
     for topic, text, time in [("purchases", PURCHASE.format("a"), 100), ("users", USER, 50)]:

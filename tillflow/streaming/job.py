@@ -291,7 +291,8 @@ class Job:
         else:
             marks.wake()
             run()
-            if marks.wake(patience=QUIET_TIME):
+            if marks.wait_for_alarm(QUIET_TIME):
+                marks.wake()
                 run()
 
     def _in_parts(self, step: Step, order: FeedOrder | None) -> Step:

@@ -46,11 +46,16 @@ class Marks:
     def set_alarm(self, batch_id: str, due: int | None, is_worth_waiting: bool) -> None:
         self._alarm.set(batch_id, lambda: (due, is_worth_waiting))
 
-    def wake(self, patience: timedelta = timedelta()) -> bool:
-        """Start a batch if the alarm is due, or is worth waiting for and due within `patience`."""
+    def wake(self) -> None:
+        """Start a batch if the alarm is due."""
+        due, _ = self._alarm.get()
+        if due is not None and due <= now_micros():
+            storage.write_note(self._spark, f"{self._folder}/{due}", "wake")
+
+    def wait_for_alarm(self, patience: timedelta) -> bool:
+        """Wait until the alarm is due, if it is worth that and `patience` suffices."""
         due, is_worth_waiting = self._alarm.get()
-        if due is None or due > now_micros() + (micros(patience) if is_worth_waiting else 0):
+        if due is None or not is_worth_waiting or due > now_micros() + micros(patience):
             return False
         time.sleep(max(due - now_micros(), 0) / 1e6)
-        storage.write_note(self._spark, f"{self._folder}/{due}", "wake")
         return True
