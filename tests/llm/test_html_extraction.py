@@ -123,6 +123,30 @@ def test_a_large_host_is_split_into_shards_and_hosts_are_kept_apart(spark):
     assert BANNER in texts[200]
 
 
+@pytest.mark.parametrize("limit", [{"shard_pages": 1}, {"shard_bytes": 20_000}, {}], ids=str)
+def test_a_block_on_two_pages_of_a_large_host_goes_at_any_shard_size(spark, limit):
+    rows = [
+        (n, f"//big.test/{n}", f"{unmarked_page(2_000 + n)}<div>{prose(5_000 + n % 225, 12)}</div>")
+        for n in range(450)
+    ]
+    texts = rows_of(extract_main_text(frame(spark, rows, PAGES), Boilerplate(**limit)))
+    assert [text for *_, text in texts] == ["\n\n".join(paragraphs(2_000 + n)) for n in range(450)]
+
+
+def test_shards_give_the_texts_of_one_suffix_array_per_host(spark):
+    rows = stored_rows(sample_dir("sf0.01"), "pages", "page_id", "url", "html")
+    for n in range(20):
+        source = article_page("div", NOTICE, *paragraphs(n), *[prose(903, 20)] * (n % 2))
+        rows += [(n, f"//quotes.test/{copy}", f"{source}<!-- {copy} -->") for copy in range(3)]
+    rule = Boilerplate(use_markup=False, shard_pages=2, shard_bytes=10_000)
+    hosts, expected = defaultdict(list), []
+    for row in rows:
+        hosts[row[1].split("/")[2]].append(row)
+    for ids, urls, sources in (zip(*pages) for pages in hosts.values()):
+        expected += zip(ids, urls, rule.main_texts(sources))
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES), rule)) == sorted(expected)
+
+
 def test_a_shard_full_of_repeated_rows_is_taken_in_pieces(spark):
     pages = frame(spark, [(1, "//a.test", article_page("article", "a"))] * 100, PAGES)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):

@@ -4,28 +4,52 @@ The tags and words of a host's pages are joined into one stream. Its suffix arra
 side by side, which shows on how many distinct pages each one stands. Blocks that are covered by
 long, repeated runs are boilerplate, and the unique runs remain.
 
+A host may be too large for one task, so its pages are cut into shards with a suffix array each. The
+page counts of their runs are added up over the whole host before any block is judged.
+
 Repetition can't reveal what a host shows only once, such as comments, nor anything on a host with
 one page. So markup is then consulted on the blocks that are left.
 """
 
+import hashlib
+import json
+import math
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import compress
+from functools import reduce
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow import storage
 from tillflow.llm import arrays
-from tillflow.llm.batches import Batches, decodable, extended_schema, ship_library, split_words
-from tillflow.llm.html_blocks import Block, Zone, blocks_of
-from tillflow.llm.tables import lookup_table
+from tillflow.llm.batches import (
+    Batches,
+    decodable,
+    extended_schema,
+    hash_strings,
+    map_batches,
+    split_words,
+)
+from tillflow.llm.html_blocks import Block, Box, Zone, blocks_of
+from tillflow.llm.tables import MAX_BROADCAST_ROWS, lookup_table
+from tillflow.operators.skew import lookup_join
+
+Page = tuple[Block, ...]
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _MAX_LINK_SHARE = 0.8
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_ZSTD_LEVEL = 6
+
+# The hashes of all runs outweigh the compressed pages, so they are shuffled a part at a time.
+_MAX_PASSES = 4
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,21 +71,64 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(differs)
 
 
+class _Runs:
+    """The distinct runs of `length` tokens within pages, in the order of the suffix array."""
+
+    def __init__(self, tokens: np.ndarray, page_lengths: np.ndarray, length: int):
+        pages = arrays.owners_of(page_lengths)
+        order, differs = suffix_array(tokens, length)
+        fits = order + length <= np.cumsum(page_lengths)[pages[order]]
+        is_first = arrays.run_starts(np.cumsum(differs)[fits])
+        self._length, self._n_tokens = length, len(tokens)
+        self._starts, self._numbers = order[fits], np.cumsum(is_first) - 1
+        self._firsts = self._starts[is_first]
+        sightings = np.sort(self._numbers << 32 | pages[self._starts])
+        self._sightings = sightings[arrays.run_starts(sightings)]
+
+    def page_counts(self, ignored: list[int] | None = None) -> np.ndarray:
+        """Count the pages that each run stands on, but not those with the `ignored` numbers."""
+        sightings = self._sightings
+        if ignored:
+            sightings = sightings[~np.isin(sightings & 0xFFFFFFFF, ignored)]
+        return np.bincount(sightings >> 32, minlength=len(self._firsts))
+
+    def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(self._firsts), np.uint64)
+        for shift in range(self._length):
+            hashes = arrays.mix(hashes + token_hashes[shift:][self._firsts])
+        return hashes.view(np.int64)
+
+    def most_per_token(self, page_counts: np.ndarray) -> np.ndarray:
+        at_start = np.zeros(self._n_tokens, np.int64)
+        at_start[self._starts] = page_counts[self._numbers]
+        most = at_start.copy()
+        for shift in range(1, self._length):
+            np.maximum(most[shift:], at_start[:-shift], out=most[shift:])
+        return most
+
+
 def pages_per_token(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> np.ndarray:
     """For each token, return the most pages that share a run of `min_run` tokens around it."""
-    pages = arrays.owners_of(page_lengths)
-    order, differs = suffix_array(tokens, min_run)
-    fits = order + min_run <= np.cumsum(page_lengths)[pages[order]]
-    starts, runs = order[fits], np.cumsum(differs)[fits]
-    sightings = np.sort(runs << 32 | pages[starts])
-    page_counts = np.bincount(sightings[arrays.run_starts(sightings)] >> 32)
+    runs = _Runs(tokens, page_lengths, min_run)
+    return runs.most_per_token(runs.page_counts())
+
+
+class _Stream:
+    """The tags and words of distinct pages, one after the other."""
+
+    def __init__(self, pages: list[Page]):
+        texts = [f"<{box.tag}> {text} </{box.tag}>" for page in pages for text, box, _ in page]
+        self.pages = pages
+        self.tokens = split_words(pa.array(texts, pa.large_string()))
+        self.blocks_per_page = np.array([len(page) for page in pages])
+        self.page_lengths = arrays.row_sums(self.tokens.counts, self.blocks_per_page)
 
-    at_start = np.zeros(len(tokens), np.int32)
-    at_start[starts] = page_counts[runs]
-    most = at_start.copy()
-    for shift in range(1, min_run):
-        np.maximum(most[shift:], at_start[:-shift], out=most[shift:])
-    return most
+    def hashed_runs(self, length: int) -> tuple[_Runs, np.ndarray]:
+        """Return the runs with their 64-bit hashes, which are the same in every stream."""
+        runs = _Runs(self.tokens.codes, self.page_lengths, length)
+        if not len(self.tokens.codes):
+            return runs, np.zeros(0, np.int64)
+        return runs, runs.hashes(hash_strings(self.tokens.distinct)[self.tokens.codes])
 
 
 def _article(blocks: tuple[Block, ...], own_tokens: np.ndarray, use_markup: bool) -> np.ndarray:
@@ -99,9 +166,8 @@ class Boilerplate:
     of the pages, and `article_pages` at least, and such blocks must be the lesser part of it.
     Without `use_markup`, what a page says about its own parts is ignored.
 
-    A host is hashed into shards of about `shard_pages`, or fewer if they would exceed
-    `shard_bytes`, each with its own suffix array. A shard is a random sample of the host, so it
-    shows the same template, and every page is in one.
+    A shard has at most `shard_pages` rows and, unless it is one page, `shard_bytes`. These two only
+    bound what a task holds at once, and change no text.
     """
 
     min_run: int = 8
@@ -113,19 +179,14 @@ class Boilerplate:
     shard_pages: int = 200
     shard_bytes: int = 16 * 2**20
 
-    def _repetition(self, pages: list[tuple[Block, ...]]) -> list[np.ndarray]:
+    def _repetition(self, stream: _Stream, seen_on: np.ndarray, n_pages: int) -> list[np.ndarray]:
         """Give each block of distinct pages three figures, as a row of its page's array.
 
         They are its covered share by the rule outside an article and by that inside one, and its
         own tokens: a token on `n` pages is one `n`th its own.
         """
-        texts = [f"<{box.tag}> {text} </{box.tag}>" for page in pages for text, box, _ in page]
-        tokens = split_words(pa.array(texts, pa.large_string()))
-        blocks_per_page = np.array([len(page) for page in pages])
-        page_lengths = arrays.row_sums(tokens.counts, blocks_per_page)
-        seen_on = pages_per_token(tokens.codes, page_lengths, self.min_run)
-
-        needed = self.min_pages, max(self.article_pages, self.article_share * len(pages))
+        tokens, blocks_per_page = stream.tokens, stream.blocks_per_page
+        needed = self.min_pages, max(self.article_pages, self.article_share * n_pages)
         shares = [arrays.row_sums(seen_on >= n, tokens.counts) / tokens.counts for n in needed]
         own_tokens = arrays.row_sums(1 / np.maximum(seen_on, 1), tokens.counts)
         return np.split(np.column_stack([*shares, own_tokens]), np.cumsum(blocks_per_page)[:-1])
@@ -140,23 +201,188 @@ class Boilerplate:
         kept = _marked_as_content(unique) if self.use_markup else unique
         return "\n\n".join(block.text for block in kept)
 
+    def judge(self, stream: _Stream, seen_on: np.ndarray, n_pages: int) -> list[str]:
+        """Extract some of a host's `n_pages`, given how many of those each token is `seen_on`."""
+        return list(map(self._main_text, stream.pages, self._repetition(stream, seen_on, n_pages)))
+
+    def whole_host(self, pages: list[Page]) -> list[str]:
+        """Extract all distinct pages of one host."""
+        stream = _Stream(pages)
+        seen_on = pages_per_token(stream.tokens.codes, stream.page_lengths, self.min_run)
+        return self.judge(stream, seen_on, len(pages))
+
     def main_texts(self, sources: list[str | None]) -> list[str]:
         """Extract pages of one host. Pages with the same blocks count as one."""
         pages = [tuple(blocks_of(source or "")) for source in sources]
         distinct = list(dict.fromkeys(pages))
-        texts = dict(zip(distinct, map(self._main_text, distinct, self._repetition(distinct))))
+        texts = dict(zip(distinct, self.whole_host(distinct)))
         return [texts[page] for page in pages]
 
 
-def _gathered(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
-    """Join a shard's batches. Only one that repeated rows have swollen takes several tables."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if sum(earlier.nbytes for earlier in held) > max_bytes:
-            yield pa.Table.from_batches(held)
-            held = []
-        held.append(batch)
-    yield pa.Table.from_batches(held)
+def _packed(sources: list[str | None]) -> dict:
+    """Parse and compress a shard's distinct pages. `numbers` tells which of them each row has."""
+    lines = [_page_line(source) for source in sources]
+    distinct = {line: number for number, line in enumerate(dict.fromkeys(lines))}
+    content = b"\n".join(distinct)
+    return {
+        "numbers": [distinct[line] for line in lines],
+        "digests": [hashlib.blake2b(line, digest_size=16).digest() for line in distinct],
+        "size": len(content),
+        "content": pa.Codec("zstd", _ZSTD_LEVEL).compress(content, asbytes=True),
+    }
+
+
+def _page_line(source: str | None) -> bytes:
+    return json.dumps(blocks_of(source or ""), ensure_ascii=False, separators=(",", ":")).encode()
+
+
+def _unpacked(batches: Batches) -> Iterator[tuple[pa.StructScalar, list[Page]]]:
+    """Yield each stored shard with its distinct pages."""
+
+    def block(text: str, box: list, link_chars: int) -> Block:
+        tag, zone, number, parent = box
+        return Block(text, Box(tag, Zone(zone), number, parent), link_chars)
+
+    for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+        packed, size = shard["content"].as_py(), shard["size"].as_py()
+        lines = pa.decompress(packed, size, "zstd", asbytes=True).split(b"\n")
+        yield shard, [tuple(block(*fields) for fields in json.loads(line)) for line in lines]
+
+
+def _stored_shards(rows: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """Cut each partition into shards of one host, and store every shard as a numbered row."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            is_new = arrays.run_starts(batch["host"].dictionary_encode().indices.to_numpy())
+            places = np.arange(batch.num_rows)
+            places -= np.maximum.accumulate(places * is_new)
+            cuts = np.append(np.flatnonzero(places % boilerplate.shard_pages == 0), batch.num_rows)
+            sources = batch["html"].to_pylist()
+            packed = [_packed(sources[start:end]) for start, end in pairwise(cuts)]
+            yield pa.record_batch(
+                {
+                    **{name: pa.ListArray.from_arrays(cuts, batch[name]) for name in ("id", "url")},
+                    "host": batch["host"].take(cuts[:-1]),
+                    **{name: [shard[name] for shard in packed] for name in packed[0]},
+                }
+            )
+
+    lists = rows.select(F.array("id").alias("id"), F.array("url").alias("url"))
+    added = "host string, numbers array<bigint>, digests array<binary>, size bigint, content binary"
+    schema = extended_schema(lists, ["id", "url"], added).toNullable()
+    by_host = rows.sortWithinPartitions("host")
+    shards = map_batches(by_host, pack, schema, boilerplate.shard_bytes)
+    return storage.materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "pages")
+
+
+def _distinct_pages(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count a page that several shards hold in the first of them only.
+
+    Returns the numbers of each shard's `copies` of earlier pages, and the `n_pages` of its host.
+    """
+    pages = shards.select("host", "shard", F.posexplode("digests").alias("number", "digest"))
+    distinct = pages.groupBy("host", "digest").agg(F.min("shard").alias("first"))
+    later = lookup_join(pages, distinct, ["host", "digest"]).where(F.col("shard") > F.col("first"))
+    later = storage.materialize(later.select("shard", "number"), "page-copies")
+    copies = later.groupBy("shard").agg(F.collect_list("number").alias("copies"))
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
+    sizes = lookup_join(shards.select("host", "shard"), hosts, ["host"]).drop("host")
+    return F.broadcast(copies) if later.count() <= MAX_BROADCAST_ROWS else copies, sizes
+
+
+def _listed_runs(shards: DataFrame, min_run: int, passes: int) -> DataFrame:
+    """List each shard's runs and page counts for every `passes`th bucket from `first_bucket` on."""
+
+    def list_runs(batches: Batches) -> Batches:
+        for shard, pages in _unpacked(batches):
+            runs, hashes = _Stream(pages).hashed_runs(min_run)
+            counts = runs.page_counts(shard["copies"].as_py()).astype(np.int32)
+            buckets = hashes % shard["buckets"].as_py()
+            chosen = np.flatnonzero(buckets % passes == shard["first_bucket"].as_py())
+            chosen = chosen[np.argsort(buckets[chosen])]
+            starts = np.flatnonzero(arrays.run_starts(buckets[chosen]))
+            cuts = np.append(starts, len(chosen))
+            if len(chosen):
+                yield pa.record_batch(
+                    {
+                        **{name: pa.repeat(shard[name], len(starts)) for name in ("host", "shard")},
+                        "bucket": buckets[chosen[starts]],
+                        "hashes": pa.ListArray.from_arrays(cuts, hashes[chosen]),
+                        "counts": pa.ListArray.from_arrays(cuts, counts[chosen]),
+                    }
+                )
+
+    needed = shards.select("host", "shard", "size", "content", "copies", "buckets", "first_bucket")
+    schema = "host string, shard bigint, bucket bigint, hashes array<bigint>, counts array<int>"
+    return map_batches(needed.where(F.col("first_bucket") < F.col("buckets")), list_runs, schema)
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """Sum each run's pages, and return to every shard the totals that it can't see by itself."""
+    lists = bucket["hashes"].combine_chunks()
+    hashes, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    counts = bucket["counts"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(hashes)
+    sizes = np.diff(np.flatnonzero(arrays.run_starts(hashes[order])), append=len(order))
+    totals = np.empty(len(order), np.int64)
+    totals[order] = np.repeat(arrays.row_sums(counts[order], sizes), sizes)
+    is_shared = totals > np.maximum(counts, 1)
+    cuts = arrays.offsets_of(arrays.row_sums(is_shared, lengths))
+    shared = {
+        "shard": bucket["shard"],
+        "hashes": pa.ListArray.from_arrays(cuts, hashes[is_shared]),
+        "totals": pa.ListArray.from_arrays(cuts, totals[is_shared]),
+    }
+    return pa.table(shared).filter(np.diff(cuts) > 0)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _shared_runs(shards: DataFrame, copies: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """Give each shard the `hashes` of the runs that it shares with others, and their page `totals`.
+
+    A host's runs are hashed into a bucket for every `shard_bytes` of its pages. So all counts of
+    one run meet, and no task holds those of a whole large host.
+    """
+    spark, needed = shards.sparkSession, F.sum("size") / boilerplate.shard_bytes
+    passes = min(math.ceil(shards.agg(needed).first()[0] or 1), _MAX_PASSES)
+    hosts = shards.groupBy(F.xxhash64("host").alias("key")).agg(F.ceil(needed).alias("buckets"))
+    large_hosts = lookup_table(hosts.where(F.col("buckets") > 1), "large-hosts")
+    sized = shards.withColumn("key", F.xxhash64("host")).join(large_hosts, "key", "left")
+    sized = sized.fillna({"buckets": 1}).join(copies, "shard", "left")
+
+    parts, schema = [], "shard bigint, hashes array<bigint>, totals array<bigint>"
+    with _shuffles_released(spark):
+        for turn in range(passes):
+            due = sized.withColumn("first_bucket", (F.pmod("key", F.lit(passes)) + turn) % passes)
+            buckets = _listed_runs(due, boilerplate.min_run, passes).groupBy("host", "bucket")
+            parts.append(storage.materialize(buckets.applyInArrow(_add_up, schema), "shared-runs"))
+    lists = F.collect_list(F.struct("hashes", "totals"))
+    joined = (F.flatten(lists[name]).alias(name) for name in ("hashes", "totals"))
+    return reduce(DataFrame.union, parts).groupBy("shard").agg(*joined)
+
+
+def _shard_texts(shard: pa.StructScalar, pages: list[Page], boilerplate: Boilerplate) -> list[str]:
+    if not shard["host"].as_py():
+        return [text for page in pages for text in boilerplate.whole_host([page])]
+    stream = _Stream(pages)
+    runs, hashes = stream.hashed_runs(boilerplate.min_run)
+    counts = runs.page_counts()
+    if shard["hashes"].is_valid:
+        order = np.argsort(hashes)
+        places = np.searchsorted(hashes[order], shard["hashes"].values.to_numpy())
+        counts[order[places]] = shard["totals"].values.to_numpy()
+    return boilerplate.judge(stream, runs.most_per_token(counts), shard["n_pages"].as_py())
 
 
 def extract_main_text(
@@ -175,23 +401,19 @@ def extract_main_text(
     """
 
     def extract(batches: Batches) -> Batches:
-        for shard in _gathered(batches, 2 * boilerplate.shard_bytes):
-            sources = shard["html"].to_pylist()
-            groups = [sources] if shard["host"][0].as_py() else [[source] for source in sources]
-            texts = [text for group in groups for text in boilerplate.main_texts(group)]
-            column = pa.array(texts, shard["html"].type)
-            yield from shard.select(["id", "url"]).append_column("text", column).to_batches()
+        for shard, distinct in _unpacked(batches):
+            texts = pa.array(_shard_texts(shard, distinct, boilerplate), shard["host"].type)
+            kept = {name: shard[name].values for name in ("id", "url")}
+            yield pa.record_batch({**kept, "text": texts.take(shard["numbers"].values)})
 
     rows = decodable(pages.select(id_column, url_column, html_column).toDF("id", "url", "html"))
-    rows = rows.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1))
-    by_size = F.sum(F.octet_length("html")) / boilerplate.shard_bytes
-    needed = F.ceil(F.greatest(by_size, F.count("*") / boilerplate.shard_pages))
-    hosts = rows.groupBy(F.xxhash64("host").alias("host_hash")).agg(needed.alias("shards"))
-    large_hosts = lookup_table(hosts.where(F.col("shards") > 1), "large-hosts")
-
-    shard = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    dealt = rows.join(large_hosts, F.xxhash64("host") == F.col("host_hash"), "left")
-    shards = dealt.select(*rows.columns, shard.alias("shard")).groupBy("host", "shard")
-    ship_library(pages.sparkSession)
-    texts = shards.applyInArrow(extract, extended_schema(rows, ["id", "url"], "text string"))
+    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    shards = _stored_shards(rows.withColumn("host", host), boilerplate)
+    hosted = shards.where(F.col("host") != "")
+    copies, sizes = _distinct_pages(hosted)
+    counted = sizes.join(_shared_runs(hosted, copies, boilerplate), "shard", "left")
+
+    # Compressed lists can look small enough for a broadcast when they are not.
+    informed = shards.drop("digests").join(counted.hint("merge"), "shard", "left")
+    texts = map_batches(informed, extract, extended_schema(rows, ["id", "url"], "text string"))
     return texts.toDF(id_column, url_column, "text")
