@@ -154,6 +154,13 @@ def test_a_shard_full_of_repeated_rows_is_taken_in_pieces(spark):
     assert texts == [(1, "//a.test", "a")] * 100
 
 
+def test_a_much_repeated_row_changes_no_text_of_its_host(spark):
+    numbers = [0] * 20_000 + list(range(1, 30))
+    pages = frame(spark, [(n, f"//a.test/{n}", unmarked_page(n)) for n in numbers], PAGES)
+    texts = extract_main_text(pages).groupBy("page_id", "text").count()
+    assert rows_of(texts) == [(n, "\n\n".join(paragraphs(n)), numbers.count(n)) for n in range(30)]
+
+
 def test_the_query_returns_each_samples_article(spark):
     expected = []
     for page_id, url, source in stored_rows(

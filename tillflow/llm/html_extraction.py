@@ -221,11 +221,11 @@ class Boilerplate:
 
 def _packed(sources: list[str | None]) -> dict:
     """Parse and compress a shard's distinct pages. `numbers` tells which of them each row has."""
-    lines = [_page_line(source) for source in sources]
-    distinct = {line: number for number, line in enumerate(dict.fromkeys(lines))}
+    lines = {source: _page_line(source) for source in dict.fromkeys(sources)}
+    distinct = {line: number for number, line in enumerate(dict.fromkeys(lines.values()))}
     content = b"\n".join(distinct)
     return {
-        "numbers": [distinct[line] for line in lines],
+        "numbers": [distinct[lines[source]] for source in sources],
         "digests": [hashlib.blake2b(line, digest_size=16).digest() for line in distinct],
         "size": len(content),
         "content": pa.Codec("zstd", _ZSTD_LEVEL).compress(content, asbytes=True),
@@ -271,7 +271,8 @@ def _stored_shards(rows: DataFrame, boilerplate: Boilerplate) -> DataFrame:
     lists = rows.select(F.array("id").alias("id"), F.array("url").alias("url"))
     added = "host string, numbers array<bigint>, digests array<binary>, size bigint, content binary"
     schema = extended_schema(lists, ["id", "url"], added).toNullable()
-    by_host = rows.sortWithinPartitions("host")
+    # Repeats of a page lie side by side, so that a shard full of them is parsed once.
+    by_host = rows.sortWithinPartitions("host", F.xxhash64("html"))
     shards = map_batches(by_host, pack, schema, boilerplate.shard_bytes)
     return storage.materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "pages")
 
