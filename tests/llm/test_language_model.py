@@ -54,6 +54,24 @@ def test_feature_counts_give_the_gradient_of_the_likelihood(random_model):
     assert change == pytest.approx(((observed - expected) * step).sum(), rel=0.01)
 
 
+@pytest.mark.parametrize("between", [[], [7]], ids=["last", "before last"])
+def test_every_word_is_a_context_of_its_own(between):
+    words = [f"word{n}" for n in range(6_000)]
+    vocabulary = Vocabulary.build(pa.array([END, *words[:5_000]]), np.ones(5_001, int), 12_000)
+    blank = MaxEntModel.untrained(vocabulary, 15)
+    weights = np.random.default_rng(0).normal(0, 0.5, blank.weights.shape).astype(np.float32)
+    numbers = vocabulary.numbers_of(pa.array(words))
+    texts = np.array([[[n, *between, token, 0] for token in (1, 2_000, 4_000)] for n in numbers])
+    gains = replace(blank, weights=weights).log10_gains(texts.ravel()).reshape(texts.shape)
+    assert len(np.unique(gains[:, :, -2].round(5), axis=0)) == len(words)
+
+
+def test_the_tables_grow_with_the_corpus_up_to_their_bound():
+    training = Training(max_hash_bits=20)
+    assert [training.hash_bits_for(n) for n in (0, 200_000, 10**12)] == [15, 18, 20]
+    assert SMALL.hash_bits_for(10**12) == 12
+
+
 def test_the_unigram_columns_match_their_sql(spark, corpus_dir):
     scores = language_model_scores(spark, corpus_dir)
     assert_same(scores.drop("score"), run_sql("unigram_scores", corpus_dir))

@@ -1,9 +1,9 @@
 """Training the maximum-entropy model on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
-The counts of all tokens stay in a table. Only a model of fixed size is broadcast: the weights and
-the most frequent words. The other words share their context weights, and get their own counts from
-a join, so no word is cut from the vocabulary.
+The counts of all tokens stay in a table. Only a model of bounded size is broadcast: the weights and
+the most frequent words. The other words are hashed where they are context, share one cell where
+they are predicted, and get their own counts from a join, so no word is cut from the vocabulary.
 """
 
 import math
@@ -25,7 +25,8 @@ from tillflow.operators.skew import lookup_join, shuffle_partitions
 _BATCH_BYTES = 4 * 2**20
 
 # A task's gradient has the size of the model, so it should be worth many tokens.
-_TOKENS_PER_TASK = 2**22
+_TASK_TOKENS_PER_ROW = 2**7
+_MIN_HASH_BITS = 15
 _SLICE_VALUES = 2**16
 _LEVELS_PER_DOUBLING = 16
 
@@ -36,15 +37,23 @@ class Training:
 
     The documents are hashed into `updates` shares, and each gives one gradient step, so all are
     learnt from once. `damping` is the count below which a feature barely moves. The broadcast holds
-    `384 * 2 ** hash_bits` bytes of weights, and at most `frequent_words` words of `max_word_bytes`.
+    `512 * 2 ** hash_bits` bytes of weights, and at most `frequent_words` words of `max_word_bytes`.
+    Without `hash_bits`, the tables get a row per training token, up to `2 ** max_hash_bits` rows. A
+    training task holds five times the weights.
     """
 
-    hash_bits: int = 15
+    hash_bits: int | None = None
     frequent_words: int = 2**19
     max_word_bytes: int = 40
     updates: int = 4
     rate: float = 0.4
     damping: float = 4.0
+    max_hash_bits: int = 16
+
+    def hash_bits_for(self, n_tokens: int) -> int:
+        if self.hash_bits is not None:
+            return self.hash_bits
+        return min(max(n_tokens.bit_length(), _MIN_HASH_BITS), self.max_hash_bits)
 
 
 @dataclass(frozen=True)
@@ -142,13 +151,15 @@ def fit_language_model(
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     vocabulary = _vocabulary(counts, n_tokens + n_distinct + 1, training)
 
-    model = MaxEntModel.untrained(vocabulary, training.hash_bits)
-    tasks = n_tokens // (training.updates * _TOKENS_PER_TASK) + 1
+    hash_bits = training.hash_bits_for(n_tokens)
+    model = MaxEntModel.untrained(vocabulary, hash_bits)
+    tasks = n_tokens // (training.updates * _TASK_TOKENS_PER_ROW * 2**hash_bits) + 1
     tasks = min(tasks, shuffle_partitions(docs.sparkSession))
     for update in range(training.updates):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.updates)) == update)
         observed, expected = _feature_counts(share.coalesce(tasks), model)
         model = model.stepped(observed, expected, training.rate, training.damping)
+        del observed, expected
     return LanguageModel(model, counts, n_tokens, n_distinct)
 
 
@@ -162,11 +173,11 @@ def _partial_scores(texts: DataFrame, model: MaxEntModel) -> DataFrame:
         for batch in batches:
             words = _words(batch)
             numbers = vocabulary.numbers_of(words.distinct)[words.codes]
-            is_rare = numbers == vocabulary.rare
+            is_rare = numbers >= vocabulary.rare
             rare_offsets = arrays.offsets_of(arrays.row_sums(is_rare, words.counts))
             rare = pa.ListArray.from_arrays(rare_offsets, words.distinct.take(words.codes[is_rare]))
             tokens, lengths = vocabulary.with_ends(numbers, words.counts), words.counts + 1
-            logs = log_counts[tokens]
+            logs = log_counts.take(tokens, mode="clip")
             yield pa.record_batch(
                 {
                     "id": batch["id"],

@@ -4,7 +4,9 @@ The probability of a word is that of its class times that of the word within the
 "Classes for Fast Maximum Entropy Training", 2001). Both factors are softmaxes. Their unigram
 features are the smoothed log counts, and their other features are hashed into weight tables
 (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models", 2011): the
-word before, the two words before, and the word before last alone.
+word before, the two words before, and the word before last alone. Every word stands for itself in
+these, however rare. A fourth feature is the cell of the word before, which still tells something
+where that word was seldom or never seen.
 
 A feature selects one row of `WIDTH` weights. For the first factor its columns are the classes. For
 the second, the words of a class share the columns, so its exact normaliser also has `WIDTH` terms,
@@ -20,28 +22,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillflow.llm import arrays
+from tillflow.llm.batches import hash_strings
 
 WIDTH = 16
 FACTORS = 2
-TEMPLATES = 3
+TEMPLATES = 4
 
 # The token that ends each text is written as the empty string, which no word is.
 END = ""
 
-# In a context, other words stand for their cell, so that features are seen often enough to learn.
-_CONTEXT_WORDS = 2048
-_CONTEXT_BITS = 16
 _CHUNK_TOKENS = 8192
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent `words` and their `counts`. The number after theirs stands for all others."""
+    """The frequent `words` and their `counts`. Others have numbers from `rare` on, in one cell."""
 
     words: pa.StringArray
     counts: np.ndarray
     cells: np.ndarray
-    context_ids: np.ndarray
     cell_mass: np.ndarray
 
     @classmethod
@@ -54,18 +53,19 @@ class Vocabulary:
         cells = ((np.cumsum(mass) - mass / 2) / mass.sum() * rare_cell).astype(np.int64)
         cells = np.append(cells, rare_cell)
         cell_mass = np.bincount(cells, np.append(mass, max(total_mass - mass.sum(), 1)))
-
-        context_ids = cells.copy()
-        frequent = np.union1d(np.argsort(-counts, kind="stable")[:_CONTEXT_WORDS], [0])
-        context_ids[frequent] = WIDTH * WIDTH + np.arange(len(frequent))
-        return cls(words, counts, cells, context_ids, cell_mass.reshape(WIDTH, WIDTH))
+        return cls(words, counts, cells, cell_mass.reshape(WIDTH, WIDTH))
 
     @property
     def rare(self) -> int:
         return len(self.words)
 
     def numbers_of(self, words: pa.StringArray) -> np.ndarray:
-        return pc.index_in(words, self.words).fill_null(self.rare).to_numpy()
+        """Number frequent words by their place, and all others by a 62-bit hash."""
+        numbers = pc.index_in(words, self.words).fill_null(self.rare).to_numpy().astype(np.int64)
+        is_rare = numbers == self.rare
+        if is_rare.any():
+            numbers[is_rare] += (hash_strings(words.filter(is_rare)) >> 2).view(np.int64)
+        return numbers
 
     @staticmethod
     def with_ends(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -102,20 +102,22 @@ class MaxEntModel:
         column_prior = (mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
         hash_bits, ones = self.weights.shape[2].bit_length() - 1, np.ones(WIDTH, np.float32)
 
-        boundary = self.vocabulary.context_ids[0]
-        last = np.roll(self.vocabulary.context_ids[tokens], 1)
-        before_last = np.where(last == boundary, boundary, np.roll(last, 1))
+        cells, last = self.vocabulary.cells, np.roll(tokens, 1)
+        before_last = np.where(last == 0, 0, np.roll(last, 1))
         for start in range(0, len(tokens), _CHUNK_TOKENS):
             chunk = slice(start, start + _CHUNK_TOKENS)
             bigram, skip = last[chunk], before_last[chunk]
-            contexts = (bigram, skip << _CONTEXT_BITS | bigram, skip)
-            classes, columns = np.divmod(self.vocabulary.cells[tokens[chunk]], WIDTH)
+            trigram = arrays.mix(skip.view(np.uint64)).view(np.int64) + bigram
+            contexts = (bigram, trigram, skip, cells.take(bigram, mode="clip"))
+            classes, columns = np.divmod(cells.take(tokens[chunk], mode="clip"), WIDTH)
             factors = (
                 (0, classes, class_prior),
                 (classes, columns, column_prior.take(classes, axis=0)),
             )
             for factor, (given, targets, prior) in enumerate(factors):
-                rows = [arrays.slots(context * WIDTH + given, hash_bits) for context in contexts]
+                # Unmixed, two contexts that share one row would share their rows for all classes.
+                keys = ((context * WIDTH + given).view(np.uint64) for context in contexts)
+                rows = [arrays.slots(arrays.mix(key), hash_bits) for key in keys]
                 logits = self.weights[factor, 0].take(rows[0], axis=0)
                 for template in range(1, TEMPLATES):
                     logits += self.weights[factor, template].take(rows[template], axis=0)
@@ -152,5 +154,8 @@ class MaxEntModel:
         self, observed: np.ndarray, expected: np.ndarray, rate: float, damping: float
     ) -> "MaxEntModel":
         """Move along the gradient, scaled for each weight by an estimate of its curvature."""
-        step = rate * (observed - expected) / ((observed + expected) / 2 + damping)
-        return MaxEntModel(self.vocabulary, self.weights + step.astype(np.float32))
+        weights = self.weights.copy()
+        for table in np.ndindex(FACTORS, TEMPLATES):
+            seen, predicted = observed[table], expected[table]
+            weights[table] += rate * (seen - predicted) / ((seen + predicted) / 2 + damping)
+        return MaxEntModel(self.vocabulary, weights)
