@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from tests import awkward
 from tests.support import at, deliver, rows_of, tiny_slices
+from tillflow import storage
 from tillflow.plans.learning.buyers import (
     CUTOFF,
     next_block_forecast,
@@ -119,6 +121,17 @@ def test_a_buyer_who_has_nearly_everything_gets_just_the_rest(spark, awkward_dir
     assert all(product in catalogue - bought[uid] for uid, _, product in suggestions)
 
 
+def test_suggestions_broadcast_no_table_that_grows(spark, awkward_dir, monkeypatch, capsys):
+    def explained(rows, label, materialize=storage.materialize):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(storage, "materialize", explained)
+    product_recommendations(spark, awkward_dir).explain()
+    joins = re.findall(r"(\w+Join) \[(\w+)#", capsys.readouterr().out)
+    assert set(joins) == {("SortMergeJoin", key) for key in ("item", "uid", "group")}
+
+
 def test_segments_are_tight_and_numbered_by_frequency(run_on, purchases):
     result = run_on(spend_segments, purchases)
     points = np.log(result[["purchases", "average"]].to_numpy(float))

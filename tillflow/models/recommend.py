@@ -27,6 +27,15 @@ GROUPING_TOLERANCE = 0.01
 EVERYONE = -1
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of a join with `rows`.
+
+    It goes by the size of compressed files and takes an exploded row for one, so it would gather
+    tables with many rows per buyer in one process.
+    """
+    return rows.hint("merge")
+
+
 def _product_factors(bought: DataFrame) -> DataFrame:
     """Add the learned `factors` of each row's product.
 
@@ -40,7 +49,7 @@ def _product_factors(bought: DataFrame) -> DataFrame:
     blocks = tasks_for(bought.sparkSession, bought.count())
     factorisation = ALS(rank=TASTE_DIMENSIONS, implicitPrefs=True, seed=0, **FACTORISATION)
     model = factorisation.setNumBlocks(blocks).fit(ratings)
-    return lookup_join(ratings, model.itemFactors.toDF("item", "factors"), ["item"])
+    return lookup_join(ratings, _shuffled(model.itemFactors.toDF("item", "factors")), ["item"])
 
 
 def _nearest_others(centres: np.ndarray) -> list[int]:
@@ -71,7 +80,7 @@ def taste_groups(bought: DataFrame) -> DataFrame:
 def _rankings(bought: DataFrame, buyers: DataFrame) -> DataFrame:
     """Give each group's products a `rank` from 1, by their number of buyers in it."""
     counts = (
-        lookup_join(bought, buyers, ["uid"])
+        lookup_join(bought, _shuffled(buyers), ["uid"])
         .withColumn("group", F.explode(F.array("group", F.lit(EVERYONE))))
         .groupBy("group", "product")
         .agg((-F.count("*")).alias("most_bought"), F.xxhash64("product").alias("tie_break"))
@@ -81,22 +90,33 @@ def _rankings(bought: DataFrame, buyers: DataFrame) -> DataFrame:
     return ranked.select("group", "rank", "product")
 
 
+def _wanted_ranks(buyers: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
+    """List where to look for each buyer: in the own group, and in others if it has too little."""
+    lengths = dict(rankings.groupBy("group").count().collect())
+    own_length = F.lit([lengths.get(group, 0) for group in range(GROUPS)])[F.col("group")]
+    # Whatever a buyer's n products are, the first n + places of a ranking hold enough new ones.
+    depth = F.col("products") + places
+    with_others = F.array("group", "next_group", F.lit(EVERYONE))
+    groups = F.when(depth <= own_length, F.array("group")).otherwise(with_others)
+    return buyers.select(
+        "uid",
+        F.posexplode(groups).alias("choice", "group"),
+        F.explode(F.sequence(F.lit(1), depth)).alias("rank"),
+    )
+
+
 def recommend(purchases: DataFrame, places: int) -> DataFrame:
     """Suggest to each buyer, best first, `places` products that only others have bought."""
     bought = storage.materialize(purchases.select("uid", "product").dropna().distinct(), "bought")
     buyers = storage.materialize(taste_groups(bought), "taste-groups")
-    # Whatever a buyer's n products are, the first n + places of a ranking hold enough new ones.
-    wanted = buyers.select(
-        "uid",
-        F.posexplode(F.array("group", "next_group", F.lit(EVERYONE))).alias("choice", "group"),
-        F.explode(F.sequence(F.lit(1), F.col("products") + places)).alias("rank"),
-    )
+    rankings = _rankings(bought, buyers)
+    wanted = _wanted_ranks(buyers, rankings, places)
     preference = F.min(F.struct("choice", "rank")).alias("preference")
     return (
-        lookup_join(wanted, _rankings(bought, buyers), ["group", "rank"])
+        lookup_join(wanted, _shuffled(rankings), ["group", "rank"])
         .groupBy("uid", "product")
         .agg(preference)
-        .join(bought, ["uid", "product"], "left_anti")
+        .join(_shuffled(bought), ["uid", "product"], "left_anti")
         .withColumn("place", F.row_number().over(Window.partitionBy("uid").orderBy("preference")))
         .where(F.col("place") <= places)
         .select("uid", "place", "product")
