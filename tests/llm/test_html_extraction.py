@@ -161,6 +161,16 @@ def test_a_much_repeated_row_changes_no_text_of_its_host(spark):
     assert rows_of(texts) == [(n, "\n\n".join(paragraphs(n)), numbers.count(n)) for n in range(30)]
 
 
+def test_stored_pages_are_not_shuffled_and_leave_no_table_behind(spark, capsys):
+    tables = spark.catalog.listTables()
+    pages = frame(spark, [(n, f"//a.test/{n}", unmarked_page(n)) for n in range(20)], PAGES)
+    extract_main_text(pages, Boilerplate(shard_pages=2)).explain("formatted")
+    plan = capsys.readouterr().out
+    moved = re.findall(r"\) \w*Exchange\nInput (.*)", plan)
+    assert "content#" in plan and moved and not any("content#" in columns for columns in moved)
+    assert spark.catalog.listTables() == tables
+
+
 def test_the_query_returns_each_samples_article(spark):
     expected = []
     for page_id, url, source in stored_rows(
