@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -107,6 +108,17 @@ def test_results_depend_neither_on_layout_nor_for_unigrams_on_the_broadcast(spar
     )
 
 
+def test_fitting_gathers_little_beside_one_copy_of_the_weights(spark):
+    docs = frame(spark, ((n, chained(n, 1)) for n in range(30)))
+    tracemalloc.start()
+    try:
+        weights = fit_language_model(docs, Training(hash_bits=16, updates=2)).core.weights
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert weights.any(axis=(2, 3)).all() and peak < 1.5 * weights.nbytes
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "A b"), (1, "b zz"), (1, "b zz"), (2, None)]
     docs = with_clashes(frame(spark, rows), "id token count row rare score")
